@@ -1,0 +1,51 @@
+"""Reading the JSON replies of a reverse geocoding service."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Texts are declared as variants: a string column would quietly accept numbers and objects too.
+REPLY_SCHEMA = (
+    "struct<status: variant, results: array<struct<address: variant,"
+    " components: array<struct<name: variant, types: array<variant>>>>>>"
+)
+_ENVELOPE_SCHEMA = f"replies array<{REPLY_SCHEMA}>, complete boolean, error string"
+_STRICT_JSON = {
+    "columnNameOfCorruptRecord": "error",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+
+def reply_country(reply_json: Column) -> Column:
+    """The first country that a reply names.
+
+    Null unless the reply is complete JSON of the declared shape, with status ``OK``.
+    """
+    # The parser ignores whatever follows a value; inside an envelope, such a tail is an error.
+    text = F.concat(F.lit('{"replies": ['), reply_json, F.lit('], "complete": true}'))
+    envelope = F.from_json(text, _ENVELOPE_SCHEMA, _STRICT_JSON)
+    return F.get(F.transform(F.array(envelope), _first_country), 0)
+
+
+def _first_country(envelope: Column) -> Column:
+    reply = F.get(envelope.replies, 0)
+    components = F.flatten(F.array_compact(reply.results.components))
+    texts = F.concat(
+        F.array(reply.status),
+        reply.results.address,
+        components["name"],
+        F.flatten(F.array_compact(components.types)),
+    )
+    usable = (
+        envelope.error.isNull()
+        & envelope.complete
+        & (F.size(envelope.replies) == 1)
+        & (_text(reply.status) == "OK")
+        & F.forall(F.array_compact(texts), lambda v: F.schema_of_variant(v).isin("STRING", "VOID"))
+    )
+    countries = F.filter(components, lambda c: F.exists(c.types, lambda t: _text(t) == "country"))
+    return F.when(usable, F.get(F.array_compact(F.transform(countries["name"], _text)), 0))
+
+
+def _text(value: Column) -> Column:
+    return value.cast("string")
