@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.functions.amounts import as_report, count_and_total, sums_of
-from paystrata.functions.replies import reply_country
 from paystrata.functions.rules import commission
 from paystrata.operators.lookup import Lookup, broadcast_if_small
 from paystrata.operators.nearest import nearest_places
@@ -13,6 +12,7 @@ from paystrata.schemas import POSITION
 from paystrata.sinks.files import write_files
 from paystrata.sources.archive import archive_payments
 from paystrata.sources.records import with_account
+from paystrata.sources.replies import reply_countries
 from paystrata.sources.tables import read_table
 from paystrata.workspace import materialize, new_folder
 
@@ -50,11 +50,10 @@ def with_reply_country(payments: DataFrame, replies: DataFrame) -> DataFrame:
     The outcome is ``found``, ``no_position``, ``not_asked``, or ``unanswered`` if every reply for
     the position is unusable. Of equally late replies the smallest country counts.
     """
-    country = reply_country(F.col("reply_json")).alias("pais")
     age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("fetched_at")
     latest_first = F.when(F.col("pais").isNotNull(), F.struct(age, "pais"))
     answers = (
-        replies.select(*POSITION, "fetched_at", country)
+        reply_countries(replies)
         .groupBy(*POSITION)
         .agg(F.min(latest_first)["pais"].alias("pais"))
         .withColumn("outcome", F.when(F.col("pais").isNull(), "unanswered").otherwise("found"))

@@ -14,5 +14,10 @@ def sql_statement(job: Callable) -> str | None:
     statement = files(package) / f"{job.__name__}.sql"
     if not statement.is_file():
         return None
+    return with_typed_inputs(statement.read_text(encoding="utf-8"))
+
+
+def with_typed_inputs(sql: str) -> str:
+    """Let a query use the cleaned inputs: ``archive``, ``exports``, ``topic`` and the like."""
     inputs = (files("paystrata.sources") / "typed_inputs.sql").read_text(encoding="utf-8")
-    return f"{inputs}\nSELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return f"{inputs}\nSELECT * FROM (\n{sql})"

@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paystrata.functions.amounts import as_report
@@ -14,7 +13,7 @@ from paystrata.operators.stacking import stack
 from paystrata.schemas import DEAD_LETTER_SCHEMA, MESSAGE_ID
 from paystrata.session import build_session, run_together, setting
 from paystrata.sinks.folders import exists
-from paystrata.sinks.tables import AppendTable
+from paystrata.sinks.tables import AppendTable, no_rows
 from paystrata.sinks.topics import RecordSink, encode, open_topic, text_series
 from paystrata.sources.records import accepted, if_rejected, rejected, typed_records
 from paystrata.sources.topic import message_records, streamed_messages, subscribe
@@ -32,6 +31,20 @@ SERIES_TASKS = (6, 7)
 
 _FIELDS_USED = ("fecha", "importe", "tarjeta", "nombre", "ciudad", "descripcion")
 
+_OVERVIEW_SCHEMA = (
+    "task int, batch_start timestamp_ntz, msg_partition bigint, msg_offset bigint, nombre string,"
+    " ciudad string, tarjeta string, fecha timestamp_ntz, n bigint, amount decimal(28,4)"
+)
+_OVERVIEW = {
+    1: ("batch_start", "ciudad", "n"),
+    2: ("batch_start", *MESSAGE_ID, "nombre", "importe AS amount"),
+    3: ("batch_start", "nombre", "ciudad", "n"),
+    4: ("batch_start", *MESSAGE_ID),
+    5: ("batch_start", *MESSAGE_ID, "fecha"),
+    6: ("batch_start", "tarjeta", "commission AS amount"),
+    7: ("batch_start", *MESSAGE_ID, "nombre"),
+}
+
 
 class SpeedLayer(StreamJob):
     """Reads and parses each micro-batch once and publishes the chosen tasks from it.
@@ -84,7 +97,10 @@ class SpeedLayer(StreamJob):
         return FEEDS[task].current(self.sinks[task].records())
 
     def result(self) -> DataFrame:
-        return stack({task: self.published(task) for task in self.sinks}, "task")
+        """All tasks in one table, each with the columns that it is about."""
+        parts = {task: self.published(task).selectExpr(*_OVERVIEW[task]) for task in self.sinks}
+        blank = no_rows(self.spark, _OVERVIEW_SCHEMA)
+        return blank.unionByName(stack(parts, "task"), allowMissingColumns=True)
 
     def _open(self, task: int, location: str | None) -> RecordSink:
         location = location or f"{self.folder}/outputs/task{task}"
@@ -104,13 +120,7 @@ class SpeedLayer(StreamJob):
 
 def speed_layer_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole speed layer over the topic; return its seven outputs, stacked."""
-    outputs = SpeedLayer(spark, output).report(streamed_messages(spark, data_dir))
-    # Records carry some context as well; the overview shows only what each task is about.
-    amount = F.coalesce("commission", F.when(F.col("task") == 2, F.col("importe"))).alias("amount")
-    nombre = F.when(F.col("task") != 5, F.col("nombre")).alias("nombre")
-    return outputs.select(
-        "task", "batch_start", *MESSAGE_ID, nombre, "ciudad", "tarjeta", "fecha", "n", amount
-    )
+    return SpeedLayer(spark, output).report(streamed_messages(spark, data_dir))
 
 
 def stream_city_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -28,6 +29,18 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a SQL query over the input tables."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def text_lines(folder: Path) -> list[str]:
+    """The lines of all part files under a folder, in order."""
+    parts = sorted(folder.rglob("part-*"))
+    return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the statement's columns, types and rows."""
     with connect(data_dir) as connection:
