@@ -1,19 +1,27 @@
 """Connected components by repeated contraction.
 
-In each pass every node points to the neighbour, or itself, with the lowest hash, the pointers are
-followed a few steps, and nodes that arrive at the same place become one. A constant share of the
-nodes goes each time whatever the graph's shape, so even a chain takes a logarithmic number of
-passes, each smaller than the last (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). No step gathers a node's neighbours or a component's members.
+In each pass every node points to the node with the lowest hash that it is known to be connected to,
+and nodes that point to the same place become one. Looking at direct neighbours alone removes a
+constant share of the nodes whatever the graph's shape, so even a chain takes a logarithmic number
+of passes, each smaller than the last (Bögeholz, Brand and Todor, "In-database connected component
+analysis", 2020). Each task also follows the paths among the edges that it happens to hold, which
+saves most passes. No step gathers a node's neighbours or a component's members.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.lookup import Lookup
 from paystrata.workspace import materialize, stored
 
-_POINTER_DOUBLINGS = 2
+# A task holds this many Arrow batches at a time: a million edges with Spark's default batch size.
+_BATCHES_PER_CHUNK = 100
 
 
 def with_component_totals(nodes: DataFrame, edges: DataFrame, **totals: Column) -> DataFrame:
@@ -53,19 +61,32 @@ def _without_repeats(edges: DataFrame) -> DataFrame:
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> Lookup:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-
-    lower_end = F.least(ranked("a"), ranked("b")).alias("lower_end")
-    pointers = (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end)
-        .groupBy("node")
-        .agg(F.min("lower_end")["node"].alias("label"))
-    )
-    merges = Lookup(pointers, ["node"])
-    for _ in range(_POINTER_DOUBLINGS):
-        merges = _chain(merges, merges)
-    return merges
+    """Label each node with the node that it reaches by following two pointers."""
+    lowest = F.min(F.struct("rank", "label"))["label"].alias("label")
+    pointers = Lookup(_local_leaders(edges, seed).groupBy("node").agg(lowest), ["node"])
+    return _chain(pointers, pointers)
+
+
+def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Per chunk of edges and ``node``: the ``label`` of lowest ``rank`` that the chunk leads to."""
+
+    def follow_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            links = pa.Table.from_batches(chunk)
+            ends = [pa.table({"label": links[end], "rank": links[f"{end}_rank"]}) for end in "ab"]
+            nodes = pa.concat_tables(ends).group_by(["label", "rank"]).aggregate([]).sort_by("rank")
+            a, b = (pc.index_in(links[end], nodes["label"]).to_numpy() for end in "ab")
+            leader = np.arange(len(nodes))
+            while (a != b).any():
+                np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+                while (leader != leader[leader]).any():
+                    leader = leader[leader]
+                a, b = leader[a], leader[b]
+            yield from nodes.take(leader).append_column("node", nodes["label"]).to_batches()
+
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    node_type = edges.schema["a"].dataType.simpleString()
+    return ranked.mapInArrow(follow_paths, f"label {node_type}, rank bigint, node {node_type}")
 
 
 def _chain(first: Lookup, second: Lookup) -> Lookup:

@@ -39,13 +39,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = min(max(partitions * _PARTS_PER_PARTITION, _MIN_PARTS), _MAX_PARTS)
 
-    probe = materialize(rows.sample(float(setting(spark, "hotKeyProbeRate")), _SEED))
+    rate = float(setting(spark, "hotKeyProbeRate"))
+    probe = materialize(rows.sample(rate, _SEED))
     hits = probe.groupBy(*keys).agg(F.count("*").alias("_hits"))
     all_hits, most_hits = hits.agg(F.sum("_hits"), F.max("_hits")).first()
     if all_hits is None:
         return None
     kept_share = min(1.0, parts / all_hits)
-    threshold = _MIN_HITS / kept_share
+    threshold = max(_MIN_HITS / kept_share, rate * int(setting(spark, "hotKeyMinRows")))
     if most_hits < threshold:
         return None
 

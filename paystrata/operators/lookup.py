@@ -1,5 +1,7 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +26,12 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = materialize(table)
         self._keys = list(keys)
-        self._is_small = fits_broadcast(self.table)
+        self.is_small = fits_broadcast(self.table)
+
+    def narrowed_to(self, rows: DataFrame) -> Lookup:
+        """The part of the table that ``rows`` need, so that few rows do not shuffle a large one."""
+        wanted = broadcast_if_small(rows.select(*self._keys).distinct())
+        return Lookup(self.table.join(wanted, self._keys, "left_semi"), self._keys)
 
     def attach(self, rows: DataFrame, *, spread_by: str, how: str = "left") -> DataFrame:
         """Join the table onto ``rows``. A null key matches nothing.
@@ -32,7 +39,7 @@ class Lookup:
         ``spread_by`` names a column of ``rows``, such as an id, that varies within a key.
         ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         """
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self._keys, how)
         hot = find_hot_keys(rows.select(*self._keys), self._keys)
         if hot is None:

@@ -6,14 +6,16 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.workspace import materialize
+from paystrata.operators.lookup import Lookup
+from paystrata.operators.ordered import OrderedGroups, running_sum
+from paystrata.workspace import materialize, stored
 
 # monotonically_increasing_id keeps a row's place within its partition in the lower 33 bits.
 _PLACE_MASK = 2**33 - 1
 
 
-def dense_row_id(rows: DataFrame, order: Sequence[str], name: str, *, start: int = 1) -> DataFrame:
-    """Number the rows ``start``, ``start + 1`` and so on by ``order``, which must have no ties.
+def dense_row_id(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows 1, 2, 3 and so on by ``order``, which must have no ties.
 
     The rows are sorted into ranges and numbered within each. Only the size of each range, one
     number per partition, is fetched to work out where its numbering begins.
@@ -29,6 +31,22 @@ def dense_row_id(rows: DataFrame, order: Sequence[str], name: str, *, start: int
     )
     sizes = dict(placed.groupBy("_range").count().collect())
     in_order = [sizes.get(number, 0) for number in range(max(sizes, default=0))]
-    first_ids = F.lit(list(accumulate(in_order, initial=start)))
+    first_ids = F.lit(list(accumulate(in_order, initial=1)))
     row_id = F.get(first_ids, F.col("_range")) + F.col("_place")
     return placed.withColumn(name, row_id).drop("_range", "_place")
+
+
+def read_order_id(rows: DataFrame, block: Sequence[str], name: str) -> DataFrame:
+    """Number rows from 0 by ``block``, and within a block in the order in which they are read.
+
+    A block's rows must be read in one run by one task, as those of a file split are. Only the
+    blocks are sorted; their rows are not shuffled as long as a list of blocks can be broadcast.
+    """
+    placed = stored(rows.withColumn("_place", F.monotonically_increasing_id()), "read-order")
+    blocks = placed.groupBy(*block).agg(
+        F.count("*").alias("_size"), F.min("_place").alias("_first"), F.lit(0).alias("_all")
+    )
+    ends = OrderedGroups.of(materialize(blocks), ["_all"], block).annotate(_end=running_sum("_size"))
+    shift = (F.col("_end") - F.col("_size") - F.col("_first")).alias("_shift")
+    shifted = Lookup(ends.rows.select(*block, shift), block).attach(placed, spread_by="_place")
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))

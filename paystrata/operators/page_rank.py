@@ -1,11 +1,24 @@
-"""Weighted PageRank with a guaranteed relative error for every node."""
+"""Weighted PageRank with a guaranteed relative error for every node.
 
+The scores are proportional to the solution of ``visits = 1 + damping * inflow(visits)``, in which
+dead ends need no special care. An estimate falls short of this equation by some *gap* at each node.
+Adding the gap to the estimate closes it, but opens a smaller one along the node's edges; repeating
+that is the usual power iteration. Here the gaps of several steps are added at once, weighted by
+least squares so that little remains (reduced rank extrapolation), which halves the steps needed.
+
+An estimate is the exact solution of the equation with ``1 - gap`` in place of 1. The solution rises
+with each of these constants, so once they all lie within the tolerance of each other, every score
+is that close to its limit.
+"""
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.workspace import materialize
 
-_STEPS_PER_CHECK = 6
+_STEPS_PER_PASS = 8
+_GAPS = [f"gap{step}" for step in range(_STEPS_PER_PASS + 1)]
 
 
 def page_rank(
@@ -15,52 +28,61 @@ def page_rank(
 
     With probability ``damping`` the traveller follows an edge (``source``, ``target``) in
     proportion to its ``weight``. Otherwise, and always from a dead end, it jumps to any node.
-
-    The scores are proportional to the solution of ``visits = 1 + damping * inflow(visits)``, in
-    which dead ends need no special care. An estimate solves this exactly if the 1 is replaced by
-    some ``start`` value per node. The solution rises with every start value, so once they are
-    all within ``tolerance`` of each other, every score is that close to its limit.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be in [0, 1) and tolerance above 0")
-    links = materialize(_links(nodes, edges))
-    estimate = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits"))
+    links = materialize(_links(nodes, edges, damping))
+    estimate = nodes.select("node", F.lit(0.0).alias("visits"), F.lit(1.0).alias("gap0"))
+    extrapolate, gaps_before = True, float("inf")
     while True:
-        for _ in range(_STEPS_PER_CHECK):
-            estimate = _step(estimate, links, damping)
-        estimate = materialize(estimate)
-        lowest, mean, highest, level = estimate.agg(
-            F.min("start"), F.avg("start"), F.max("start"), F.sum("previous")
+        steps = materialize(_with_later_gaps(estimate, links))
+        weights = _best_weights(steps) if extrapolate else [1.0] * _STEPS_PER_PASS
+        estimate = _add_gaps(steps, weights)
+        lowest, highest, all_gaps, all_visits = estimate.agg(
+            F.min("gap0"), F.max("gap0"), F.sum(F.abs("gap0")), F.sum("visits")
         ).first()
-        if level is None or highest <= lowest * (1 + tolerance):
-            return estimate.select("node", (F.col("previous") / F.lit(level)).alias("score"))
-        # Rescaling removes the error in the overall level, which is the slowest to fade.
-        estimate = estimate.select("node", (1 + (F.col("visits") - 1) / mean).alias("visits"))
+        if all_visits is None or 1 - lowest < (1 - highest) * (1 + tolerance):
+            return estimate.select("node", (F.col("visits") / F.lit(all_visits)).alias("score"))
+        # Extrapolation can stall on unusual graphs; the plain iteration cannot.
+        extrapolate = extrapolate and all_gaps < gaps_before * damping ** (_STEPS_PER_PASS / 2)
+        gaps_before = all_gaps
 
 
-def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each edge's share of its source's weight, plus a link without share from each node to itself.
-
-    The latter keep nodes without inflow in the estimate and hand on their previous value.
-    """
+def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of a gap that each edge passes on, and a loop to ``keep`` each node's values."""
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    shares = edges.join(leaving, "source").select(
-        F.col("source").alias("node"), "target", (F.col("weight") / F.col("leaving")).alias("share")
-    )
-    loops = nodes.select("node", F.col("node").alias("target"))
-    return shares.unionByName(loops, allowMissingColumns=True)
-
-
-def _step(estimate: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """The next ``visits``, the ``previous`` ones, and the ``start`` values that those solve."""
-    inflow = damping * F.coalesce(F.sum(F.col("share") * F.col("visits")), F.lit(0.0))
-    previous = F.sum(F.when(F.col("share").isNull(), F.col("visits")))
-    return (
-        links.join(estimate.hint("shuffle_hash"), "node")
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            (1 + inflow).alias("visits"),
-            previous.alias("previous"),
-            (previous - inflow).alias("start"),
+    share = (damping * F.col("weight") / F.col("leaving")).alias("share")
+    shares = edges.join(leaving, "source").select(F.col("source").alias("node"), "target", share)
+    loops = nodes.select("node", F.col("node").alias("target"), F.lit(1.0).alias("keep"))
+    return shares.unionByName(loops, allowMissingColumns=True).fillna(0.0, ["share", "keep"])
+
+
+def _with_later_gaps(estimate: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``gap1``, ``gap2`` and so on, each being what the one before sends along the edges."""
+    columns = [F.expr("sum(keep * visits) AS visits")]
+    for gap, later in zip(_GAPS, _GAPS[1:]):
+        columns.append(F.expr(f"sum(keep * {gap}) AS {gap}"))
+        estimate = (
+            links.join(estimate.hint("shuffle_hash"), "node")
+            .groupBy(F.col("target").alias("node"))
+            .agg(*columns, F.expr(f"sum(share * {gap}) AS {later}"))
         )
-    )
+    return estimate
+
+
+def _best_weights(steps: DataFrame) -> list[float]:
+    """How many times to add each gap so that the sum of the squares of what remains is least."""
+    effects = [f"({gap} - {later})" for gap, later in zip(_GAPS, _GAPS[1:])]
+    products = [f"sum({left} * {right})" for left in effects for right in [*effects, _GAPS[-1]]]
+    sums = [value or 0.0 for value in steps.selectExpr(*products).first()]
+    equations = np.reshape(sums, (len(effects), -1))
+    corrections = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=None)[0]
+    return (1 + corrections).tolist()
+
+
+def _add_gaps(steps: DataFrame, weights: list[float]) -> DataFrame:
+    """The estimate with the weighted gaps added to it, and the gap that this leaves."""
+    closed = sum(weight * F.col(gap) for weight, gap in zip(weights, _GAPS))
+    opened = sum(weight * F.col(gap) for weight, gap in zip(weights, _GAPS[1:]))
+    visits, gap = F.col("visits") + closed, F.col("gap0") - closed + opened
+    return steps.select("node", visits.alias("visits"), gap.alias("gap0"))

@@ -61,8 +61,9 @@ def entity_tables(spark: SparkSession, data_dir: str, output: str | None = None)
     """Store the archive as client, transaction and location tables; return them side by side."""
     records = archive_records(spark, data_dir).withColumnRenamed("payment_id", "id")
     tables = store_entities(records, output or new_folder(spark, "entities"))
+    # All three have a row per payment, so none may be broadcast, however well it compresses.
     return as_report(
         tables["clients"]
-        .join(tables["transactions"].drop("tarjeta", "ciudad"), "id")
-        .join(tables["locations"].drop("ciudad"), "id")
+        .join(tables["transactions"].drop("tarjeta", "ciudad").hint("merge"), "id")
+        .join(tables["locations"].drop("ciudad").hint("merge"), "id")
     )

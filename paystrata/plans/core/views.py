@@ -6,8 +6,10 @@ from paystrata.functions.amounts import as_report
 from paystrata.plans.core.entities import categorized, clients, locations, transactions
 from paystrata.sources.archive import archive_payments
 
+# Each view has a row per payment, so none may be broadcast, however narrow it looks to Spark.
 _CARD_REPORT = """
-    SELECT :stage AS view_stage, t.tarjeta, t.categoria,
+    SELECT /*+ MERGE(c, g) */
+           :stage AS view_stage, t.tarjeta, t.categoria,
            count(*) AS n,
            sum(t.importe) AS total,
            count(DISTINCT c.nombre) AS n_names,

@@ -43,8 +43,11 @@ class FileLedger:
         if new.table.isEmpty():
             return False
 
+        number = self._loads.next_number()
+        new_lines = new.attach(lines, spread_by="line_id", how="left_semi") if number else lines
+
         def write_with_record(folder: str) -> None:
-            write(new.attach(lines, spread_by="line_id", how="left_semi"), folder)
+            write(new_lines, folder)
             new.table.write.parquet(f"{folder}/_files")
 
-        return self._loads.publish(self._loads.next_number(), write_with_record)
+        return self._loads.publish(number, write_with_record)

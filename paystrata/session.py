@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.paystrata.broadcastBytes": str(64 * 1024 * 1024),
     # Share of the rows that is inspected to find out which keys are hot.
     "spark.paystrata.hotKeyProbeRate": "0.005",
+    # A key with fewer rows than this is no trouble for one task, whatever its share of the input.
+    "spark.paystrata.hotKeyMinRows": "25000",
     "spark.paystrata.kafka.bootstrapServers": "localhost:9092",
     # Most that one micro-batch takes in; a longer backlog is read in several.
     "spark.paystrata.maxMessagesPerBatch": "50000000",
@@ -27,6 +29,14 @@ DEFAULT_SETTINGS = {
     "spark.paystrata.previewRows": "10",
 }
 
+# These can only be set before a session starts. They matter most to streams, which checkpoint,
+# build their plans and compile them again for every micro-batch.
+_STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Applied only where spark-submit or spark-defaults.conf has not chosen a value.
@@ -41,8 +51,7 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     """Get the session for a job. Master, memory and parallelism are left to spark-submit."""
     spark = (
         SparkSession.builder.appName(app_name)
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config(map=settings or {})
+        .config(map=_STARTUP_SETTINGS | (settings or {}))
         .getOrCreate()
     )
     for key, value in _PREFERRED_SQL_SETTINGS.items():

@@ -11,7 +11,6 @@ Each is a folder of ``batch=<number>`` folders:
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paystrata.sinks.folders import FolderSeries
@@ -19,13 +18,17 @@ from paystrata.sinks.folders import FolderSeries
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Select the columns of a declared schema, with its types and in its order."""
-    return rows.select([F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)])
+    return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in _types(schema)])
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
-    return spark.range(0).select(columns).where(F.lit(False))
+    columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in _types(schema)]
+    return spark.range(0).selectExpr(*columns).limit(0)
+
+
+def _types(schema: str) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
 
 
 class _BatchTable:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.operators.lookup import Lookup
-from paystrata.operators.numbering import dense_row_id
+from paystrata.operators.numbering import read_order_id
 from paystrata.schemas import TABLE_SCHEMAS
 from paystrata.sources.records import split_records
 from paystrata.sources.tables import read_table
@@ -26,22 +26,28 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     lines = spark.read.text(location).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
-    numbered = dense_row_id(lines, ["file_name", "block", "read_order"], "line_id", start=0)
+    numbered = read_order_id(lines, ["file_name", "block"], "line_id")
     return numbered.select("line_id", "file_name", "line_text")
 
 
 def mark_headers(lines: DataFrame) -> DataFrame:
     """Add ``is_header``: true for a file's first line and for its repeats within that file."""
-    headers = lines.groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("header"))
-    return (
-        Lookup(headers, ["file_name"])
-        .attach(lines, spread_by="line_id")
-        .withColumn("is_header", F.col("line_text").eqNullSafe(F.col("header")))
-        .drop("header")
-    )
+    first_lines = lines.groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("header"))
+    headers = Lookup(first_lines, ["file_name"])
+    if headers.is_small:
+        return _compare_with_header(lines, headers)
+
+    # Countless files still share a few spellings of the header. Only the lines that have one of
+    # those are shuffled to meet their own file's.
+    spellings = Lookup(headers.table.select("header").distinct().toDF("line_text"), ["line_text"])
+    if not spellings.is_small:
+        return _compare_with_header(lines, headers)
+    suspects = spellings.attach(lines, spread_by="line_id", how="left_semi")
+    others = spellings.attach(lines, spread_by="line_id", how="left_anti")
+    cleared = others.withColumn("is_header", F.lit(False))
+    return _compare_with_header(suspects, headers).unionByName(cleared)
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -52,3 +58,8 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def export_records(lines: DataFrame) -> DataFrame:
     """The lines that are not headers, each split into a raw record with its verdict."""
     return split_records(data_lines(lines), "line_text")
+
+
+def _compare_with_header(lines: DataFrame, headers: Lookup) -> DataFrame:
+    is_header = F.col("line_text").eqNullSafe(F.col("header")).alias("is_header")
+    return headers.attach(lines, spread_by="line_id").select(*lines.columns, is_header)

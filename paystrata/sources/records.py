@@ -6,6 +6,8 @@ are doubles, both null unless both are readable. Other columns, such as ids, pas
 Everything here works on tables and on streams alike.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,19 +33,8 @@ def split_records(lines: DataFrame, text_column: str) -> DataFrame:
 
     A line that is not well-formed gets the verdict ``malformed`` and null in every field.
     """
-    # Filters cannot be pushed below a generator, so each line is split once, not once per use.
-    parts = F.explode(F.array(split_line(F.col(text_column)))).alias("_parts")
-    well_formed = is_complete(F.col("_parts"))
-    record = {
-        name: F.when(well_formed, F.get("_parts", index))
-        for index, name in enumerate(RECORD_SCHEMA.names)
-    }
-    return (
-        lines.select("*", parts)
-        .withColumns(record)
-        .withColumn("verdict", F.when(well_formed, record_verdict()).otherwise("malformed"))
-        .drop("_parts")
-    )
+    parts, record, verdict = _split_columns(text_column)
+    return lines.select("*", parts).withColumns(record).select("*", verdict).drop("_parts")
 
 
 def typed_payments(records: DataFrame, *, trim: bool = True) -> DataFrame:
@@ -89,6 +80,21 @@ def if_rejected(column: str) -> Column:
     return F.when(~is_accepted(), F.col(column)).alias(column)
 
 
+# Every job starts with these columns, and building them takes over a thousand calls to the JVM.
+@cache
+def _split_columns(text_column: str) -> tuple[Column, dict[str, Column], Column]:
+    # Filters cannot be pushed below a generator, so each line is split once, not once per use.
+    parts = F.explode(F.array(split_line(F.col(text_column)))).alias("_parts")
+    well_formed = is_complete(F.col("_parts"))
+    record = {
+        name: F.when(well_formed, F.get("_parts", index))
+        for index, name in enumerate(RECORD_SCHEMA.names)
+    }
+    verdict = F.when(well_formed, record_verdict()).otherwise("malformed").alias("verdict")
+    return parts, record, verdict
+
+
+@cache
 def _typed_fields(trim: bool) -> dict[str, Column]:
     clean = trimmed if trim else as_written
     located = fields.has_position()

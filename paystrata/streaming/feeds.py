@@ -6,9 +6,11 @@ micro-batch brings more messages for a window, the whole window is published aga
 ``revision``, and that replaces what was published for it before.
 """
 
+from __future__ import annotations
+
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,6 @@ from paystrata.sinks.tables import conform
 from paystrata.sinks.topics import decode
 from paystrata.streaming.history import History, hours_of
 from paystrata.streaming.job import BATCH_SECONDS
-from paystrata.workspace import materialize
 
 
 def batch_start() -> Column:
@@ -32,6 +33,25 @@ def batch_start() -> Column:
     return period_start(F.col("received_at"), BATCH_SECONDS).alias("batch_start")
 
 
+@dataclass(frozen=True)
+class MicroBatch:
+    """The payments that the feeds are to publish next.
+
+    ``windows`` and ``hours`` say where they arrived. They are needed only to revise what earlier
+    micro-batches published, and ``with_windows`` finds them once for all feeds.
+    """
+
+    number: int
+    payments: DataFrame
+    windows: DataFrame | None = None
+    hours: set[int] | None = None
+
+    def with_windows(self) -> MicroBatch:
+        """The same micro-batch with its windows and hours filled in."""
+        windows = broadcast_if_small(self.payments.select("batch_start").distinct())
+        return replace(self, windows=windows, hours=hours_of(windows, "batch_start"))
+
+
 @dataclass(frozen=True)
 class Feed(ABC):
     """A metric, the schema of its records, and the one value to which a record can be cut down."""
@@ -41,7 +61,7 @@ class Feed(ABC):
     bare_value: Callable[[], Column]
 
     @abstractmethod
-    def updates(self, payments: DataFrame, batch: int, state_folder: str) -> DataFrame:
+    def updates(self, batch: MicroBatch, state_folder: str) -> DataFrame:
         """The rows to publish for a micro-batch, in the order in which to publish them."""
 
     @abstractmethod
@@ -53,8 +73,8 @@ class Feed(ABC):
 class MessageFeed(Feed):
     """Publishes one record for each message that the metric selects."""
 
-    def updates(self, payments: DataFrame, batch: int, state_folder: str) -> DataFrame:
-        return conform(self.metric(payments), self.schema)
+    def updates(self, batch: MicroBatch, state_folder: str) -> DataFrame:
+        return conform(self.metric(batch.payments), self.schema)
 
     def current(self, records: DataFrame) -> DataFrame:
         return decode(records, self.schema)
@@ -71,18 +91,15 @@ class WindowFeed(Feed):
     def record_schema(self) -> str:
         return self.schema
 
-    def updates(self, payments: DataFrame, batch: int, state_folder: str) -> DataFrame:
-        spark = payments.sparkSession
+    def updates(self, batch: MicroBatch, state_folder: str) -> DataFrame:
+        spark = batch.payments.sparkSession
         history = History(spark, state_folder, self.schema, "batch_start", self._add_up)
-        history.add(self.metric(payments, ["batch_start"]), batch)
-        if batch == 0:
-            totals = history.partials(batch)
-        else:
-            windows = broadcast_if_small(payments.select("batch_start").distinct())
-            nearby = history.partials(batch, hours_of(windows, "batch_start"))
-            totals = materialize(self._add_up(nearby.join(windows, "batch_start", "left_semi")))
+        history.add(self.metric(batch.payments, ["batch_start"]), batch.number)
+        totals = history.partials(batch.number, batch.hours)
+        if batch.number > 0:
+            totals = self._add_up(totals.join(batch.windows, "batch_start", "left_semi"))
         rows = conform(self.arrange(totals), self.record_schema)
-        return rows.withColumn("revision", F.lit(batch))
+        return rows.withColumn("revision", F.lit(batch.number))
 
     def arrange(self, totals: DataFrame) -> DataFrame:
         """Prepare the complete totals of some windows for publishing."""

@@ -35,7 +35,10 @@ class History:
     def partials(self, last_batch: int, hours: Collection[int] | None = None) -> DataFrame:
         """What the batches up to ``last_batch`` stored for the given hours, by default for all."""
         rows = self._table.partials(last_batch)
-        return rows if hours is None else rows.where(F.col("hour").isin(sorted(hours)))
+        if hours is None:
+            return rows
+        # One text instead of ``isin``, which hands each of a backlog's hours to the JVM by itself.
+        return rows.where(f"hour IN ({', '.join(map(str, sorted(hours))) or 'NULL'})")
 
     def _with_hour(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("hour", period_number(F.col(self._time), HOUR))

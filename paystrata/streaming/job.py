@@ -67,11 +67,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch while it feeds several outputs, so that it is read and parsed once."""
     rows.persist()
     try:
+        # Outputs that start on an empty cache would each fill it, on different executors.
+        consume(rows.select())
         yield rows
     finally:
         rows.unpersist()
 
 
 def consume(rows: DataFrame) -> None:
-    """Compute a repeated micro-batch without storing it; Spark's own state must still advance."""
+    """Compute rows without storing them, as a repeated micro-batch needs to advance its state."""
     rows.write.format("noop").mode("append").save()

@@ -63,7 +63,8 @@ class TypedLanding(StreamJob):
 class HolderEnrichment(StreamJob):
     """Stores each payment with its account's holder, and whether it was made ``away`` from home.
 
-    The register is read once, when the job is created, and not again for each micro-batch.
+    The holders are worked out once, when the job is created. If they are too many to broadcast,
+    each micro-batch picks out those of its own accounts, so the register is never shuffled for it.
     """
 
     def __init__(self, spark: SparkSession, holders: DataFrame, folder: str | None = None):
@@ -78,13 +79,20 @@ class HolderEnrichment(StreamJob):
         return payments.select(*MESSAGE_ID, "cuentacorriente", "importe", "ciudad")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        enriched = self._holders.attach(rows, spread_by="msg_offset")
-        away = F.col("ciudad") != F.col("home_city")
-        self._enriched.append(enriched.withColumn("away", away), batch)
+        if self._holders.is_small:
+            self._enrich(rows, self._holders, batch)
+        else:
+            with cached(rows):
+                self._enrich(rows, self._holders.narrowed_to(rows), batch)
 
     def result(self) -> DataFrame:
         return self._enriched.read()
 
+    def _enrich(self, payments: DataFrame, holders: Lookup, batch: int) -> None:
+        enriched = holders.attach(payments, spread_by="msg_offset")
+        away = F.col("ciudad") != F.col("home_city")
+        self._enriched.append(enriched.withColumn("away", away), batch)
+
 
 def stream_typed_landing(
     spark: SparkSession, data_dir: str, output: str | None = None

@@ -17,7 +17,7 @@ from paystrata.sinks.tables import AppendTable, no_rows
 from paystrata.sinks.topics import RecordSink, encode, open_topic, text_series
 from paystrata.sources.records import accepted, if_rejected, rejected, typed_records
 from paystrata.sources.topic import message_records, streamed_messages, subscribe
-from paystrata.streaming.feeds import FEEDS, batch_start
+from paystrata.streaming.feeds import FEEDS, MicroBatch, WindowFeed, batch_start
 from paystrata.streaming.job import StreamJob, cached
 from paystrata.workspace import shared_root
 
@@ -85,12 +85,14 @@ class SpeedLayer(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
-            payments = accepted(rows)
-            feeds = [partial(self._publish, task, payments, batch) for task in self.sinks]
+            arrived = MicroBatch(batch, accepted(rows))
+            if batch > 0 and any(isinstance(FEEDS[task], WindowFeed) for task in self.sinks):
+                arrived = arrived.with_windows()
+            feeds = [partial(self._publish, task, arrived) for task in self.sinks]
             set_aside = partial(self.dead_letters.append, rejected(rows), batch)
             run_together(self.spark, [*feeds, set_aside])
             if self._preview_rows:
-                payments.select(*MESSAGE_ID, *_FIELDS_USED).show(self._preview_rows)
+                arrived.payments.select(*MESSAGE_ID, *_FIELDS_USED).show(self._preview_rows)
 
     def published(self, task: int) -> DataFrame:
         """The current result of one task, decoded from its JSON records."""
@@ -108,14 +110,14 @@ class SpeedLayer(StreamJob):
             return text_series(self.spark, location)
         return open_topic(self.spark, location, f"{self.folder}/receipts/task{task}")
 
-    def _publish(self, task: int, payments: DataFrame, batch: int) -> None:
+    def _publish(self, task: int, batch: MicroBatch) -> None:
         feed = FEEDS[task]
-        updates = feed.updates(payments, batch, f"{self.folder}/history/task{task}")
+        updates = feed.updates(batch, f"{self.folder}/history/task{task}")
         if self._values_only:
             records = updates.select(feed.bare_value().cast("string").alias("value"))
         else:
             records = encode(updates)
-        self.sinks[task].publish(records, batch)
+        self.sinks[task].publish(records, batch.number)
 
 
 def speed_layer_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.functions import times
-from paystrata.functions.amounts import TOTAL_TYPE, count_and_total, sums_of, total_where
+from paystrata.functions.amounts import TOTAL_TYPE, sums_of, total_where
 from paystrata.functions.rules import is_late
 from paystrata.operators.metrics import city_counts
 from paystrata.schemas import MESSAGE_ID
@@ -25,10 +25,7 @@ from paystrata.streaming.job import BATCH_SECONDS, StreamJob, cached, consume
 _HOURLY_SCHEMA = (
     f"window_start timestamp_ntz, ciudad string, n bigint, total {TOTAL_TYPE}, n_late bigint"
 )
-_SLIDING_SCHEMA = (
-    "cuentacorriente string, window_start timestamp_ntz, window_end timestamp_ntz, n bigint,"
-    f" total {TOTAL_TYPE}"
-)
+_DAILY_SCHEMA = f"cuentacorriente string, pay_day date, n bigint, total {TOTAL_TYPE}"
 
 
 class HourlyCityWindows(StreamJob):
@@ -70,11 +67,14 @@ class HourlyCityWindows(StreamJob):
 
 
 class SlidingAccountWindows(StreamJob):
-    """Each account's payments in windows of several days, one of which starts every midnight."""
+    """Each account's payments in windows of several days, one of which starts every midnight.
+
+    Only totals per day are stored and shuffled. They are copied into their windows on reading.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, days: int = 10):
         super().__init__(spark, folder)
-        self._windows = RollupTable(spark, f"{self.folder}/windows", _SLIDING_SCHEMA, self._add_up)
+        self._daily = RollupTable(spark, f"{self.folder}/daily", _DAILY_SCHEMA, self._add_up)
         self._days = days
 
     def plan(self, messages: DataFrame) -> DataFrame:
@@ -82,19 +82,24 @@ class SlidingAccountWindows(StreamJob):
         return payments.select("cuentacorriente", times.pay_day(), "importe")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        # Payments are added up per day first; only those sums are copied into each window.
-        daily = rows.groupBy("cuentacorriente", "pay_day").agg(*count_and_total())
-        window = F.window(F.col("pay_day").cast("timestamp_ntz"), f"{self._days} days", "1 day")
-        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        self._windows.add(daily.select("*", window).withColumns(bounds), batch)
+        self._daily.add(rows.withColumns({"n": F.lit(1), "total": F.col("importe")}), batch)
 
     def result(self) -> DataFrame:
-        return self._windows.read()
+        window = F.window(F.col("pay_day").cast("timestamp_ntz"), f"{self._days} days", "1 day")
+        start, end = F.col("window.start"), F.col("window.end")
+        # An account has one row per calendar day, so a task can take all of them.
+        return (
+            self._daily.read()
+            .repartition("cuentacorriente")
+            .groupBy("cuentacorriente", window)
+            .agg(*sums_of("n", "total"))
+            .withColumns({"window_start": start, "window_end": end})
+            .select("cuentacorriente", "window_start", "window_end", "n", "total")
+        )
 
     @staticmethod
     def _add_up(partials: DataFrame) -> DataFrame:
-        windows = partials.groupBy("cuentacorriente", "window_start", "window_end")
-        return windows.agg(*sums_of("n", "total"))
+        return partials.groupBy("cuentacorriente", "pay_day").agg(*sums_of("n", "total"))
 
 
 class FinalCityCounts(StreamJob):

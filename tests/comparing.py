@@ -41,6 +41,11 @@ def text_lines(folder: Path) -> list[str]:
     return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan by which Spark computes the rows."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the statement's columns, types and rows."""
     with connect(data_dir) as connection:

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # The tests run many tiny plans, too briefly for Java's optimizing compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
@@ -55,6 +57,7 @@ def as_if_huge(configure):
         {
             "spark.paystrata.broadcastBytes": "0",
             "spark.paystrata.hotKeyProbeRate": "1.0",
+            "spark.paystrata.hotKeyMinRows": "0",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
     )

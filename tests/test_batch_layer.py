@@ -10,9 +10,9 @@ from paystrata.catalog import JOBS
 from paystrata.plans.core.entities import entity_tables
 from paystrata.plans.core.export import export_three_formats
 from paystrata.plans.core.tasks import payments_per_city
-from paystrata.sources.exports import read_lines
-from tests.building import HEADER, archive_rows, line, record, write_tables
-from tests.comparing import assert_rows, text_lines
+from paystrata.sources.exports import mark_headers, read_lines
+from tests.building import HEADER, archive_rows, line, line_rows, record, table, write_tables
+from tests.comparing import assert_rows, physical_plan, text_lines
 
 
 def test_the_batch_command_from_csv_file_to_five_folders(spark, tmp_path, capsys):
@@ -54,6 +54,25 @@ def test_lines_of_split_and_compressed_files_are_numbered_in_order(spark, config
     assert_rows(lines.select("line_id", "line_text"), [(n, f"line {n}") for n in range(1502)])
 
 
+def test_lines_are_numbered_alike_when_blocks_are_countless(spark, configure, as_if_huge, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
+    for name, numbers in [("b.csv", range(3, 400)), ("a.csv", range(3)), ("empty.csv", [])]:
+        (tmp_path / name).write_text("".join(f"line {n}\n" for n in numbers))
+    lines = read_lines(spark, str(tmp_path))
+    assert_rows(lines.select("line_id", "line_text"), [(n, f"line {n}") for n in range(400)])
+
+
+def test_only_likely_headers_are_shuffled_when_files_are_countless(spark, configure):
+    configure({"spark.paystrata.broadcastBytes": "1000"})
+    spellings = [HEADER, HEADER.upper()]
+    files = {f"{n}.csv": [spellings[n % 2], line(), *spellings] for n in range(50)}
+    rows = line_rows(files)
+    marked = mark_headers(table(spark, "payment_lines", rows))
+    expected = [(row["line_id"], row["line_text"] == files[row["file_name"]][0]) for row in rows]
+    assert_rows(marked.select("line_id", "is_header"), expected)
+    assert "LeftAnti, BuildRight" in physical_plan(marked)
+
+
 def test_one_taken_output_stops_the_batch_before_any_work(spark, tmp_path):
     outputs = [tmp_path / f"task{number}" for number in range(1, 6)]
     outputs[-1].mkdir()

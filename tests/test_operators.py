@@ -127,7 +127,9 @@ def test_trailing_sums_across_block_borders(spark, minutes):
     assert_rows(trailing_sums(entries, ["key"], "time", minutes, ["n"]), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_loners(spark):
+@pytest.mark.parametrize("arrow_batch", ["10000", "1"], ids=["one chunk", "many chunks"])
+def test_components_of_a_long_chain_a_star_and_loners(spark, configure, arrow_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": arrow_batch})
     chain = [(n, n + 1) for n in range(1999)]
     star = [(n, 5000) for n in range(3000, 5001)]
     edges = frame(spark, "a bigint, b bigint", chain + chain[:9] + star + [(2500, 2500)])
@@ -150,6 +152,14 @@ def test_page_rank_with_a_hub_dead_ends_and_a_closed_loop(spark):
     assert sum(scores.values()) == pytest.approx(1, abs=1e-12)
 
 
+@pytest.mark.parametrize("ring", [0, 2, 60])
+def test_page_rank_on_a_ring_that_a_crowd_enters(spark, ring):
+    weights = {(n, (n + 1) % ring): 1 for n in range(ring)} | {(n, 0): 1 for n in range(60, 99)}
+    edges = frame(spark, "source bigint, target bigint, weight bigint", [(*e, 1) for e in weights])
+    scores = dict(page_rank(spark.range(100).toDF("node"), edges).collect())
+    assert scores == pytest.approx(stationary_shares(range(100), weights), rel=0.001)
+
+
 def test_best_within_one_edit(spark):
     random = Random(7)
     words = sorted({"".join(random.choices("1:é🌿", k=random.randrange(7))) for _ in range(500)})

@@ -4,7 +4,7 @@ import pytest
 
 from paystrata.catalog import JOBS
 from paystrata.statements import sql_statement
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
 
 stated_jobs = pytest.mark.parametrize(
     "job", [job for job in JOBS.values() if sql_statement(job)], ids=lambda job: job.__name__
@@ -17,7 +17,7 @@ _UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"
 def test_on_realistic_data(spark, sample_data, job):
     result = job(spark, sample_data)
     assert_matches_sql(result, sql_statement(job), sample_data)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(result)
     assert not [step for step in _UNSCALABLE_STEPS if step in plan]
 
 

@@ -105,6 +105,7 @@ def test_counts_are_published_largest_first_and_revised(spark, configure, tmp_pa
     configure(
         {
             "spark.paystrata.hotKeyProbeRate": "1.0" if hot else "0.0",
+            "spark.paystrata.hotKeyMinRows": "0",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
