@@ -4,11 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from paystrata.plans.accounts import holders, links, rent, spending, timelines
+from paystrata.plans.accounts import holders, links, refunds, rent, spending, timelines
 from paystrata.plans.core import batch_layer, entities, export, tasks, views
 from paystrata.plans.geography import countries, hotspots, travel
 from paystrata.plans.layers import reach, reconciliation, replay
-from paystrata.plans.loading import archive_checks, ingest, line_checks, topic_checks
+from paystrata.plans.loading import archive_checks, ingest, line_checks, repairs, topic_checks
 from paystrata.plans.models import forecast, leisure, name_matching, segments, unusual
 from paystrata.plans.reports import cards, cities
 from paystrata.streaming import (
@@ -45,6 +45,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         ingest.csv_typed_ingest,
         ingest.incremental_daily_totals,
         line_checks.csv_line_quarantine,
+        repairs.csv_line_repairs,
         line_checks.file_load_audit,
         line_checks.dense_row_numbers,
         topic_checks.topic_delay_audit,
@@ -54,6 +55,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         holders.unmatched_accounts,
         holders.holder_upsert,
         links.linked_accounts,
+        refunds.refund_matches,
         rent.renting_clients,
         rent.missed_rent_months,
         rent.renter_leisure_share,

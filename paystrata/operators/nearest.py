@@ -25,6 +25,7 @@ def nearest_places(positions: DataFrame, places: DataFrame, reach_km: float) ->
     """``place_id`` and ``distance_km`` for those of the distinct positions with a place in reach.
 
     Ties go to the lowest ``place_id``. Places without a position on the globe are ignored.
+    ``positions`` is evaluated twice, so materialize it first if it is costly.
     """
     sites = (
         places.where(F.col("latitud").between(-90, 90) & F.col("longitud").between(-180, 180))
@@ -32,7 +33,6 @@ def nearest_places(positions: DataFrame, places: DataFrame, reach_km: float) ->
         .agg(F.min("place_id").alias("place_id"))
     )
     # Where places are dense, a short look finds the nearest among few candidates.
-    positions = materialize(positions)
     close = materialize(_nearest_within(positions, sites, reach_km * _FIRST_LOOK))
     remaining = positions.join(close, list(POSITION), "left_anti")
     return close.unionByName(_nearest_within(remaining, sites, reach_km))

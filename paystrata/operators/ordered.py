@@ -127,8 +127,10 @@ class OrderedGroups:
         return sort(*self.keys, *self.order)
 
     def where(self, condition: Column) -> OrderedGroups:
-        """Keep some rows; annotating them again takes no further shuffle."""
-        return replace(self, sliced=self.sliced.where(condition))
+        """Keep some rows, with their groups and slices, to annotate them again."""
+        kept = self.sliced.where(condition)
+        # Summaries of slices take a pass of their own, which should not repeat the work so far.
+        return replace(self, sliced=materialize(kept) if self.has_hot_groups else kept)
 
     def annotate(self, **measures: Measure) -> OrderedGroups:
         """Add one column per measure."""

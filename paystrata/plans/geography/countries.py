@@ -21,7 +21,8 @@ REACH_KM = 50.0
 
 def distinct_positions(payments: DataFrame) -> DataFrame:
     """The positions at which payments were made. Costly lookups are done once for each."""
-    return payments.select(*POSITION).distinct().where(F.col("latitud").isNotNull())
+    # Stored, or Spark would move each lookup's conditions down and test them on every payment.
+    return materialize(payments.select(*POSITION).distinct()).where(F.col("latitud").isNotNull())
 
 
 def attach_by_position(payments: DataFrame, answers: DataFrame) -> DataFrame:

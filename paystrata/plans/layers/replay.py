@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from paystrata.functions import fields
 from paystrata.functions.csv_line import join_line
+from paystrata.functions.times import utc_time
 from paystrata.schemas import RECORD_FIELDS
-from paystrata.sinks.topics import KafkaTopic, MessageFolder
+from paystrata.sinks.tables import AppendTable
+from paystrata.sinks.topics import KafkaTopic
 from paystrata.sources.archive import archive_records
-from paystrata.sources.topic import is_kafka_topic
+from paystrata.sources.topic import MESSAGE_SCHEMA, is_kafka_topic
 from paystrata.workspace import new_folder
 
 
@@ -22,15 +24,30 @@ def as_messages(records: DataFrame) -> DataFrame:
     return records.where(fields.is_valid_payment()).select("payment_id", line)
 
 
+def replay_to_folder(messages: DataFrame, folder: str) -> DataFrame:
+    """Add the lines to a folder that streaming jobs can subscribe to; return them as read back.
+
+    Each replay becomes a partition of that topic, with the payment ids as its offsets.
+    """
+    topic = AppendTable(messages.sparkSession, folder, MESSAGE_SCHEMA)
+    replay = topic.batches.next_number()
+    envelope = {
+        "msg_partition": F.lit(replay),
+        "msg_offset": F.col("payment_id"),
+        "received_at": utc_time(F.current_timestamp()),
+    }
+    topic.append(messages.withColumns(envelope), replay)
+    return topic.read(replay).select(F.col("msg_offset").alias("payment_id"), "msg_value")
+
+
 def archive_replay_lines(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Publish the archive to a Kafka topic or a folder that the streaming jobs can read."""
     messages = as_messages(archive_records(spark, data_dir))
     output = output or new_folder(spark, "replay")
-    if is_kafka_topic(output):
-        topic = KafkaTopic(spark, output, new_folder(spark, "receipts"))
-    else:
-        topic = MessageFolder(spark, output)
-    topic.publish(messages.select(F.col("msg_value").alias("value")), topic.batches.next_number())
+    if not is_kafka_topic(output):
+        return replay_to_folder(messages, output)
+    topic = KafkaTopic(spark, output, new_folder(spark, "receipts"))
+    topic.publish(messages.select(F.col("msg_value").alias("value")), 0)
     return messages

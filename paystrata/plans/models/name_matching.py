@@ -5,6 +5,10 @@ else that the payment has in common with a client's registration or known paymen
 telling kind of clue that fits anyone is used, and among the clients whom it fits, the one with
 most such payments is chosen. That choice is made once per clue by aggregation, so a common name
 never sets its payments against each of its bearers.
+
+An unknown account that is used again and again is either a client's second account or that of a
+namesake who never registered. Its payments are matched only if enough of them were made where the
+client pays too.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +21,7 @@ from paystrata.operators.lookup import Lookup
 from paystrata.operators.spelling import best_within_one_edit
 from paystrata.schemas import POSITION
 from paystrata.sources.archive import archive_payments
+from paystrata.sources.records import with_account
 from paystrata.sources.register import current_holders, register_rows
 from paystrata.workspace import materialize
 
@@ -29,7 +34,14 @@ CLUES = {
     "card": ("card",),
 }
 
+# An unknown account is a stranger's if it has this many payments and so few have a firm clue.
+_FIRM_CLUES = ("account_spelling", "card_and_terminal")
+_ENOUGH_TO_TELL = 3
+_MIN_FIRM_SHARE = 0.25
+
 _HABIT = ("cuentacorriente", "tarjeta", "ciudad", *POSITION)
+_HOLDER = ("holder_id", "holder_account", "holder_name")
+_CERTAINTY = ("n_candidates", "confidence")
 
 
 def match_clients(payments: DataFrame, holders: DataFrame) -> DataFrame:
@@ -49,16 +61,13 @@ def match_clients(payments: DataFrame, holders: DataFrame) -> DataFrame:
     namesakes = Lookup(names.table.select("name").distinct(), ["name"]).attach(
         accounts.table, spread_by="holder_id", how="left_semi"
     )
-    favourites = Lookup(_favourites(_habits(payments, namesakes)), ["clue"])
-
-    named = names.attach(strays, spread_by="payment_id", how="inner")
-    clues = named.select("payment_id", _each_clue())
-    matches = (
-        favourites.attach(clues, spread_by="payment_id", how="inner")
-        .groupBy("payment_id")
-        .agg(F.min_by("match", "clue.kind").alias("match"))
-    )
-    return strays.join(matches, "payment_id", "left").select("payment_id", "nombre", "match.*")
+    favourites = Lookup(_favourites(_habits(payments, namesakes)), ["kind", "clue"])
+
+    guesses = _best_guesses(names.attach(strays, spread_by="payment_id"), favourites)
+    matches = _clear_strangers(materialize(guesses))
+    details = namesakes.select("holder_id", "cuentacorriente", "nombre").toDF(*_HOLDER)
+    described = Lookup(details, ["holder_id"]).attach(matches, spread_by="payment_id")
+    return described.select("payment_id", "nombre", *_HOLDER, "evidence", *_CERTAINTY)
 
 
 def client_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,36 +90,61 @@ def _registered_names(strays: DataFrame, holders: DataFrame) -> DataFrame:
 
 def _habits(payments: DataFrame, holders: DataFrame) -> DataFrame:
     """How often each holder was seen with each card and place; registering counts as once."""
-    holder = F.struct(
-        "holder_id",
-        F.col("cuentacorriente").alias("holder_account"),
-        F.col("nombre").alias("holder_name"),
+    registered = holders.select(
+        "holder_id", "name", "cuentacorriente", "tarjeta", "ciudad", F.lit(1).alias("n")
     )
-    registered = holders.select(holder.alias("holder"), "name", *_HABIT[:3], F.lit(1).alias("n"))
-    owners = Lookup(registered.select("cuentacorriente", "holder", "name"), ["cuentacorriente"])
+    owners = Lookup(holders.select("cuentacorriente", "holder_id", "name"), ["cuentacorriente"])
     paid = (
         owners.attach(payments, spread_by="payment_id", how="inner")
-        .groupBy("holder", "name", *_HABIT)
+        .groupBy("holder_id", "name", *_HABIT)
         .agg(F.count("*").alias("n"))
     )
     return paid.unionByName(registered, allowMissingColumns=True)
 
 
 def _favourites(habits: DataFrame) -> DataFrame:
-    """Per clue, the ``match``: the holder with most sightings of it, then the lowest id."""
-    favourite = F.min(F.struct(-F.col("n"), "holder"))["holder"]
-    match = F.struct(
-        *[favourite[name].alias(name) for name in ("holder_id", "holder_account", "holder_name")],
-        F.get(F.lit(list(CLUES)), F.col("clue.kind")).alias("evidence"),
-        F.count("*").alias("n_candidates"),
-        (F.max("n") / (F.sum("n") + 1)).alias("confidence"),
+    """Per clue, the holder with most sightings of it; ties go to the lowest id."""
+    return (
+        habits.select("holder_id", "n", _each_clue())
+        .groupBy("kind", "clue", "holder_id")
+        .agg(*sums_of("n"))
+        .groupBy("kind", "clue")
+        .agg(
+            F.min(F.struct(-F.col("n"), "holder_id"))["holder_id"].alias("holder_id"),
+            F.count("*").alias("n_candidates"),
+            (F.max("n") / (F.sum("n") + 1)).alias("confidence"),
+        )
+    )
+
+
+def _best_guesses(strays: DataFrame, favourites: Lookup) -> DataFrame:
+    """Per payment, the favourite of its most telling clue that fits anyone."""
+    payment = ("payment_id", "cuentacorriente", "nombre")
+    fitting_kind = F.when(F.col("holder_id").isNotNull(), F.col("kind"))
+    return (
+        favourites.attach(strays.select(*payment, _each_clue()), spread_by="payment_id")
+        .groupBy(*payment)
+        .agg(
+            F.get(F.lit(list(CLUES)), F.min(fitting_kind)).alias("evidence"),
+            *[F.min_by(name, fitting_kind).alias(name) for name in ("holder_id", *_CERTAINTY)],
+        )
+    )
+
+
+def _clear_strangers(guesses: DataFrame) -> DataFrame:
+    """Withdraw the guesses for accounts whose habits are not those of any registered namesake."""
+    firm_share = F.count_if(F.col("evidence").isin(*_FIRM_CLUES)) / F.count("*")
+    is_stranger = (F.count("*") >= _ENOUGH_TO_TELL) & (firm_share < _MIN_FIRM_SHARE)
+    accounts = with_account(guesses).groupBy("cuentacorriente").agg(is_stranger.alias("stranger"))
+    strangers = Lookup(accounts.where("stranger"), ["cuentacorriente"])
+    stands = F.col("stranger").isNull()
+    return strangers.attach(guesses, spread_by="payment_id").withColumns(
+        {name: F.when(stands, F.col(name)) for name in ("holder_id", "evidence", *_CERTAINTY)}
     )
-    sightings = habits.select("holder", "n", _each_clue()).groupBy("clue", "holder")
-    return sightings.agg(*sums_of("n")).groupBy("clue").agg(match.alias("match"))
 
 
 def _each_clue() -> Column:
-    """One ``clue`` per kind for which the row has every value."""
+    """Each ``kind`` whose values are all there, with their digest ``clue``; nulls if none is."""
     values = {
         "account": F.lower("cuentacorriente"),
         "card": F.lower("tarjeta"),
@@ -120,6 +154,7 @@ def _each_clue() -> Column:
     clues = []
     for kind, parts in enumerate(CLUES.values()):
         agreeing = [F.col("name"), *[values[part] for part in parts]]
-        clue = F.struct(F.lit(kind).alias("kind"), F.array(*agreeing).alias("values"))
+        digest = F.unhex(F.md5(F.concat_ws("\0", *agreeing)))
+        clue = F.struct(F.lit(kind).alias("kind"), digest.alias("clue"))
         clues.append(F.when(F.concat(*agreeing).isNotNull(), clue))
-    return F.explode(F.array_compact(F.array(*clues))).alias("clue")
+    return F.inline_outer(F.array_compact(F.array(*clues)))

@@ -18,9 +18,9 @@ DEFAULT_SETTINGS = {
     # A key with fewer rows than this is no trouble for one task, whatever its share of the input.
     "spark.paystrata.hotKeyMinRows": "25000",
     "spark.paystrata.kafka.bootstrapServers": "localhost:9092",
-    # Most that one micro-batch takes in; a longer backlog is read in several.
-    "spark.paystrata.maxMessagesPerBatch": "50000000",
-    "spark.paystrata.maxBytesPerBatch": str(8 * 1024**3),
+    # Most that one micro-batch takes in for each core; a longer backlog is read in several.
+    "spark.paystrata.maxMessagesPerCore": "2000000",
+    "spark.paystrata.maxBytesPerCore": str(128 * 1024 * 1024),
     # Whether the speed command keeps waiting for messages, or stops once it has caught up.
     "spark.paystrata.keepRunning": "true",
     # Whether the speed command publishes bare values instead of JSON records.

@@ -5,11 +5,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.functions.times import utc_time
 from paystrata.session import setting
 from paystrata.sinks.folders import FolderSeries
-from paystrata.sinks.tables import AppendTable, no_rows
-from paystrata.sources.topic import MESSAGE_SCHEMA, is_kafka_topic
+from paystrata.sinks.tables import no_rows
+from paystrata.sources.topic import is_kafka_topic
 
 
 class RecordSink(Protocol):
@@ -49,29 +48,6 @@ class TextFolders:
         return self._spark.read.text(paths) if paths else no_rows(self._spark, "value string")
 
 
-class MessageFolder:
-    """Stands in for an input topic: the streaming jobs can subscribe to its folder.
-
-    As a broker would, it gives each record a partition, an offset and a time of arrival.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._messages = AppendTable(spark, folder, MESSAGE_SCHEMA)
-        self.batches = self._messages.batches
-
-    def publish(self, records: DataFrame, batch: int) -> bool:
-        messages = records.select(
-            F.lit(batch).alias("msg_partition"),
-            F.monotonically_increasing_id().alias("msg_offset"),
-            utc_time(F.current_timestamp()).alias("received_at"),
-            F.col("value").alias("msg_value"),
-        )
-        return self._messages.append(messages, batch)
-
-    def records(self) -> DataFrame:
-        return self._messages.read().select(F.col("msg_value").alias("value"))
-
-
 class KafkaTopic:
     """A Kafka topic, written through Spark's connector, which must be on the class path.
 
@@ -99,9 +75,7 @@ class KafkaTopic:
         return reader.load().select(F.col("value").cast("string")).distinct()
 
 
-def open_topic(
-    spark: SparkSession, location: str, receipts_folder: str
-) -> KafkaTopic | TextFolders:
+def open_topic(spark: SparkSession, location: str, receipts_folder: str) -> RecordSink:
     """The Kafka topic of that name, or the folder at that path standing in for a topic."""
     if is_kafka_topic(location):
         return KafkaTopic(spark, location, receipts_folder)

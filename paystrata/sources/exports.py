@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from paystrata.operators.lookup import Lookup
 from paystrata.operators.numbering import read_order_id
 from paystrata.schemas import TABLE_SCHEMAS
+from paystrata.sinks.folders import exists
 from paystrata.sources.records import split_records
-from paystrata.sources.tables import read_table
+from paystrata.sources.tables import table_path
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the exports that a data folder holds."""
-    return read_table(spark, data_dir, "payment_lines")
+    """The lines of a data folder: its table of them, or else its CSV files under ``exports``."""
+    table, files = table_path(data_dir, "payment_lines"), f"{data_dir}/exports"
+    only_files = exists(spark, files) and not exists(spark, table)
+    return read_lines(spark, files if only_files else table)
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:

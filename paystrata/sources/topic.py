@@ -33,7 +33,7 @@ def subscribe(spark: SparkSession, location: str) -> DataFrame:
     pattern = re.sub(r"\.parquet$", "[.]parquet", location)
     return (
         spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("maxBytesPerTrigger", setting(spark, "maxBytesPerBatch"))
+        .option("maxBytesPerTrigger", _batch_limit(spark, "maxBytesPerCore"))
         .option("recursiveFileLookup", "true")
         .parquet(pattern)
     )
@@ -45,7 +45,7 @@ def kafka_options(spark: SparkSession, topic: str) -> dict[str, str]:
         "kafka.bootstrap.servers": setting(spark, "kafka.bootstrapServers"),
         "subscribe": topic,
         "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": setting(spark, "maxMessagesPerBatch"),
+        "maxOffsetsPerTrigger": _batch_limit(spark, "maxMessagesPerCore"),
         # One partition may hold most messages; this lets several tasks share its offsets.
         "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
@@ -79,3 +79,7 @@ def message_records(messages: DataFrame) -> DataFrame:
 def message_payments(messages: DataFrame, *, trim: bool = True) -> DataFrame:
     """The valid payments among the messages, typed."""
     return typed_payments(message_records(messages), trim=trim)
+
+
+def _batch_limit(spark: SparkSession, per_core_setting: str) -> str:
+    return str(int(setting(spark, per_core_setting)) * spark.sparkContext.defaultParallelism)

@@ -185,6 +185,25 @@ def test_hidden_accounts_are_found_again(spark, sample_data):
     assert np.mean(correct) > 0.95
 
 
+def test_second_accounts_are_found_and_unregistered_namesakes_left_alone(spark, sample_data):
+    holders = current_holders(register_rows(spark, sample_data))
+    owners = holders.select("cuentacorriente", "nombre", F.col("holder_id").alias("owner"))
+    own = archive_payments(spark, sample_data).join(owners, ["cuentacorriente", "nombre"])
+    is_struck_off = F.col("owner") % 5 == 0
+    is_moved = (F.col("owner") % 5 == 1) & (F.col("payment_id") % 3 == 0)
+    account = F.concat("cuentacorriente", F.when(is_moved, "-second").otherwise(""))
+    matches = match_clients(
+        own.withColumn("cuentacorriente", account).drop("owner"),
+        holders.where(F.col("holder_id") % 5 != 0),
+    )
+    found, left_alone = F.col("holder_id").eqNullSafe(F.col("owner")), F.col("holder_id").isNull()
+    shares = own.join(matches, "payment_id").agg(
+        F.avg(F.when(is_moved, found.cast("int"))).alias("found"),
+        F.avg(F.when(is_struck_off, left_alone.cast("int"))).alias("left_alone"),
+    )
+    assert all(share > 0.9 for share in shares.first()), shares.first()
+
+
 def test_namesakes_are_told_apart_and_strangers_left_alone(spark):
     holders = table(
         spark,

@@ -22,7 +22,7 @@ from paystrata.sources.exports import export_lines
 from paystrata.sources.topic import subscribe
 from paystrata.statements import sql_statement
 from paystrata.streaming.landing import TypedLanding
-from tests.building import archive_rows, line, message, record, write_tables
+from tests.building import HEADER, archive_rows, line, message, record, write_tables
 from tests.comparing import assert_matches_sql, assert_rows
 
 
@@ -51,6 +51,15 @@ def test_files_loaded_apart_share_their_days(spark, awkward_data, tmp_path):
     assert plainly_read.where(one_day).count() == table.read().where(one_day).count()
 
 
+def test_real_csv_files_are_loaded_as_they_land(spark, tmp_path):
+    exports = tmp_path / "data" / "exports"
+    exports.mkdir(parents=True)
+    for n_files, name in enumerate(["second.csv", "first.csv"], 1):
+        (exports / name).write_text("\n".join([HEADER, line(), "junk", HEADER]))
+        totals = incremental_daily_totals(spark, str(exports.parent), f"{tmp_path}/totals")
+        assert_rows(totals, [(date(2009, 1, 22), "Alba", n_files, 10.0 * n_files, n_files)])
+
+
 def test_a_load_that_stops_halfway_is_not_counted(spark, awkward_data, tmp_path):
     class StoppingTotals(DailyTotals):
         def _write(self, lines, folder):

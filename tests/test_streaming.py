@@ -137,6 +137,16 @@ def test_the_speed_command_publishes_bare_values_and_resumes(spark, configure, t
     assert series == [["24.0"], ["120.0"], ["Bo "], []]
 
 
+def test_a_long_backlog_is_read_in_several_micro_batches(spark, configure, awkward_data, tmp_path):
+    configure({"spark.paystrata.maxBytesPerCore": "1"})
+    messages = awkward_tables()["payment_messages"]
+    for part in range(3):
+        deliver(tmp_path / "payment_messages.parquet", messages[part::3])
+    result = speed_layer_job(spark, str(tmp_path), f"{tmp_path}/job")
+    assert_matches_sql(result, sql_statement(speed_layer_job), awkward_data)
+    assert len(list(tmp_path.glob("job/outputs/task6-*.txt"))) == 3
+
+
 def test_a_new_run_refuses_the_outputs_of_another(spark, tmp_path):
     outputs = {2: f"{tmp_path}/large"}
     feed(SpeedLayer(spark, outputs=outputs), tmp_path / "in", message(0, line()))
