@@ -10,7 +10,7 @@ from paystrata.workspace import materialize
 
 
 def merge_counters(counters: DataFrame, item: str, capacity: int) -> DataFrame:
-    """Reduce a union of exact counts and earlier summaries, (``item``, ``n``), to ``capacity`` rows.
+    """Reduce exact counts and earlier summaries, all (``item``, ``n``), to ``capacity`` rows.
 
     After any number of merges over N occurrences in all, an item's counter (0 if it has none) is
     never above its true count and at most N / (capacity + 1) below it.

@@ -46,7 +46,8 @@ def read_order_id(rows: DataFrame, block: Sequence[str], name: str) -> DataFrame
     blocks = placed.groupBy(*block).agg(
         F.count("*").alias("_size"), F.min("_place").alias("_first"), F.lit(0).alias("_all")
     )
-    ends = OrderedGroups.of(materialize(blocks), ["_all"], block).annotate(_end=running_sum("_size"))
+    in_order = OrderedGroups.of(materialize(blocks), ["_all"], block)
+    ends = in_order.annotate(_end=running_sum("_size"))
     shift = (F.col("_end") - F.col("_size") - F.col("_first")).alias("_shift")
     shifted = Lookup(ends.rows.select(*block, shift), block).attach(placed, spread_by="_place")
     return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))

@@ -49,7 +49,7 @@ def page_rank(
 
 
 def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of a gap that each edge passes on, and a loop to ``keep`` each node's values."""
+    """The ``share`` of a gap that each edge passes on, and loops that ``keep`` a node's values."""
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
     share = (damping * F.col("weight") / F.col("leaving")).alias("share")
     shares = edges.join(leaving, "source").select(F.col("source").alias("node"), "target", share)

@@ -21,5 +21,5 @@ def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
 
 
 def nearest_rank(value: str, percent: int) -> Column:
-    """Aggregate over ``cumulative_counts``: the value at place ``percent * n / 100``, rounded up."""
+    """Over ``cumulative_counts``: the value at place ``percent * n / 100``, rounded up."""
     return F.min(F.when(F.col("n_up_to") * 100 >= F.col("n_all") * percent, F.col(value)))

@@ -1,8 +1,13 @@
 """Finding the best text within one edit of each text, without comparing texts in pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.operators.numbering import dense_row_id
+from paystrata.workspace import materialize
+
+_BLOCK_LENGTH = 128
+
 
 def best_within_one_edit(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each ``text``, the smallest ``choice`` among the candidates that are close to it.
@@ -14,23 +19,47 @@ def best_within_one_edit(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     of length n fits 2n + 1 patterns. The best candidate is chosen per pattern and then per text,
     so the work does not depend on how many texts resemble each other.
     """
-    best = _patterns(candidates).groupBy("pattern").agg(F.min("choice").alias("choice"))
-    return (
-        _patterns(texts.select("text").distinct())
-        .join(best, "pattern")
-        .groupBy("text")
-        .agg(F.min("choice").alias("choice"))
+    # Numbers stand for both sides, or each of a text's patterns would carry a copy of it.
+    ranked = dense_row_id(candidates, ["choice", "text"], "rank")
+    asked = materialize(
+        texts.select("text").distinct().withColumn("id", F.monotonically_increasing_id())
     )
+    best_rank = F.min("rank").alias("rank")
+    per_pattern = _patterns(ranked, "rank").groupBy("pattern").agg(best_rank)
+    per_text = _patterns(asked, "id").join(per_pattern.hint("merge"), "pattern").groupBy("id")
+    chosen = per_text.agg(best_rank).join(ranked.drop("text"), "rank")
+    return chosen.join(asked, "id").select("text", "choice")
 
 
-def _patterns(rows: DataFrame) -> DataFrame:
+def _patterns(rows: DataFrame, number: str) -> DataFrame:
     """One row per pattern of ``text``. A digest stands for the pattern, whatever its length."""
-    head_length = (F.col("_variant") / 2).cast("int")
-    skipped = F.col("_variant") - 2 * head_length
-    head, tail = F.left("text", head_length), F.substr("text", head_length + skipped + 1)
-    pattern = F.concat(head_length.cast("string"), F.lit(":"), head, tail)
+    head_length = (F.col("variant") / 2).cast("int")
+    head = F.left("middle", head_length)
+    tail = F.substr("middle", F.col("variant") - head_length + 1)
     return (
-        rows.withColumn("_variant", F.explode(F.sequence(F.lit(0), 2 * F.length("text"))))
-        .withColumn("pattern", F.unhex(F.sha2(pattern, 224)))
-        .drop("_variant")
+        rows.select(number, F.inline(_middles()))
+        .withColumn("variant", F.explode(F.sequence(F.lit(0), 2 * F.length("middle"))))
+        .select(number, F.unhex(_digest(F.concat("ends", head), tail)).alias("pattern"))
     )
+
+
+def _middles() -> Column:
+    """Every way to take whole blocks off the two ends of ``text`` and leave less than two.
+
+    Each pattern has its gap in one such ``middle``. The ``ends`` are digested once for all of
+    those, so a long text is not read from start to finish for each of its characters.
+    """
+    n_blocks = F.floor(F.length("text") / _BLOCK_LENGTH)
+
+    def cut(way: Column) -> Column:
+        front = F.floor(way / 2) * _BLOCK_LENGTH
+        back = (n_blocks - F.ceil(way / 2)) * _BLOCK_LENGTH
+        middle = F.substr("text", front + 1, F.length("text") - front - back)
+        ends = _digest(F.left("text", front), F.right("text", back))
+        return F.struct(middle.alias("middle"), ends.alias("ends"))
+
+    return F.transform(F.sequence(F.lit(0), 2 * n_blocks), cut)
+
+
+def _digest(head: Column, tail: Column) -> Column:
+    return F.sha2(F.concat(F.length(head).cast("string"), F.lit(":"), head, tail), 256)

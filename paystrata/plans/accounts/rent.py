@@ -11,6 +11,7 @@ from paystrata.operators.metrics import rent_payments
 from paystrata.schemas import PAYMENT_ORDER
 from paystrata.sources.archive import archive_payments
 from paystrata.sources.records import with_account
+from paystrata.workspace import materialize
 
 
 def renters(payments: DataFrame) -> DataFrame:
@@ -51,20 +52,19 @@ def rent_gaps(payments: DataFrame) -> DataFrame:
 
 def leisure_by_tenure(payments: DataFrame) -> DataFrame:
     """Per city, for renters and for other accounts: the part of leisure in all but their rent."""
-    payments = with_account(payments)
-    renting = rent_payments(payments).select("cuentacorriente", F.lit(True).alias("renter"))
-    visits = (
-        payments.where(~is_rent())
-        .groupBy("cuentacorriente", "ciudad")
+    visits = materialize(
+        with_account(payments)
+        .groupBy("cuentacorriente", "ciudad", is_rent().alias("is_rent"))
         .agg(
             F.count("*").alias("n"),
             F.count_if(is_leisure()).alias("n_leisure"),
             total_where(is_leisure()).alias("leisure_total"),
         )
     )
+    renting = visits.where("is_rent").select("cuentacorriente", F.lit(True).alias("renter"))
     return (
         Lookup(renting.distinct(), ["cuentacorriente"])
-        .attach(visits, spread_by="ciudad")
+        .attach(visits.where(~F.col("is_rent")), spread_by="ciudad")
         .groupBy("ciudad", F.col("renter").isNotNull().alias("renter"))
         .agg(
             F.count("*").alias("n_accounts"),

@@ -18,7 +18,8 @@ from paystrata.workspace import materialize
 
 def timelines(payments: DataFrame, *columns: str) -> ordered.OrderedGroups:
     """Each account's payments in order, with the given further columns."""
-    rows = payments.select("cuentacorriente", *PAYMENT_ORDER, *columns)
+    # Slicing hot accounts reads the rows three times, so they are parsed once and stored.
+    rows = materialize(payments.select("cuentacorriente", *PAYMENT_ORDER, *columns))
     return ordered.OrderedGroups.of(rows, ["cuentacorriente"], PAYMENT_ORDER)
 
 
@@ -65,8 +66,7 @@ def period_statements(payments: DataFrame, start: datetime, end: datetime) -> Da
     Payments without an account are listed together, as if they had the same one.
     """
     columns = ("payment_id", "cuentacorriente", "nombre", "fecha", "importe")
-    in_period = materialize(payments_between(payments, start, end).select(*columns))
-    statements = timelines(in_period, "nombre", "importe").annotate(
+    statements = timelines(payments_between(payments, start, end), "nombre", "importe").annotate(
         place=ordered.row_number(),
         last_place=ordered.group_sum(F.lit(1)),
         period_total=ordered.group_sum("importe"),

@@ -36,7 +36,7 @@ def match_layers(archive: DataFrame, topic: DataFrame) -> DataFrame:
         "archive": archive.select("payment_id", *IDENTITY),
         "topic": topic.select(*MESSAGE_ID, *IDENTITY),
     }
-    both = stack(sides, "side")
+    both = materialize(stack(sides, "side"))
     in_archive = F.col("side") == "archive"
     copies = OrderedGroups.of(both, IDENTITY, ["side", "payment_id", *MESSAGE_ID]).annotate(
         place=row_number(),
@@ -65,7 +65,7 @@ class TypedArchive:
     """The archive as a typed table, stored by month, to which streamed payments can be added."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = AppendTable(spark, root, _ARCHIVE_SCHEMA, partition_by=["pay_month"])
+        self._table = AppendTable(spark, root, _ARCHIVE_SCHEMA, divided_by="pay_month")
 
     def create(self, payments: DataFrame) -> bool:
         """Store the archived payments. False, and no change, if that has been done."""

@@ -1,8 +1,8 @@
 """Repairing the quarantined lines whose meaning is not in doubt.
 
 Only the spelling is changed: other separators, a stray quote, other layouts of a time or an amount.
-Nothing is guessed, so there is no repair for a line that is cut short, has a field too many, lacks a
-value or names a currency.
+Nothing is guessed, so there is no repair for a line that is cut short, has a field too many,
+lacks a value or names a currency.
 """
 
 from collections.abc import Mapping

@@ -24,6 +24,7 @@ from paystrata.operators.lookup import Lookup
 from paystrata.sources.archive import archive_payments
 from paystrata.workspace import materialize
 
+_COLUMNS_USED = ("payment_id", "cuentacorriente", "fecha", "importe", "descripcion")
 _BANDS = ["hour_band", "day_band", "amount_band", "habit_band"]
 _HABIT_BANDS = 12
 # An account's leisure share starts from this many imagined payments with the overall share.
@@ -77,6 +78,7 @@ def predicted_categories(payments: DataFrame, train_before: datetime) -> DataFra
 
     Their ``row_kind`` is ``test`` if they have a description to check against, else ``unlabelled``.
     """
+    payments = materialize(payments.select(*_COLUMNS_USED))
     is_labelled = F.col("descripcion").isNotNull()
     is_training = is_labelled & (F.col("fecha") < time_literal(train_before))
     model = LeisureModel.train(payments.where(is_training))

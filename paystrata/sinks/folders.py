@@ -64,6 +64,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
+    file_system, resolved = _resolve(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(resolved) or []]
+
+
 def refuse_existing(spark: SparkSession, paths: Iterable[str]) -> None:
     """Fail before any work is done if one of a job's output locations is taken."""
     taken = [path for path in paths if exists(spark, path)]

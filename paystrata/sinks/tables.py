@@ -1,6 +1,6 @@
 """Parquet tables that are changed batch by batch, where repeating a batch changes nothing.
 
-Each is a folder of ``batch=<number>`` folders:
+Each is a folder of ``batch=<number>`` folders, which may be divided further by one column:
 
 * ``AppendTable``: every batch adds rows. Plain ``spark.read.parquet`` reads it too.
 * ``SnapshotTable``: every batch stores the whole table anew. For tables that stay small.
@@ -8,12 +8,13 @@ Each is a folder of ``batch=<number>`` folders:
   that are too many to rewrite with each batch.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from paystrata.sinks.folders import FolderSeries
+from paystrata.sinks.folders import FolderSeries, matching
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
@@ -32,32 +33,34 @@ def _types(schema: str) -> list[tuple[str, str]]:
 
 
 class _BatchTable:
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str, divided_by: str | None = None):
         self.spark = spark
         self.root = root
         self.schema = schema
         self.batches = FolderSeries(spark, f"{root}/batch=")
-
-    def _read(self, numbers: Sequence[int]) -> DataFrame:
-        if not numbers:
+        self._divided_by = divided_by
+
+    def _write(self, rows: DataFrame, number: int) -> bool:
+        write = partial(conform(rows, self.schema).write.parquet, partitionBy=self._divided_by)
+        return self.batches.publish(number, write)
+
+    def _read(self, numbers: Sequence[int], parts: Collection[int] | None = None) -> DataFrame:
+        paths = [self.batches.path(number) for number in numbers]
+        if parts is not None:
+            wanted = f"{self._divided_by}={{{','.join(map(str, parts))}}}"
+            paths = [part for path in paths for part in matching(self.spark, f"{path}/{wanted}")]
+        if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        return conform(reader.parquet(*map(self.batches.path, numbers)), self.schema)
+        return conform(reader.parquet(*paths), self.schema)
 
 
 class AppendTable(_BatchTable):
-    """A table to which each batch adds rows, optionally in one folder per partition value."""
-
-    def __init__(
-        self, spark: SparkSession, root: str, schema: str, partition_by: Sequence[str] = ()
-    ):
-        super().__init__(spark, root, schema)
-        self._partition_by = list(partition_by)
+    """A table to which each batch adds rows."""
 
     def append(self, rows: DataFrame, batch: int) -> bool:
         """Add the rows of a batch. False, and no change, if that batch was added before."""
-        writer = conform(rows, self.schema).write.partitionBy(self._partition_by)
-        return self.batches.publish(batch, writer.parquet)
+        return self._write(rows, batch)
 
     def read(self, first_batch: int = 0) -> DataFrame:
         """The rows added by ``first_batch`` and all later batches."""
@@ -69,7 +72,7 @@ class SnapshotTable(_BatchTable):
 
     def write(self, rows: DataFrame, version: int) -> bool:
         """Store a version. False, and no change, if that version exists."""
-        return self.batches.publish(version, conform(rows, self.schema).write.parquet)
+        return self._write(rows, version)
 
     def read(self, version: int | None = None) -> DataFrame:
         """A version, by default the current one. Before version 0 the table is empty."""
@@ -94,8 +97,9 @@ class RollupTable(_BatchTable):
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
         fan_in: int = 16,
+        divided_by: str | None = None,
     ):
-        super().__init__(spark, root, schema)
+        super().__init__(spark, root, schema, divided_by)
         self._combine = combine
         self._fan_in = fan_in
 
@@ -103,7 +107,7 @@ class RollupTable(_BatchTable):
         """Combine and add a batch's rows. False, and no change, if it was added before."""
         absorbed = [n for n in self._folders(batch - 1) if n > batch - self._span(batch)]
         combined = self._combine(conform(rows, self.schema).unionByName(self._read(absorbed)))
-        return self.batches.publish(batch, conform(combined, self.schema).write.parquet)
+        return self._write(combined, batch)
 
     def read(self) -> DataFrame:
         """The combined result of all batches."""
@@ -111,9 +115,12 @@ class RollupTable(_BatchTable):
         rows = self._read(folders)
         return conform(self._combine(rows), self.schema) if len(folders) > 1 else rows
 
-    def partials(self, last_batch: int) -> DataFrame:
-        """The results of the batches up to ``last_batch``, not yet combined with each other."""
-        return self._read(self._folders(last_batch))
+    def partials(self, last_batch: int, parts: Collection[int] | None = None) -> DataFrame:
+        """The results of the batches up to ``last_batch``, not yet combined with each other.
+
+        Given ``parts``, only the files for those values of the dividing column are even listed.
+        """
+        return self._read(self._folders(last_batch), parts)
 
     def _span(self, batch: int) -> int:
         """How many batches, ending with this one, its folder holds."""

@@ -1,7 +1,7 @@
 """Plain SQL statements of what the jobs return.
 
 A job whose result can be stated exactly has a file ``<job>.sql`` beside its code. The SQL is in
-DuckDB's dialect, written for clarity and with no thought of scale, and the tests hold the job to it.
+DuckDB's dialect, written for clarity rather than scale, and the tests hold the job to it.
 """
 
 from collections.abc import Callable

@@ -115,7 +115,7 @@ def _add_up(counts: DataFrame) -> DataFrame:
 
 
 def _near(rows: DataFrame, others: DataFrame, hours_on: list[int], spread_by: str) -> DataFrame:
-    """The rows that lie one of ``hours_on`` clock hours after a row of their account in ``others``."""
+    """The rows that lie ``hours_on`` clock hours after a row of their account in ``others``."""
     hour = period_number(F.col("fecha"), HOUR)
     wanted = others.withColumn("step", F.explode(F.lit(hours_on))).select(
         "cuentacorriente", (hour + F.col("step")).alias("hour")

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from paystrata.functions.times import HOUR, period_number
 from paystrata.sinks.tables import RollupTable
 
+_HOURS_PER_WEEK = 7 * 24
+
 
 class History:
-    """Partial results stored in order of time, so that a few hours can be read without the rest."""
+    """Partial results stored by week and sorted by hour.
+
+    Reading a few hours opens only the files of their weeks and skips most of each, so it does not
+    get slower as the stream gets older.
+    """
 
     def __init__(
         self,
@@ -24,24 +30,27 @@ class History:
         self._table = RollupTable(
             spark,
             root,
-            f"{schema}, hour bigint",
-            lambda rows: self._with_hour(combine(rows)).sortWithinPartitions("hour"),
+            f"{schema}, hour bigint, week bigint",
+            lambda rows: self._with_periods(combine(rows)).sortWithinPartitions("week", "hour"),
+            divided_by="week",
         )
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Remember the rows of a micro-batch, unless that has been done."""
-        self._table.add(self._with_hour(rows), batch)
+        self._table.add(self._with_periods(rows), batch)
 
     def partials(self, last_batch: int, hours: Collection[int] | None = None) -> DataFrame:
         """What the batches up to ``last_batch`` stored for the given hours, by default for all."""
-        rows = self._table.partials(last_batch)
         if hours is None:
-            return rows
+            return self._table.partials(last_batch).drop("hour", "week")
+        rows = self._table.partials(last_batch, {hour // _HOURS_PER_WEEK for hour in hours})
         # One text instead of ``isin``, which hands each of a backlog's hours to the JVM by itself.
-        return rows.where(f"hour IN ({', '.join(map(str, sorted(hours))) or 'NULL'})")
+        listed = ", ".join(map(str, sorted(hours))) or "NULL"
+        return rows.where(f"hour IN ({listed})").drop("hour", "week")
 
-    def _with_hour(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("hour", period_number(F.col(self._time), HOUR))
+    def _with_periods(self, rows: DataFrame) -> DataFrame:
+        hour = period_number(F.col(self._time), HOUR)
+        return rows.withColumns({"hour": hour, "week": F.floor(hour / _HOURS_PER_WEEK)})
 
 
 def hours_of(rows: DataFrame, time: str) -> set[int]:

@@ -99,7 +99,8 @@ def _lines(random: Random) -> list[dict]:
 def _messages(random: Random, records: list[dict]) -> list[dict]:
     texts = [*map(csv_text, records), *_BROKEN_LINES, HEADER, None]
     random.shuffle(texts)
-    bursts = [datetime(2009, 1, 22, 9, 30)] * 3 + [datetime(2009, 3, 8, 2, 30), datetime(2009, 2, 1)]
+    bursts = [datetime(2009, 1, 22, 9, 30)] * 3
+    bursts += [datetime(2009, 3, 8, 2, 30), datetime(2009, 2, 1)]
     delays = [0, 0, 0.000001, 4.999999, 5, -0.5, 3600]
     return [
         {

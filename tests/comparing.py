@@ -58,7 +58,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 def assert_rows(result: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows, repeats included, in any order; doubles may differ in their last digits."""
     rows = result.collect() if isinstance(result, DataFrame) else result
-    actual, expected = sorted(map(tuple, rows), key=_order), sorted(map(tuple, expected), key=_order)
+    actual, expected = (sorted(map(tuple, side), key=_order) for side in (rows, expected))
     for left, right in zip(actual, expected):
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"

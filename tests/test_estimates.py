@@ -124,8 +124,8 @@ def test_every_kind_of_account_gets_a_segment_while_there_are_few(spark, n_kinds
 
 def test_the_leisure_model_beats_the_hourly_share_on_later_payments(spark, sample_data):
     others = truth(
-        "SELECT payment_id, CASE WHEN descripcion IS NOT NULL THEN (categoria = 'Ocio')::INTEGER END"
-        " AS label, avg(label) FILTER (fecha < '2009-01-21') OVER (PARTITION BY hour(fecha))"
+        "SELECT payment_id, CASE WHEN descripcion IS NOT NULL THEN (categoria = 'Ocio')::INTEGER"
+        " END AS label, avg(label) FILTER (fecha < '2009-01-21') OVER (PARTITION BY hour(fecha))"
         " FROM archive QUALIFY label IS NULL OR fecha >= '2009-01-21'",
         sample_data,
     )

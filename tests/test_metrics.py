@@ -43,7 +43,8 @@ def test_open_and_closed_periods(spark):
     moments = ["01/20/09 00:00", "1/20/09 0:01", "1/21/09 0:00", "1/31/09 23:59", "2/1/09 0:00"]
     rows = payments(spark, [record(fecha=moment) for moment in moments])
     assert ids(metrics.payments_since(rows)) == [2, 3, 4, 5]
-    assert ids(metrics.payments_between(rows, datetime(2009, 1, 21), datetime(2009, 2, 1))) == [3, 4]
+    closing_days = metrics.payments_between(rows, datetime(2009, 1, 21), datetime(2009, 2, 1))
+    assert ids(closing_days) == [3, 4]
 
 
 def test_commission_is_exact_and_unrounded(spark):

@@ -173,6 +173,24 @@ def test_best_within_one_edit(spark):
     assert_rows(best, [(word, min(ranks)) for word, ranks in close.items() if ranks])
 
 
+def test_one_edit_is_found_anywhere_in_a_long_text(spark):
+    random = Random(11)
+    expected, far, candidates = {}, [], []
+    for length in (127, 128, 129, 256, 300, 30_000):
+        text = "".join(random.choices("abé🌿", k=length))
+        candidates.append((text, length))
+        places = range(length + 1) if length < 1000 else [0, 12_345]
+        for head, tail in [(text[:place], text[place:]) for place in places]:
+            edited = [head + tail[1:], f"{head}x{tail}", f"{head}x{tail[1:]}"]
+            expected |= dict.fromkeys(edited, length)
+        far += [f"x{text[1:-1]}x", f"x{text}x", text[1:-1]]
+    best = best_within_one_edit(
+        frame(spark, "text string", zip([*expected, *far])),
+        frame(spark, "text string, choice int", candidates),
+    )
+    assert dict(best.collect()) == expected
+
+
 @pytest.mark.parametrize("reach_km", [0.01, 50, 3000])
 def test_nearest_places_near_the_poles_and_the_date_line(spark, reach_km):
     random = np.random.default_rng(8)

@@ -53,7 +53,8 @@ def test_every_clock_reading_agrees_with_the_clock(spark):
 
 
 def test_other_time_layouts_are_unreadable(spark):
-    texts = ["1/5/09 8:4", "001/5/09 8:42", "1/5/9 8:42", "1/5/09 8:42:07", "1/5/09", "[1/5/09 8:42"]
+    texts = ["1/5/09 8:4", "001/5/09 8:42", "1/5/9 8:42", "1/5/09 8:42:07"]
+    texts += ["1/5/09", "[1/5/09 8:42"]
     texts += ["1/5/09 8:42\n", "\t1/5/09 8:42", "1/5/09 8:42", "１/5/09 8:42", " ", None]
     assert set(evaluate(spark, texts, read_time).values()) == {None}
 
@@ -66,7 +67,8 @@ def test_standard_spelling_of_a_time_that_the_session_zone_skips(spark):
 def test_amounts(spark):
     readable = {" 007.1 ": "7.10", "-0": "0", "999999999.99": "999999999.99", "-3.05": "-3.05"}
     unreadable = ["1000000000", "1.", ".5", "1.234", "+1", "6e3", "1,200", "NaN", "５", "1\n", ""]
-    expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
+    expected = {text: Decimal(value) for text, value in readable.items()}
+    expected |= dict.fromkeys(unreadable)
 
     def read(text):
         return F.when(fields.is_readable("importe", text), fields.amount_value(text))

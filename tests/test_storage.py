@@ -14,6 +14,7 @@ from paystrata.sinks.folders import FolderSeries
 from paystrata.sinks.tables import AppendTable, RollupTable, SnapshotTable
 from paystrata.sinks.topics import KafkaTopic, TextFolders, decode, encode, open_topic
 from paystrata.sources.topic import kafka_options, messages_from_kafka
+from paystrata.streaming.history import History, hours_of
 from paystrata.workspace import new_folder, shared_root
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -86,6 +87,24 @@ def test_a_rollup_counts_each_batch_once_from_few_folders(spark, tmp_path):
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 3
 
 
+def test_a_history_opens_only_the_weeks_asked_for(spark, tmp_path):
+    schema = "time timestamp_ntz"
+    history = History(spark, str(tmp_path / "with space"), schema, "time")
+    old = datetime(1969, 12, 31, 23, 30)
+    for batch in range(17):
+        history.add(frame(spark, schema, [(datetime(2009, 1, 1 + batch),), (old,)]), batch)
+
+    def read(*times):
+        return history.partials(16, hours_of(frame(spark, schema, zip(times)), "time"))
+
+    wanted = datetime(2009, 1, 3)
+    assert_rows(read(wanted).select("time"), [(wanted,)])
+    assert len({Path(name).parent for name in read(wanted).inputFiles()}) == 1
+    assert_rows(read(wanted, old).select("time"), [(wanted,), *[(old,)] * 17])
+    assert_rows(read(datetime(2030, 1, 1)), [])
+    assert_rows(read(), [])
+
+
 def test_a_bare_name_is_a_kafka_topic_and_a_path_is_a_folder(spark, tmp_path):
     assert isinstance(open_topic(spark, "payments.v1", str(tmp_path)), KafkaTopic)
     assert isinstance(open_topic(spark, "./payments", str(tmp_path)), TextFolders)
@@ -103,7 +122,8 @@ def test_kafka_records_become_messages_in_utc(spark):
         "SELECT encode('Zoé', 'UTF-8') AS value, 3 AS partition, 7L AS offset,"
         " TIMESTAMP '2009-03-08 02:30:00.123Z' AS timestamp"
     )
-    assert_rows(messages_from_kafka(records), [(7, 3, datetime(2009, 3, 8, 2, 30, 0, 123000), "Zoé")])
+    arrival = datetime(2009, 3, 8, 2, 30, 0, 123000)
+    assert_rows(messages_from_kafka(records), [(7, 3, arrival, "Zoé")])
 
 
 def test_working_folders_lie_in_the_shared_folder(spark):

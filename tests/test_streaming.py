@@ -147,6 +147,17 @@ def test_a_long_backlog_is_read_in_several_micro_batches(spark, configure, awkwa
     assert len(list(tmp_path.glob("job/outputs/task6-*.txt"))) == 3
 
 
+@pytest.mark.parametrize("stated", STATED_JOBS, ids=lambda job: job.__name__)
+def test_micro_batches_without_a_valid_payment_change_no_result(spark, tmp_path, stated):
+    texts = ["junk", line(importe="6000"), None, line(ciudad="Elba", descripcion="leasing")]
+    messages = [message(offset, text) for offset, text in enumerate(texts)]
+    data = write_tables(tmp_path / "data", payment_messages=messages)
+    job = STATED_JOBS[stated](spark, data)
+    for one in messages:
+        feed(job, tmp_path / "in", one)
+    assert_matches_sql(as_report(job.result()), sql_statement(stated), data)
+
+
 def test_a_new_run_refuses_the_outputs_of_another(spark, tmp_path):
     outputs = {2: f"{tmp_path}/large"}
     feed(SpeedLayer(spark, outputs=outputs), tmp_path / "in", message(0, line()))
