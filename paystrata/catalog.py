@@ -38,6 +38,17 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         tasks.city_client_preview,
         views.sql_views_report,
     ),
+    "Speed layer": (
+        speed_layer.speed_layer_job,
+        speed_layer.stream_city_counts,
+        speed_layer.stream_large_payments,
+        speed_layer.stream_client_city_counts,
+        speed_layer.stream_leisure_payments,
+        speed_layer.stream_recent_payments,
+        speed_layer.stream_card_commission,
+        speed_layer.stream_rent_payers,
+        parity.batch_stream_parity,
+    ),
     "Loading and checking": (
         archive_checks.field_quality_profile,
         archive_checks.drop_repeated_payments,
@@ -97,7 +108,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         segments.client_segments,
         unusual.unusual_payment_scores,
     ),
-    "Speed layer": (
+    "Other streaming jobs": (
         alerts.stream_large_payment_elsewhere,
         first_sightings.stream_drop_resends,
         first_sightings.stream_new_renters,
@@ -105,15 +116,6 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         landing.stream_typed_landing,
         landing.stream_enrich_holders,
         outings.stream_account_outings,
-        parity.batch_stream_parity,
-        speed_layer.speed_layer_job,
-        speed_layer.stream_city_counts,
-        speed_layer.stream_large_payments,
-        speed_layer.stream_client_city_counts,
-        speed_layer.stream_leisure_payments,
-        speed_layer.stream_recent_payments,
-        speed_layer.stream_card_commission,
-        speed_layer.stream_rent_payers,
         totals.stream_running_commission,
         totals.serving_city_totals,
         totals.stream_country_totals,

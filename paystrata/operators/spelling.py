@@ -36,9 +36,12 @@ def _patterns(rows: DataFrame, number: str) -> DataFrame:
     head_length = (F.col("variant") / 2).cast("int")
     head = F.left("middle", head_length)
     tail = F.substr("middle", F.col("variant") - head_length + 1)
+    # Gaps with a whole block on either side belong to another middle.
+    first = F.greatest(F.lit(0), 2 * (F.length("middle") - _BLOCK_LENGTH) + 1)
+    last = F.least(2 * F.length("middle"), F.lit(2 * _BLOCK_LENGTH - 1))
     return (
         rows.select(number, F.inline(_middles()))
-        .withColumn("variant", F.explode(F.sequence(F.lit(0), 2 * F.length("middle"))))
+        .withColumn("variant", F.explode(F.sequence(first, last)))
         .select(number, F.unhex(_digest(F.concat("ends", head), tail)).alias("pattern"))
     )
 

@@ -3,7 +3,8 @@
 Three kinds of surprise are added up. Each is 0 for what the account does all the time, and rises
 by 1 for every factor e by which the payment is less likely than that:
 
-* amount: its distance from the account's *other* amounts, on a logarithmic scale;
+* amount: its distance from the account's *other* amounts, on a logarithmic scale and allowing for
+  what was bought, so that rent is not unusual for being dearer than a bus ticket;
 * hour: how rarely the account's other payments fall in that part of the day;
 * place: how much rarer the city is for the account than its cities typically are.
 
@@ -22,6 +23,10 @@ from paystrata.operators.lookup import Lookup
 from paystrata.sources.archive import archive_payments
 from paystrata.workspace import materialize
 
+# About a thousand times less likely than the account's ordinary payments.
+ALERT_SCORE = 7.0
+
+_SHOWN = ("payment_id", "cuentacorriente", "fecha", "importe")
 _HOURS_PER_PART = 3
 _DAY_PARTS = [f"n_part_{part}" for part in range(24 // _HOURS_PER_PART)]
 _HABIT_SUMS = ["n", "size_sum", "size_squares", *_DAY_PARTS]
@@ -30,18 +35,16 @@ _HABIT_SUMS = ["n", "size_sum", "size_squares", *_DAY_PARTS]
 _PRIOR_PAYMENTS = 3
 # Amounts that differ by a tenth are never a surprise, even if the account always pays the same.
 _MIN_VARIANCE = 0.01
+# A description has a price level of its own once this many payments have it.
+_MIN_PRICED_PAYMENTS = 30
 
 
-def surprise_scores(payments: DataFrame) -> DataFrame:
-    """Each payment with its three surprises, their sum ``score`` and the ``main_reason``."""
-    traits = payments.withColumns(
-        {
-            "payer": F.coalesce("cuentacorriente", F.lit("")),
-            "size": F.log1p(F.abs("importe")),
-            "day_part": (F.hour("fecha") / _HOURS_PER_PART).cast("int"),
-            "place": F.lower("ciudad"),
-        }
-    )
+def surprise_scores(payments: DataFrame, alert_score: float = ALERT_SCORE) -> DataFrame:
+    """Each payment with its three surprises, their sum ``score`` and the ``main_reason``.
+
+    A payment ``is_unusual`` from ``alert_score`` up, whatever its amount.
+    """
+    traits = _traits(payments)
     visits = materialize(_visits(traits))
     habits = Lookup(_habits(visits), ["payer"])
     everyone = habits.table.agg(*sums_of(*_HABIT_SUMS)).fillna(1).first()
@@ -56,14 +59,17 @@ def surprise_scores(payments: DataFrame) -> DataFrame:
     }
     parts = {reason: F.col(f"{reason}_surprise") for reason in surprises}
     ranked = [F.struct(c.alias("size"), F.lit(name).alias("reason")) for name, c in parts.items()]
+    score = reduce(add, parts.values())
+    verdict = {
+        "score": score,
+        "main_reason": F.greatest(*ranked).reason,
+        "is_unusual": score >= alert_score,
+    }
     return compared.select(
-        "payment_id",
-        "cuentacorriente",
-        "fecha",
-        "importe",
-        F.expm1(usual_size).alias("usual_amount"),
+        *_SHOWN,
+        F.expm1(usual_size + F.col("price_level")).alias("usual_amount"),
         *[surprise.alias(f"{reason}_surprise") for reason, surprise in surprises.items()],
-    ).withColumns({"score": reduce(add, parts.values()), "main_reason": F.greatest(*ranked).reason})
+    ).withColumns(verdict)
 
 
 def unusual_payment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +77,28 @@ def unusual_payment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(surprise_scores(archive_payments(spark, data_dir)))
 
 
+def _traits(payments: DataFrame) -> DataFrame:
+    """What is judged of each payment. Its ``size`` is relative to the price level of its kind."""
+    texts = F.lower("ciudad").alias("place"), F.lower("descripcion").alias("kind")
+    rows = materialize(payments.select(*_SHOWN, *texts))
+    log_amount = F.log1p(F.abs("importe"))
+    kinds = materialize(
+        rows.groupBy("kind").agg(F.count("*").alias("n"), F.sum(log_amount).alias("log_sum"))
+    )
+    (overall,) = kinds.agg(F.zeroifnull(F.sum("log_sum") / F.sum("n"))).first()
+    levels = kinds.where(F.col("n") >= _MIN_PRICED_PAYMENTS).select(
+        "kind", (F.col("log_sum") / F.col("n") - overall).alias("price_level")
+    )
+    priced = Lookup(levels, ["kind"]).attach(rows, spread_by="payment_id")
+    return priced.fillna(0.0, ["price_level"]).withColumns(
+        {
+            "payer": F.coalesce("cuentacorriente", F.lit("")),
+            "size": log_amount - F.col("price_level"),
+            "day_part": (F.hour("fecha") / _HOURS_PER_PART).cast("int"),
+        }
+    )
+
+
 def _visits(traits: DataFrame) -> DataFrame:
     return traits.groupBy("payer", "place").agg(
         F.count("*").alias("n"),

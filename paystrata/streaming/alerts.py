@@ -16,7 +16,7 @@ from paystrata.operators.trailing import trailing_sums
 from paystrata.schemas import MESSAGE_ID
 from paystrata.session import run_together
 from paystrata.sinks.tables import conform
-from paystrata.sinks.topics import decode, encode, open_topic
+from paystrata.sinks.topics import RecordSink, decode, encode, open_topic
 from paystrata.sources.records import with_account
 from paystrata.sources.topic import message_payments, streamed_messages
 from paystrata.streaming.history import History, hours_of
@@ -66,6 +66,9 @@ class ElsewhereAlerts(StreamJob):
         large_schema = f"{_PAYMENT_SCHEMA}, fecha timestamp_ntz"
         self._large = History(spark, f"{self.folder}/large", large_schema, "fecha")
 
+    def publishes_to(self) -> list[RecordSink]:
+        return [self.topic]
+
     def plan(self, messages: DataFrame) -> DataFrame:
         payments = with_account(message_payments(messages)).where(F.col("ciudad").isNotNull())
         return payments.select(*MESSAGE_ID, *_MOMENT, "importe")
@@ -95,7 +98,7 @@ class ElsewhereAlerts(StreamJob):
             earlier = _near(self._large.partials(batch - 1, hours), counts, [0, 1], "msg_offset")
             large = materialize(large.unionByName(earlier, allowMissingColumns=True))
             earlier = self._counts.partials(batch - 1, hours).withColumn("n_new", F.lit(0))
-            counts = counts.unionByName(earlier.drop("hour"))
+            counts = counts.unionByName(earlier)
 
         relevant = _near(counts, large, [-1, 0], "ciudad").groupBy(*_MOMENT)
         witnessed = witness_counts(materialize(relevant.agg(*sums_of("n", "n_new"))))

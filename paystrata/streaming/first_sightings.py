@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paystrata.operators.metrics import rent_payments
 from paystrata.schemas import MESSAGE_ID
 from paystrata.sinks.tables import AppendTable, conform
-from paystrata.sinks.topics import decode, encode, open_topic
+from paystrata.sinks.topics import RecordSink, decode, encode, open_topic
 from paystrata.sources.topic import message_payments, streamed_messages
 from paystrata.streaming.job import StreamJob, consume
 
@@ -70,6 +70,9 @@ class NewRenters(StreamJob):
         topic = topic or f"{self.folder}/announcements"
         self._topic = open_topic(spark, topic, f"{self.folder}/receipts")
 
+    def publishes_to(self) -> list[RecordSink]:
+        return [self._topic]
+
     def plan(self, messages: DataFrame) -> DataFrame:
         rents = rent_payments(message_payments(messages))
         return first_sightings(rents, ["cuentacorriente", "nombre"])

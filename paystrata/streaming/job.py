@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from paystrata.functions.amounts import as_report
+from paystrata.sinks.folders import exists
+from paystrata.sinks.topics import RecordSink
 from paystrata.sources.topic import message_payments
 from paystrata.workspace import new_folder
 
@@ -40,8 +42,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def publishes_to(self) -> list[RecordSink]:
+        """The job's topics and text series, which may lie outside its folder."""
+        return []
+
     def start(self, messages: DataFrame, *, keep_running: bool = True) -> StreamingQuery:
         """Start or resume: take in new messages every 5 seconds, or only those there are now."""
+        # A new run numbers its batches from 0 and would mistake another run's for its own.
+        if not exists(self.spark, self.progress_folder):
+            for sink in self.publishes_to():
+                if taken := sink.batches.paths():
+                    raise FileExistsError(f"output belongs to another run: {taken[0]}")
         every_few_seconds = {"processingTime": f"{BATCH_SECONDS} seconds"}
         return (
             self.plan(messages)

@@ -6,13 +6,11 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from paystrata.functions.amounts import as_report
 from paystrata.operators.stacking import stack
 from paystrata.schemas import DEAD_LETTER_SCHEMA, MESSAGE_ID
 from paystrata.session import build_session, run_together, setting
-from paystrata.sinks.folders import exists
 from paystrata.sinks.tables import AppendTable, no_rows
 from paystrata.sinks.topics import RecordSink, encode, open_topic, text_series
 from paystrata.sources.records import accepted, if_rejected, rejected, typed_records
@@ -70,13 +68,8 @@ class SpeedLayer(StreamJob):
         self._values_only = values_only
         self._preview_rows = preview_rows
 
-    def start(self, messages: DataFrame, *, keep_running: bool = True) -> StreamingQuery:
-        # A new run numbers its batches from 0 and would mistake another run's for its own.
-        if not exists(self.spark, self.progress_folder):
-            for task, sink in self.sinks.items():
-                if sink.batches.numbers():
-                    raise FileExistsError(f"the output of task {task} belongs to another run")
-        return super().start(messages, keep_running=keep_running)
+    def publishes_to(self) -> list[RecordSink]:
+        return list(self.sinks.values())
 
     def plan(self, messages: DataFrame) -> DataFrame:
         records = typed_records(message_records(messages), trim=False)

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from paystrata.functions.amounts import TOTAL_TYPE, as_report, count_and_total, sums_of
 from paystrata.functions.rules import commission
@@ -61,7 +62,11 @@ class ServingTotals(StreamJob):
         schema = f"ciudad string, n_batch bigint, n_speed bigint, {_AMOUNTS}"
         self._totals = SnapshotTable(spark, f"{self.folder}/totals", schema)
         self._is_archived = F.col("fecha") < time_literal(handover)
-        self._totals.write(self._city_totals(archive.where(self._is_archived)), 0)
+        self._archived = archive.where(self._is_archived)
+
+    def start(self, messages: DataFrame, *, keep_running: bool = True) -> StreamingQuery:
+        self._totals.write(self._city_totals(self._archived), 0)
+        return super().start(messages, keep_running=keep_running)
 
     def plan(self, messages: DataFrame) -> DataFrame:
         newer = message_payments(messages).where(~self._is_archived)

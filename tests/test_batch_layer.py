@@ -2,11 +2,12 @@
 
 import gzip
 import json
+from pathlib import Path
 
 import pytest
 
 from paystrata import cli
-from paystrata.catalog import JOBS
+from paystrata.catalog import JOBS, summary
 from paystrata.plans.core.entities import entity_tables
 from paystrata.plans.core.export import export_three_formats
 from paystrata.plans.core.tasks import payments_per_city
@@ -103,6 +104,11 @@ def test_the_list_command_describes_every_job(capsys):
     assert listed == list(JOBS)
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name, job in JOBS.items() if f"`{name}`: {summary(job)}" not in readme] == []
+
+
 def test_the_run_command_stores_and_saves(spark, tmp_path):
     data = write_tables(tmp_path / "data", card_payments=archive_rows([record(), record()]))
     places = ["--output", str(tmp_path / "own"), "--save", str(tmp_path / "saved")]

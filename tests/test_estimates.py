@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paystrata.functions.rules import CLOSING_START
+from paystrata.functions.rules import CLOSING_START, is_large
 from paystrata.plans.geography.travel import city_travel_flows, city_travel_rank
 from paystrata.plans.layers.reach import approx_clients_per_city
 from paystrata.plans.models.forecast import commission_forecast
@@ -165,6 +165,21 @@ def test_unusual_payments_are_judged_by_their_own_account(spark):
     assert scores[2].score > 10 * scores[3].score
 
 
+def test_planted_thefts_are_caught_far_more_often_than_by_one_threshold(spark, sample_data):
+    # The thefts are made up: ten times the amount, at night, in a city that nobody else pays in.
+    is_planted = F.col("payment_id") % 100 == 0
+    night = F.col("fecha").cast("date").cast("timestamp_ntz") + F.expr("INTERVAL 3 HOURS")
+    thefts = {"importe": F.col("importe") * 10, "fecha": night, "ciudad": F.lit("Far away")}
+    altered = archive_payments(spark, sample_data).withColumns(
+        {name: F.when(is_planted, value).otherwise(F.col(name)) for name, value in thefts.items()}
+    )
+    alarms = [F.avg(flag.cast("int")) for flag in (F.col("is_unusual"), is_large())]
+    rates = surprise_scores(altered).groupBy(is_planted).agg(*alarms).collect()
+    (_, false_alarms, false_by_threshold), (_, caught, caught_by_threshold) = sorted(rates)
+    assert false_alarms < false_by_threshold
+    assert caught > 3 * caught_by_threshold
+
+
 def test_every_payment_gets_a_finite_score(spark, any_data):
     scores = unusual_payment_scores(spark, any_data).collect()
     assert_rows([row[:1] for row in scores], truth("SELECT payment_id FROM archive", any_data))

@@ -158,11 +158,20 @@ def test_micro_batches_without_a_valid_payment_change_no_result(spark, tmp_path,
     assert_matches_sql(as_report(job.result()), sql_statement(stated), data)
 
 
-def test_a_new_run_refuses_the_outputs_of_another(spark, tmp_path):
-    outputs = {2: f"{tmp_path}/large"}
-    feed(SpeedLayer(spark, outputs=outputs), tmp_path / "in", message(0, line()))
+@pytest.mark.parametrize(
+    "new_job",
+    [
+        lambda spark, topic: SpeedLayer(spark, outputs={2: topic}),
+        first_sightings.NewRenters,
+        alerts.ElsewhereAlerts,
+    ],
+    ids=["speed layer", "renters", "alerts"],
+)
+def test_a_new_run_refuses_the_outputs_of_another(spark, tmp_path, new_job):
+    topic = f"{tmp_path}/out"
+    feed(new_job(spark, topic=topic), tmp_path / "in", message(0, line()))
     with pytest.raises(FileExistsError):
-        feed(SpeedLayer(spark, outputs=outputs), tmp_path / "in", message(1, line()))
+        feed(new_job(spark, topic=topic), tmp_path / "in", message(1, line()))
 
 
 def test_a_running_job_takes_in_new_messages(spark, tmp_path):
