@@ -4,20 +4,29 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from paystrata.plans.accounts import holders, links, refunds, rent, spending, timelines
+from paystrata.plans.accounts import holders, links, recurring, refunds, rent, spending, timelines
 from paystrata.plans.core import batch_layer, entities, export, tasks, views
 from paystrata.plans.geography import countries, hotspots, travel
 from paystrata.plans.layers import reach, reconciliation, replay
-from paystrata.plans.loading import archive_checks, ingest, line_checks, repairs, topic_checks
+from paystrata.plans.loading import (
+    archive_checks,
+    ingest,
+    line_checks,
+    repairs,
+    topic_checks,
+    unloading,
+)
 from paystrata.plans.models import forecast, leisure, name_matching, segments, unusual
 from paystrata.plans.reports import cards, cities
 from paystrata.streaming import (
     alerts,
+    balances,
     first_sightings,
     frequent_names,
     landing,
     outings,
     parity,
+    recovery,
     speed_layer,
     totals,
     windows,
@@ -60,6 +69,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         line_checks.file_load_audit,
         line_checks.dense_row_numbers,
         topic_checks.topic_delay_audit,
+        unloading.archive_csv_exports,
     ),
     "Accounts": (
         holders.holder_city_counts,
@@ -70,6 +80,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         rent.renting_clients,
         rent.missed_rent_months,
         rent.renter_leisure_share,
+        recurring.recurring_payments,
         spending.client_profile,
         spending.rolling_ten_day_spend,
         spending.split_large_payments,
@@ -114,7 +125,9 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         first_sightings.stream_new_renters,
         frequent_names.stream_frequent_clients,
         landing.stream_typed_landing,
+        recovery.stream_message_repairs,
         landing.stream_enrich_holders,
+        balances.stream_account_balances,
         outings.stream_account_outings,
         totals.stream_running_commission,
         totals.serving_city_totals,

@@ -5,17 +5,22 @@ import inspect
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from paystrata.catalog import JOBS, SUBJECTS, summary
+from paystrata.filesystem import refuse_existing
 from paystrata.plans.core import batch_layer
 from paystrata.session import build_session, setting
 from paystrata.sinks.files import FILE_FORMATS, write_files
-from paystrata.sinks.folders import refuse_existing
+from paystrata.sources.exports import read_lines
 from paystrata.streaming import speed_layer
+from paystrata.terms import Terms
 
 USAGE = """usage: paystrata COMMAND [ARGUMENTS]
 
   batch   run the batch layer: CSV exports in, five folders out
   speed   run the speed layer: one topic in, five topics and two text series out
+  sql     run a SQL statement over the views of some CSV exports
   run     run one job over a data folder
   list    list the jobs"""
 
@@ -23,7 +28,13 @@ USAGE = """usage: paystrata COMMAND [ARGUMENTS]
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status."""
     command, *rest = (sys.argv[1:] if arguments is None else arguments) or [None]
-    commands = {"batch": batch_layer.main, "speed": speed_layer.main, "run": _run, "list": _list}
+    commands = {
+        "batch": batch_layer.main,
+        "speed": speed_layer.main,
+        "sql": _sql,
+        "run": _run,
+        "list": _list,
+    }
     if command not in commands:
         print(USAGE, file=sys.stderr)
         return 2
@@ -44,18 +55,44 @@ def _run(arguments: Sequence[str]) -> int:
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="a name from 'paystrata list'")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of the input tables")
     parser.add_argument("--output", help="where a job that stores files or state keeps them")
-    parser.add_argument("--save", help="a new folder to write the job's result to")
-    parser.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="for --save")
-    options = parser.parse_args(arguments)
+    options = _parse(parser, arguments)
 
     job = JOBS[options.job]
     if options.output and "output" not in inspect.signature(job).parameters:
         parser.error(f"{options.job} stores nothing of its own; use --save to keep its result")
-    spark = build_session(f"paystrata {options.job}")
+    spark = _session(options.job, options)
+    result = job(spark, options.data_dir, **({"output": options.output} if options.output else {}))
+    return _deliver(result, options)
+
+
+def _sql(arguments: Sequence[str]) -> int:
+    views = "Query global_temp.CLIENTES, global_temp.TRANSACCIONES and global_temp.GEOLOC."
+    parser = argparse.ArgumentParser("paystrata sql", description=views)
+    parser.add_argument("source", metavar="INPUT", help="a CSV file, folder or glob")
+    parser.add_argument("statement", metavar="STATEMENT", help="a query in Spark SQL")
+    options = _parse(parser, arguments)
+
+    spark = _session("sql", options)
+    terms = Terms.from_settings(spark)
+    result = batch_layer.query_exports(read_lines(spark, options.source), options.statement, terms)
+    return _deliver(result, options)
+
+
+def _parse(parser: argparse.ArgumentParser, arguments: Sequence[str]) -> argparse.Namespace:
+    parser.add_argument("--save", help="a new folder to write the result to")
+    parser.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="for --save")
+    return parser.parse_args(arguments)
+
+
+def _session(purpose: str, options: argparse.Namespace) -> SparkSession:
+    spark = build_session(f"paystrata {purpose}")
     if options.save:
         refuse_existing(spark, [options.save])
-    result = job(spark, options.data_dir, **({"output": options.output} if options.output else {}))
+    return spark
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     if options.save:
         result = write_files(result, options.save, options.format)
-    result.show(int(setting(spark, "previewRows")))
+    result.show(int(setting(result.sparkSession, "previewRows")))
     return 0

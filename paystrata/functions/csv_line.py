@@ -26,12 +26,17 @@ def split_line(line: Column) -> Column:
     separated = F.regexp_replace(F.concat(line, F.lit(",")), f"{_FIELD},", "$1$2\n")
     unquoted = F.slice(F.split(F.replace(separated, F.lit('""'), F.lit('"')), "\n"), 1, _WIDTH)
     return (
-        F.when(line.contains("\n") | line.contains("\r"), None)
+        F.when(has_line_break(line), None)
         .when(~line.contains('"'), F.split(line, ","))
         .when(line.rlike(_LINE), unquoted)
     )
 
 
+def has_line_break(text: Column) -> Column:
+    """Whether a text would not stay on one line of a file."""
+    return text.contains("\n") | text.contains("\r")
+
+
 def is_complete(fields: Column) -> Column:
     """Whether the result of ``split_line`` came from a well-formed line."""
     return F.array_size(fields).eqNullSafe(_WIDTH)

@@ -6,7 +6,7 @@ A small random probe decides only how the work is divided. Results never depend
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.session import setting
@@ -33,6 +33,11 @@ class HotKeys:
     bound: int
 
 
+def may_be_hot(spark: SparkSession, n_rows: int) -> bool:
+    """Whether a key with this many rows could be too much for one task."""
+    return n_rows >= int(setting(spark, "hotKeyMinRows"))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Probe ``rows`` in one pass; None if no key is hot. Null counts as a key."""
     spark = rows.sparkSession

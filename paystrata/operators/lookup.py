@@ -66,14 +66,26 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
+def broadcast_if_few(table: DataFrame, most_rows: int) -> DataFrame:
+    """Like ``broadcast_if_small``, without a pass, for a known number of rows of fixed width."""
+    size = most_rows * _fixed_bytes(table)
+    return F.broadcast(table) if _is_within_limit(table, size) else table.hint("merge")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table against the setting ``spark.paystrata.broadcastBytes``."""
-    overhead = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
-    row_bytes = sum(map(_variable_bytes, table.schema), overhead)
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    row_bytes = sum(map(_variable_bytes, table.schema), F.lit(_fixed_bytes(table)).cast("bigint"))
+    return _is_within_limit(table, table.agg(F.sum(row_bytes)).first()[0] or 0)
+
+
+def _is_within_limit(table: DataFrame, size: int) -> bool:
     return size <= int(setting(table.sparkSession, "broadcastBytes"))
 
 
+def _fixed_bytes(table: DataFrame) -> int:
+    return _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)
+
+
 def _variable_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(field.name), F.lit(0))

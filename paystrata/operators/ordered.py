@@ -115,6 +115,11 @@ class OrderedGroups:
         sliced = _with_slices(rows, keys, order, hot) if hot else rows
         return cls(sliced, tuple(keys), tuple(order), hot is not None)
 
+    @classmethod
+    def of_small(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Like ``of`` for groups that have been counted and are not hot; nothing is probed."""
+        return cls(rows, tuple(keys), tuple(order), has_hot_groups=False)
+
     @property
     def rows(self) -> DataFrame:
         """The rows with all their annotations."""

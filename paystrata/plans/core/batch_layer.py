@@ -8,14 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystrata.filesystem import refuse_existing
 from paystrata.operators import metrics
 from paystrata.operators.stacking import stack
 from paystrata.plans.core.views import offer_categories, offer_views
 from paystrata.session import build_session, run_together, setting
 from paystrata.sinks.files import write_files
-from paystrata.sinks.folders import refuse_existing
 from paystrata.sources.exports import export_lines, export_records, read_lines
-from paystrata.sources.records import accepted, if_rejected, rejected, typed_records
+from paystrata.sources.records import accepted, if_rejected, rejected, typed_payments, typed_records
+from paystrata.terms import STANDARD_TERMS, Terms
 from paystrata.workspace import new_folder
 
 USAGE = (
@@ -32,8 +33,10 @@ class BatchTask:
     columns: tuple[str, ...]
     file_format: str
 
-    def write(self, payments: DataFrame, output: str) -> DataFrame:
-        return write_files(self.metric(payments).select(*self.columns), output, self.file_format)
+    def write(self, payments: DataFrame, terms: Terms, output: str) -> DataFrame:
+        """Answer the task into a new folder, and return the answer as read from there."""
+        answer = terms.applied_to(self.metric)(payments)
+        return write_files(answer.select(*self.columns), output, self.file_format)
 
 
 TASKS = {
@@ -53,7 +56,9 @@ class BatchRun:
     rejects: DataFrame
 
 
-def run_batch(lines: DataFrame, outputs: Sequence[str], work_folder: str) -> BatchRun:
+def run_batch(
+    lines: DataFrame, outputs: Sequence[str], work_folder: str, terms: Terms = STANDARD_TERMS
+) -> BatchRun:
     """Answer the five tasks over export lines and write each to its own new folder.
 
     Text stays as written, and a payment's id is its ``line_id``. The lines are parsed once, into
@@ -69,15 +74,23 @@ def run_batch(lines: DataFrame, outputs: Sequence[str], work_folder: str) -> Bat
     records = write_files(records, f"{work_folder}/records", "parquet")
     payments = accepted(records).withColumn("id", F.col("line_id"))
     offer_views(payments)
-    offer_categories(payments)
+    offer_categories(payments, terms.leisure_descriptions)
 
     bad_lines = rejected(records).select("line_id", "file_name", "verdict", "line_text")
-    writes = [partial(task.write, payments, path) for task, path in zip(TASKS.values(), outputs)]
+    writes = [partial(TASKS[n].write, payments, terms, path) for n, path in zip(TASKS, outputs)]
     set_aside = partial(write_files, bad_lines, f"{work_folder}/rejects", "parquet")
     *written, rejects = run_together(spark, [*writes, set_aside])
     return BatchRun(dict(zip(TASKS, written)), rejects)
 
 
+def query_exports(lines: DataFrame, statement: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
+    """Offer the SQL views over export lines, as ``run_batch`` does, and run a statement on them."""
+    payments = typed_payments(export_records(lines), trim=False).withColumn("id", F.col("line_id"))
+    offer_views(payments)
+    offer_categories(payments, terms.leisure_descriptions)
+    return lines.sparkSession.sql(statement)
+
+
 def batch_layer_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole batch layer over the CSV exports; return its five outputs, stacked."""
     output = output or new_folder(spark, "batch-layer")
@@ -94,8 +107,8 @@ def main(arguments: Sequence[str]) -> int:
     source, *outputs = arguments
     spark = build_session("paystrata batch layer")
     refuse_existing(spark, outputs)
-    work_folder = new_folder(spark, "batch-layer")
-    run = run_batch(read_lines(spark, source), outputs, work_folder)
+    terms, work_folder = Terms.from_settings(spark), new_folder(spark, "batch-layer")
+    run = run_batch(read_lines(spark, source), outputs, work_folder, terms)
     for (number, rows), path in zip(run.tasks.items(), outputs):
         print(f"Task {number}: {path}")
         rows.show(int(setting(spark, "previewRows")))

@@ -3,17 +3,18 @@
 Every payment gives one row in each, and all three carry the payment's own ``id``.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystrata.filesystem import refuse_existing
 from paystrata.functions.amounts import as_report
-from paystrata.functions.rules import NOT_AVAILABLE, category
+from paystrata.functions.rules import LEISURE_DESCRIPTIONS, NOT_AVAILABLE, category
 from paystrata.schemas import CLIENT_SCHEMA, LOCATION_SCHEMA, TRANSACTION_SCHEMA
 from paystrata.session import run_together
 from paystrata.sinks.files import write_files
-from paystrata.sinks.folders import refuse_existing
 from paystrata.sinks.tables import conform
 from paystrata.sources.archive import archive_records
 from paystrata.sources.records import record_verdict, rejected, typed_payments
@@ -30,9 +31,9 @@ def transactions(payments: DataFrame) -> DataFrame:
     return conform(payments.withColumn("categoria", F.lit(NOT_AVAILABLE)), TRANSACTION_SCHEMA)
 
 
-def categorized(rows: DataFrame) -> DataFrame:
+def categorized(rows: DataFrame, leisure: Sequence[str] = LEISURE_DESCRIPTIONS) -> DataFrame:
     """Transactions or payments with ``categoria`` derived from their description."""
-    return rows.withColumn("categoria", category())
+    return rows.withColumn("categoria", category(leisure))
 
 
 def locations(payments: DataFrame) -> DataFrame:

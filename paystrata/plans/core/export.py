@@ -4,11 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paystrata.filesystem import refuse_existing
 from paystrata.functions.amounts import as_report
 from paystrata.operators.stacking import stack
 from paystrata.session import run_together
 from paystrata.sinks.files import FILE_FORMATS, write_files
-from paystrata.sinks.folders import refuse_existing
 from paystrata.sources.archive import archive_payments
 from paystrata.workspace import new_folder
 

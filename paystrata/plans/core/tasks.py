@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from paystrata.functions.amounts import as_report
 from paystrata.operators import metrics
 from paystrata.sinks.files import write_files
-from paystrata.sources.archive import archive_payments
+from paystrata.sources.archive import archive_payments, archive_records
+from paystrata.sources.records import typed_payments
 from paystrata.workspace import new_folder
 
 PREVIEW_CITY = "Amsterdam"
@@ -56,5 +57,7 @@ def city_client_preview(
     spark: SparkSession, data_dir: str, city: str = PREVIEW_CITY, rows: int = 5
 ) -> DataFrame:
     """Show the first few client records of one city, as a quick look at the data."""
-    in_city = archive_payments(spark, data_dir, trim=False).where(F.col("ciudad") == city)
+    # Selecting before the text is cleaned lets the scan skip what holds no such city.
+    records = archive_records(spark, data_dir).where(F.col("ciudad") == city)
+    in_city = typed_payments(records, trim=False)
     return in_city.select("payment_id", "nombre", "ciudad").orderBy("payment_id").limit(rows)

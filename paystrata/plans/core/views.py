@@ -1,8 +1,11 @@
 """The entities as SQL views in ``global_temp``, visible to every session of the application."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.functions.amounts import as_report
+from paystrata.functions.rules import LEISURE_DESCRIPTIONS
 from paystrata.plans.core.entities import categorized, clients, locations, transactions
 from paystrata.sources.archive import archive_payments
 
@@ -28,9 +31,9 @@ def offer_views(payments: DataFrame) -> None:
         entity(payments).createOrReplaceGlobalTempView(name)
 
 
-def offer_categories(payments: DataFrame) -> None:
+def offer_categories(payments: DataFrame, leisure: Sequence[str] = LEISURE_DESCRIPTIONS) -> None:
     """Replace TRANSACCIONES by its categorized form. Queries made earlier keep the old one."""
-    categorized(transactions(payments)).createOrReplaceGlobalTempView("TRANSACCIONES")
+    categorized(transactions(payments), leisure).createOrReplaceGlobalTempView("TRANSACCIONES")
 
 
 def card_report(spark: SparkSession, stage: str) -> DataFrame:

@@ -26,17 +26,21 @@ _ARCHIVE_SCHEMA = (
 )
 
 
-def match_layers(archive: DataFrame, topic: DataFrame) -> DataFrame:
-    """Every payment of either ``side`` with its id and whether it ``is_matched`` on the other.
-
-    Equal payments are matched one to one in the order of their ids, so where one side has more
-    copies, its last ones are left over.
-    """
+def both_layers(archive: DataFrame, topic: DataFrame) -> DataFrame:
+    """The id and identity of every payment of either ``side``, parsed once."""
     sides = {
         "archive": archive.select("payment_id", *IDENTITY),
         "topic": topic.select(*MESSAGE_ID, *IDENTITY),
     }
-    both = materialize(stack(sides, "side"))
+    return materialize(stack(sides, "side"))
+
+
+def leftovers(both: DataFrame) -> DataFrame:
+    """The payments of ``both_layers`` that have no match on the other side.
+
+    Equal payments are matched one to one in the order of their ids, so where one side has more
+    copies, its last ones are left over.
+    """
     in_archive = F.col("side") == "archive"
     copies = OrderedGroups.of(both, IDENTITY, ["side", "payment_id", *MESSAGE_ID]).annotate(
         place=row_number(),
@@ -45,15 +49,16 @@ def match_layers(archive: DataFrame, topic: DataFrame) -> DataFrame:
     )
     # The archive's copies come first, so the topic's are numbered from n_archive + 1.
     last_matched = F.when(in_archive, F.col("n_topic")).otherwise(2 * F.col("n_archive"))
-    return copies.rows.select(*both.columns, (F.col("place") <= last_matched).alias("is_matched"))
+    return copies.rows.where(F.col("place") > last_matched).select(*both.columns)
 
 
-def daily_balance(matched: DataFrame) -> DataFrame:
-    """Per day: the matches, counted on the topic's side, and each side's leftovers."""
-    in_topic, is_matched = F.col("side") == "topic", F.col("is_matched")
-    archive_only, topic_only = ~in_topic & ~is_matched, in_topic & ~is_matched
-    return matched.groupBy(pay_day()).agg(
-        F.count_if(in_topic & is_matched).alias("n_matched"),
+def daily_balance(both: DataFrame, unmatched: DataFrame) -> DataFrame:
+    """Per day: each side's leftovers, and the matches, which are the rest of the topic."""
+    in_topic, is_left = F.col("side") == "topic", F.col("part") == "left"
+    archive_only, topic_only = is_left & ~in_topic, is_left & in_topic
+    parts = stack({"topic": both.where(in_topic), "left": unmatched}, "part")
+    return parts.groupBy(pay_day()).agg(
+        (F.count_if(~is_left) - F.count_if(topic_only)).alias("n_matched"),
         F.count_if(archive_only).alias("n_archive_only"),
         F.count_if(topic_only).alias("n_topic_only"),
         total_where(archive_only).alias("archive_only_total"),
@@ -102,12 +107,9 @@ def layer_reconciliation(
 ) -> DataFrame:
     """Tell per day what both layers saw and what only one did; store the unmatched payments."""
     topic = message_payments(stored_messages(spark, data_dir))
-    matched = match_layers(archive_payments(spark, data_dir), topic)
-    # One row per match is enough, so the archive's half of each is not kept.
-    matched = materialize(matched.where(~F.col("is_matched") | (F.col("side") == "topic")))
-    leftovers = matched.where(~F.col("is_matched")).drop("is_matched")
-    write_files(leftovers, output or new_folder(spark, "leftovers"), "parquet")
-    return as_report(daily_balance(matched))
+    both = both_layers(archive_payments(spark, data_dir), topic)
+    unmatched = write_files(leftovers(both), output or new_folder(spark, "leftovers"), "parquet")
+    return as_report(daily_balance(both, unmatched))
 
 
 def archive_catch_up_merge(

@@ -38,9 +38,9 @@ _AMOUNT_REPAIRS = {
 _FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 
 
-def with_repairs(lines: DataFrame) -> DataFrame:
+def with_repairs(lines: DataFrame, text_column: str = "line_text") -> DataFrame:
     """Add ``repaired_text``: the line as a valid payment, or null if that would take a guess."""
-    text = F.col("line_text")
+    text = F.col(text_column)
     layouts = [text, F.translate(text, ";", ","), _replaced(text, _LINE_REPAIRS)]
     well_formed = F.coalesce(*[F.when(is_complete(split_line(line)), line) for line in layouts])
     amount = F.translate(F.trim("importe"), _FULL_WIDTH_DIGITS, "0123456789")
@@ -49,8 +49,9 @@ def with_repairs(lines: DataFrame) -> DataFrame:
         "importe": _replaced(amount, _AMOUNT_REPAIRS),
     }
     repaired = F.when(is_valid_payment(), join_line([F.col(name) for name in RECORD_FIELDS]))
-    records = split_records(lines.withColumn("_line", well_formed), "_line").withColumns(values)
-    return records.select(*lines.columns, repaired.alias("repaired_text"))
+    packed = lines.select(F.struct("*").alias("_input"), well_formed.alias("_line"))
+    records = split_records(packed, "_line").withColumns(values)
+    return records.select("_input.*", repaired.alias("repaired_text"))
 
 
 def csv_line_repairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,12 +1,15 @@
 """The Spark session: building one, the library's settings, and running actions side by side."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from paystrata.functions import rules
+
 Result = TypeVar("Result")
 
 # Settings of the library with their defaults; override them like any other Spark setting.
@@ -27,6 +30,12 @@ DEFAULT_SETTINGS = {
     "spark.paystrata.valuesOnly": "false",
     # Rows that the command line prints of each result.
     "spark.paystrata.previewRows": "10",
+    # The terms on which the batch, speed and sql commands answer the tasks.
+    "spark.paystrata.largeAmount": str(rules.LARGE_AMOUNT),
+    "spark.paystrata.leisureDescriptions": ",".join(rules.LEISURE_DESCRIPTIONS),
+    "spark.paystrata.cutoff": rules.CUTOFF.isoformat(),
+    "spark.paystrata.commissionRate": str(rules.COMMISSION_RATE),
+    "spark.paystrata.rentDescription": rules.RENT_DESCRIPTION,
 }
 
 # These can only be set before a session starts. They matter most to streams, which checkpoint,
@@ -37,15 +46,6 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# Applied only where spark-submit or spark-defaults.conf has not chosen a value.
-_PREFERRED_SQL_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """Get the session for a job. Master, memory and parallelism are left to spark-submit."""
@@ -54,12 +54,24 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
         .config(map=_STARTUP_SETTINGS | (settings or {}))
         .getOrCreate()
     )
-    for key, value in _PREFERRED_SQL_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    if spark.conf.get("spark.sql.session.timeZone", None) is None:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the settings for which the session has not chosen a value."""
+    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unchosen:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unchosen:
+            spark.conf.unset(key)
+
+
 def setting(spark: SparkSession, name: str) -> str:
     """The value of the library setting ``spark.paystrata.<name>``."""
     key = f"spark.paystrata.{name}"

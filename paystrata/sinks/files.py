@@ -24,6 +24,11 @@ def write_files(rows: DataFrame, path: str, file_format: str) -> DataFrame:
     return read_files(rows.sparkSession, path, file_format, rows.schema)
 
 
+def write_csv_with_headers(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` to a new folder of CSV files that each start with the column names."""
+    rows.write.options(**_LOSSLESS_CSV).csv(path, mode="errorifexists", header=True)
+
+
 def read_files(
     spark: SparkSession, path: str, file_format: str, schema: StructType | str
 ) -> DataFrame:

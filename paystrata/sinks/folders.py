@@ -7,10 +7,12 @@ checkpoints, it needs a file system with an atomic rename and one writer at a ti
 
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from paystrata.filesystem import exists, names_in, parent_and_name, rename
+
 
 class FolderSeries:
     """The folders ``<prefix><number><suffix>``."""
@@ -30,11 +32,9 @@ class FolderSeries:
 
     def numbers(self) -> list[int]:
         """The numbers of the folders that are in place, ascending."""
-        file_system, first = _resolve(self._spark, self._prefix)
-        if not file_system.exists(first.getParent()):
-            return []
-        member = re.compile(f"{re.escape(first.getName())}([0-9]{{10}}){re.escape(self._suffix)}")
-        names = [entry.getPath().getName() for entry in file_system.listStatus(first.getParent())]
+        parent, start = parent_and_name(self._spark, self._prefix)
+        member = re.compile(f"{re.escape(start)}([0-9]{{10}}){re.escape(self._suffix)}")
+        names = names_in(self._spark, parent)
         return sorted(int(match[1]) for match in map(member.fullmatch, names) if match)
 
     def paths(self) -> list[str]:
@@ -47,37 +47,11 @@ class FolderSeries:
 
     def publish(self, number: int, write: Callable[[str], object]) -> bool:
         """Have ``write`` fill a new folder and put it in place. False if it already was."""
-        file_system, target = _resolve(self._spark, self.path(number))
-        if file_system.exists(target):
+        if self.has(number):
             return False
-        draft = f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}"
+        parent, _ = parent_and_name(self._spark, self.path(number))
+        draft = f"{parent}/_draft-{uuid.uuid4().hex}"
         write(draft)
-        _, source = _resolve(self._spark, draft)
-        if file_system.exists(target) or not file_system.rename(source, target):
+        if not rename(self._spark, draft, self.path(number)):
             raise OSError(f"could not publish {self.path(number)}; is another writer running?")
         return True
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can reach."""
-    file_system, resolved = _resolve(spark, path)
-    return file_system.exists(resolved)
-
-
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern."""
-    file_system, resolved = _resolve(spark, pattern)
-    return [entry.getPath().toString() for entry in file_system.globStatus(resolved) or []]
-
-
-def refuse_existing(spark: SparkSession, paths: Iterable[str]) -> None:
-    """Fail before any work is done if one of a job's output locations is taken."""
-    taken = [path for path in paths if exists(spark, path)]
-    if taken:
-        raise FileExistsError(f"output location already exists: {', '.join(taken)}")
-
-
-def _resolve(spark: SparkSession, path: str):
-    """The Hadoop file system of a path, and the path as a Hadoop object."""
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

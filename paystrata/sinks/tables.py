@@ -14,7 +14,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from paystrata.sinks.folders import FolderSeries, matching
+from paystrata.filesystem import matching
+from paystrata.sinks.folders import FolderSeries
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
@@ -62,6 +63,10 @@ class AppendTable(_BatchTable):
         """Add the rows of a batch. False, and no change, if that batch was added before."""
         return self._write(rows, batch)
 
+    def batch(self, batch: int) -> DataFrame:
+        """The rows that one batch added."""
+        return self._read([batch])
+
     def read(self, first_batch: int = 0) -> DataFrame:
         """The rows added by ``first_batch`` and all later batches."""
         return self._read([number for number in self.batches.numbers() if number >= first_batch])

@@ -22,6 +22,9 @@ class RecordSink(Protocol):
     def records(self) -> DataFrame:
         """Every record sent so far."""
 
+    def decoded(self, schema: str) -> DataFrame:
+        """The rows that ``encode`` made into the records sent so far."""
+
 
 def encode(rows: DataFrame) -> DataFrame:
     """One JSON text record per row. JSON keeps padding, quotes, line breaks and null apart."""
@@ -47,6 +50,10 @@ class TextFolders:
         paths = self.batches.paths()
         return self._spark.read.text(paths) if paths else no_rows(self._spark, "value string")
 
+    def decoded(self, schema: str) -> DataFrame:
+        paths = self.batches.paths()
+        return self._spark.read.json(paths, schema) if paths else no_rows(self._spark, schema)
+
 
 class KafkaTopic:
     """A Kafka topic, written through Spark's connector, which must be on the class path.
@@ -74,6 +81,9 @@ class KafkaTopic:
         reader = self._spark.read.format("kafka").options(**self._servers, subscribe=self._name)
         return reader.load().select(F.col("value").cast("string")).distinct()
 
+    def decoded(self, schema: str) -> DataFrame:
+        return decode(self.records(), schema)
+
 
 def open_topic(spark: SparkSession, location: str, receipts_folder: str) -> RecordSink:
     """The Kafka topic of that name, or the folder at that path standing in for a topic."""

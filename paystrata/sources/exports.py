@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystrata.filesystem import exists
 from paystrata.operators.lookup import Lookup
 from paystrata.operators.numbering import read_order_id
 from paystrata.schemas import TABLE_SCHEMAS
-from paystrata.sinks.folders import exists
 from paystrata.sources.records import split_records
 from paystrata.sources.tables import table_path
 

@@ -56,8 +56,8 @@ def typed_records(records: DataFrame, *, trim: bool = True) -> DataFrame:
 
     This is for jobs that need both kinds from one pass; ``accepted`` and ``rejected`` part them.
     """
-    typed = {name: F.when(is_accepted(), value) for name, value in _typed_fields(trim).items()}
-    return records.withColumns(typed)
+    # Blanking comes first: inside a condition, Spark would repeat the steps that values share.
+    return records.withColumns(_accepted_fields()).withColumns(_typed_fields(trim))
 
 
 def is_accepted() -> Column:
@@ -94,6 +94,11 @@ def _split_columns(text_column: str) -> tuple[Column, dict[str, Column], Column]
     return parts, record, verdict
 
 
+@cache
+def _accepted_fields() -> dict[str, Column]:
+    return {name: F.when(is_accepted(), F.col(name)) for name in RECORD_SCHEMA.names}
+
+
 @cache
 def _typed_fields(trim: bool) -> dict[str, Column]:
     clean = trimmed if trim else as_written

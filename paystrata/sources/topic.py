@@ -8,6 +8,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystrata.filesystem import matching
 from paystrata.functions.times import utc_time
 from paystrata.schemas import TABLE_SCHEMAS
 from paystrata.session import setting
@@ -18,6 +19,9 @@ MESSAGE_SCHEMA = TABLE_SCHEMAS["payment_messages"]
 
 _KAFKA_TOPIC_NAME = re.compile(r"[A-Za-z0-9._-]+")
 
+# By default Spark passes over a file that is a week older than the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 def is_kafka_topic(location: str) -> bool:
     """Whether a location names a Kafka topic. Anything with a slash in it is a path."""
@@ -29,11 +33,14 @@ def subscribe(spark: SparkSession, location: str) -> DataFrame:
     if is_kafka_topic(location):
         reader = spark.readStream.format("kafka").options(**kafka_options(spark, location))
         return messages_from_kafka(reader.load())
+    if not matching(spark, location):
+        raise FileNotFoundError(f"there is no topic at {location}")
     # A file stream accepts a single file only when it is named by a pattern.
     pattern = re.sub(r"\.parquet$", "[.]parquet", location)
     return (
         spark.readStream.schema(MESSAGE_SCHEMA)
         .option("maxBytesPerTrigger", _batch_limit(spark, "maxBytesPerCore"))
+        .option("maxFileAge", _ANY_FILE_AGE)
         .option("recursiveFileLookup", "true")
         .parquet(pattern)
     )

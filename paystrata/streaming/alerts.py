@@ -16,10 +16,10 @@ from paystrata.operators.trailing import trailing_sums
 from paystrata.schemas import MESSAGE_ID
 from paystrata.session import run_together
 from paystrata.sinks.tables import conform
-from paystrata.sinks.topics import RecordSink, decode, encode, open_topic
+from paystrata.sinks.topics import RecordSink, encode, open_topic
 from paystrata.sources.records import with_account
 from paystrata.sources.topic import message_payments, streamed_messages
-from paystrata.streaming.history import History, hours_of
+from paystrata.streaming.history import History, spans_of
 from paystrata.streaming.job import StreamJob, cached
 from paystrata.workspace import materialize
 
@@ -55,8 +55,8 @@ def witness_counts(counts: DataFrame) -> DataFrame:
 class ElsewhereAlerts(StreamJob):
     """Publishes an alert when a large payment gets its first witness, and again when it gets more.
 
-    Either may arrive any time after the other, so both are remembered by hour. A micro-batch looks
-    up only its own accounts in the hours next to its own.
+    Either may arrive any time after the other, so both are remembered by time. A micro-batch looks
+    up only its own accounts within an hour of its own payments.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, topic: str | None = None):
@@ -85,7 +85,7 @@ class ElsewhereAlerts(StreamJob):
             run_together(self.spark, steps)
 
     def result(self) -> DataFrame:
-        alerts = decode(self.topic.records(), _ALERT_SCHEMA)
+        alerts = self.topic.decoded(_ALERT_SCHEMA)
         payment = [name for name in alerts.columns if name != "n_witnesses"]
         return alerts.groupBy(*payment).agg(F.max("n_witnesses").alias("n_witnesses"))
 
@@ -94,10 +94,10 @@ class ElsewhereAlerts(StreamJob):
         counts = counts.withColumn("n_new", F.col("n"))
         large = large.withColumn("is_new", F.lit(True))
         if batch > 0:
-            hours = {hour + step for hour in hours_of(counts, "fecha") for step in (-1, 0, 1)}
-            earlier = _near(self._large.partials(batch - 1, hours), counts, [0, 1], "msg_offset")
+            spans = [span.widened(HOUR) for span in spans_of(counts, "fecha")]
+            earlier = _near(self._large.partials(batch - 1, spans), counts, [0, 1], "msg_offset")
             large = materialize(large.unionByName(earlier, allowMissingColumns=True))
-            earlier = self._counts.partials(batch - 1, hours).withColumn("n_new", F.lit(0))
+            earlier = self._counts.partials(batch - 1, spans).withColumn("n_new", F.lit(0))
             counts = counts.unionByName(earlier)
 
         relevant = _near(counts, large, [-1, 0], "ciudad").groupBy(*_MOMENT)

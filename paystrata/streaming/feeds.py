@@ -9,7 +9,7 @@ micro-batch brings more messages for a window, the whole window is published aga
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +20,15 @@ from paystrata.functions.amounts import sums_of
 from paystrata.functions.fields import time_text
 from paystrata.functions.times import period_start
 from paystrata.operators import metrics
-from paystrata.operators.lookup import broadcast_if_small
+from paystrata.operators.hot_keys import may_be_hot
+from paystrata.operators.lookup import broadcast_if_few
 from paystrata.operators.ordered import OrderedGroups, row_number
 from paystrata.sinks.tables import conform
-from paystrata.sinks.topics import decode
-from paystrata.streaming.history import History, hours_of
+from paystrata.sinks.topics import RecordSink
+from paystrata.streaming.history import History, Span
 from paystrata.streaming.job import BATCH_SECONDS
+from paystrata.terms import Terms
+from paystrata.workspace import materialize
 
 
 def batch_start() -> Column:
@@ -35,21 +38,21 @@ def batch_start() -> Column:
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The payments that the feeds are to publish next.
+    """The payments that the feeds are to publish next, and the spans of time in which they came.
 
-    ``windows`` and ``hours`` say where they arrived. They are needed only to revise what earlier
-    micro-batches published, and ``with_windows`` finds them once for all feeds.
+    The spans, which only totals per window need, tell what part of the history to read, how
+    many windows there can be, and how large the largest can be.
     """
 
     number: int
     payments: DataFrame
-    windows: DataFrame | None = None
-    hours: set[int] | None = None
+    spans: Sequence[Span]
 
-    def with_windows(self) -> MicroBatch:
-        """The same micro-batch with its windows and hours filled in."""
-        windows = broadcast_if_small(self.payments.select("batch_start").distinct())
-        return replace(self, windows=windows, hours=hours_of(windows, "batch_start"))
+    def in_own_windows(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``batch_start`` is that of some payment of this micro-batch."""
+        most_windows = sum((span.last - span.first) // BATCH_SECONDS + 1 for span in self.spans)
+        windows = broadcast_if_few(self.payments.select("batch_start").distinct(), most_windows)
+        return rows.join(windows, "batch_start", "left_semi")
 
 
 @dataclass(frozen=True)
@@ -60,12 +63,16 @@ class Feed(ABC):
     schema: str
     bare_value: Callable[[], Column]
 
+    def on(self, terms: Terms) -> Feed:
+        """The same feed on other terms."""
+        return replace(self, metric=terms.applied_to(self.metric))
+
     @abstractmethod
     def updates(self, batch: MicroBatch, state_folder: str) -> DataFrame:
         """The rows to publish for a micro-batch, in the order in which to publish them."""
 
     @abstractmethod
-    def current(self, records: DataFrame) -> DataFrame:
+    def current(self, sink: RecordSink) -> DataFrame:
         """The result that a reader of all published records arrives at."""
 
 
@@ -76,8 +83,8 @@ class MessageFeed(Feed):
     def updates(self, batch: MicroBatch, state_folder: str) -> DataFrame:
         return conform(self.metric(batch.payments), self.schema)
 
-    def current(self, records: DataFrame) -> DataFrame:
-        return decode(records, self.schema)
+    def current(self, sink: RecordSink) -> DataFrame:
+        return sink.decoded(self.schema)
 
 
 @dataclass(frozen=True)
@@ -91,26 +98,36 @@ class WindowFeed(Feed):
     def record_schema(self) -> str:
         return self.schema
 
+    def remember(self, batch: MicroBatch, state_folder: str) -> None:
+        """Store a micro-batch's own totals, in case a later one adds to its windows."""
+        self._history(batch, state_folder).add(self._own_totals(batch), batch.number)
+
     def updates(self, batch: MicroBatch, state_folder: str) -> DataFrame:
-        spark = batch.payments.sparkSession
-        history = History(spark, state_folder, self.schema, "batch_start", self._add_up)
-        history.add(self.metric(batch.payments, ["batch_start"]), batch.number)
-        totals = history.partials(batch.number, batch.hours)
+        totals, most_rows = self._own_totals(batch), max((s.n for s in batch.spans), default=0)
         if batch.number > 0:
-            totals = self._add_up(totals.join(batch.windows, "batch_start", "left_semi"))
-        rows = conform(self.arrange(totals), self.record_schema)
+            earlier = self._history(batch, state_folder).partials(batch.number - 1, batch.spans)
+            totals = self._add_up(totals.unionByName(batch.in_own_windows(earlier)))
+            most_rows += earlier.count()
+        rows = conform(self.arrange(totals, most_rows), self.record_schema)
         return rows.withColumn("revision", F.lit(batch.number))
 
-    def arrange(self, totals: DataFrame) -> DataFrame:
-        """Prepare the complete totals of some windows for publishing."""
+    def arrange(self, totals: DataFrame, most_rows: int) -> DataFrame:
+        """Prepare the complete totals of some windows, none above ``most_rows``, for publishing."""
         return totals
 
-    def current(self, records: DataFrame) -> DataFrame:
+    def current(self, sink: RecordSink) -> DataFrame:
         keys = ["batch_start", *self.keys]
         values = [name for name in StructType.fromDDL(self.record_schema).names if name not in keys]
-        revisions = decode(records, f"{self.record_schema}, revision bigint").groupBy(*keys)
+        revisions = sink.decoded(f"{self.record_schema}, revision bigint").groupBy(*keys)
         return revisions.agg(*[F.max_by(name, "revision").alias(name) for name in values])
 
+    def _history(self, batch: MicroBatch, state_folder: str) -> History:
+        spark = batch.payments.sparkSession
+        return History(spark, state_folder, self.schema, "batch_start", self._add_up)
+
+    def _own_totals(self, batch: MicroBatch) -> DataFrame:
+        return self.metric(batch.payments, ["batch_start"])
+
     def _add_up(self, partials: DataFrame) -> DataFrame:
         return partials.groupBy("batch_start", *self.keys).agg(*sums_of(self.measure))
 
@@ -123,11 +140,15 @@ class RankingFeed(WindowFeed):
     def record_schema(self) -> str:
         return f"{self.schema}, batch_rank bigint"
 
-    def arrange(self, totals: DataFrame) -> DataFrame:
+    def arrange(self, totals: DataFrame, most_rows: int) -> DataFrame:
         sort_keys = {"_descending": -F.col(self.measure)}
         for key in self.keys:
             sort_keys |= {f"_no_{key}": F.col(key).isNull(), key: F.col(key)}
-        windows = OrderedGroups.of(totals.withColumns(sort_keys), ["batch_start"], list(sort_keys))
+        rows = totals.withColumns(sort_keys)
+        if may_be_hot(rows.sparkSession, most_rows):
+            windows = OrderedGroups.of(materialize(rows), ["batch_start"], list(sort_keys))
+        else:
+            windows = OrderedGroups.of_small(rows, ["batch_start"], list(sort_keys))
         return windows.annotate(batch_rank=row_number()).rows_in_order
 
 
@@ -169,7 +190,7 @@ FEEDS: dict[int, Feed] = {
     ),
     6: WindowFeed(
         metrics.card_commissions,
-        "batch_start timestamp_ntz, tarjeta string, commission decimal(28,4)",
+        "batch_start timestamp_ntz, tarjeta string, commission decimal(30,6)",
         lambda: F.col("commission").cast("double"),
         keys=("tarjeta",),
         measure="commission",

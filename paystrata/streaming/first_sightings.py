@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paystrata.operators.metrics import rent_payments
 from paystrata.schemas import MESSAGE_ID
 from paystrata.sinks.tables import AppendTable, conform
-from paystrata.sinks.topics import RecordSink, decode, encode, open_topic
+from paystrata.sinks.topics import RecordSink, encode, open_topic
 from paystrata.sources.topic import message_payments, streamed_messages
 from paystrata.streaming.job import StreamJob, consume
 
@@ -44,6 +44,7 @@ class ResendFilter(StreamJob):
     """Appends each valid payment to a table once, however often its exact text is sent."""
 
     output_mode = "update"
+    has_growing_state = True
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
@@ -64,6 +65,7 @@ class NewRenters(StreamJob):
     """Publishes each pair of account and name once, at its first rent payment."""
 
     output_mode = "update"
+    has_growing_state = True
 
     def __init__(self, spark: SparkSession, folder: str | None = None, topic: str | None = None):
         super().__init__(spark, folder)
@@ -82,7 +84,7 @@ class NewRenters(StreamJob):
             consume(rows)
 
     def result(self) -> DataFrame:
-        return decode(self._topic.records(), _ANNOUNCEMENT_SCHEMA)
+        return self._topic.decoded(_ANNOUNCEMENT_SCHEMA)
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,10 @@
 """What earlier micro-batches saw, for jobs in which a late message changes earlier results."""
 
-from collections.abc import Callable, Collection
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +12,35 @@ from pyspark.sql import functions as F
 from paystrata.functions.times import HOUR, period_number
 from paystrata.sinks.tables import RollupTable
 
-_HOURS_PER_WEEK = 7 * 24
+_WEEK = 7 * 24 * HOUR
+# A backlog may touch thousands of hours. Its spans are joined so that the filter stays short.
+_MAX_RANGES = 32
+
+
+class Span(NamedTuple):
+    """``n`` rows lie between two seconds, both included and counted from 1970."""
+
+    first: int
+    last: int
+    n: int
+
+    def widened(self, seconds: int) -> Span:
+        """The span with that many more seconds at either end."""
+        return Span(self.first - seconds, self.last + seconds, self.n)
+
+
+def spans_of(rows: DataFrame, time: str) -> list[Span]:
+    """The span that the rows cover in each hour; the calendar bounds the number of spans."""
+    second = period_number(F.col(time), 1)
+    hours = rows.groupBy(F.floor(second / HOUR)).agg(F.min(second), F.max(second), F.count("*"))
+    return [Span(*values) for _, *values in hours.collect()]
 
 
 class History:
-    """Partial results stored by week and sorted by hour.
+    """Partial results stored by week and sorted by time.
 
-    Reading a few hours opens only the files of their weeks and skips most of each, so it does not
-    get slower as the stream gets older.
+    Reading a few spans opens only the files of their weeks, and Parquet's statistics skip most of
+    each. It so gets slower neither as the stream gets older nor as the hour fills up.
     """
 
     def __init__(
@@ -30,8 +55,8 @@ class History:
         self._table = RollupTable(
             spark,
             root,
-            f"{schema}, hour bigint, week bigint",
-            lambda rows: self._with_periods(combine(rows)).sortWithinPartitions("week", "hour"),
+            f"{schema}, second bigint, week bigint",
+            lambda rows: self._with_periods(combine(rows)).sortWithinPartitions("week", "second"),
             divided_by="week",
         )
 
@@ -39,20 +64,26 @@ class History:
         """Remember the rows of a micro-batch, unless that has been done."""
         self._table.add(self._with_periods(rows), batch)
 
-    def partials(self, last_batch: int, hours: Collection[int] | None = None) -> DataFrame:
-        """What the batches up to ``last_batch`` stored for the given hours, by default for all."""
-        if hours is None:
-            return self._table.partials(last_batch).drop("hour", "week")
-        rows = self._table.partials(last_batch, {hour // _HOURS_PER_WEEK for hour in hours})
-        # One text instead of ``isin``, which hands each of a backlog's hours to the JVM by itself.
-        listed = ", ".join(map(str, sorted(hours))) or "NULL"
-        return rows.where(f"hour IN ({listed})").drop("hour", "week")
+    def partials(self, last_batch: int, spans: Sequence[Span]) -> DataFrame:
+        """All that the batches up to ``last_batch`` stored within the spans, and maybe between."""
+        weeks = {week for s in spans for week in range(s.first // _WEEK, s.last // _WEEK + 1)}
+        within = " OR ".join(f"second BETWEEN {first} AND {last}" for first, last in _ranges(spans))
+        rows = self._table.partials(last_batch, weeks)
+        return rows.where(within or "false").drop("second", "week")
 
     def _with_periods(self, rows: DataFrame) -> DataFrame:
-        hour = period_number(F.col(self._time), HOUR)
-        return rows.withColumns({"hour": hour, "week": F.floor(hour / _HOURS_PER_WEEK)})
+        # Spark hands conditions on numbers down to Parquet, but not those on zoneless times.
+        second = period_number(F.col(self._time), 1)
+        return rows.withColumns({"second": second, "week": F.floor(second / _WEEK)})
 
 
-def hours_of(rows: DataFrame, time: str) -> set[int]:
-    """The hours, counted from 1970, in which the rows lie; the calendar bounds their number."""
-    return {hour for (hour,) in rows.select(period_number(F.col(time), HOUR)).distinct().collect()}
+def _ranges(spans: Sequence[Span]) -> list[tuple[int, int]]:
+    """A few ranges that cover all spans and leave out the widest gaps between them."""
+    if not spans:
+        return []
+    firsts, lasts, _ = zip(*sorted(spans))
+    reached = list(accumulate(lasts, max))
+    gaps = [(end, start) for end, start in zip(reached, firsts[1:]) if end < start]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
+    borders = [firsts[0], *[border for gap in widest for border in gap], reached[-1]]
+    return list(zip(borders[::2], borders[1::2]))

@@ -7,14 +7,23 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from paystrata.filesystem import exists
 from paystrata.functions.amounts import as_report
-from paystrata.sinks.folders import exists
+from paystrata.session import preferring
 from paystrata.sinks.topics import RecordSink
 from paystrata.sources.topic import message_payments
 from paystrata.workspace import new_folder
 
 BATCH_SECONDS = 5
 
+# Spark's default state store holds every key on the executors' heaps; RocksDB spills to disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming query over messages, with everything it stores under one folder.
@@ -24,6 +33,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Whether the plan keeps state that grows with the stream.
+    has_growing_state = False
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
@@ -54,14 +65,15 @@ class StreamJob(ABC):
                 if taken := sink.batches.paths():
                     raise FileExistsError(f"output belongs to another run: {taken[0]}")
         every_few_seconds = {"processingTime": f"{BATCH_SECONDS} seconds"}
-        return (
+        writer = (
             self.plan(messages)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.progress_folder)
             .trigger(**(every_few_seconds if keep_running else {"availableNow": True}))
             .foreachBatch(self.write_batch)
-            .start()
         )
+        with preferring(self.spark, _STATE_ON_DISK if self.has_growing_state else {}):
+            return writer.start()
 
     def catch_up(self, messages: DataFrame) -> None:
         """Process the messages that are there now and have not been processed, then stop."""

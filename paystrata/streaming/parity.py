@@ -10,7 +10,7 @@ from paystrata.operators.stacking import stack
 from paystrata.sinks.tables import conform
 from paystrata.sources.topic import message_payments, stored_messages
 from paystrata.streaming.backfill import backfill
-from paystrata.streaming.feeds import FEEDS, Feed, WindowFeed, batch_start
+from paystrata.streaming.feeds import Feed, WindowFeed, batch_start
 from paystrata.streaming.speed_layer import SpeedLayer
 from paystrata.workspace import stored
 
@@ -33,9 +33,12 @@ def compare_layers(messages: DataFrame, layer: SpeedLayer) -> DataFrame:
             return rows.groupBy(*feed.keys).agg(*sums_of(feed.measure))
         return rows
 
-    both = stack({"batch": _all_tasks(from_table), "stream": _all_tasks(from_stream)}, "side")
+    def all_tasks(result: Callable[[int, Feed], DataFrame]) -> DataFrame:
+        return stack({task: result(task, feed) for task, feed in layer.feeds.items()}, "task")
+
+    both = stack({"batch": all_tasks(from_table), "stream": all_tasks(from_stream)}, "side")
     in_batch = F.col("side") == "batch"
-    value = F.coalesce("n", "commission", "importe").cast("decimal(24,4)")
+    value = F.coalesce("n", "commission", "importe").cast("decimal(26,6)")
     copies = both.groupBy(*[name for name in both.columns if name != "side"]).agg(
         F.count_if(in_batch).alias("batch_rows"),
         F.count_if(~in_batch).alias("stream_rows"),
@@ -46,7 +49,7 @@ def compare_layers(messages: DataFrame, layer: SpeedLayer) -> DataFrame:
         *sums_of("batch_rows", "stream_rows", "batch_total", "stream_total"),
         F.sum(F.abs(F.col("batch_rows") - F.col("stream_rows"))).alias("n_different"),
     )
-    every_task = messages.sparkSession.tvf.explode(F.lit(list(FEEDS))).toDF("task")
+    every_task = messages.sparkSession.tvf.explode(F.lit(list(layer.feeds))).toDF("task")
     return as_report(every_task.join(summary, "task", "left")).fillna(0)
 
 
@@ -56,7 +59,3 @@ def batch_stream_parity(spark: SparkSession, data_dir: str, output: str | None =
     layer = SpeedLayer(spark, output)
     backfill(layer, messages)
     return compare_layers(messages, layer)
-
-
-def _all_tasks(result: Callable[[int, Feed], DataFrame]) -> DataFrame:
-    return stack({task: result(task, feed) for task, feed in FEEDS.items()}, "task")

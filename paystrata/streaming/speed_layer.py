@@ -16,7 +16,9 @@ from paystrata.sinks.topics import RecordSink, encode, open_topic, text_series
 from paystrata.sources.records import accepted, if_rejected, rejected, typed_records
 from paystrata.sources.topic import message_records, streamed_messages, subscribe
 from paystrata.streaming.feeds import FEEDS, MicroBatch, WindowFeed, batch_start
+from paystrata.streaming.history import spans_of
 from paystrata.streaming.job import StreamJob, cached
+from paystrata.terms import STANDARD_TERMS, Terms
 from paystrata.workspace import shared_root
 
 USAGE = (
@@ -31,7 +33,7 @@ _FIELDS_USED = ("fecha", "importe", "tarjeta", "nombre", "ciudad", "descripcion"
 
 _OVERVIEW_SCHEMA = (
     "task int, batch_start timestamp_ntz, msg_partition bigint, msg_offset bigint, nombre string,"
-    " ciudad string, tarjeta string, fecha timestamp_ntz, n bigint, amount decimal(28,4)"
+    " ciudad string, tarjeta string, fecha timestamp_ntz, n bigint, amount decimal(30,6)"
 )
 _OVERVIEW = {
     1: ("batch_start", "ciudad", "n"),
@@ -58,11 +60,13 @@ class SpeedLayer(StreamJob):
         folder: str | None = None,
         outputs: Mapping[int, str | None] | None = None,
         *,
+        terms: Terms = STANDARD_TERMS,
         values_only: bool = False,
         preview_rows: int = 0,
     ):
         super().__init__(spark, folder)
         outputs = outputs or dict.fromkeys(FEEDS)
+        self.feeds = {task: FEEDS[task].on(terms) for task in outputs}
         self.sinks = {task: self._open(task, location) for task, location in outputs.items()}
         self.dead_letters = AppendTable(spark, f"{self.folder}/dead_letters", DEAD_LETTER_SCHEMA)
         self._values_only = values_only
@@ -77,19 +81,22 @@ class SpeedLayer(StreamJob):
         return records.select(*MESSAGE_ID, batch_start(), *_FIELDS_USED, *verdicts)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
+        windowed = {task: feed for task, feed in self.feeds.items() if isinstance(feed, WindowFeed)}
         with cached(rows):
-            arrived = MicroBatch(batch, accepted(rows))
-            if batch > 0 and any(isinstance(FEEDS[task], WindowFeed) for task in self.sinks):
-                arrived = arrived.with_windows()
-            feeds = [partial(self._publish, task, arrived) for task in self.sinks]
-            set_aside = partial(self.dead_letters.append, rejected(rows), batch)
-            run_together(self.spark, [*feeds, set_aside])
+            payments = accepted(rows)
+            spans = spans_of(payments, "batch_start") if windowed else {}
+            arrived = MicroBatch(batch, payments, spans)
+            steps = [partial(self._publish, task, arrived) for task in self.feeds]
+            for task, feed in windowed.items():
+                steps.append(partial(feed.remember, arrived, self._state_folder(task)))
+            steps.append(partial(self.dead_letters.append, rejected(rows), batch))
+            run_together(self.spark, steps)
             if self._preview_rows:
-                arrived.payments.select(*MESSAGE_ID, *_FIELDS_USED).show(self._preview_rows)
+                payments.select(*MESSAGE_ID, *_FIELDS_USED).show(self._preview_rows)
 
     def published(self, task: int) -> DataFrame:
         """The current result of one task, decoded from its JSON records."""
-        return FEEDS[task].current(self.sinks[task].records())
+        return self.feeds[task].current(self.sinks[task])
 
     def result(self) -> DataFrame:
         """All tasks in one table, each with the columns that it is about."""
@@ -103,9 +110,12 @@ class SpeedLayer(StreamJob):
             return text_series(self.spark, location)
         return open_topic(self.spark, location, f"{self.folder}/receipts/task{task}")
 
+    def _state_folder(self, task: int) -> str:
+        return f"{self.folder}/history/task{task}"
+
     def _publish(self, task: int, batch: MicroBatch) -> None:
-        feed = FEEDS[task]
-        updates = feed.updates(batch, f"{self.folder}/history/task{task}")
+        feed = self.feeds[task]
+        updates = feed.updates(batch, self._state_folder(task))
         if self._values_only:
             records = updates.select(feed.bare_value().cast("string").alias("value"))
         else:
@@ -178,6 +188,7 @@ def main(arguments: Sequence[str]) -> int:
         spark,
         f"{shared_root(spark)}/paystrata/speed-layer-{run_name}",
         dict(zip(FEEDS, outputs)),
+        terms=Terms.from_settings(spark),
         values_only=setting(spark, "valuesOnly") == "true",
         preview_rows=int(setting(spark, "previewRows")),
     )

@@ -17,6 +17,14 @@ from paystrata.sources.records import typed_payments
 
 HEADER = ",".join(RECORD_FIELDS)
 
+OTHER_TERMS = {
+    "spark.paystrata.largeAmount": "700",
+    "spark.paystrata.leisureDescriptions": "Zoo,Opera",
+    "spark.paystrata.cutoff": "2009-01-22T08:42",
+    "spark.paystrata.commissionRate": "0.0175",
+    "spark.paystrata.rentDescription": "rent",
+}
+
 _ORDINARY = {
     "fecha": "1/22/09 8:42",
     "c1": "chip",

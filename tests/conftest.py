@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # The tests run many tiny plans, too briefly for Java's optimizing compiler to pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Lets streaming queries share generated code, instead of each compiling its own.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",

@@ -8,11 +8,24 @@ import pytest
 
 from paystrata import cli
 from paystrata.catalog import JOBS, summary
+from paystrata.plans.core.batch_layer import query_exports, run_batch
 from paystrata.plans.core.entities import entity_tables
 from paystrata.plans.core.export import export_three_formats
 from paystrata.plans.core.tasks import payments_per_city
-from paystrata.sources.exports import mark_headers, read_lines
-from tests.building import HEADER, archive_rows, line, line_rows, record, table, write_tables
+from paystrata.plans.loading.unloading import write_exports
+from paystrata.schemas import RECORD_FIELDS
+from paystrata.sources.exports import export_lines, export_records, mark_headers, read_lines
+from paystrata.terms import Terms
+from tests.building import (
+    HEADER,
+    OTHER_TERMS,
+    archive_rows,
+    line,
+    line_rows,
+    record,
+    table,
+    write_tables,
+)
 from tests.comparing import assert_rows, physical_plan, text_lines
 
 
@@ -129,3 +142,54 @@ def test_entities_are_stored_apart_from_invalid_records(spark, tmp_path):
 def test_an_archive_without_valid_payments_gives_empty_files(spark, tmp_path):
     data = write_tables(tmp_path, card_payments=archive_rows([record(importe=None)]))
     assert_rows(payments_per_city(spark, data), [])
+
+
+def test_the_batch_and_sql_commands_follow_the_terms_in_the_settings(spark, configure, tmp_path):
+    configure(OTHER_TERMS)
+    lines = [line(importe="700.01", descripcion="Cinema"), line(descripcion="Zoo")]
+    source = tmp_path / "export.csv"
+    source.write_text("\n".join([HEADER, *lines, line(fecha="1/22/09 8:43")]))
+    outputs = [f"{tmp_path}/task{number}" for number in range(1, 6)]
+    assert cli.main(["batch", str(source), *outputs]) == 0
+    assert_rows(spark.read.parquet(outputs[1]), [(1, "Ana")])
+    assert text_lines(tmp_path / "task4") == ["2"]
+    assert_rows(spark.read.parquet(outputs[4]), [(3,)])
+
+    leisure = "SELECT id, descripcion FROM global_temp.TRANSACCIONES WHERE categoria = 'Ocio'"
+    saving = ["--save", f"{tmp_path}/saved", "--format", "csv"]
+    assert cli.main(["sql", str(source), leisure, *saving]) == 0
+    assert text_lines(tmp_path / "saved") == ["2,Zoo"]
+
+
+@pytest.mark.parametrize(
+    ("name", "value"), [("commissionRate", "0.01755"), ("cutoff", "2009-01-20T00:00+01:00")]
+)
+def test_terms_that_cannot_be_followed_exactly_are_refused(spark, configure, name, value):
+    configure({f"spark.paystrata.{name}": value})
+    with pytest.raises(ValueError):
+        Terms.from_settings(spark)
+
+
+def test_sql_over_the_views_answers_the_five_tasks_alike(spark, awkward_data, tmp_path):
+    clients, transactions = "global_temp.CLIENTES", "global_temp.TRANSACCIONES"
+    statements = {
+        1: f"SELECT count(*), ciudad FROM {clients} GROUP BY ALL",
+        2: f"SELECT id, nombre FROM {clients} JOIN {transactions} USING (id) WHERE importe > 5000",
+        3: f"SELECT count(*), nombre, ciudad FROM {clients} GROUP BY ALL",
+        4: f"SELECT id FROM {transactions} WHERE categoria = 'Ocio'",
+        5: f"SELECT id FROM {transactions} WHERE fecha > '2009-01-20'",
+    }
+    lines = export_lines(spark, awkward_data)
+    run = run_batch(lines, [f"{tmp_path}/task{task}" for task in statements], f"{tmp_path}/work")
+    for task, statement in statements.items():
+        assert_rows(query_exports(lines, statement), run.tasks[task].collect())
+
+
+def test_exported_records_read_back_field_for_field(spark, tmp_path):
+    texts = [" padded ", "a,b", '"', 'a"b', '\\"', "\\", "#hash", "", None, "null", "Юля 🌿", "\t"]
+    records = [dict.fromkeys(RECORD_FIELDS, text) for text in texts] + [record(), record()]
+    archive = table(spark, "card_payments", archive_rows([*records, record(c7="two\nlines")]))
+    set_aside = write_exports(archive.repartition(3), f"{tmp_path}/data")
+    read_back = export_records(export_lines(spark, f"{tmp_path}/data")).select(*RECORD_FIELDS)
+    assert_rows(read_back, [[text or "" for text in fields.values()] for fields in records])
+    assert_rows(set_aside.select("c7"), [("two\nlines",)])

@@ -1,6 +1,6 @@
 """Files, batch tables, topics and the shared working folder."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,10 +14,10 @@ from paystrata.sinks.folders import FolderSeries
 from paystrata.sinks.tables import AppendTable, RollupTable, SnapshotTable
 from paystrata.sinks.topics import KafkaTopic, TextFolders, decode, encode, open_topic
 from paystrata.sources.topic import kafka_options, messages_from_kafka
-from paystrata.streaming.history import History, hours_of
+from paystrata.streaming.history import History, spans_of
 from paystrata.workspace import new_folder, shared_root
 from tests.building import frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 
 SCHEMA = "id bigint, time timestamp_ntz, amount decimal(11,2), text string"
 TEXTS = [" padded ", " ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "a\r"]
@@ -95,7 +95,7 @@ def test_a_history_opens_only_the_weeks_asked_for(spark, tmp_path):
         history.add(frame(spark, schema, [(datetime(2009, 1, 1 + batch),), (old,)]), batch)
 
     def read(*times):
-        return history.partials(16, hours_of(frame(spark, schema, zip(times)), "time"))
+        return history.partials(16, spans_of(frame(spark, schema, zip(times)), "time"))
 
     wanted = datetime(2009, 1, 3)
     assert_rows(read(wanted).select("time"), [(wanted,)])
@@ -105,6 +105,21 @@ def test_a_history_opens_only_the_weeks_asked_for(spark, tmp_path):
     assert_rows(read(), [])
 
 
+def test_a_history_reads_only_the_seconds_asked_for_and_misses_none(spark, tmp_path):
+    schema = "time timestamp_ntz"
+    times = [datetime(2009, 1, 1) + timedelta(seconds=5 * n * n) for n in range(500)]
+    history = History(spark, str(tmp_path / "history"), schema, "time")
+    history.add(frame(spark, schema, zip(times)), 0)
+
+    def read(wanted):
+        return history.partials(0, spans_of(frame(spark, schema, zip(wanted)), "time"))
+
+    few, many = [times[3], times[400]], times[::3]
+    assert_rows(read(few), zip(few))
+    assert "GreaterThanOrEqual(second," in physical_plan(read(few))
+    assert set(many) <= {time for (time,) in read(many).collect()} < set(times)
+
+
 def test_a_bare_name_is_a_kafka_topic_and_a_path_is_a_folder(spark, tmp_path):
     assert isinstance(open_topic(spark, "payments.v1", str(tmp_path)), KafkaTopic)
     assert isinstance(open_topic(spark, "./payments", str(tmp_path)), TextFolders)

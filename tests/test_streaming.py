@@ -1,6 +1,7 @@
 """Streaming jobs under disorder, restarts and crashes, and what they publish."""
 
 import json
+import os
 import time
 from collections import Counter
 from datetime import datetime
@@ -14,14 +15,15 @@ from paystrata.functions.amounts import as_report
 from paystrata.sources.archive import archive_payments
 from paystrata.sources.register import current_holders, register_rows
 from paystrata.sources.tables import read_table
-from paystrata.sources.topic import stored_messages, streamed_messages, subscribe
+from paystrata.sources.topic import message_records, stored_messages, streamed_messages, subscribe
 from paystrata.statements import sql_statement, with_typed_inputs
-from paystrata.streaming import alerts, first_sightings, landing, outings, totals, windows
+from paystrata.streaming import alerts, balances, first_sightings, landing, outings, totals, windows
 from paystrata.streaming.frequent_names import FrequentNames
 from paystrata.streaming.parity import compare_layers
+from paystrata.streaming.recovery import MessageRepairs
 from paystrata.streaming.speed_layer import SpeedLayer, speed_layer_job
 from tests.awkward import awkward_tables
-from tests.building import deliver, line, message, write_tables
+from tests.building import OTHER_TERMS, deliver, line, message, write_tables
 from tests.comparing import assert_matches_sql, assert_rows, query, text_lines
 
 STATED_JOBS = {
@@ -31,6 +33,9 @@ STATED_JOBS = {
     landing.stream_enrich_holders: lambda spark, data: landing.HolderEnrichment(
         spark, current_holders(register_rows(spark, data))
     ),
+    balances.stream_account_balances: lambda spark, data: balances.AccountBalances(
+        spark, current_holders(register_rows(spark, data))
+    ),
     outings.stream_account_outings: lambda spark, _: outings.AccountOutings(spark),
     totals.stream_running_commission: lambda spark, _: totals.RunningCommission(spark),
     totals.serving_city_totals: lambda spark, data: totals.ServingTotals(
@@ -241,3 +246,66 @@ def test_parity_notices_a_message_that_the_stream_missed(spark, tmp_path):
     compared = compare_layers(stored_messages(spark, everything), layer)
     differences = dict(compared.select("task", "n_different").collect())
     assert differences == {1: 2, 2: 1, 3: 2, 4: 0, 5: 1, 6: 2, 7: 0}
+
+
+@pytest.mark.parametrize("name", ["missing", "missing.parquet"])
+def test_a_topic_that_does_not_exist_is_an_error(spark, tmp_path, name):
+    with pytest.raises(FileNotFoundError):
+        subscribe(spark, str(tmp_path / name))
+
+
+def test_a_file_with_an_old_date_is_still_taken_in(spark, tmp_path):
+    job = totals.RunningCommission(spark)
+    feed(job, tmp_path, message(0, line()))
+    deliver(tmp_path, [message(1, line())])
+    a_year_ago = time.time() - 365 * 24 * 3600
+    os.utime(tmp_path / "delivery-1.parquet", (a_year_ago, a_year_ago))
+    job.catch_up(subscribe(spark, str(tmp_path)))
+    assert_rows(job.result().select("n"), [(2,)])
+
+
+def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    job = first_sightings.ResendFilter(spark)
+    stream = subscribe(spark, deliver(tmp_path, [message(0, line())]))
+    running = job.start(stream, keep_running=False)
+    running.awaitTermination()
+    assert "rocksdbPutCount" in running.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_the_speed_command_follows_the_terms_in_the_settings(spark, configure, tmp_path):
+    configure({"spark.paystrata.keepRunning": "false", "spark.paystrata.valuesOnly": "true"})
+    configure(OTHER_TERMS)
+    rent = line(importe="700.01", nombre="Bo", descripcion="rent", fecha="1/25/09 6:17")
+    texts = [rent, line(descripcion="Zoo"), line(descripcion="Cinema"), line(descripcion="leasing")]
+    topic = deliver(tmp_path / "in", [message(offset, text) for offset, text in enumerate(texts)])
+    assert cli.main(["speed", topic, *[f"{tmp_path}/out{task}/x" for task in range(1, 8)]]) == 0
+
+    published = [text_lines(tmp_path / f"out{task}") for task in (2, 4, 5, 6, 7)]
+    assert published == [["700.01"], ["0:1"], ["01/25/09 06:17"], ["12.775175"], ["Bo"]]
+
+
+def test_repaired_messages_complete_the_window_that_missed_them(spark, tmp_path):
+    # Made up for the test and corrupted on purpose; the last two are beyond repair.
+    damaged = [line().replace(",", ";"), line(importe="1,200"), f"[{line()}", line()[:30], None]
+    messages = [message(offset, text) for offset, text in enumerate([line(), *damaged])]
+    repairs = MessageRepairs(spark)
+    attempts = run_roughly(repairs, tmp_path, messages)
+    expected = [line(), line(importe="1200"), line(), None, None]
+    assert_rows(attempts.select("msg_value", "repaired_text"), zip(damaged, expected))
+
+    layer = SpeedLayer(spark, outputs={6: None})
+    layer.catch_up(subscribe(spark, str(tmp_path)).union(subscribe(spark, repairs.repaired.root)))
+    assert_rows(as_report(layer.published(6)), [(datetime(2009, 1, 22, 8, 42), "Bluecard", 24.6)])
+
+
+def test_every_invalid_message_is_logged_and_only_valid_ones_are_passed_on(spark, sample_data):
+    repairs = MessageRepairs(spark)
+    attempts = repairs.report(streamed_messages(spark, sample_data))
+    invalid = (
+        "SELECT msg_offset, msg_partition, received_at, csv_text, verdict"
+        " FROM judged_records WHERE origin = 'topic' AND verdict <> 'valid'"
+    )
+    assert_rows(attempts.drop("repaired_text"), query(with_typed_inputs(invalid), sample_data))
+    passed_on = message_records(repairs.repaired.read()).groupBy("verdict").count()
+    assert_rows(passed_on, [("valid", attempts.dropna(subset="repaired_text").count())])
