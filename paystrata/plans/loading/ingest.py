@@ -7,7 +7,7 @@ from paystrata.functions.amounts import TOTAL_TYPE, as_report, count_and_total,
 from paystrata.functions.times import pay_day
 from paystrata.plans.loading.ledger import FileLedger
 from paystrata.sinks.tables import AppendTable, SnapshotTable, conform
-from paystrata.sources.exports import export_lines, export_records
+from paystrata.sources.exports import export_records
 from paystrata.sources.records import rejected, typed_payments
 from paystrata.workspace import new_folder
 
@@ -82,7 +82,7 @@ class DailyTotals:
 def csv_typed_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the CSV exports into a typed payment table stored by day, skipping files it has."""
     table = PaymentTable(spark, output or new_folder(spark, "payments"))
-    table.load(export_lines(spark, data_dir))
+    table.load(table.ledger.lines_on_offer(data_dir))
     return as_report(table.read())
 
 
@@ -95,7 +95,7 @@ def incremental_daily_totals(
     files first, then whichever the ledger does not know yet.
     """
     totals = DailyTotals(spark, output or new_folder(spark, "daily-totals"))
-    lines = export_lines(spark, data_dir)
+    lines = totals.ledger.lines_on_offer(data_dir)
     totals.load(lines.where(F.xxhash64("file_name") < 0))
     totals.load(lines)
     return as_report(totals.read())

@@ -3,12 +3,15 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paystrata.operators.lookup import Lookup
+from paystrata.schemas import TABLE_SCHEMAS
 from paystrata.sinks.folders import FolderSeries
 from paystrata.sinks.tables import no_rows
+from paystrata.sources import exports
 
-_LEDGER_SCHEMA = "file_name string"
+_LEDGER_SCHEMA = "file_name string, last_line_id bigint"
 
 
 class FileLedger:
@@ -24,7 +27,23 @@ class FileLedger:
 
     def loaded_files(self) -> DataFrame:
         """The ``file_name`` of every file loaded so far."""
-        return self.side_table("_files", _LEDGER_SCHEMA)
+        return self._entries().select("file_name")
+
+    def lines_on_offer(self, data_dir: str) -> DataFrame:
+        """The lines of a data folder to hand to ``load``.
+
+        Of CSV files only the new ones are opened, and their lines are numbered on from the last
+        one loaded. Their names pass through the application, as those of any files read do.
+        """
+        location = exports.export_location(self._spark, data_dir)
+        if exports.is_line_table(location):
+            return exports.read_lines(self._spark, location)
+        new = self._unknown(exports.list_csv_files(self._spark, location))
+        patterns = [pattern for (pattern,) in new.select("pattern").collect()]
+        if not patterns:
+            return no_rows(self._spark, TABLE_SCHEMAS["payment_lines"])
+        (first_id,) = self._entries().agg(F.zeroifnull(F.max("last_line_id") + 1)).first()
+        return exports.read_csv_lines(self._spark, patterns, first_id)
 
     def side_table(self, name: str, schema: str) -> DataFrame:
         """The rows that all loads have stored in their hidden folder ``name``."""
@@ -38,8 +57,8 @@ class FileLedger:
 
         A file must be offered whole, and is known by its name from then on.
         """
-        offered = lines.select("file_name").distinct()
-        new = Lookup(offered.join(self.loaded_files(), "file_name", "left_anti"), ["file_name"])
+        offered = lines.groupBy("file_name").agg(F.max("line_id").alias("last_line_id"))
+        new = Lookup(self._unknown(offered), ["file_name"])
         if new.table.isEmpty():
             return False
 
@@ -51,3 +70,9 @@ class FileLedger:
             new.table.write.parquet(f"{folder}/_files")
 
         return self._loads.publish(number, write_with_record)
+
+    def _entries(self) -> DataFrame:
+        return self.side_table("_files", _LEDGER_SCHEMA)
+
+    def _unknown(self, files: DataFrame) -> DataFrame:
+        return files.join(self.loaded_files(), "file_name", "left_anti")

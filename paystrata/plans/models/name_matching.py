@@ -11,7 +11,7 @@ namesake who never registered. Its payments are matched only if enough of them w
 client pays too.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.functions.amounts import sums_of
@@ -105,7 +105,7 @@ def _habits(payments: DataFrame, holders: DataFrame) -> DataFrame:
 def _favourites(habits: DataFrame) -> DataFrame:
     """Per clue, the holder with most sightings of it; ties go to the lowest id."""
     return (
-        habits.select("holder_id", "n", _each_clue())
+        _clues(habits, "holder_id", "n")
         .groupBy("kind", "clue", "holder_id")
         .agg(*sums_of("n"))
         .groupBy("kind", "clue")
@@ -122,7 +122,7 @@ def _best_guesses(strays: DataFrame, favourites: Lookup) -> DataFrame:
     payment = ("payment_id", "cuentacorriente", "nombre")
     fitting_kind = F.when(F.col("holder_id").isNotNull(), F.col("kind"))
     return (
-        favourites.attach(strays.select(*payment, _each_clue()), spread_by="payment_id")
+        favourites.attach(_clues(strays, *payment), spread_by="payment_id")
         .groupBy(*payment)
         .agg(
             F.get(F.lit(list(CLUES)), F.min(fitting_kind)).alias("evidence"),
@@ -143,7 +143,7 @@ def _clear_strangers(guesses: DataFrame) -> DataFrame:
     )
 
 
-def _each_clue() -> Column:
+def _clues(rows: DataFrame, *kept: str) -> DataFrame:
     """Each ``kind`` whose values are all there, with their digest ``clue``; nulls if none is."""
     values = {
         "account": F.lower("cuentacorriente"),
@@ -153,8 +153,8 @@ def _each_clue() -> Column:
     }
     clues = []
     for kind, parts in enumerate(CLUES.values()):
-        agreeing = [F.col("name"), *[values[part] for part in parts]]
+        agreeing = ["name", *parts]
         digest = F.unhex(F.md5(F.concat_ws("\0", *agreeing)))
         clue = F.struct(F.lit(kind).alias("kind"), digest.alias("clue"))
         clues.append(F.when(F.concat(*agreeing).isNotNull(), clue))
-    return F.inline_outer(F.array_compact(F.array(*clues)))
+    return rows.withColumns(values).select(*kept, F.inline_outer(F.array_compact(F.array(*clues))))

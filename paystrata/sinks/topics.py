@@ -5,10 +5,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.session import setting
 from paystrata.sinks.folders import FolderSeries
 from paystrata.sinks.tables import no_rows
-from paystrata.sources.topic import is_kafka_topic
+from paystrata.sources.topic import is_kafka_topic, kafka_client_options
 
 
 class RecordSink(Protocol):
@@ -66,19 +65,19 @@ class KafkaTopic:
     def __init__(self, spark: SparkSession, name: str, receipts_folder: str):
         self._spark = spark
         self._name = name
-        self._servers = {"kafka.bootstrap.servers": setting(spark, "kafka.bootstrapServers")}
+        self._client = kafka_client_options(spark)
         self.batches = FolderSeries(spark, f"{receipts_folder}/{name}/batch=")
 
     def publish(self, records: DataFrame, batch: int) -> bool:
         def send_then_confirm(receipt: str) -> None:
-            writer = records.write.format("kafka").options(**self._servers, topic=self._name)
+            writer = records.write.format("kafka").options(**self._client, topic=self._name)
             writer.mode("append").save()
             no_rows(self._spark, "value string").write.text(receipt)
 
         return self.batches.publish(batch, send_then_confirm)
 
     def records(self) -> DataFrame:
-        reader = self._spark.read.format("kafka").options(**self._servers, subscribe=self._name)
+        reader = self._spark.read.format("kafka").options(**self._client, subscribe=self._name)
         return reader.load().select(F.col("value").cast("string")).distinct()
 
     def decoded(self, schema: str) -> DataFrame:

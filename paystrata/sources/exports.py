@@ -12,27 +12,52 @@ from paystrata.sources.tables import table_path
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of a data folder: its table of them, or else its CSV files under ``exports``."""
+    """The lines of a data folder."""
+    return read_lines(spark, export_location(spark, data_dir))
+
+
+def export_location(spark: SparkSession, data_dir: str) -> str:
+    """Where a data folder has its lines: in a table, or else in CSV files under ``exports``."""
     table, files = table_path(data_dir, "payment_lines"), f"{data_dir}/exports"
-    only_files = exists(spark, files) and not exists(spark, table)
-    return read_lines(spark, files if only_files else table)
+    return files if exists(spark, files) and not exists(spark, table) else table
+
+
+def is_line_table(location: str) -> bool:
+    """Whether a location names a table of lines, and not CSV files."""
+    return location.rstrip("/").endswith(".parquet")
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Read a ``*.parquet`` table of lines, or else a CSV file, folder or glob.
+    """Read a ``*.parquet`` table of lines, or else a CSV file, folder or glob."""
+    if is_line_table(location):
+        return spark.read.schema(TABLE_SCHEMAS["payment_lines"]).parquet(location)
+    return read_csv_lines(spark, [location])
 
-    Lines of CSV files are numbered from 0 in order of file name and place in the file, so the
-    records of a single file with a header get the ids 1, 2, 3 and so on.
+
+def read_csv_lines(spark: SparkSession, patterns: list[str], first_id: int = 0) -> DataFrame:
+    """Read CSV files and number their lines in order of file name and place in the file.
+
+    By default the records of a single file with a header so get the ids 1, 2, 3 and so on.
     """
-    if location.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(TABLE_SCHEMAS["payment_lines"]).parquet(location)
-    lines = spark.read.text(location).select(
+    lines = spark.read.text(patterns).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
     )
-    numbered = read_order_id(lines, ["file_name", "block"], "line_id")
-    return numbered.select("line_id", "file_name", "line_text")
+    numbered = read_order_id(lines, ["file_name", "block"], "place")
+    return numbered.select((F.col("place") + first_id).alias("line_id"), "file_name", "line_text")
+
+
+def list_csv_files(spark: SparkSession, location: str) -> DataFrame:
+    """The ``file_name`` of each CSV file and a ``pattern`` that only it matches. None is opened."""
+    return (
+        spark.read.format("binaryFile")
+        .load(location)
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0").alias("pattern"),
+        )
+    )
 
 
 def mark_headers(lines: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from paystrata.sources.tables import read_table, table_path
 MESSAGE_SCHEMA = TABLE_SCHEMAS["payment_messages"]
 
 _KAFKA_TOPIC_NAME = re.compile(r"[A-Za-z0-9._-]+")
+_KAFKA_CLIENT_SETTINGS = "spark.paystrata.kafka.client."
 
 # By default Spark passes over a file that is a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
@@ -46,10 +47,20 @@ def subscribe(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def kafka_client_options(spark: SparkSession) -> dict[str, str]:
+    """The brokers, and whatever else the settings tell Kafka's clients, such as how to log in."""
+    further = {
+        f"kafka.{key.removeprefix(_KAFKA_CLIENT_SETTINGS)}": value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(_KAFKA_CLIENT_SETTINGS)
+    }
+    return {"kafka.bootstrap.servers": setting(spark, "kafka.bootstrapServers"), **further}
+
+
 def kafka_options(spark: SparkSession, topic: str) -> dict[str, str]:
     """The options with which Spark's Kafka connector reads a topic."""
     return {
-        "kafka.bootstrap.servers": setting(spark, "kafka.bootstrapServers"),
+        **kafka_client_options(spark),
         "subscribe": topic,
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": _batch_limit(spark, "maxMessagesPerCore"),

@@ -4,21 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.times import period_number
+from paystrata.schemas import MESSAGE_ID
 from paystrata.sinks.tables import AppendTable
 from paystrata.sources.topic import MESSAGE_SCHEMA, subscribe
 from paystrata.streaming.job import StreamJob
 
 
 def backfill(job: StreamJob, messages: DataFrame, instalments: int = 2) -> None:
-    """Deliver a fixed table of messages, unchanged, in equal spans of arrival time.
+    """Deliver a table of messages, unchanged, in equal spans of arrival time.
 
     The job catches up and stops after each instalment, so its results can be used early and a
-    failure costs one instalment at most. Called again with the same table, it resumes.
+    failure costs one instalment at most. Called again, it delivers only what it has not yet.
     """
     inbox = AppendTable(job.spark, f"{job.folder}/inbox", MESSAGE_SCHEMA)
+    if delivered := inbox.batches.next_number():
+        messages = messages.join(inbox.read().hint("merge"), list(MESSAGE_ID), "left_anti")
     second = period_number(F.col("received_at"), 1)
     first, last = messages.agg(F.min(second), F.max(second)).fillna(0).first()
     instalment = F.floor((second - first) * instalments / (last - first + 1))
     for number in range(instalments):
-        inbox.append(messages.where(instalment == number), number)
+        inbox.append(messages.where(instalment == number), delivered + number)
         job.catch_up(subscribe(job.spark, inbox.root))

@@ -1,5 +1,6 @@
 """Stored tables: loading in parts, loading again, and what is set aside."""
 
+import gzip
 from datetime import date
 
 import pytest
@@ -110,3 +111,18 @@ def test_a_replayed_archive_can_be_streamed(spark, tmp_path):
     archive_replay_lines(spark, data, topic)
     landed = TypedLanding(spark).report(subscribe(spark, topic))
     assert_rows(landed.select("verdict", "nombre"), [("valid", name) for name in names])
+
+
+def test_loaded_files_are_not_opened_again_and_line_ids_go_on(spark, tmp_path):
+    exports, output = tmp_path / "exports", f"{tmp_path}/table"
+    exports.mkdir()
+    (exports / "z.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{line(nombre='Zed')}".encode()))
+    csv_typed_ingest(spark, str(tmp_path), output)
+
+    # Corrupted on purpose: opening this file again would fail the load.
+    (exports / "z.csv.gz").write_bytes(b"no longer gzip")
+    (exports / "a [1] {2}* 50%.csv").write_text(f"{HEADER}\n{line()}")
+    (exports / "empty.csv").touch()
+    for _ in range(2):
+        loaded = csv_typed_ingest(spark, str(tmp_path), output)
+        assert_rows(loaded.select("line_id", "nombre"), [(1, "Zed"), (3, "Ana")])

@@ -39,6 +39,7 @@ def test_published_records_decode_without_loss(spark, tmp_path):
     assert topic.publish(encode(frame(spark, SCHEMA, ROWS)), 0)
     assert not topic.publish(encode(frame(spark, SCHEMA, ROWS)), 0)
     assert_rows(decode(topic.records(), SCHEMA), ROWS)
+    assert_rows(topic.decoded(SCHEMA), ROWS)
 
 
 def test_a_failed_write_leaves_nothing_visible(spark, tmp_path):
@@ -132,6 +133,11 @@ def test_kafka_is_read_from_the_earliest_message(spark, configure):
     assert (options["subscribe"], options["startingOffsets"]) == ("payments", "earliest")
 
 
+def test_further_settings_reach_the_kafka_clients(spark, configure):
+    configure({"spark.paystrata.kafka.client.security.protocol": "SSL"})
+    assert kafka_options(spark, "payments")["kafka.security.protocol"] == "SSL"
+
+
 def test_kafka_records_become_messages_in_utc(spark):
     records = spark.sql(
         "SELECT encode('Zoé', 'UTF-8') AS value, 3 AS partition, 7L AS offset,"

@@ -309,3 +309,12 @@ def test_every_invalid_message_is_logged_and_only_valid_ones_are_passed_on(spark
     assert_rows(attempts.drop("repaired_text"), query(with_typed_inputs(invalid), sample_data))
     passed_on = message_records(repairs.repaired.read()).groupBy("verdict").count()
     assert_rows(passed_on, [("valid", attempts.dropna(subset="repaired_text").count())])
+
+
+def test_a_repeated_backfill_takes_in_only_the_messages_that_are_new(spark, tmp_path):
+    topic = tmp_path / "payment_messages.parquet"
+    deliver(topic, [message(0, line()), message(1, line(), "2009-01-23")])
+    totals.stream_running_commission(spark, str(tmp_path), f"{tmp_path}/job")
+    deliver(topic, [message(2, line())])
+    result = totals.stream_running_commission(spark, str(tmp_path), f"{tmp_path}/job")
+    assert_rows(result.select("n", "total"), [(3, 30.0)])
