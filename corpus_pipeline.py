@@ -7,7 +7,6 @@ folder. Run as a script, it takes a data folder and a new folder for the shards.
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paystrata.llm.decontamination import drop_contaminated
 from paystrata.llm.frames import staged

@@ -42,7 +42,7 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    carried = Carried(docs, text=F.col("text").cast("string"))
+    carried = Carried(docs, "text")
     rows = carried.rows.withColumn("found", F.lit(None).cast(f"struct<{_FINDINGS}>"))
     for number, part in enumerate(_parts(benchmark, part_bytes)):
         if number:
@@ -53,18 +53,18 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """Keep, unchanged, the documents in which ``find_contamination`` finds nothing."""
-    carried = Carried(docs, text=F.col("text"))
+    carried = Carried(docs, "text")
     found = find_contamination(carried.rows, benchmark, **options)
     return carried.restore(found.where(F.col("n_hit") == 0))
 
 
 def cut_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """Keep all documents, but cut the spans that ``find_contamination`` finds out of ``text``."""
-    carried = Carried(docs, text=F.col("text"))
+    carried = Carried(docs, "text")
     found = find_contamination(carried.rows, benchmark, **options)
     rest = without_spans(utf8_bytes("text"), F.col("spans")).cast("string")
     cut = found.withColumn("text", F.when(F.col("n_hit") > 0, rest).otherwise(F.col("text")))
-    return carried.restore(cut, "text")
+    return carried.restore(cut)
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
@@ -95,7 +95,7 @@ def _scan(items: DataFrame, window: int) -> Column:
         )
 
     # Declared nondeterministic only so that a filter on the result does not scan twice.
-    return scan.asNondeterministic()("text", "found")
+    return scan.asNondeterministic()(F.col("text").cast("string"), "found")
 
 
 def _index(items: pa.Table, window: int) -> dict:
@@ -141,7 +141,7 @@ def _verified_hits(words: Words, index: dict):
         occupied = index["slots"][_slot(probes, index["slots"])]
         firsts, probes = firsts[occupied], probes[occupied]
         lows, highs = hashes.searchsorted(probes), hashes.searchsorted(probes, side="right")
-        suspects = np.stack([firsts, words.offsets[firsts], words.offsets[firsts + width], lows, highs])
+        suspects = np.stack([firsts, *words.offsets[[firsts, firsts + width]], lows, highs])
         for first, start, end, low, high in suspects[:, lows < highs].T.tolist():
             if item_ids := items_with(spelling[start:end], low, high):
                 yield first, width, item_ids

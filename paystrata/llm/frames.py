@@ -17,11 +17,15 @@ _STAGING_SETTINGS = {
 class Carried:
     """A caller's columns, set aside under neutral names while an operator adds its own.
 
-    ``rows`` holds them beside the operator's ``inputs``, so no working name can clash with them.
+    In ``rows`` only the columns that the operator ``reads`` keep their names, beside its further
+    ``inputs``. No working name can so clash with one of the caller's.
     """
 
-    def __init__(self, rows: DataFrame, **inputs: Column):
-        self._names = {f"_carried{place}": name for place, name in enumerate(rows.columns)}
+    def __init__(self, rows: DataFrame, *reads: str, **inputs: Column):
+        self._names = {
+            name.lower() if name.lower() in reads else f"_carried{place}": name
+            for place, name in enumerate(rows.columns)
+        }
         self.rows = rows.select("*", *inputs.values()).toDF(*self._names, *inputs)
 
     def restore(self, rows: DataFrame, *results: str) -> DataFrame:

@@ -54,7 +54,7 @@ def similar_documents(
     other. Rows without an id link like any others, and a group with no id at all has a null one.
     An empty table gives an empty result.
     """
-    carried = Carried(docs, text=F.col("text"), doc_id=F.col("doc_id"))
+    carried = Carried(docs, "doc_id", "text")
     groups = _text_groups(carried.rows, width, threshold, count_links, task_load)
     found = with_text_results(carried.rows, groups)
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
@@ -69,7 +69,7 @@ def drop_similar_documents(
 
     Exactly one stays even if rows repeat or have no id. Null and blank texts all stay.
     """
-    carried = Carried(docs, text=F.col("text"), doc_id=F.col("doc_id"))
+    carried = Carried(docs, "doc_id", "text")
     groups = _text_groups(carried.rows, width, threshold, False, task_load)
     firsts = groups.where("is_first AND n_shingles > 0").select(
         F.struct("digest", F.col("component_id").alias("doc_id")).alias("identity")

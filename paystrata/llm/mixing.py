@@ -79,7 +79,7 @@ def mix_documents(docs: DataFrame, weights: DataFrame, **options: float) -> Data
     ``n_chars``, if there is such a column, is corrected.
     """
     changed = [name for name in ("text", "n_chars") if name in docs.columns]
-    carried = Carried(docs, **{name: F.col(name) for name in ("doc_id", "source", *changed)})
+    carried = Carried(docs, "doc_id", "source", *changed)
     plan = plan_mix(carried.rows, weights, **options).where(F.col("taken") > 0)
     words_left = F.explode(F.sequence("taken", F.lit(1), -F.col("size")))
     is_cut = F.col("words_left") < F.col("size")
@@ -88,7 +88,7 @@ def mix_documents(docs: DataFrame, weights: DataFrame, **options: float) -> Data
     mixed = plan.withColumn("words_left", words_left).withColumns(
         {name: F.when(is_cut, cut[name]).otherwise(F.col(name)) for name in changed}
     )
-    return carried.restore(mixed, *changed)
+    return carried.restore(mixed)
 
 
 def _source_group() -> Column:

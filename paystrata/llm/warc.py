@@ -151,9 +151,8 @@ def page_index(records: DataFrame) -> DataFrame:
     pages = described.drop("payload_bytes", "payload_digest")
     resolved = pages.join(staged(responses.distinct(), "warc-responses"), "response", "left")
     refers_to = F.when(F.col("record_type") == "revisit", F.col("response_page"))
-    return resolved.withColumn("refers_to", refers_to).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "archive", "offset"
-    )
+    about_page = ["page_id", "payload_bytes", "payload_digest", "record_type"]
+    return resolved.select(*about_page, refers_to.alias("refers_to"), "archive", "offset")
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
