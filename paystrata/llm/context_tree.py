@@ -15,6 +15,7 @@ import math
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from paystrata.llm.arrays import owners, run_bounds
 
@@ -33,7 +34,7 @@ class Level(NamedTuple):
     log_weighted: np.ndarray  # the log-probability that the subtree gives its bits
     own_share: np.ndarray  # how much of that is due to the node's own estimate
 
-    def mix(self, places: np.ndarray, bits: np.ndarray, deeper: np.ndarray | float) -> np.ndarray:
+    def mix(self, places: np.ndarray, bits: ArrayLike, deeper: ArrayLike) -> np.ndarray:
         """The probability of each bit at these nodes, given that of the nodes below them."""
         zeros, ones, share = self.zeros[places], self.ones[places], self.own_share[places]
         estimate = (np.where(bits, ones, zeros) + 0.5) / (zeros + ones + 1)
@@ -68,6 +69,21 @@ def weighed(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, log_below: n
     return Level(nodes, zeros, ones, log_both - _LOG_2, np.exp(log_own - log_both))
 
 
+def crown_mixture(level: Level, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the path from each node at ``depth`` to the root does to a prediction from below it.
+
+    The result is a constant for a zero or for a one, plus the third array times that prediction.
+    """
+    places, for_zero, for_one, rest = np.arange(len(level.nodes)), 0.0, 0.0, 1.0
+    for above in range(depth, -1, -1):
+        for_zero, for_one = level.mix(places, False, for_zero), level.mix(places, True, for_one)
+        rest = rest * (1 - level.own_share[places])
+        if above:
+            level, moves = parents(level)
+            places = moves[places]
+    return for_zero, for_one, rest
+
+
 def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """The Krichevsky-Trofimov log-probability of a sequence with so many zeros and ones."""
     spread = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5)

@@ -1,13 +1,14 @@
 """Scoring documents with a context-tree weighting model that is learned from the corpus itself.
 
 1. Every byte of the training texts is counted with the ``depth`` bytes before it.
-2. These counts are grouped by the latest two bytes of the context. The subtrees below do not
-   depend on each other, so each is weighed in a task of its own.
-3. Spark sums the subtrees' roots into the crown, the top two levels. It has under 2**16 nodes for
-   any corpus, and is the only part of the model that is ever in one place.
-4. Each subtree, with the crown, gives the code length of every context and byte in it.
+2. The counts are grouped into *subtrees* that span the deepest three levels. These do not depend
+   on each other, so tasks weigh them separately.
+3. Spark sums the subtrees' roots into the *crowns*, the levels above, of which there is one per
+   binary decision. Tasks weigh those, and tell each subtree what its crown adds to a prediction.
+4. Each subtree then gives the code length of every context and byte in it.
 5. The code lengths go back to the texts that need them, which add them up.
 
+Neither a subtree nor a crown can have over 2**24 leaves, and the model is never in one place.
 Word counts make the same trip, for a unigram model to compare with.
 """
 
@@ -19,13 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.llm.arrays import owners, pieces, ranges, run_bounds, summed
-from paystrata.llm.context_tree import Level, decision, leaves, parents, weighed
+from paystrata.llm.context_tree import crown_mixture, decision, leaves, parents, weighed
 from paystrata.llm.exchange import Exchange, LookUp
-from paystrata.llm.frames import Carried, dealt, group_count, staged, total
+from paystrata.llm.frames import Carried, cogrouped, dealt, group_count, staged, total
 from paystrata.llm.texts import distinct_texts, with_text_results
 from paystrata.llm.words import Words, split_words
 
-_SUBTREE_DEPTH = 2
+_SUBTREE_LEVELS = 3
 _GRAMS_PER_TASK = 2**19
 _END_BYTE = ord("\n")
 # Keys from here on are hashed words; this one is the token that ends a text.
@@ -33,6 +34,8 @@ _END_TOKEN = 2**62
 # Code lengths travel as whole multiples of this many bits, so their sums do not depend on order.
 _BIT_UNIT = 2.0**-20
 
+_NODE_SUMS = ("zeros", "ones", "log_weighted")
+_CROWN = ["node", "for_zero", "for_one", "rest"]
 _SCORES = {
     "n_tokens": "bigint",
     "n_known": "bigint",
@@ -43,7 +46,7 @@ _SCORES = {
 }
 
 
-def score_documents(docs: DataFrame, learn_from: Column, *, depth: int = 4) -> DataFrame:
+def score_documents(docs: DataFrame, learn_from: Column, *, depth: int = 5) -> DataFrame:
     """Score the whole ``text`` of every document, learning from those where ``learn_from`` holds.
 
     A text is read as its words, with A to Z in lower case and one space after each, and one end
@@ -56,9 +59,9 @@ def score_documents(docs: DataFrame, learn_from: Column, *, depth: int = 4) -> D
     learned again and scored alike. With nothing to learn from, a byte costs eight bits and the
     base score is 0. An empty table gives an empty result.
     """
-    if not _SUBTREE_DEPTH <= depth <= 6:
-        raise ValueError(f"depth must be from {_SUBTREE_DEPTH} to 6")
-    carried = Carried(docs, text=F.col("text"), learn_from=learn_from)
+    if not _SUBTREE_LEVELS <= depth <= 6:
+        raise ValueError(f"depth must be from {_SUBTREE_LEVELS} to 6")
+    carried = Carried(docs, "text", learn_from=learn_from)
     texts = distinct_texts(carried.rows, lessons=F.count_if("learn_from"))
     exchange = Exchange(
         texts.select("digest", "text", "lessons"),
@@ -96,44 +99,53 @@ def score_documents(docs: DataFrame, learn_from: Column, *, depth: int = 4) -> D
 
 def _code_lengths(grams: DataFrame, n_grams: int, depth: int) -> DataFrame:
     """From each gram's ``key`` and ``count`` to its code length as ``value``."""
-    latest_bytes = F.shiftright("key", 8 * (depth + 1 - _SUBTREE_DEPTH))
-    task = dealt(group_count(grams, n_grams, _GRAMS_PER_TASK), latest_bytes)
-    subtrees = grams.withColumn("task", task).groupBy("task")
-
-    def weigh(counted: pa.Table) -> pa.Table:
-        names = ["node", "zeros", "ones", "log_weighted"]
-        roots = [pa.table(list(roots[:4]), names) for roots, *_ in _climb(counted, depth)]
-        return pa.concat_tables(roots)
-
-    roots = subtrees.applyInArrow(
-        weigh, "node bigint, zeros double, ones double, log_weighted double"
-    )
-    sums = roots.groupBy(F.shiftright("node", 8).alias("parent")).sum(*roots.columns[1:])
-    crown = [column.to_numpy() for column in sums.toArrow().sort_by("parent").columns]
-    shared = grams.sparkSession.sparkContext.broadcast(crown)
-
-    def encode(counted: pa.Table) -> pa.Table:
-        second = weighed(*shared.value)
-        top, places_in_top = parents(second)
+    subtree = F.shiftright("key", 8 * _SUBTREE_LEVELS)
+    grams = grams.withColumn("task", dealt(group_count(grams, n_grams, _GRAMS_PER_TASK), subtree))
+
+    def weigh_subtrees(counted: pa.Table) -> pa.Table:
+        names = ["node", *_NODE_SUMS]
+        roots = pa.concat_tables(pa.table([*top[:4]], names) for top, *_ in _climb(counted, depth))
+        return roots.append_column("task", pa.repeat(counted["task"][0], len(roots)))
+
+    def weigh_crown(sums: pa.Table) -> pa.Table:
+        sums = sums.sort_by("node")
+        lowest = weighed(*(sums[name].to_numpy() for name in ("node", *_NODE_SUMS)))
+        return pa.table([lowest.nodes, *crown_mixture(lowest, depth - _SUBTREE_LEVELS)], _CROWN)
+
+    def encode(counted: pa.Table, crowns: pa.Table) -> pa.Table:
+        crowns = crowns.sort_by("node")
+        nodes, for_zero, for_one, rest = (crowns[name].to_numpy() for name in _CROWN)
         lengths = np.zeros(len(counted))
         for roots, places, bits, probabilities in _climb(counted, depth):
-            places = second.nodes.searchsorted(roots.nodes >> 8)[places]
-            probabilities = second.mix(places, bits, probabilities)
-            lengths -= np.log2(top.mix(places_in_top[places], bits, probabilities))
+            above = nodes.searchsorted(roots.nodes >> 8)[places]
+            from_crown = np.where(bits, for_one[above], for_zero[above])
+            lengths -= np.log2(from_crown + rest[above] * probabilities)
         units = np.rint(lengths / _BIT_UNIT).astype(np.int64)
         return pa.table({"key": counted["key"], "value": units})
 
-    return subtrees.applyInArrow(encode, "key bigint, value bigint")
+    roots = grams.groupBy("task").applyInArrow(
+        weigh_subtrees, "node bigint, zeros double, ones double, log_weighted double, task int"
+    )
+    roots = staged(roots.withColumn("node", F.shiftright("node", 8)), "subtree-roots")
+    crowns = (
+        roots.groupBy("node")
+        .agg(*[F.sum(name).alias(name) for name in _NODE_SUMS])
+        .withColumn("decision", F.shiftright("node", 8 * (depth - _SUBTREE_LEVELS)))
+        .groupBy("decision")
+        .applyInArrow(weigh_crown, "node bigint, for_zero double, for_one double, rest double")
+    )
+    needed = staged(roots.select("node", "task").distinct().join(crowns, "node"), "crowns")
+    return cogrouped(grams, needed, "task").applyInArrow(encode, "key bigint, value bigint")
 
 
-def _climb(counted: pa.Table, depth: int) -> Iterator[tuple[Level, np.ndarray, ...]]:
+def _climb(counted: pa.Table, depth: int) -> Iterator[tuple]:
     """Per bit of a byte: the subtrees' roots, and each gram's root, bit and probability there."""
     grams, counts = counted["key"].to_numpy(), counted["count"].to_numpy()
     for place in range(8):
         nodes, bits = decision(grams, depth, place)
         level, places = leaves(nodes, bits, counts)
         probabilities = level.mix(places, bits, 0.0)
-        for _ in range(depth - _SUBTREE_DEPTH):
+        for _ in range(_SUBTREE_LEVELS - 1):
             level, moves = parents(level)
             places = moves[places]
             probabilities = level.mix(places, bits, probabilities)

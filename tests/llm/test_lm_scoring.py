@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from paystrata.llm.jobs import language_model_scores
 from paystrata.llm.lm_scoring import score_documents
-from tests.llm.corpus import assert_clashing_columns_survive, documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_survive,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 
 
 def tokens(text):
@@ -58,7 +63,7 @@ def textbook_model(texts, depth):
     return score
 
 
-@pytest.mark.parametrize("depth", [2, 5, 6])
+@pytest.mark.parametrize("depth", [3, 5, 6])
 def test_agrees_with_the_textbook_definition(spark, depth):
     draw, vocabulary = random.Random(depth), ["the", "The", "cat", "that", "été", "a\0b", "hat,"]
     docs = [(n, " \t".join(draw.choices(vocabulary, k=3 * n))) for n in range(30)]
