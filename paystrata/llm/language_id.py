@@ -21,7 +21,9 @@ from paystrata.llm.frames import Carried, with_fields
 UNDETERMINED = "und"
 
 # The most languages times features that a model may have; it takes four bytes for each.
-MAX_MODEL_CELLS = 2**25
+MAX_MODEL_CELLS = 2**24
+# The prior weight of a text being in none of the languages, with all features equally likely.
+UNKNOWN_PRIOR = 0.01
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -83,9 +85,10 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the likeliest language of each whole ``text``, ``lang_pred``, and its ``score``.
 
-    The score is the language's posterior probability, and ties go to the first by name. A text
-    that is null or has no letter is ``und`` with score 0, as is every text if the model knows no
-    language. No other column matters, so repeated rows agree; no rows give no rows.
+    The score is the language's posterior probability, which is low if another language fits as
+    well or if none fits better than chance. Ties go to the first by name. A text that is null or
+    has no letter is ``und`` with score 0, as is every text if the model knows no language. No other
+    column matters, so repeated rows agree; no rows give no rows.
     """
     names = [*model.languages, UNDETERMINED]
     orders, log_priors = model.orders, model.log_priors
@@ -102,11 +105,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for piece in pieces(texts):
             codes, bounds = _characters(texts[piece])
             joint = np.tile(log_priors[:, None], len(bounds) - 1)
+            n_grams = np.maximum(np.diff(bounds) + 1 - np.array(orders)[:, None], 0).sum(axis=0)
+            unknown = np.log(UNKNOWN_PRIOR) - n_grams * feature_bits * np.log(2)
             for features in _features(codes, bounds, orders, feature_bits):
                 for sums, weights in zip(joint, matrix.value):
                     sums += np.add.reduceat(weights.take(features), bounds[:-1], dtype=float)
             best[rows[piece]] = joint.argmax(axis=0)
-            scores[rows[piece]] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+            evidence = np.logaddexp(np.logaddexp.reduce(joint), unknown)
+            scores[rows[piece]] = np.exp(joint.max(axis=0) - evidence)
         return struct_array(lang_pred=pa.array(names).take(best), score=scores)
 
     # Declared nondeterministic only so that a filter on the result does not score twice.
@@ -124,7 +130,7 @@ def keep_identified(
 
     Null texts and texts without a letter are always rejected.
     """
-    carried = Carried(docs, text=F.col("text"))
+    carried = Carried(docs, "text")
     wanted = [name for name in languages or model.languages if name != UNDETERMINED]
     accepted = F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)
     return carried.restore(identify_languages(carried.rows, model).where(accepted))

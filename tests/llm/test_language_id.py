@@ -18,7 +18,7 @@ ALPHABETS = {"aa": "abcdef", "bb": "defghé", "cc": "日本語の"}
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(n, 60, letters), lang) for n in range(9) for lang, letters in ALPHABETS.items()]
+    rows = [(n, prose(n, 60, ALPHABETS[lang]), lang) for n in range(9) for lang in ALPHABETS]
     rows += [(10, None, "only null"), (11, "123", "no letters"), (12, "unlabelled", None), rows[0]]
     return train_language_model(with_clashing_columns(documents(spark, rows), "count", "cell"))
 
@@ -28,7 +28,8 @@ def test_scores_are_naive_bayes_posteriors(spark):
         text = f" {text.lower()} "
         return [text[i : i + n] for n in (1, 2, 3) for i in range(len(text) - n + 1)]
 
-    lessons, texts = [(1, "abab É", "x"), (2, "ba", "x"), (3, "bbc", "y")], ["b", "Cb", "éa", "ab c"]
+    lessons = [(1, "abab É", "x"), (2, "ba", "x"), (3, "bbc", "y")]
+    texts = ["b", "Cb", "éa", "ab c", "q"]
     model = train_language_model(documents(spark, lessons), orders=(1, 2, 3), feature_bits=20)
     for row in identify_languages(documents(spark, list(enumerate(texts))), model).collect():
         joint = {}
@@ -37,21 +38,25 @@ def test_scores_are_naive_bayes_posteriors(spark):
             shares = [(seen[gram] + 0.1) / (seen.total() + 0.1 * 2**20) for gram in grams(row.text)]
             joint[lang] = prior * math.prod(shares)
         assert row.lang_pred == max(joint, key=joint.get)
-        assert row.score == pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-4)
+        evidence = sum(joint.values()) + 0.01 / 2 ** (20 * len(grams(row.text)))
+        assert row.score == pytest.approx(max(joint.values()) / evidence, rel=1e-4)
 
 
 def test_odd_rows(spark, model):
     assert model.languages == list(ALPHABETS)
     mostly_bb = f"{prose(1, 50_000, ALPHABETS['aa'])} {prose(2, 250_000, ALPHABETS['bb'])}"
-    docs = [(1, None), (2, ""), (3, "12 + ½ 😀"), (None, "語", "aa"), (4, "CAB"), (4, "CAB"), (5, mostly_bb)]
-    rows = identify_languages(with_clashing_columns(documents(spark, docs), "score"), model).collect()
+    docs = [(1, None), (2, ""), (3, "12 + ½ 😀"), (None, "語", "aa")]
+    docs += [(4, "CAB"), (4, "CAB"), (5, mostly_bb)]
+    table = with_clashing_columns(documents(spark, docs), "score")
+    rows = identify_languages(table, model).collect()
     assert [row.lang_pred for row in rows] == ["und", "und", "und", "cc", "aa", "aa", "bb"]
     assert all(0.5 < row.score <= 1 for row in rows[3:]) and not any(r.score for r in rows[:3])
     assert_clashing_columns_survive(rows)
 
 
 def test_the_filter_rejects_what_is_unsure_or_unwanted(spark, model):
-    table = documents(spark, [(1, "cab fab"), (2, "héhé"), (3, "42"), (4, None), (5, "z")])
+    texts = ["cab fab", "héhé", "42", None, "z", prose(1, 500, "абвгдеж")]
+    table = documents(spark, list(enumerate(texts, 1)))
     assert [row.doc_id for row in keep_identified(table, model).collect()] == [1, 2]
     assert keep_identified(table, model, languages=["bb"]).collect() == table.collect()[1:2]
 
@@ -65,7 +70,7 @@ def test_empty_tables(spark, model):
 
 def test_a_model_too_large_to_broadcast_is_refused(spark):
     with pytest.raises(ValueError, match="over 2 languages"):
-        train_language_model(documents(spark, [(1, "a", lang) for lang in "xyz"]), feature_bits=24)
+        train_language_model(documents(spark, [(1, "a", lang) for lang in "xyz"]), feature_bits=23)
 
 
 def test_held_out_accuracy(spark, sample_data):
