@@ -11,7 +11,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, groupby
+from itertools import accumulate, dropwhile, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -77,10 +77,12 @@ def extract_main_text(pages: DataFrame, *, window: int = 3, surge: int = 80) ->
     """Add the main ``text`` of each page's whole ``html``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by an empty line. Lengths are summed over ``window`` lines. Outside a declared article,
-    a run of lines is kept if the sum reaches ``surge`` and a quarter of the page's peak; the run
-    with the peak always is. A page that is null, empty or all furniture gives the empty text, and
-    broken markup is read as far as it goes. Pages are judged one by one, repeated ones alike.
+    joined by an empty line. Lengths are summed over ``window`` lines. The sum surges where it
+    reaches ``surge`` and a quarter of the page's peak, at the peak itself, and at any text inside a
+    declared article. The prose from the first surge, with its headline, to the last dive is kept.
+
+    A page that is null, empty or all furniture gives the empty text, and broken markup is read as
+    far as it goes. Pages are judged one by one, repeated ones alike; no pages give no rows.
     """
     if window < 2:
         raise ValueError("the window must span at least two lines")
@@ -104,13 +106,15 @@ def main_text(source: str, window: int = 3, surge: int = 80) -> str:
     peak = max(sums, default=0)
     needed = 1 if zone else min(peak, max(surge, peak / 4))
 
-    kept = []
-    for has_text, run in groupby(range(len(lines)), lambda i: sums[i] > 0):
-        run = list(run)
-        if has_text and max(sums[i] for i in run) >= needed:
-            first = next(i for i in run if lines[i].length)
-            kept += [line.text for line in lines[first : run[-1] + 1] if line.text]
-    return "\n\n".join(kept)
+    runs = [list(run) for is_up, run in groupby(range(len(lines)), lambda i: sums[i] > 0) if is_up]
+    surging = [number for number, run in enumerate(runs) if max(sums[i] for i in run) >= needed]
+    if not surging:
+        return ""
+    first, last = surging[0], surging[-1]
+    if first and any(lines[i].place.is_headline for i in runs[first - 1]):
+        first -= 1
+    kept = (dropwhile(lambda i: not lines[i].length, run) for run in runs[first : last + 1])
+    return "\n\n".join(lines[i].text for run in kept for i in run if lines[i].text)
 
 
 def _declared_zone(lines: list[_Line]) -> str:
@@ -170,7 +174,7 @@ def _texts_and_breaks(source: str) -> Iterator[tuple[str | None, _Place]]:
             if tag in _ENDED_BY_SIBLING and stack[-1].tag == tag:
                 close(tag)
             place = _enter(stack[-1], tag, attributes)
-            if tag not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
+            if tag not in _VOID and not f" {attributes}".endswith((" /", '"/', "'/")):
                 stack.append(place)
                 n_open[tag] += 1
         if tag in _BLOCKS:

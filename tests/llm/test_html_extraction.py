@@ -24,6 +24,7 @@ STORY_TEXT = f"Headline\n\n{FIRST}\n\nShort.\n\n{SECOND}\n\nThe end."
     "page",
     [
         STORY,
+        "<div>" + STORY.replace("><p>", "></div><div><p>", 3),
         f"<div>{MENU}</div><div>Buy one now</div><div>{STORY}</div><div><p>All rights.</p></div>",
         f"<table><tr><td>Our site{MENU}<td>{STORY}<td>{MENU}Imprint</table>",
         f"<header>{ASIDE}</header><main>{STORY}</main><aside>{ASIDE}</aside><footer>{ASIDE}",
@@ -37,7 +38,7 @@ STORY_TEXT = f"Headline\n\n{FIRST}\n\nShort.\n\n{SECOND}\n\nThe end."
         STORY.replace("<p>The end", f'<div class="ad"><div>{ASIDE}</div></div><p>The end'),
         "<article>" + STORY.replace("<h1>Headline</h1>", "<header><h1>Headline</h1>By me</header>"),
     ],
-    ids=range(13),
+    ids=range(14),
 )
 def test_the_story_is_found_in_any_layout(page):
     assert main_text(page) == STORY_TEXT
@@ -63,7 +64,8 @@ def test_blocks_are_decoded_and_tidied(page, text):
 
 def test_odd_rows(spark):
     long_text = prose(4, 300_000)
-    pages = [(1, None), (2, ""), (None, STORY), (3, STORY), (3, STORY), (4, "<div>" * 50_000 + long_text)]
+    pages = [(1, None), (2, ""), (None, STORY), (3, STORY), (3, STORY)]
+    pages += [(4, "<div>" * 50_000 + long_text)]
     table = with_clashing_columns(spark.createDataFrame(pages, "page_id int, html string"), "text")
     rows = extract_main_text(table).collect()
     assert [row.text for row in rows] == ["", "", STORY_TEXT, STORY_TEXT, STORY_TEXT, long_text]
