@@ -1,17 +1,19 @@
 """DataFrame helpers that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps
+import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.session import preferring
-from paystrata.workspace import stored
+from paystrata.workspace import new_folder
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
-_STAGING_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+_FREEING_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_scratch_folder: ContextVar[str] = ContextVar("scratch_folder")
 
 
 class Carried:
@@ -48,8 +50,22 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Continue from a table in the shared folder, and free the shuffle files that led to it."""
-    with preferring(rows.sparkSession, _STAGING_SETTINGS):
-        return stored(rows, label)
+    return _staged_at(rows, _new_table(rows.sparkSession, label))
+
+
+def distilled(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Like ``staged`` for the result of ``compute``, whose own tables last only until then.
+
+    These go to a folder that is made for this one call, and nothing else is ever removed.
+    """
+    result, scratch = _new_table(spark, label), new_folder(spark, "scratch")
+    outer = _scratch_folder.set(scratch)
+    try:
+        return _staged_at(compute(), result)
+    finally:
+        _scratch_folder.reset(outer)
+        own_folder = spark._jvm.org.apache.hadoop.fs.Path(scratch)
+        own_folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_folder, True)
 
 
 def total(rows: DataFrame, value: Column) -> int:
@@ -94,3 +110,14 @@ def without_spans(data: Column, spans: Column) -> Column:
 
     # Passing the bytes through an array evaluates them once, not once per span.
     return F.transform(F.array(data), cut)[0]
+
+
+def _new_table(spark: SparkSession, label: str) -> str:
+    scratch = _scratch_folder.get(None)
+    return f"{scratch}/{label}-{uuid.uuid4().hex}" if scratch else new_folder(spark, label)
+
+
+def _staged_at(rows: DataFrame, path: str) -> DataFrame:
+    with preferring(rows.sparkSession, _FREEING_SHUFFLE_FILES):
+        rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from paystrata.llm.arrays import owners, pieces, ranges, run_bounds, summed
 from paystrata.llm.context_tree import crown_mixture, decision, leaves, parents, weighed
 from paystrata.llm.exchange import Exchange, LookUp
-from paystrata.llm.frames import Carried, cogrouped, dealt, group_count, staged, total
+from paystrata.llm.frames import Carried, cogrouped, dealt, distilled, group_count, staged, total
 from paystrata.llm.texts import distinct_texts, with_text_results
 from paystrata.llm.words import Words, split_words
 
@@ -62,7 +62,13 @@ def score_documents(docs: DataFrame, learn_from: Column, *, depth: int = 5) -> D
     if not _SUBTREE_LEVELS <= depth <= 6:
         raise ValueError(f"depth must be from {_SUBTREE_LEVELS} to 6")
     carried = Carried(docs, "text", learn_from=learn_from)
-    texts = distinct_texts(carried.rows, lessons=F.count_if("learn_from"))
+    scores = distilled(docs.sparkSession, lambda: _text_scores(carried.rows, depth), "scores")
+    return carried.restore(with_text_results(carried.rows, scores), *_SCORES)
+
+
+def _text_scores(rows: DataFrame, depth: int) -> DataFrame:
+    """The scores of each distinct text, by its ``digest``."""
+    texts = distinct_texts(rows, lessons=F.count_if("learn_from"))
     exchange = Exchange(
         texts.select("digest", "text", "lessons"),
         ["digest"],
@@ -93,8 +99,7 @@ def score_documents(docs: DataFrame, learn_from: Column, *, depth: int = 5) -> D
         return pa.concat_tables(scored).append_column("digest", chunk["digest"])
 
     schema = ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
-    scores = staged(exchange.revisit(replies, score, f"{schema}, digest binary"), "scores")
-    return carried.restore(with_text_results(carried.rows, scores), *_SCORES)
+    return exchange.revisit(replies, score, f"{schema}, digest binary")
 
 
 def _code_lengths(grams: DataFrame, n_grams: int, depth: int) -> DataFrame:
