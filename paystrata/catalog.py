@@ -10,6 +10,7 @@ from paystrata.plans.geography import countries, hotspots, travel
 from paystrata.plans.layers import reach, reconciliation, replay
 from paystrata.plans.loading import (
     archive_checks,
+    archiving,
     ingest,
     line_checks,
     repairs,
@@ -21,9 +22,12 @@ from paystrata.plans.reports import cards, cities
 from paystrata.streaming import (
     alerts,
     balances,
+    client_records,
+    final_counts,
     first_sightings,
     frequent_names,
     landing,
+    message_history,
     outings,
     parity,
     recovery,
@@ -62,6 +66,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         archive_checks.field_quality_profile,
         archive_checks.drop_repeated_payments,
         archive_checks.city_spelling_variants,
+        archiving.csv_archive_job,
         ingest.csv_typed_ingest,
         ingest.incremental_daily_totals,
         line_checks.csv_line_quarantine,
@@ -134,7 +139,9 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         totals.stream_country_totals,
         windows.stream_hourly_city_windows,
         windows.stream_sliding_ten_days,
-        windows.stream_final_city_counts,
+        final_counts.stream_final_city_counts,
+        client_records.stream_client_records,
+        message_history.topic_history_compaction,
     ),
 }
 

@@ -12,9 +12,9 @@ from paystrata.filesystem import refuse_existing
 from paystrata.plans.core import batch_layer
 from paystrata.session import build_session, setting
 from paystrata.sinks.files import FILE_FORMATS, write_files
-from paystrata.sources.exports import read_lines
 from paystrata.streaming import speed_layer
 from paystrata.terms import Terms
+from paystrata.workspace import NoSharedFolder
 
 USAGE = """usage: paystrata COMMAND [ARGUMENTS]
 
@@ -38,7 +38,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if command not in commands:
         print(USAGE, file=sys.stderr)
         return 2
-    return commands[command](rest)
+    try:
+        return commands[command](rest)
+    except NoSharedFolder as advice:
+        print(f"paystrata {command}: {advice}", file=sys.stderr)
+        return 2
 
 
 def _list(_: Sequence[str]) -> int:
@@ -74,7 +78,7 @@ def _sql(arguments: Sequence[str]) -> int:
 
     spark = _session("sql", options)
     terms = Terms.from_settings(spark)
-    result = batch_layer.query_exports(read_lines(spark, options.source), options.statement, terms)
+    result = batch_layer.query_exports(spark, options.source, options.statement, terms)
     return _deliver(result, options)
 
 

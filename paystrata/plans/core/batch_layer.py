@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from paystrata.filesystem import refuse_existing
 from paystrata.operators import metrics
 from paystrata.operators.stacking import stack
+from paystrata.plans.core.entities import locations, print_previews
 from paystrata.plans.core.views import offer_categories, offer_views
 from paystrata.session import build_session, run_together, setting
 from paystrata.sinks.files import write_files
-from paystrata.sources.exports import export_lines, export_records, read_lines
-from paystrata.sources.records import accepted, if_rejected, rejected, typed_payments, typed_records
+from paystrata.sources.exports import export_location, read_typed_records
+from paystrata.sources.records import accepted, rejected
 from paystrata.terms import STANDARD_TERMS, Terms
 from paystrata.workspace import new_folder
 
@@ -50,52 +51,51 @@ TASKS = {
 
 @dataclass(frozen=True)
 class BatchRun:
-    """What a run has written, as read back."""
+    """The payments of a run, and what it has written, as read back."""
 
+    payments: DataFrame
     tasks: dict[int, DataFrame]
     rejects: DataFrame
 
 
 def run_batch(
-    lines: DataFrame, outputs: Sequence[str], work_folder: str, terms: Terms = STANDARD_TERMS
+    spark: SparkSession,
+    source: str,
+    outputs: Sequence[str],
+    work_folder: str,
+    terms: Terms = STANDARD_TERMS,
 ) -> BatchRun:
-    """Answer the five tasks over export lines and write each to its own new folder.
+    """Answer the five tasks over CSV exports and write each to its own new folder.
 
-    Text stays as written, and a payment's id is its ``line_id``. The lines are parsed once, into
-    ``work_folder``, where the invalid ones are also set aside. The SQL views stay on offer.
+    Text stays as written, and a payment's id is its ``line_id``. Invalid lines are set aside in
+    ``work_folder``. The SQL views stay on offer.
     """
-    spark = lines.sparkSession
     if len(outputs) != len(TASKS) or len(set(outputs)) != len(TASKS):
         raise ValueError(f"expected {len(TASKS)} different output locations")
     refuse_existing(spark, outputs)
 
-    records = typed_records(export_records(lines), trim=False).drop("c1", "c7")
-    records = records.withColumn("line_text", if_rejected("line_text"))
-    records = write_files(records, f"{work_folder}/records", "parquet")
-    payments = accepted(records).withColumn("id", F.col("line_id"))
-    offer_views(payments)
-    offer_categories(payments, terms.leisure_descriptions)
-
+    records = read_typed_records(spark, source)
+    payments = _offered_as_views(records, terms)
     bad_lines = rejected(records).select("line_id", "file_name", "verdict", "line_text")
     writes = [partial(TASKS[n].write, payments, terms, path) for n, path in zip(TASKS, outputs)]
     set_aside = partial(write_files, bad_lines, f"{work_folder}/rejects", "parquet")
     *written, rejects = run_together(spark, [*writes, set_aside])
-    return BatchRun(dict(zip(TASKS, written)), rejects)
+    return BatchRun(payments, dict(zip(TASKS, written)), rejects)
 
 
-def query_exports(lines: DataFrame, statement: str, terms: Terms = STANDARD_TERMS) -> DataFrame:
-    """Offer the SQL views over export lines, as ``run_batch`` does, and run a statement on them."""
-    payments = typed_payments(export_records(lines), trim=False).withColumn("id", F.col("line_id"))
-    offer_views(payments)
-    offer_categories(payments, terms.leisure_descriptions)
-    return lines.sparkSession.sql(statement)
+def query_exports(
+    spark: SparkSession, source: str, statement: str, terms: Terms = STANDARD_TERMS
+) -> DataFrame:
+    """Offer the SQL views over CSV exports, as ``run_batch`` does, and run a statement on them."""
+    _offered_as_views(read_typed_records(spark, source), terms)
+    return spark.sql(statement)
 
 
 def batch_layer_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole batch layer over the CSV exports; return its five outputs, stacked."""
     output = output or new_folder(spark, "batch-layer")
     outputs = [f"{output}/task{number}" for number in TASKS]
-    run = run_batch(export_lines(spark, data_dir), outputs, output)
+    run = run_batch(spark, export_location(spark, data_dir), outputs, output)
     return stack(run.tasks, "task").select("task", "id", "nombre", "ciudad", "n")
 
 
@@ -106,11 +106,18 @@ def main(arguments: Sequence[str]) -> int:
         return 2
     source, *outputs = arguments
     spark = build_session("paystrata batch layer")
-    refuse_existing(spark, outputs)
     terms, work_folder = Terms.from_settings(spark), new_folder(spark, "batch-layer")
-    run = run_batch(read_lines(spark, source), outputs, work_folder, terms)
+    run = run_batch(spark, source, outputs, work_folder, terms)
+    print_previews(run.payments, locations(run.payments))
     for (number, rows), path in zip(run.tasks.items(), outputs):
         print(f"Task {number}: {path}")
         rows.show(int(setting(spark, "previewRows")))
     print(f"Invalid lines: {run.rejects.count()}, set aside in {work_folder}/rejects")
     return 0
+
+
+def _offered_as_views(records: DataFrame, terms: Terms) -> DataFrame:
+    payments = accepted(records).withColumn("id", F.col("line_id"))
+    offer_views(payments)
+    offer_categories(payments, terms.leisure_descriptions)
+    return payments

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from paystrata.filesystem import refuse_existing
 from paystrata.functions.amounts import as_report
 from paystrata.functions.rules import LEISURE_DESCRIPTIONS, NOT_AVAILABLE, category
+from paystrata.plans.core.tasks import PREVIEW_CITY, PREVIEW_CLIENTS
 from paystrata.schemas import CLIENT_SCHEMA, LOCATION_SCHEMA, TRANSACTION_SCHEMA
-from paystrata.session import run_together
+from paystrata.session import run_together, setting
 from paystrata.sinks.files import write_files
 from paystrata.sinks.tables import conform
 from paystrata.sources.archive import archive_records
@@ -41,6 +42,21 @@ def locations(payments: DataFrame) -> DataFrame:
     return conform(payments.withColumn("pais", F.lit(NOT_AVAILABLE)), LOCATION_SCHEMA)
 
 
+def print_previews(payments: DataFrame, places: DataFrame, city: str = PREVIEW_CITY) -> None:
+    """Print the first rows of each entity, and of the clients of one city."""
+    n_rows = int(setting(payments.sparkSession, "previewRows"))
+    in_city = clients(payments).where(F.col("ciudad") == city).select("id", "nombre", "ciudad")
+    previews = {
+        "Clients": (clients(payments), n_rows),
+        "Transactions": (transactions(payments), n_rows),
+        "Locations": (places, n_rows),
+        f"Clients in {city}": (in_city, PREVIEW_CLIENTS),
+    }
+    for title, (rows, n_shown) in previews.items():
+        print(title)
+        rows.limit(n_shown).show(n_shown)
+
+
 def store_entities(records: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write the entity tables of raw records with an ``id``, and the records that are invalid."""
     spark = records.sparkSession

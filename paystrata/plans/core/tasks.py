@@ -11,6 +11,7 @@ from paystrata.sources.records import typed_payments
 from paystrata.workspace import new_folder
 
 PREVIEW_CITY = "Amsterdam"
+PREVIEW_CLIENTS = 5
 
 
 def payments_per_city(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -54,7 +55,7 @@ def payments_since_cutoff(
 
 
 def city_client_preview(
-    spark: SparkSession, data_dir: str, city: str = PREVIEW_CITY, rows: int = 5
+    spark: SparkSession, data_dir: str, city: str = PREVIEW_CITY, rows: int = PREVIEW_CLIENTS
 ) -> DataFrame:
     """Show the first few client records of one city, as a quick look at the data."""
     # Selecting before the text is cleaned lets the scan skip what holds no such city.

@@ -8,6 +8,7 @@ from paystrata.functions.amounts import as_report
 from paystrata.functions.rules import LEISURE_DESCRIPTIONS
 from paystrata.plans.core.entities import categorized, clients, locations, transactions
 from paystrata.sources.archive import archive_payments
+from paystrata.workspace import clustered
 
 # Each view has a row per payment, so none may be broadcast, however narrow it looks to Spark.
 _CARD_REPORT = """
@@ -44,6 +45,7 @@ def card_report(spark: SparkSession, stage: str) -> DataFrame:
 def sql_views_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the archive as SQL views and report across them, before and after categorizing."""
     payments = archive_payments(spark, data_dir, trim=False).withColumnRenamed("payment_id", "id")
+    payments = clustered(payments.drop("c1", "c7"), "id")
     offer_views(payments)
     before = card_report(spark, "loaded")
     offer_categories(payments)

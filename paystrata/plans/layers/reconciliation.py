@@ -79,6 +79,8 @@ class TypedArchive:
 
     def merge(self, streamed: DataFrame) -> None:
         """Insert the first message of each payment that the table lacks; change nothing else."""
+        if not self._table.batches.has(0):
+            raise FileNotFoundError(f"no archive has been created at {self._table.root}")
         message = F.struct(*[name for name in streamed.columns if name != "msg_value"])
         offered = materialize(
             streamed.groupBy(*IDENTITY)
@@ -91,7 +93,7 @@ class TypedArchive:
         known = self.read().where(F.col("pay_month").isin(months)).select(*IDENTITY).distinct()
         same_payment = [offered[name].eqNullSafe(known[name]) for name in IDENTITY]
         missing = offered.join(known, same_payment, "left_anti")
-        self._table.append(missing, max(self._table.batches.next_number(), 1))
+        self._table.append(missing, self._table.batches.next_number())
 
     def read(self) -> DataFrame:
         """All payments of the table."""

@@ -5,49 +5,67 @@ from pyspark.sql import functions as F
 
 from paystrata.functions import fields
 from paystrata.functions.csv_line import join_line
-from paystrata.functions.times import utc_time
+from paystrata.functions.times import MINUTE, duration
 from paystrata.schemas import RECORD_FIELDS
+from paystrata.session import setting
 from paystrata.sinks.tables import AppendTable
 from paystrata.sinks.topics import KafkaTopic
 from paystrata.sources.archive import archive_records
 from paystrata.sources.topic import MESSAGE_SCHEMA, is_kafka_topic
-from paystrata.workspace import new_folder
+from paystrata.workspace import named_folder, new_folder
 
+REPLAY_PARTITIONS = 16
 
-def as_messages(records: DataFrame) -> DataFrame:
-    """Each valid record as a CSV line, with its time and amount in standard spelling."""
+
+def as_messages(records: DataFrame, n_partitions: int = REPLAY_PARTITIONS) -> DataFrame:
+    """Each valid record as a message: a CSV line with its time and amount in standard spelling.
+
+    The offset is the payment's id. A hash of that picks the partition, and the second at which
+    the message arrives within the minute of the payment. A line break in a field is kept, in
+    quotes; the streaming jobs set such a message aside.
+    """
+    paid_at = fields.time_value(F.col("fecha"))
     texts = {name: F.col(name) for name in RECORD_FIELDS} | {
-        "fecha": fields.time_text(fields.time_value(F.col("fecha"))),
+        "fecha": fields.time_text(paid_at),
         "importe": fields.amount_value(F.col("importe")).cast("string"),
     }
-    line = join_line(list(texts.values())).alias("msg_value")
-    return records.where(fields.is_valid_payment()).select("payment_id", line)
+    lot = F.pmod(F.xxhash64("payment_id"), F.lit(MINUTE * n_partitions))
+    return records.where(fields.is_valid_payment()).select(
+        F.col("payment_id").alias("msg_offset"),
+        F.floor(lot / MINUTE).alias("msg_partition"),
+        (paid_at + duration(1) * (lot % MINUTE)).alias("received_at"),
+        join_line(list(texts.values())).alias("msg_value"),
+    )
 
 
-def replay_to_folder(messages: DataFrame, folder: str) -> DataFrame:
-    """Add the lines to a folder that streaming jobs can subscribe to; return them as read back.
-
-    Each replay becomes a partition of that topic, with the payment ids as its offsets.
-    """
+def replay_to_folder(messages: DataFrame, folder: str) -> AppendTable:
+    """Add the messages that it lacks to a folder that streaming jobs can subscribe to."""
     topic = AppendTable(messages.sparkSession, folder, MESSAGE_SCHEMA)
-    replay = topic.batches.next_number()
-    envelope = {
-        "msg_partition": F.lit(replay),
-        "msg_offset": F.col("payment_id"),
-        "received_at": utc_time(F.current_timestamp()),
-    }
-    topic.append(messages.withColumns(envelope), replay)
-    return topic.read(replay).select(F.col("msg_offset").alias("payment_id"), "msg_value")
+    if replay := topic.batches.next_number():
+        messages = messages.join(topic.read().hint("merge"), "msg_offset", "left_anti")
+    topic.append(messages, replay)
+    return topic
+
+
+def replay_to_kafka(messages: DataFrame, name: str) -> AppendTable:
+    """Send a Kafka topic the messages that it has not been sent, by way of an outbox."""
+    spark = messages.sparkSession
+    folder = named_folder(spark, "replay", setting(spark, "kafka.bootstrapServers"), name)
+    outbox = replay_to_folder(messages, f"{folder}/outbox")
+    topic = KafkaTopic(spark, name, f"{folder}/receipts")
+    for replay in range(topic.batches.next_number(), outbox.batches.next_number()):
+        topic.publish(outbox.batch(replay).select(F.col("msg_value").alias("value")), replay)
+    return outbox
 
 
 def archive_replay_lines(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Publish the archive to a Kafka topic or a folder that the streaming jobs can read."""
-    messages = as_messages(archive_records(spark, data_dir))
+    """Publish the archive to a Kafka topic or a folder that the streaming jobs can read.
+
+    Run again with the same output, it publishes only the payments that are new.
+    """
     output = output or new_folder(spark, "replay")
-    if not is_kafka_topic(output):
-        return replay_to_folder(messages, output)
-    topic = KafkaTopic(spark, output, new_folder(spark, "receipts"))
-    topic.publish(messages.select(F.col("msg_value").alias("value")), 0)
-    return messages
+    replay = replay_to_kafka if is_kafka_topic(output) else replay_to_folder
+    published = replay(as_messages(archive_records(spark, data_dir)), output).read()
+    return published.select(F.col("msg_offset").alias("payment_id"), "msg_value")

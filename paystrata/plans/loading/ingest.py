@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.amounts import TOTAL_TYPE, as_report, count_and_total, sums_of
 from paystrata.functions.times import pay_day
-from paystrata.plans.loading.ledger import FileLedger
+from paystrata.plans.loading.ledger import REJECT_SCHEMA, FileLedger
 from paystrata.sinks.tables import AppendTable, SnapshotTable, conform
 from paystrata.sources.exports import export_records
 from paystrata.sources.records import rejected, typed_payments
@@ -16,7 +16,6 @@ _PAYMENT_SCHEMA = (
     " tarjeta string, nombre string, ciudad string, cuentacorriente string, latitud double,"
     " longitud double, descripcion string"
 )
-_REJECT_SCHEMA = "line_id bigint, file_name string, verdict string, line_text string"
 _TOTALS_SCHEMA = f"pay_day date, ciudad string, n bigint, total {TOTAL_TYPE}, n_files bigint"
 
 
@@ -37,7 +36,7 @@ class PaymentTable:
 
     def rejects(self) -> DataFrame:
         """The lines that were set aside, with their verdicts."""
-        return self.ledger.side_table("_rejects", _REJECT_SCHEMA)
+        return self.ledger.side_table("_rejects", REJECT_SCHEMA)
 
     @staticmethod
     def _write(lines: DataFrame, folder: str) -> None:
@@ -45,7 +44,7 @@ class PaymentTable:
         payments = conform(typed_payments(records).select("*", pay_day()), _PAYMENT_SCHEMA)
         # Rebalancing gives a day few files, yet spreads a very busy day over several tasks.
         payments.hint("rebalance", "pay_day").write.partitionBy("pay_day").parquet(folder)
-        conform(rejected(records), _REJECT_SCHEMA).write.parquet(f"{folder}/_rejects")
+        conform(rejected(records), REJECT_SCHEMA).write.parquet(f"{folder}/_rejects")
 
 
 class DailyTotals:
@@ -82,7 +81,8 @@ class DailyTotals:
 def csv_typed_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the CSV exports into a typed payment table stored by day, skipping files it has."""
     table = PaymentTable(spark, output or new_folder(spark, "payments"))
-    table.load(table.ledger.lines_on_offer(data_dir))
+    for lines in table.ledger.lines_on_offer(data_dir):
+        table.load(lines)
     return as_report(table.read())
 
 
@@ -95,7 +95,7 @@ def incremental_daily_totals(
     files first, then whichever the ledger does not know yet.
     """
     totals = DailyTotals(spark, output or new_folder(spark, "daily-totals"))
-    lines = totals.ledger.lines_on_offer(data_dir)
-    totals.load(lines.where(F.xxhash64("file_name") < 0))
-    totals.load(lines)
+    for lines in totals.ledger.lines_on_offer(data_dir):
+        totals.load(lines.where(F.xxhash64("file_name") < 0))
+        totals.load(lines)
     return as_report(totals.read())

@@ -1,15 +1,17 @@
 """The record of which export files a table has taken in."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.operators.lookup import Lookup
-from paystrata.schemas import TABLE_SCHEMAS
 from paystrata.sinks.folders import FolderSeries
 from paystrata.sinks.tables import no_rows
 from paystrata.sources import exports
+from paystrata.workspace import materialize
+
+REJECT_SCHEMA = "line_id bigint, file_name string, verdict string, line_text string"
 
 _LEDGER_SCHEMA = "file_name string, last_line_id bigint"
 
@@ -29,28 +31,28 @@ class FileLedger:
         """The ``file_name`` of every file loaded so far."""
         return self._entries().select("file_name")
 
-    def lines_on_offer(self, data_dir: str) -> DataFrame:
-        """The lines of a data folder to hand to ``load``.
+    def lines_on_offer(self, data_dir: str, files_at_once: int = 10_000) -> Iterator[DataFrame]:
+        """The lines of a data folder, in groups to hand to ``load`` one after the other.
 
         Of CSV files only the new ones are opened, and their lines are numbered on from the last
-        one loaded. Their names pass through the application, as those of any files read do.
+        one loaded. Only the names of one group pass through the application at a time.
         """
         location = exports.export_location(self._spark, data_dir)
         if exports.is_line_table(location):
-            return exports.read_lines(self._spark, location)
-        new = self._unknown(exports.list_csv_files(self._spark, location))
-        patterns = [pattern for (pattern,) in new.select("pattern").collect()]
-        if not patterns:
-            return no_rows(self._spark, TABLE_SCHEMAS["payment_lines"])
-        (first_id,) = self._entries().agg(F.zeroifnull(F.max("last_line_id") + 1)).first()
-        return exports.read_csv_lines(self._spark, patterns, first_id)
+            yield exports.read_lines(self._spark, location)
+            return
+        new = materialize(self._unknown(exports.list_csv_files(self._spark, location)))
+        waiting = new
+        while files := waiting.orderBy("file_name").take(files_at_once):
+            (first_id,) = self._entries().agg(F.zeroifnull(F.max("last_line_id") + 1)).first()
+            yield exports.read_csv_lines(self._spark, [file.pattern for file in files], first_id)
+            waiting = new.where(F.col("file_name") > files[-1].file_name)
 
     def side_table(self, name: str, schema: str) -> DataFrame:
         """The rows that all loads have stored in their hidden folder ``name``."""
-        files = [f"{load}/{name}/*.parquet" for load in self._loads.paths()]
-        if not files:
+        if not self._loads.has(0):
             return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*files)
+        return self._spark.read.schema(schema).parquet(f"{self._loads.pattern}/{name}/*.parquet")
 
     def load(self, lines: DataFrame, write: Callable[[DataFrame, str], None]) -> bool:
         """Call ``write`` with the lines of the new files and a folder. False if none is new.

@@ -1,8 +1,8 @@
 """Repairing the quarantined lines whose meaning is not in doubt.
 
 Only the spelling is changed: other separators, a stray quote, other layouts of a time or an amount.
-Nothing is guessed, so there is no repair for a line that is cut short, has a field too many,
-lacks a value or names a currency.
+Nothing is guessed, so there is no repair for a line that is cut short, has a field too many, has a
+quote that may be part of a name, lacks a value or names a currency.
 """
 
 from collections.abc import Mapping
@@ -21,7 +21,9 @@ from paystrata.workspace import materialize, new_folder
 
 # Patterns and their replacements, applied in this order.
 _LINE_REPAIRS = {
-    r'\A([^"]*+)"([^"]*+)\z': "$1$2",  # a single quote that nothing closes
+    # The only quote of a line, opening one of the first seven fields. In the free note or later,
+    # it may as well open a rightly quoted text in which the line was cut.
+    r'\A((?:[^",]*+,){0,6})"([^"]*+)\z': "$1$2",
     r"\A([^,]*+,[^,]*+, *-?[1-9][0-9]{0,2}),([0-9]{3}(?:\.[0-9]+)? *,)": "$1$2",  # 1,200 unquoted
 }
 _TIME_REPAIRS = {

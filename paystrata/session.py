@@ -1,8 +1,9 @@
 """The Spark session: building one, the library's settings, and running actions side by side."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ from paystrata.functions import rules
 
 Result = TypeVar("Result")
 
+_BACKGROUND = "paystrata-background"
+
 # Settings of the library with their defaults; override them like any other Spark setting.
 DEFAULT_SETTINGS = {
     # Largest measured size of a table that is sent to every executor.
@@ -21,6 +24,8 @@ DEFAULT_SETTINGS = {
     # A key with fewer rows than this is no trouble for one task, whatever its share of the input.
     "spark.paystrata.hotKeyMinRows": "25000",
     "spark.paystrata.kafka.bootstrapServers": "localhost:9092",
+    # Ranks of a ranking that one task sends to Kafka before the next block follows.
+    "spark.paystrata.kafka.ranksPerSend": "100000",
     # Most that one micro-batch takes in for each core; a longer backlog is read in several.
     "spark.paystrata.maxMessagesPerCore": "2000000",
     "spark.paystrata.maxBytesPerCore": str(128 * 1024 * 1024),
@@ -43,6 +48,8 @@ DEFAULT_SETTINGS = {
 _STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keeps background work from holding up the micro-batches.
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
@@ -60,16 +67,25 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
 
 
 @contextmanager
-def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a while, those of the settings for which the session has not chosen a value."""
-    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unchosen:
-        spark.conf.set(key, settings[key])
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unchosen:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Apply, for a while, those of the settings for which the session has not chosen a value."""
+    unchosen = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return overriding(spark, unchosen)
 
 
 def setting(spark: SparkSession, name: str) -> str:
@@ -86,3 +102,18 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def run_in_background(spark: SparkSession, action: Callable[[], object]) -> threading.Thread:
+    """Start housekeeping that nothing waits for, in a scheduler pool of its own.
+
+    A failure is printed and no more, so the action must leave all results as they are.
+    """
+
+    def run() -> None:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", _BACKGROUND)
+        action()
+
+    thread = threading.Thread(target=run, name=_BACKGROUND, daemon=False)
+    thread.start()
+    return thread

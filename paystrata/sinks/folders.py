@@ -5,22 +5,23 @@ renamed into place; a batch that is already in place is not written again. Like
 checkpoints, it needs a file system with an atomic rename and one writer at a time.
 """
 
-import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from paystrata.filesystem import exists, names_in, parent_and_name, rename
+from paystrata.filesystem import exists, parent_and_name, rename
 
 
 class FolderSeries:
-    """The folders ``<prefix><number><suffix>``."""
+    """The folders ``<prefix><number><suffix>``, which are to be numbered 0, 1, 2 without gaps."""
 
     def __init__(self, spark: SparkSession, prefix: str, suffix: str = ""):
         self._spark = spark
         self._prefix = prefix
         self._suffix = suffix
+        self.pattern = f"{prefix}{'[0-9]' * 10}{suffix}"
 
     def path(self, number: int) -> str:
         """Where the folder with this number is, or will be."""
@@ -30,20 +31,15 @@ class FolderSeries:
         """Whether the folder with this number is in place."""
         return exists(self._spark, self.path(number))
 
-    def numbers(self) -> list[int]:
-        """The numbers of the folders that are in place, ascending."""
-        parent, start = parent_and_name(self._spark, self._prefix)
-        member = re.compile(f"{re.escape(start)}([0-9]{{10}}){re.escape(self._suffix)}")
-        names = names_in(self._spark, parent)
-        return sorted(int(match[1]) for match in map(member.fullmatch, names) if match)
-
-    def paths(self) -> list[str]:
-        """The folders that are in place, in order."""
-        return [self.path(number) for number in self.numbers()]
-
     def next_number(self) -> int:
-        """The number that follows the highest one in place; 0 for an empty series."""
-        return max(self.numbers(), default=-1) + 1
+        """The number that follows the highest one in place; 0 for an empty series.
+
+        It is found by bisection, not by listing: a stream adds 17,280 folders a day.
+        """
+        beyond = 1
+        while self.has(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda n: not self.has(n))
 
     def publish(self, number: int, write: Callable[[str], object]) -> bool:
         """Have ``write`` fill a new folder and put it in place. False if it already was."""

@@ -10,11 +10,13 @@ Each is a folder of ``batch=<number>`` folders, which may be divided further by
 
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
+from threading import Thread
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from paystrata.filesystem import matching
+from paystrata.session import run_in_background
 from paystrata.sinks.folders import FolderSeries
 
 
@@ -41,19 +43,20 @@ class _BatchTable:
         self.batches = FolderSeries(spark, f"{root}/batch=")
         self._divided_by = divided_by
 
-    def _write(self, rows: DataFrame, number: int) -> bool:
+    def _write(self, rows: DataFrame, number: int, series: FolderSeries | None = None) -> bool:
         write = partial(conform(rows, self.schema).write.parquet, partitionBy=self._divided_by)
-        return self.batches.publish(number, write)
+        return (series or self.batches).publish(number, write)
 
-    def _read(self, numbers: Sequence[int], parts: Collection[int] | None = None) -> DataFrame:
-        paths = [self.batches.path(number) for number in numbers]
+    def _read(self, paths: Sequence[str], parts: Collection[int] | None = None) -> DataFrame:
         if parts is not None:
             wanted = f"{self._divided_by}={{{','.join(map(str, parts))}}}"
             paths = [part for path in paths for part in matching(self.spark, f"{path}/{wanted}")]
         if not paths:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        return conform(reader.parquet(*paths), self.schema)
+        return conform(self._reader().parquet(*paths), self.schema)
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self.schema).option("basePath", self.root)
 
 
 class AppendTable(_BatchTable):
@@ -63,13 +66,16 @@ class AppendTable(_BatchTable):
         """Add the rows of a batch. False, and no change, if that batch was added before."""
         return self._write(rows, batch)
 
-    def batch(self, batch: int) -> DataFrame:
-        """The rows that one batch added."""
-        return self._read([batch])
+    def batch(self, *batches: int) -> DataFrame:
+        """The rows that the given batches added."""
+        return self._read([self.batches.path(number) for number in batches])
 
     def read(self, first_batch: int = 0) -> DataFrame:
         """The rows added by ``first_batch`` and all later batches."""
-        return self._read([number for number in self.batches.numbers() if number >= first_batch])
+        if not self.batches.has(first_batch):
+            return no_rows(self.spark, self.schema)
+        rows = self._reader().parquet(self.batches.pattern)
+        return conform(rows.where(f"batch >= {first_batch:d}"), self.schema)
 
 
 class SnapshotTable(_BatchTable):
@@ -83,16 +89,16 @@ class SnapshotTable(_BatchTable):
         """A version, by default the current one. Before version 0 the table is empty."""
         if version is None:
             version = self.batches.next_number() - 1
-        return self._read([version] if version >= 0 else [])
+        return self._read([self.batches.path(version)] if version >= 0 else [])
 
 
 class RollupTable(_BatchTable):
     """A table of results that can be combined in any grouping, such as sums per key.
 
-    ``combine`` reduces any union of partial results to one. Batches must be numbered 0, 1, 2 and
-    so on. So that reads stay cheap on an endless stream, every 16th batch also absorbs the 15
-    before it, every 256th the 255 before it, and so on. The folders that make up the table are
-    then few, and known without listing any.
+    ``combine`` reduces any union of partial results to one. Adding a batch writes its own rows and
+    nothing else, however old the table is. So that reads stay cheap too, every 16 batches are then
+    merged in the background, every 16 such merges likewise, and so on. A read takes the largest
+    merges that are ready, and lists no folder to find them. A merge that fails is not missed.
     """
 
     def __init__(
@@ -107,12 +113,20 @@ class RollupTable(_BatchTable):
         super().__init__(spark, root, schema, divided_by)
         self._combine = combine
         self._fan_in = fan_in
+        self._merging: list[Thread] = []
 
     def add(self, rows: DataFrame, batch: int) -> bool:
         """Combine and add a batch's rows. False, and no change, if it was added before."""
-        absorbed = [n for n in self._folders(batch - 1) if n > batch - self._span(batch)]
-        combined = self._combine(conform(rows, self.schema).unionByName(self._read(absorbed)))
-        return self._write(combined, batch)
+        is_new = self._write(self._combine(conform(rows, self.schema)), batch)
+        if is_new and self._spans(batch):
+            self._merging = [thread for thread in self._merging if thread.is_alive()]
+            self._merging.append(run_in_background(self.spark, partial(self._merge, batch)))
+        return is_new
+
+    def await_merges(self) -> None:
+        """Wait until the merges that have been started are over."""
+        for thread in self._merging:
+            thread.join()
 
     def read(self) -> DataFrame:
         """The combined result of all batches."""
@@ -127,17 +141,27 @@ class RollupTable(_BatchTable):
         """
         return self._read(self._folders(last_batch), parts)
 
-    def _span(self, batch: int) -> int:
-        """How many batches, ending with this one, its folder holds."""
-        span = 1
-        while (batch + 1) % (span * self._fan_in) == 0:
-            span *= self._fan_in
-        return span
-
-    def _folders(self, last_batch: int) -> list[int]:
-        """The folders that together hold each batch up to ``last_batch`` once."""
-        numbers = []
-        while last_batch >= 0:
-            numbers.append(last_batch)
-            last_batch -= self._span(last_batch)
-        return numbers
+    def _merge(self, last_batch: int) -> None:
+        for span in self._spans(last_batch):
+            merged = self._combine(self._read(self._folders(last_batch, last_batch - span + 1)))
+            self._write(merged, last_batch, self._merges(span))
+
+    def _spans(self, last_batch: int) -> list[int]:
+        """The numbers of batches in the merges that end with this batch, ascending."""
+        spans = [self._fan_in]
+        while (last_batch + 1) % spans[-1] == 0:
+            spans.append(spans[-1] * self._fan_in)
+        return spans[:-1]
+
+    def _merges(self, span: int) -> FolderSeries:
+        return FolderSeries(self.spark, f"{self.root}/batch=", f"-last{span}" if span > 1 else "")
+
+    def _folders(self, last_batch: int, first_batch: int = 0) -> list[str]:
+        """Few folders that together hold each of these batches once."""
+        paths = []
+        while last_batch >= first_batch:
+            ready = [span for span in self._spans(last_batch) if self._merges(span).has(last_batch)]
+            span = max((span for span in ready if last_batch - span + 1 >= first_batch), default=1)
+            paths.append(self._merges(span).path(last_batch))
+            last_batch -= span
+        return paths

@@ -1,17 +1,26 @@
-"""Destinations of text records: Kafka topics, folders that stand in for them, and text series."""
+"""Destinations of text records: Kafka topics, folders that stand in for them, and text series.
 
+Records are rows with a text ``value``. They may also have a ``record_id`` that tells them apart
+within their batch. Those that are part of a ranking name it in ``ranking`` and have a ``rank``.
+"""
+
+from collections.abc import Iterator, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystrata.session import setting
 from paystrata.sinks.folders import FolderSeries
 from paystrata.sinks.tables import no_rows
 from paystrata.sources.topic import is_kafka_topic, kafka_client_options
+from paystrata.workspace import materialize
+
+_ID_HEADER = "record-id"
 
 
 class RecordSink(Protocol):
-    """Takes text records without keys: DataFrames with the single column ``value``."""
+    """Takes records batch by batch."""
 
     batches: FolderSeries
 
@@ -19,15 +28,23 @@ class RecordSink(Protocol):
         """Send the records of a batch. False if that batch was sent before."""
 
     def records(self) -> DataFrame:
-        """Every record sent so far."""
+        """The ``value`` of every record sent so far."""
 
     def decoded(self, schema: str) -> DataFrame:
         """The rows that ``encode`` made into the records sent so far."""
 
 
-def encode(rows: DataFrame) -> DataFrame:
-    """One JSON text record per row. JSON keeps padding, quotes, line breaks and null apart."""
-    return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"))
+def encode(
+    rows: DataFrame, identity: Sequence[str] = ("*",), value: Column | None = None, **more: Column
+) -> DataFrame:
+    """One record per row, known by its ``identity`` columns, with ``more`` columns for the sink.
+
+    The text is ``value``, or else the row as JSON, which keeps padding, quotes, line breaks and
+    null apart.
+    """
+    text = _as_json("*") if value is None else value.cast("string")
+    columns = {"value": text, "record_id": _as_json(*identity), **more}
+    return rows.select([column.alias(name) for name, column in columns.items()])
 
 
 def decode(records: DataFrame, schema: str) -> DataFrame:
@@ -36,22 +53,27 @@ def decode(records: DataFrame, schema: str) -> DataFrame:
 
 
 class TextFolders:
-    """One folder of text files per batch, one line per record. Delivery is exactly once."""
+    """One folder of text files per batch, one line per record, in the order given.
+
+    Delivery is exactly once.
+    """
 
     def __init__(self, spark: SparkSession, prefix: str, suffix: str = ""):
         self._spark = spark
         self.batches = FolderSeries(spark, prefix, suffix)
 
     def publish(self, records: DataFrame, batch: int) -> bool:
-        return self.batches.publish(batch, records.write.text)
+        return self.batches.publish(batch, records.select("value").write.text)
 
     def records(self) -> DataFrame:
-        paths = self.batches.paths()
-        return self._spark.read.text(paths) if paths else no_rows(self._spark, "value string")
+        if not self.batches.has(0):
+            return no_rows(self._spark, "value string")
+        return self._spark.read.text(self.batches.pattern)
 
     def decoded(self, schema: str) -> DataFrame:
-        paths = self.batches.paths()
-        return self._spark.read.json(paths, schema) if paths else no_rows(self._spark, schema)
+        if not self.batches.has(0):
+            return no_rows(self._spark, schema)
+        return self._spark.read.json(self.batches.pattern, schema)
 
 
 class KafkaTopic:
@@ -59,7 +81,9 @@ class KafkaTopic:
 
     A receipt is stored for each batch that was sent, and a batch with a receipt is not sent
     again. The connector has no transactions, so a stop in the middle of a send repeats records
-    of that one batch; the repeats are identical, and ``records`` drops them.
+    of that one batch. A repeat has the same header ``record-id``, by which ``records`` drops it.
+
+    Kafka keeps order only within a partition, so the records of a ranking have its name as key.
     """
 
     def __init__(self, spark: SparkSession, name: str, receipts_folder: str):
@@ -70,15 +94,20 @@ class KafkaTopic:
 
     def publish(self, records: DataFrame, batch: int) -> bool:
         def send_then_confirm(receipt: str) -> None:
-            writer = records.write.format("kafka").options(**self._client, topic=self._name)
-            writer.mode("append").save()
+            for block in _in_turns(records) if "ranking" in records.columns else [records]:
+                writer = _for_connector(block, batch).write.format("kafka")
+                writer.options(**self._client, topic=self._name).mode("append").save()
             no_rows(self._spark, "value string").write.text(receipt)
 
         return self.batches.publish(batch, send_then_confirm)
 
     def records(self) -> DataFrame:
-        reader = self._spark.read.format("kafka").options(**self._client, subscribe=self._name)
-        return reader.load().select(F.col("value").cast("string")).distinct()
+        reader = self._spark.read.format("kafka").options(**self._client, includeHeaders=True)
+        own_headers = F.filter("headers", lambda header: header["key"] == _ID_HEADER)
+        place = F.concat_ws("@", "partition", "offset").cast("binary")
+        identity = F.coalesce(F.get(own_headers, 0)["value"], place).alias("identity")
+        sent = reader.load(subscribe=self._name).select(identity, F.col("value").cast("string"))
+        return sent.distinct().select("value")
 
     def decoded(self, schema: str) -> DataFrame:
         return decode(self.records(), schema)
@@ -94,3 +123,31 @@ def open_topic(spark: SparkSession, location: str, receipts_folder: str) -> Reco
 def text_series(spark: SparkSession, prefix: str) -> TextFolders:
     """The series of folders ``<prefix>-<batch>.txt``."""
     return TextFolders(spark, f"{prefix}-", ".txt")
+
+
+def _as_json(*columns: str) -> Column:
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
+def _in_turns(records: DataFrame) -> Iterator[DataFrame]:
+    """Blocks of ranks to send one after the other, so that every ranking arrives in order.
+
+    Within a block one task sends each ranking. No task so gets more than a block of a long one.
+    """
+    block = int(setting(records.sparkSession, "kafka.ranksPerSend"))
+    records = materialize(records)
+    (longest,) = records.agg(F.zeroifnull(F.max("rank"))).first()
+    for first in range(1, longest + 1, block):
+        in_block = records.where(F.col("rank").between(first, first + block - 1))
+        yield in_block.repartition("ranking").sortWithinPartitions("ranking", "rank")
+
+
+def _for_connector(records: DataFrame, batch: int) -> DataFrame:
+    columns = [F.col("value")]
+    if "ranking" in records.columns:
+        columns.append(F.col("ranking").cast("string").alias("key"))
+    if "record_id" in records.columns:
+        identity = F.concat(F.lit(f"{batch}:"), F.md5("record_id")).cast("binary")
+        header = F.struct(F.lit(_ID_HEADER).alias("key"), identity.alias("value"))
+        columns.append(F.array(header).alias("headers"))
+    return records.select(columns)

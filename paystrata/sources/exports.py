@@ -1,14 +1,18 @@
 """The CSV exports, as rows of ``line_id``, ``file_name`` and ``line_text``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.filesystem import exists
 from paystrata.operators.lookup import Lookup
 from paystrata.operators.numbering import read_order_id
 from paystrata.schemas import TABLE_SCHEMAS
-from paystrata.sources.records import split_records
+from paystrata.sources.records import if_rejected, is_accepted, split_records, typed_records
 from paystrata.sources.tables import table_path
+from paystrata.workspace import stored
+
+# The lines that one task reads in one run.
+_BLOCK = ["file_name", "block"]
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +43,29 @@ def read_csv_lines(spark: SparkSession, patterns: list[str], first_id: int = 0)
 
     By default the records of a single file with a header so get the ids 1, 2, 3 and so on.
     """
-    lines = spark.read.text(patterns).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line_text"),
-    )
-    numbered = read_order_id(lines, ["file_name", "block"], "place")
+    numbered = read_order_id(_csv_lines(spark, patterns), _BLOCK, "place")
     return numbered.select((F.col("place") + first_id).alias("line_id"), "file_name", "line_text")
 
 
+def read_typed_records(spark: SparkSession, location: str) -> DataFrame:
+    """The data lines at a location as ``typed_records``, with text as written, ready for reuse.
+
+    The input is read, parsed and stored once. Only rejected lines keep their ``line_text``.
+    """
+
+    def parsed(lines: DataFrame, text_if_valid: Column | None) -> DataFrame:
+        records = typed_records(split_records(lines, "line_text"), trim=False).drop("c1", "c7")
+        text = F.when(is_accepted(), text_if_valid).otherwise(F.col("line_text"))
+        return records.withColumn("line_text", text)
+
+    if is_line_table(location):
+        return stored(parsed(data_lines(read_lines(spark, location)), None), "records")
+    # Headers are known only after numbering. A digest, made unlike any line, finds their repeats.
+    digest = F.concat(F.lit("\n"), F.base64(F.unhex(F.sha2("line_text", 256))))
+    numbered = read_order_id(parsed(_csv_lines(spark, [location]), digest), _BLOCK, "line_id")
+    return data_lines(numbered.drop("block")).withColumn("line_text", if_rejected("line_text"))
+
+
 def list_csv_files(spark: SparkSession, location: str) -> DataFrame:
     """The ``file_name`` of each CSV file and a ``pattern`` that only it matches. None is opened."""
     return (
@@ -62,8 +80,7 @@ def list_csv_files(spark: SparkSession, location: str) -> DataFrame:
 
 def mark_headers(lines: DataFrame) -> DataFrame:
     """Add ``is_header``: true for a file's first line and for its repeats within that file."""
-    first_lines = lines.groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("header"))
-    headers = Lookup(first_lines, ["file_name"])
+    headers = Lookup(_first_lines(lines), ["file_name"])
     if headers.is_small:
         return _compare_with_header(lines, headers)
 
@@ -88,6 +105,25 @@ def export_records(lines: DataFrame) -> DataFrame:
     return split_records(data_lines(lines), "line_text")
 
 
+def _csv_lines(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    return spark.read.text(patterns).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's ``header``. Picking a text in the aggregate itself would sort all lines."""
+    firsts = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
+    first_ids = Lookup(firsts.select("line_id"), ["line_id"])
+    if not first_ids.is_small:
+        # Sorting the lines where they are is still cheaper than shuffling them to meet the ids.
+        return lines.groupBy("file_name").agg(F.min_by("line_text", "line_id").alias("header"))
+    fetched = first_ids.attach(lines, spread_by="line_id", how="left_semi")
+    return fetched.select("file_name", F.col("line_text").alias("header"))
+
+
 def _compare_with_header(lines: DataFrame, headers: Lookup) -> DataFrame:
     is_header = F.col("line_text").eqNullSafe(F.col("header")).alias("is_header")
     return headers.attach(lines, spread_by="line_id").select(*lines.columns, is_header)

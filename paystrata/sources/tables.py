@@ -12,4 +12,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table against its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    # A table that grows load by load has a folder for each, whose name Spark takes for a column.
+    return table.drop("batch")

@@ -29,8 +29,12 @@ def is_kafka_topic(location: str) -> bool:
     return _KAFKA_TOPIC_NAME.fullmatch(location) is not None
 
 
-def subscribe(spark: SparkSession, location: str) -> DataFrame:
-    """Read a Kafka topic or a message folder as a stream, from its earliest message."""
+def subscribe(spark: SparkSession, location: str, *, in_offset_order: bool = False) -> DataFrame:
+    """Read a Kafka topic or a message folder as a stream, from its earliest message.
+
+    Kafka delivers each partition in order. The files of a folder have no such order, so to read
+    them ``in_offset_order``, a micro-batch takes all that are there.
+    """
     if is_kafka_topic(location):
         reader = spark.readStream.format("kafka").options(**kafka_options(spark, location))
         return messages_from_kafka(reader.load())
@@ -38,9 +42,10 @@ def subscribe(spark: SparkSession, location: str) -> DataFrame:
         raise FileNotFoundError(f"there is no topic at {location}")
     # A file stream accepts a single file only when it is named by a pattern.
     pattern = re.sub(r"\.parquet$", "[.]parquet", location)
+    cap = {} if in_offset_order else {"maxBytesPerTrigger": _batch_limit(spark, "maxBytesPerCore")}
     return (
         spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("maxBytesPerTrigger", _batch_limit(spark, "maxBytesPerCore"))
+        .options(**cap)
         .option("maxFileAge", _ANY_FILE_AGE)
         .option("recursiveFileLookup", "true")
         .parquet(pattern)
@@ -84,9 +89,9 @@ def stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payment_messages")
 
 
-def streamed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that a data folder holds, as a stream."""
-    return subscribe(spark, table_path(data_dir, "payment_messages"))
+def streamed_messages(spark: SparkSession, data_dir: str, **options: bool) -> DataFrame:
+    """The messages that a data folder holds, as a stream, with the options of ``subscribe``."""
+    return subscribe(spark, table_path(data_dir, "payment_messages"), **options)
 
 
 def message_records(messages: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ Totals are taken per *window*: the five seconds in which a message arrived, name
 Unlike a micro-batch, a window holds the same messages however they happen to be read. When a later
 micro-batch brings more messages for a window, the whole window is published again with a higher
 ``revision``, and that replaces what was published for it before.
+
+A bare value names neither its window nor a revision, so it can replace nothing. Bare totals
+therefore cover only the payments of their own micro-batch, and add up to the whole.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,9 +26,10 @@ from paystrata.operators import metrics
 from paystrata.operators.hot_keys import may_be_hot
 from paystrata.operators.lookup import broadcast_if_few
 from paystrata.operators.ordered import OrderedGroups, row_number
+from paystrata.schemas import MESSAGE_ID
 from paystrata.sinks.tables import conform
-from paystrata.sinks.topics import RecordSink
-from paystrata.streaming.history import History, Span
+from paystrata.sinks.topics import RecordSink, encode
+from paystrata.streaming.history import History, Span, spans_of
 from paystrata.streaming.job import BATCH_SECONDS
 from paystrata.terms import Terms
 from paystrata.workspace import materialize
@@ -38,15 +42,15 @@ def batch_start() -> Column:
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The payments that the feeds are to publish next, and the spans of time in which they came.
-
-    The spans, which only totals per window need, tell what part of the history to read, how
-    many windows there can be, and how large the largest can be.
-    """
+    """The payments that the feeds are to publish next, and what is known about their windows."""
 
     number: int
     payments: DataFrame
-    spans: Sequence[Span]
+    # No window, with what it held before, has more payments.
+    largest_window: int = 0
+    # The spans of time of the payments' windows, and those in which earlier batches had any.
+    spans: Sequence[Span] = ()
+    revised: Sequence[Span] = ()
 
     def in_own_windows(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``batch_start`` is that of some payment of this micro-batch."""
@@ -55,6 +59,35 @@ class MicroBatch:
         return rows.join(windows, "batch_start", "left_semi")
 
 
+class WindowSizes:
+    """The number of payments in each window so far, looked up once for all feeds."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = "batch_start timestamp_ntz, n bigint"
+        self._history = History(spark, folder, schema, "batch_start", self._add_up)
+
+    def survey(self, payments: DataFrame, number: int, *, looks_back: bool) -> MicroBatch:
+        """Describe the windows of a micro-batch, with their past if it ``looks_back``."""
+        spans, revised = spans_of(self._add_up(self._ones(payments)), "batch_start", "n"), []
+        if looks_back and number > 0 and spans:
+            earlier = self._add_up(self._history.partials(number - 1, spans))
+            revised = spans_of(earlier, "batch_start", "n")
+        largest = sum(max((span.n for span in part), default=0) for part in (spans, revised))
+        return MicroBatch(number, payments, largest, spans, revised)
+
+    def remember(self, batch: MicroBatch) -> None:
+        """Add a micro-batch's payments."""
+        self._history.add(self._ones(batch.payments), batch.number)
+
+    @staticmethod
+    def _ones(payments: DataFrame) -> DataFrame:
+        return payments.select("batch_start", F.lit(1).alias("n"))
+
+    @staticmethod
+    def _add_up(partials: DataFrame) -> DataFrame:
+        return partials.groupBy("batch_start").agg(*sums_of("n"))
+
+
 @dataclass(frozen=True)
 class Feed(ABC):
     """A metric, the schema of its records, and the one value to which a record can be cut down."""
@@ -68,8 +101,8 @@ class Feed(ABC):
         return replace(self, metric=terms.applied_to(self.metric))
 
     @abstractmethod
-    def updates(self, batch: MicroBatch, state_folder: str) -> DataFrame:
-        """The rows to publish for a micro-batch, in the order in which to publish them."""
+    def records(self, batch: MicroBatch, history: History | None, *, bare: bool) -> DataFrame:
+        """The records to publish for a micro-batch, in the order in which to publish them."""
 
     @abstractmethod
     def current(self, sink: RecordSink) -> DataFrame:
@@ -80,8 +113,9 @@ class Feed(ABC):
 class MessageFeed(Feed):
     """Publishes one record for each message that the metric selects."""
 
-    def updates(self, batch: MicroBatch, state_folder: str) -> DataFrame:
-        return conform(self.metric(batch.payments), self.schema)
+    def records(self, batch: MicroBatch, history: History | None, *, bare: bool) -> DataFrame:
+        rows = conform(self.metric(batch.payments), self.schema)
+        return encode(rows, MESSAGE_ID, self.bare_value() if bare else None)
 
     def current(self, sink: RecordSink) -> DataFrame:
         return sink.decoded(self.schema)
@@ -98,22 +132,26 @@ class WindowFeed(Feed):
     def record_schema(self) -> str:
         return self.schema
 
-    def remember(self, batch: MicroBatch, state_folder: str) -> None:
-        """Store a micro-batch's own totals, in case a later one adds to its windows."""
-        self._history(batch, state_folder).add(self._own_totals(batch), batch.number)
+    def history(self, spark: SparkSession, folder: str) -> History:
+        """Where ``own_totals`` are kept, in case a later micro-batch adds to their windows."""
+        return History(spark, folder, self.schema, "batch_start", self._add_up)
 
-    def updates(self, batch: MicroBatch, state_folder: str) -> DataFrame:
-        totals, most_rows = self._own_totals(batch), max((s.n for s in batch.spans), default=0)
-        if batch.number > 0:
-            earlier = self._history(batch, state_folder).partials(batch.number - 1, batch.spans)
-            totals = self._add_up(totals.unionByName(batch.in_own_windows(earlier)))
-            most_rows += earlier.count()
-        rows = conform(self.arrange(totals, most_rows), self.record_schema)
-        return rows.withColumn("revision", F.lit(batch.number))
+    def own_totals(self, batch: MicroBatch) -> DataFrame:
+        """The totals of a micro-batch's payments alone."""
+        return self.metric(batch.payments, ["batch_start"])
 
-    def arrange(self, totals: DataFrame, most_rows: int) -> DataFrame:
-        """Prepare the complete totals of some windows, none above ``most_rows``, for publishing."""
-        return totals
+    def records(self, batch: MicroBatch, history: History | None, *, bare: bool) -> DataFrame:
+        totals = self.own_totals(batch)
+        if batch.revised:
+            earlier = history.partials(batch.number - 1, batch.revised)
+            totals = self._add_up(totals.unionByName(batch.in_own_windows(earlier)))
+        rows = conform(self._arrange(totals, batch.largest_window), self.record_schema)
+        return encode(
+            rows.withColumn("revision", F.lit(batch.number)),
+            ["batch_start", *self.keys],
+            self.bare_value() if bare else None,
+            **self._sending_order(),
+        )
 
     def current(self, sink: RecordSink) -> DataFrame:
         keys = ["batch_start", *self.keys]
@@ -121,12 +159,12 @@ class WindowFeed(Feed):
         revisions = sink.decoded(f"{self.record_schema}, revision bigint").groupBy(*keys)
         return revisions.agg(*[F.max_by(name, "revision").alias(name) for name in values])
 
-    def _history(self, batch: MicroBatch, state_folder: str) -> History:
-        spark = batch.payments.sparkSession
-        return History(spark, state_folder, self.schema, "batch_start", self._add_up)
+    def _arrange(self, totals: DataFrame, most_rows: int) -> DataFrame:
+        """Prepare the totals of some windows, none above ``most_rows``, for publishing."""
+        return totals
 
-    def _own_totals(self, batch: MicroBatch) -> DataFrame:
-        return self.metric(batch.payments, ["batch_start"])
+    def _sending_order(self) -> dict[str, Column]:
+        return {}
 
     def _add_up(self, partials: DataFrame) -> DataFrame:
         return partials.groupBy("batch_start", *self.keys).agg(*sums_of(self.measure))
@@ -140,7 +178,7 @@ class RankingFeed(WindowFeed):
     def record_schema(self) -> str:
         return f"{self.schema}, batch_rank bigint"
 
-    def arrange(self, totals: DataFrame, most_rows: int) -> DataFrame:
+    def _arrange(self, totals: DataFrame, most_rows: int) -> DataFrame:
         sort_keys = {"_descending": -F.col(self.measure)}
         for key in self.keys:
             sort_keys |= {f"_no_{key}": F.col(key).isNull(), key: F.col(key)}
@@ -151,6 +189,9 @@ class RankingFeed(WindowFeed):
             windows = OrderedGroups.of_small(rows, ["batch_start"], list(sort_keys))
         return windows.annotate(batch_rank=row_number()).rows_in_order
 
+    def _sending_order(self) -> dict[str, Column]:
+        return {"ranking": F.col("batch_start"), "rank": F.col("batch_rank")}
+
 
 # Every record about a single payment says which message it was, when it came and how much it was.
 _PAYMENT = (

@@ -10,7 +10,7 @@ from paystrata.schemas import MESSAGE_ID
 from paystrata.sinks.tables import AppendTable, conform
 from paystrata.sinks.topics import RecordSink, encode, open_topic
 from paystrata.sources.topic import message_payments, streamed_messages
-from paystrata.streaming.job import StreamJob, consume
+from paystrata.streaming.job import StreamJob, cached, consume
 
 _PASSED_ON_SCHEMA = (
     "msg_value string, fecha timestamp_ntz, importe decimal(11,2), cuentacorriente string,"
@@ -41,7 +41,10 @@ def first_sightings(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class ResendFilter(StreamJob):
-    """Appends each valid payment to a table once, however often its exact text is sent."""
+    """Appends each valid payment to a table once, however often its exact text is sent.
+
+    The state holds a SHA-256 per payment, not its text, and nothing of invalid messages.
+    """
 
     output_mode = "update"
     has_growing_state = True
@@ -51,11 +54,17 @@ class ResendFilter(StreamJob):
         self._payments = AppendTable(spark, f"{self.folder}/payments", _PASSED_ON_SCHEMA)
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        return first_sightings(messages, ["msg_value"])
+        """The valid payments, and beside them, without a text, the ids of those to pass on."""
+        payments = conform(message_payments(messages), _PASSED_ON_SCHEMA)
+        digests = payments.select(*MESSAGE_ID, F.unhex(F.sha2("msg_value", 256)).alias("digest"))
+        firsts = first_sightings(digests, ["digest"]).drop("digest")
+        return payments.unionByName(firsts, allowMissingColumns=True)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        if not self._payments.append(message_payments(rows), batch):
-            consume(rows)
+        with cached(rows):
+            firsts = rows.where(F.isnull("msg_value")).hint("merge")
+            new = rows.dropna(subset="msg_value").join(firsts, list(MESSAGE_ID), "left_semi")
+            self._payments.append(new, batch)
 
     def result(self) -> DataFrame:
         return self._payments.read()

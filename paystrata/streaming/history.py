@@ -18,7 +18,7 @@ _MAX_RANGES = 32
 
 
 class Span(NamedTuple):
-    """``n`` rows lie between two seconds, both included and counted from 1970."""
+    """Rows lie between two seconds, both included and counted from 1970; none is above ``n``."""
 
     first: int
     last: int
@@ -29,10 +29,13 @@ class Span(NamedTuple):
         return Span(self.first - seconds, self.last + seconds, self.n)
 
 
-def spans_of(rows: DataFrame, time: str) -> list[Span]:
-    """The span that the rows cover in each hour; the calendar bounds the number of spans."""
-    second = period_number(F.col(time), 1)
-    hours = rows.groupBy(F.floor(second / HOUR)).agg(F.min(second), F.max(second), F.count("*"))
+def spans_of(rows: DataFrame, time: str, size: str | None = None) -> list[Span]:
+    """The span that the rows cover in each hour, with their greatest ``size``.
+
+    The calendar bounds the number of spans.
+    """
+    second, greatest = period_number(F.col(time), 1), F.max(size or F.lit(1))
+    hours = rows.groupBy(F.floor(second / HOUR)).agg(F.min(second), F.max(second), greatest)
     return [Span(*values) for _, *values in hours.collect()]
 
 
@@ -64,6 +67,10 @@ class History:
         """Remember the rows of a micro-batch, unless that has been done."""
         self._table.add(self._with_periods(rows), batch)
 
+    def await_merges(self) -> None:
+        """Wait until the merges of small files that have been started are over."""
+        self._table.await_merges()
+
     def partials(self, last_batch: int, spans: Sequence[Span]) -> DataFrame:
         """All that the batches up to ``last_batch`` stored within the spans, and maybe between."""
         weeks = {week for s in spans for week in range(s.first // _WEEK, s.last // _WEEK + 1)}

@@ -62,8 +62,8 @@ class StreamJob(ABC):
         # A new run numbers its batches from 0 and would mistake another run's for its own.
         if not exists(self.spark, self.progress_folder):
             for sink in self.publishes_to():
-                if taken := sink.batches.paths():
-                    raise FileExistsError(f"output belongs to another run: {taken[0]}")
+                if sink.batches.has(0):
+                    raise FileExistsError(f"output belongs to another run: {sink.batches.path(0)}")
         every_few_seconds = {"processingTime": f"{BATCH_SECONDS} seconds"}
         writer = (
             self.plan(messages)

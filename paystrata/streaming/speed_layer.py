@@ -1,6 +1,5 @@
 """The speed layer from end to end: one topic in, five topics and two text series out."""
 
-import hashlib
 import sys
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -12,14 +11,13 @@ from paystrata.operators.stacking import stack
 from paystrata.schemas import DEAD_LETTER_SCHEMA, MESSAGE_ID
 from paystrata.session import build_session, run_together, setting
 from paystrata.sinks.tables import AppendTable, no_rows
-from paystrata.sinks.topics import RecordSink, encode, open_topic, text_series
+from paystrata.sinks.topics import RecordSink, open_topic, text_series
 from paystrata.sources.records import accepted, if_rejected, rejected, typed_records
 from paystrata.sources.topic import message_records, streamed_messages, subscribe
-from paystrata.streaming.feeds import FEEDS, MicroBatch, WindowFeed, batch_start
-from paystrata.streaming.history import spans_of
+from paystrata.streaming.feeds import FEEDS, MicroBatch, WindowFeed, WindowSizes, batch_start
 from paystrata.streaming.job import StreamJob, cached
 from paystrata.terms import STANDARD_TERMS, Terms
-from paystrata.workspace import shared_root
+from paystrata.workspace import named_folder
 
 USAGE = (
     "usage: paystrata speed INPUT_TOPIC CITY_COUNTS_TOPIC LARGE_PAYMENTS_TOPIC"
@@ -29,7 +27,7 @@ USAGE = (
 # The tasks that are written as series of text folders; the others go to topics.
 SERIES_TASKS = (6, 7)
 
-_FIELDS_USED = ("fecha", "importe", "tarjeta", "nombre", "ciudad", "descripcion")
+_FIELDS_USED = ("fecha", "importe", "tarjeta", "nombre", "ciudad", "cuentacorriente", "descripcion")
 
 _OVERVIEW_SCHEMA = (
     "task int, batch_start timestamp_ntz, msg_partition bigint, msg_offset bigint, nombre string,"
@@ -51,7 +49,8 @@ class SpeedLayer(StreamJob):
 
     ``outputs`` gives the topic or file prefix of each task to run; None stands for a place in the
     job's folder. Text stays as written, and invalid messages go to ``dead_letters``. Records are
-    JSON, or with ``values_only`` just the count, amount, id, time or name.
+    JSON, or with ``values_only`` just the count, amount, id, time or name. The first
+    ``preview_rows`` client records of every micro-batch are printed.
     """
 
     def __init__(
@@ -69,6 +68,12 @@ class SpeedLayer(StreamJob):
         self.feeds = {task: FEEDS[task].on(terms) for task in outputs}
         self.sinks = {task: self._open(task, location) for task, location in outputs.items()}
         self.dead_letters = AppendTable(spark, f"{self.folder}/dead_letters", DEAD_LETTER_SCHEMA)
+        self._sizes = WindowSizes(spark, f"{self.folder}/history/sizes")
+        self._histories = {
+            task: feed.history(spark, f"{self.folder}/history/task{task}")
+            for task, feed in self.feeds.items()
+            if isinstance(feed, WindowFeed)
+        }
         self._values_only = values_only
         self._preview_rows = preview_rows
 
@@ -81,18 +86,20 @@ class SpeedLayer(StreamJob):
         return records.select(*MESSAGE_ID, batch_start(), *_FIELDS_USED, *verdicts)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        windowed = {task: feed for task, feed in self.feeds.items() if isinstance(feed, WindowFeed)}
         with cached(rows):
             payments = accepted(rows)
-            spans = spans_of(payments, "batch_start") if windowed else {}
-            arrived = MicroBatch(batch, payments, spans)
+            arrived = MicroBatch(batch, payments)
+            if self._histories:
+                arrived = self._sizes.survey(payments, batch, looks_back=not self._values_only)
             steps = [partial(self._publish, task, arrived) for task in self.feeds]
-            for task, feed in windowed.items():
-                steps.append(partial(feed.remember, arrived, self._state_folder(task)))
+            if self._histories and not self._values_only:
+                steps += [partial(self._remember, task, arrived) for task in self._histories]
+                steps.append(partial(self._sizes.remember, arrived))
             steps.append(partial(self.dead_letters.append, rejected(rows), batch))
             run_together(self.spark, steps)
             if self._preview_rows:
-                payments.select(*MESSAGE_ID, *_FIELDS_USED).show(self._preview_rows)
+                client = ["nombre", "cuentacorriente", "0D AS balance", "tarjeta", "ciudad"]
+                payments.selectExpr(*MESSAGE_ID, *client).show(self._preview_rows)
 
     def published(self, task: int) -> DataFrame:
         """The current result of one task, decoded from its JSON records."""
@@ -110,18 +117,13 @@ class SpeedLayer(StreamJob):
             return text_series(self.spark, location)
         return open_topic(self.spark, location, f"{self.folder}/receipts/task{task}")
 
-    def _state_folder(self, task: int) -> str:
-        return f"{self.folder}/history/task{task}"
-
     def _publish(self, task: int, batch: MicroBatch) -> None:
-        feed = self.feeds[task]
-        updates = feed.updates(batch, self._state_folder(task))
-        if self._values_only:
-            records = updates.select(feed.bare_value().cast("string").alias("value"))
-        else:
-            records = encode(updates)
+        records = self.feeds[task].records(batch, self._histories.get(task), bare=self._values_only)
         self.sinks[task].publish(records, batch.number)
 
+    def _remember(self, task: int, batch: MicroBatch) -> None:
+        self._histories[task].add(self.feeds[task].own_totals(batch), batch.number)
+
 
 def speed_layer_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole speed layer over the topic; return its seven outputs, stacked."""
@@ -183,10 +185,9 @@ def main(arguments: Sequence[str]) -> int:
         return 2
     source, *outputs = arguments
     spark = build_session("paystrata speed layer")
-    run_name = hashlib.sha256("\n".join(arguments).encode()).hexdigest()[:16]
     layer = SpeedLayer(
         spark,
-        f"{shared_root(spark)}/paystrata/speed-layer-{run_name}",
+        named_folder(spark, "speed-layer", *arguments),
         dict(zip(FEEDS, outputs)),
         terms=Terms.from_settings(spark),
         values_only=setting(spark, "valuesOnly") == "true",

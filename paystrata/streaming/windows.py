@@ -2,8 +2,7 @@
 
 A watermark drops whatever arrives behind it, and what that is depends on how the topic is read.
 Jobs that must count every message therefore do without: each micro-batch adds its own partial
-totals to a ``RollupTable``, and no state grows in memory. ``FinalCityCounts`` is the alternative
-for consumers that need each window exactly once and can accept losing late messages.
+totals to a ``RollupTable``, and no state grows in memory.
 """
 
 from functools import partial
@@ -14,13 +13,12 @@ from pyspark.sql import functions as F
 from paystrata.functions import times
 from paystrata.functions.amounts import TOTAL_TYPE, sums_of, total_where
 from paystrata.functions.rules import is_late
-from paystrata.operators.metrics import city_counts
 from paystrata.schemas import MESSAGE_ID
 from paystrata.session import run_together
 from paystrata.sinks.tables import AppendTable, RollupTable
 from paystrata.sources.records import with_account
 from paystrata.sources.topic import MESSAGE_SCHEMA, message_payments, streamed_messages
-from paystrata.streaming.job import BATCH_SECONDS, StreamJob, cached, consume
+from paystrata.streaming.job import StreamJob, cached
 
 _HOURLY_SCHEMA = (
     f"window_start timestamp_ntz, ciudad string, n bigint, total {TOTAL_TYPE}, n_late bigint"
@@ -102,36 +100,6 @@ class SlidingAccountWindows(StreamJob):
         return partials.groupBy("cuentacorriente", "pay_day").agg(*sums_of("n", "total"))
 
 
-class FinalCityCounts(StreamJob):
-    """Payments per city and five seconds of arrival, each window stored once and never revised.
-
-    A window is closed once a message has arrived ``patience`` after its end. Messages for a window
-    that an earlier micro-batch closed are dropped, and the newest windows stay open.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str | None = None, patience: str = "1 minute"):
-        super().__init__(spark, folder)
-        schema = "batch_start timestamp_ntz, ciudad string, n bigint"
-        self._closed = AppendTable(spark, f"{self.folder}/windows", schema)
-        self._patience = patience
-
-    def plan(self, messages: DataFrame) -> DataFrame:
-        payments = (
-            message_payments(messages)
-            .withColumn("arrival", times.utc_instant(F.col("received_at")))
-            .withWatermark("arrival", self._patience)
-        )
-        counts = city_counts(payments, [F.window("arrival", f"{BATCH_SECONDS} seconds")])
-        return counts.withColumn("batch_start", times.utc_time(F.col("window.start")))
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        if not self._closed.append(rows, batch):
-            consume(rows)
-
-    def result(self) -> DataFrame:
-        return self._closed.read()
-
-
 def stream_hourly_city_windows(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -144,10 +112,3 @@ def stream_sliding_ten_days(
 ) -> DataFrame:
     """Keep each account's last ten days of payments current, moving on day by day."""
     return SlidingAccountWindows(spark, output).report(streamed_messages(spark, data_dir))
-
-
-def stream_final_city_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Store the city counts of every five seconds once, when a one-minute watermark closes them."""
-    return FinalCityCounts(spark, output).report(streamed_messages(spark, data_dir))

@@ -5,43 +5,53 @@ costs a retry and nothing more.
 """
 
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paystrata.session import overriding
+
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``.
+class NoSharedFolder(RuntimeError):
+    """The session does not name the folder that all executors share."""
 
-    A single-machine session without that setting gets a temporary folder. A cluster does not,
-    since its executors could not see it.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
-        if not _SINGLE_MACHINE.fullmatch(context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="paystrata-"))
-        root = context.getCheckpointDir()
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which is the same after a restart."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise NoSharedFolder("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
+def named_folder(spark: SparkSession, label: str, *arguments: str) -> str:
+    """The path in the shared folder that every run with these arguments gets, to resume from."""
+    name = uuid.uuid5(uuid.NAMESPACE_URL, "\n".join(arguments))
+    return f"{shared_root(spark)}/paystrata/{label}-{name.hex}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_root(spark)}/paystrata/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/paystrata/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a reliable checkpoint of them."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
+        spark.sparkContext.setCheckpointDir(_scratch_root(spark))
     return rows.checkpoint()
 
 
+def clustered(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but dealt and sorted so that joins on ``key`` need neither again."""
+    # A checkpoint remembers the layout of a fixed plan, but not that of an adaptive one.
+    with overriding(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(rows.repartition(key).sortWithinPartitions(key))
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and continue from a Parquet table of them.
 
@@ -50,3 +60,11 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     path = new_folder(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    """The shared folder. For what no later run needs, one machine may do with its warehouse."""
+    is_unset = not spark.conf.get("spark.checkpoint.dir", None)
+    if is_unset and _SINGLE_MACHINE.fullmatch(spark.sparkContext.master):
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return shared_root(spark)

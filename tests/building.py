@@ -97,10 +97,12 @@ def payments(spark: SparkSession, records: Iterable[dict], *, trim: bool = True)
 
 
 def write_tables(folder: Path, **tables: Iterable[Sequence | dict]) -> str:
-    """Write a data folder. Tables that are not given are empty."""
+    """Write a data folder. Tables that are neither given nor there yet are empty."""
     folder.mkdir(exist_ok=True)
     for name, schema in TABLE_SCHEMAS.items():
-        pq.write_table(_arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+        path = folder / f"{name}.parquet"
+        if name in tables or not path.exists():
+            pq.write_table(_arrow_table(schema, tables.get(name, [])), path)
     return str(folder)
 
 

@@ -1,15 +1,13 @@
 """Comparing results with expected rows and with SQL statements."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from paystrata.schemas import TABLE_SCHEMAS
-from paystrata.sources.tables import table_path
-
 _SQL_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -24,8 +22,8 @@ _SQL_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each input table."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
@@ -41,6 +39,15 @@ def text_lines(folder: Path) -> list[str]:
     return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
 
 
+def printed_tables(output: str) -> list[list[dict[str, str]]]:
+    """The rows of each table that ``DataFrame.show`` printed."""
+    tables = []
+    for head, body in re.findall(r"\+-.*\n(\|.*)\n\+-.*\n((?:\|.*\n)*)\+-.*", output):
+        names, *rows = (re.split(r"\| *", row)[1:-1] for row in [head, *body.splitlines()])
+        tables.append([dict(zip(names, row)) for row in rows])
+    return tables
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The text of the plan by which Spark computes the rows."""
     return rows._jdf.queryExecution().executedPlan().toString()

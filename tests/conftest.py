@@ -1,13 +1,52 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
+from inspect import signature
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
-from paystrata.session import build_session
+from paystrata.session import build_session, overriding
 from tests.awkward import awkward_tables
 from tests.building import write_tables
 
+_CASES_AT_ONCE = 6
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all selected cases of a test marked ``side_by_side`` when the first one is due.
+
+    Small Spark jobs mostly wait, so several fit at once. Each case gets its own ``tmp_path`` and
+    its own session with the current settings, and reports its own outcome.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        cases = [item for item in pyfuncitem.session.items if item.obj is test]
+        with ThreadPoolExecutor(_CASES_AT_ONCE) as pool:
+            for number, case in enumerate(cases):
+                arguments = _own_fixtures(pyfuncitem.funcargs, number) | case.callspec.params
+                wanted = {name: arguments[name] for name in signature(test).parameters}
+                case.stash[_OUTCOME] = pool.submit(test, **wanted)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
+
+def _own_fixtures(fixtures: dict, number: int) -> dict:
+    shared = fixtures["spark"]
+    ensure_callback_server_started(shared.sparkContext._gateway)
+    own = {"spark": shared.newSession()}
+    for key, value in shared.conf.getAll.items() - own["spark"].conf.getAll.items():
+        own["spark"].conf.set(key, value)
+    if "tmp_path" in fixtures:
+        own["tmp_path"] = fixtures["tmp_path"] / f"case{number}"
+        own["tmp_path"].mkdir()
+    return fixtures | own
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,6 +60,12 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # Lets streaming queries share generated code, instead of each compiling its own.
             "spark.sql.artifact.isolation.enabled": "false",
+            # Without Hadoop's native library every file costs a process; this saves the checksums'.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing"
+                ".FileSystemBasedCheckpointFileManager"
+            ),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
@@ -37,19 +82,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(overriding(spark, settings))
 
 
 @pytest.fixture
@@ -68,6 +102,8 @@ def as_if_huge(configure):
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A folder with realistic tables."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

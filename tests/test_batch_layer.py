@@ -14,7 +14,13 @@ from paystrata.plans.core.export import export_three_formats
 from paystrata.plans.core.tasks import payments_per_city
 from paystrata.plans.loading.unloading import write_exports
 from paystrata.schemas import RECORD_FIELDS
-from paystrata.sources.exports import export_lines, export_records, mark_headers, read_lines
+from paystrata.sources.exports import (
+    export_lines,
+    export_location,
+    export_records,
+    mark_headers,
+    read_lines,
+)
 from paystrata.terms import Terms
 from tests.building import (
     HEADER,
@@ -26,7 +32,8 @@ from tests.building import (
     table,
     write_tables,
 )
-from tests.comparing import assert_rows, physical_plan, text_lines
+from tests.comparing import assert_rows, physical_plan, printed_tables, text_lines
+from tests.plan_guard import recorded_plans, watching_actions
 
 
 def test_the_batch_command_from_csv_file_to_five_folders(spark, tmp_path, capsys):
@@ -50,7 +57,11 @@ def test_the_batch_command_from_csv_file_to_five_folders(spark, tmp_path, capsys
     assert len(pairs) == 3 and {"n": 1, "nombre": "Po, Ed", "ciudad": "Alba  "} in pairs
     assert sorted(text_lines(outputs[3])) == ["1", "5"]
     assert_rows(spark.read.parquet(str(outputs[4])), [(1,), (5,)])
-    assert "Invalid lines: 1" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "Invalid lines: 1" in printed
+    *entities, in_city = printed_tables(printed)[:4]
+    assert [[row["id"] for row in entity] for entity in entities] == [["1", "2", "5"]] * 3
+    assert "Clients in Amsterdam" in printed and in_city == []
 
     from_another_session = spark.newSession().sql(
         "SELECT id, balance, categoria, pais FROM global_temp.CLIENTES"
@@ -60,6 +71,21 @@ def test_the_batch_command_from_csv_file_to_five_folders(spark, tmp_path, capsys
     assert_rows(from_another_session, expected)
 
 
+def test_csv_input_is_read_and_stored_once_and_never_sorted(spark, tmp_path):
+    # The first line is this file's header, although it looks like a payment.
+    (tmp_path / "a.csv").write_text("\n".join([line(), line(ciudad="Elba"), line(), "junk"]))
+    session, outputs = spark.newSession(), [f"{tmp_path}/task{task}" for task in range(1, 6)]
+    with watching_actions():
+        plans = recorded_plans(session)
+        run = run_batch(session, f"{tmp_path}/a.csv", outputs, f"{tmp_path}/work")
+
+    assert_rows(run.tasks[1], [(1, "Elba")])
+    assert_rows(run.rejects.select("line_id", "line_text"), [(3, "junk")])
+    assert sum("FileScan text" in plan for plan in plans) == 1
+    assert len({Path(name).parent for name in run.payments.inputFiles()}) == 1
+    assert not [plan for plan in plans if "Sort" in plan and "line_text" in plan]
+
+
 def test_lines_of_split_and_compressed_files_are_numbered_in_order(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
     (tmp_path / "a.csv").write_text("".join(f"line {n}\n" for n in range(1500)))
@@ -179,10 +205,11 @@ def test_sql_over_the_views_answers_the_five_tasks_alike(spark, awkward_data, tm
         4: f"SELECT id FROM {transactions} WHERE categoria = 'Ocio'",
         5: f"SELECT id FROM {transactions} WHERE fecha > '2009-01-20'",
     }
-    lines = export_lines(spark, awkward_data)
-    run = run_batch(lines, [f"{tmp_path}/task{task}" for task in statements], f"{tmp_path}/work")
+    source = export_location(spark, awkward_data)
+    outputs = [f"{tmp_path}/task{task}" for task in statements]
+    run = run_batch(spark, source, outputs, f"{tmp_path}/work")
     for task, statement in statements.items():
-        assert_rows(query_exports(lines, statement), run.tasks[task].collect())
+        assert_rows(query_exports(spark, source, statement), run.tasks[task].collect())
 
 
 def test_exported_records_read_back_field_for_field(spark, tmp_path):

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from paystrata.functions.amounts import as_report
+from paystrata.functions.csv_line import has_line_break
 from paystrata.plans.accounts.holders import holder_upsert
+from paystrata.plans.core.tasks import payments_per_city
 from paystrata.plans.geography.countries import country_from_replies
 from paystrata.plans.layers.reconciliation import archive_catch_up_merge, layer_reconciliation
 from paystrata.plans.layers.replay import archive_replay_lines
@@ -19,10 +21,13 @@ from paystrata.plans.loading.ingest import (
     incremental_daily_totals,
 )
 from paystrata.plans.loading.line_checks import bad_lines
+from paystrata.session import overriding
+from paystrata.sources.archive import archive_payments
 from paystrata.sources.exports import export_lines
 from paystrata.sources.topic import subscribe
 from paystrata.statements import sql_statement
 from paystrata.streaming.landing import TypedLanding
+from paystrata.streaming.speed_layer import SpeedLayer
 from tests.building import HEADER, archive_rows, line, message, record, write_tables
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -113,6 +118,43 @@ def test_a_replayed_archive_can_be_streamed(spark, tmp_path):
     assert_rows(landed.select("verdict", "nombre"), [("valid", name) for name in names])
 
 
+def test_a_repeated_replay_read_in_many_batches_gives_the_archives_counts(
+    spark, configure, awkward_data, tmp_path
+):
+    configure({"spark.paystrata.maxBytesPerCore": "1"})
+    expected = payments_per_city(spark, awkward_data).collect()
+    n_payments = sum(row.n for row in expected)
+    with overriding(spark, {"spark.sql.files.maxRecordsPerFile": str(n_payments // 4)}):
+        for _ in range(2):
+            assert archive_replay_lines(spark, awkward_data, str(tmp_path)).count() == n_payments
+    assert spark.read.parquet(str(tmp_path)).select("msg_partition").distinct().count() > 8
+
+    layer = SpeedLayer(spark, outputs={1: None})
+    layer.catch_up(subscribe(spark, str(tmp_path)))
+    assert layer.sinks[1].batches.next_number() >= 4
+    # A record with a line break in a field is replayed too, but makes no well-formed message.
+    set_aside = layer.dead_letters.read().withColumnRenamed("msg_offset", "payment_id")
+    assert set_aside.where(~has_line_break(F.col("msg_value"))).isEmpty()
+    uncounted = set_aside.join(archive_payments(spark, awkward_data, trim=False), "payment_id")
+    counts = layer.published(1).select("ciudad", "n").union(uncounted.select("ciudad", F.lit(1)))
+    assert_rows(counts.groupBy("ciudad").sum("n"), expected)
+    windows = dict(layer.published(1).groupBy("batch_start").sum("n").collect())
+    assert max(windows.values()) < n_payments / 4
+
+
+def test_new_files_are_taken_in_bounded_groups_until_all_are_loaded(spark, tmp_path):
+    (tmp_path / "exports").mkdir()
+    for name in "abcde":
+        text = "" if name in "ab" else f"{HEADER}\n{line(nombre=name)}"
+        (tmp_path / "exports" / f"{name}.csv").write_text(text)
+    table, group_sizes = PaymentTable(spark, f"{tmp_path}/table"), []
+    for lines in table.ledger.lines_on_offer(str(tmp_path), files_at_once=2):
+        group_sizes.append(lines.select("file_name").distinct().count())
+        table.load(lines)
+    assert max(group_sizes) == 2
+    assert_rows(table.read().select("line_id", "nombre"), [(1, "c"), (3, "d"), (5, "e")])
+
+
 def test_loaded_files_are_not_opened_again_and_line_ids_go_on(spark, tmp_path):
     exports, output = tmp_path / "exports", f"{tmp_path}/table"
     exports.mkdir()

@@ -1,19 +1,20 @@
 """The speed command between Kafka topics, with a stand-in for Spark's Kafka connector.
 
 The stand-in has the connector's options and columns. It takes the broker's address for a folder
-and keeps each topic there as text files.
+and keeps each topic there as one file, with a line per record in the order of arrival.
 """
 
 import json
-import uuid
 from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
+    DataSourceReader,
     DataSourceWriter,
     SimpleDataSourceStreamReader,
     WriterCommitMessage,
@@ -21,9 +22,16 @@ from pyspark.sql.datasource import (
 from pyspark.sql.streaming import DataStreamReader
 
 from paystrata import cli
+from paystrata.plans.layers.replay import archive_replay_lines
 from paystrata.sinks.topics import KafkaTopic
-from tests.building import line
-from tests.comparing import text_lines
+from paystrata.sources.topic import subscribe
+from paystrata.streaming.speed_layer import SpeedLayer
+from tests.building import archive_rows, deliver, line, message, record, write_tables
+from tests.comparing import assert_rows
+
+
+def sent(topic, field="value"):
+    return [json.loads(entry).get(field) for entry in topic.read_bytes().splitlines()]
 
 
 def with_stand_in(spark, choose_format):
@@ -60,18 +68,37 @@ def broker(spark, configure, monkeypatch, tmp_path):
             self.topic = topic
 
         def write(self, rows):
-            self.topic.mkdir(exist_ok=True)
-            records = "".join(f"{value}\n" for (value,) in rows)
-            (self.topic / f"part-{uuid.uuid4()}").write_text(records, encoding="utf-8")
+            outage = self.topic.with_suffix(".outage")
+            for row in rows:
+                if outage.exists() and outage.read_text() == row.value:
+                    raise ConnectionError("made-up outage")
+                entry = row.asDict()
+                headers = [(key, value.decode()) for key, value in entry.get("headers", [])]
+                with self.topic.open("a", encoding="utf-8") as log:
+                    log.write(json.dumps(entry | {"headers": headers}) + "\n")
             return WriterCommitMessage()
 
+    class Reader(DataSourceReader):
+        def __init__(self, topic):
+            self.topic = topic
+
+        def read(self, partition):
+            for offset, entry in enumerate(map(json.loads, self.topic.read_bytes().splitlines())):
+                headers = [(key, value.encode()) for key, value in entry["headers"]]
+                yield entry["value"].encode(), 0, offset, None, headers
+
     class Connector(DataSource):
         @classmethod
         def name(cls):
             return "stand-in"
 
         def schema(self):
-            return "value binary, partition int, offset bigint, timestamp timestamp"
+            columns = "value binary, partition int, offset bigint, timestamp timestamp"
+            headers = ", headers array<struct<key: string, value: binary>>"
+            return columns + headers * (self.options.get("includeHeaders") == "true")
+
+        def reader(self, schema):
+            return Reader(self.topic("subscribe"))
 
         def simpleStreamReader(self, schema):
             return Consumer(self.topic("subscribe"))
@@ -83,7 +110,7 @@ def broker(spark, configure, monkeypatch, tmp_path):
             return Path(self.options["kafka.bootstrap.servers"]) / self.options[option]
 
     spark.dataSource.register(Connector)
-    for builder in (DataStreamReader, DataFrameWriter):
+    for builder in (DataStreamReader, DataFrameReader, DataFrameWriter):
         monkeypatch.setattr(builder, "format", with_stand_in(spark, builder.format))
     configure({"spark.paystrata.kafka.bootstrapServers": str(tmp_path)})
     return tmp_path
@@ -97,8 +124,8 @@ def test_the_speed_command_reads_one_topic_and_feeds_five(configure, broker):
 
     assert cli.main(["speed", "payments", *topics, f"{broker}/commission", f"{broker}/rent"]) == 0
 
-    assert [len(text_lines(broker / topic)) for topic in topics] == [1] * 5
-    assert json.loads(text_lines(broker / "large")[0]) == {
+    assert [len(sent(broker / topic)) for topic in topics] == [1] * 5
+    assert json.loads(sent(broker / "large")[0]) == {
         "msg_partition": 0,
         "msg_offset": 1,
         "batch_start": "2009-01-22T08:42:05.000",
@@ -111,4 +138,44 @@ def test_a_batch_with_a_receipt_is_not_sent_again(spark, broker):
     topic = KafkaTopic(spark, "alerts", f"{broker}/receipts")
     records = spark.range(1).select(F.lit("first").alias("value"))
     assert [topic.publish(records, 0), topic.publish(records, 0)] == [True, False]
-    assert text_lines(broker / "alerts") == ["first"]
+    assert sent(broker / "alerts") == ["first"]
+
+
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_a_ranking_arrives_largest_first_at_any_size(spark, configure, broker, is_hot):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    if is_hot:
+        configure({"spark.paystrata.hotKeyProbeRate": "1.0", "spark.paystrata.hotKeyMinRows": "0"})
+        configure({"spark.paystrata.kafka.ranksPerSend": "150"})
+    messages = [message(n, line(ciudad=f"City {n % 400}")) for n in range(900)]
+    job = SpeedLayer(spark, outputs={1: "cities"})
+    job.catch_up(subscribe(spark, deliver(broker / "in", messages)))
+
+    ranking = [json.loads(value) for value in sent(broker / "cities")]
+    assert [entry["batch_rank"] for entry in ranking] == list(range(1, 401))
+    assert [entry["n"] for entry in ranking] == [3] * 100 + [2] * 300
+    assert set(sent(broker / "cities", "key")) == {"2009-01-22 08:42:00"}
+
+
+def test_repeats_after_a_stop_are_dropped_but_equal_values_are_not(spark, broker):
+    messages = [message(n, line(ciudad=city)) for n, city in enumerate("AABBCD")]
+    stream = subscribe(spark, deliver(broker / "in", messages))
+    job = SpeedLayer(spark, outputs={1: "cities"}, values_only=True)
+    (broker / "cities.outage").write_text("1")
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        job.catch_up(stream)
+    (broker / "cities.outage").write_text("over")
+    job.catch_up(stream)
+
+    assert sent(broker / "cities") == ["2", "2", "2", "2", "1", "1"]
+    assert_rows(job.sinks[1].records(), zip("2211"))
+
+
+def test_a_replay_sends_each_payment_once_without_key_or_header(spark, broker):
+    data = write_tables(broker / "data", card_payments=archive_rows([record(), record()]))
+    for _ in range(2):
+        archive_replay_lines(spark, data, "replay")
+    text = line(fecha="01/22/09 08:42")
+    fields = [sent(broker / "replay", field) for field in ("value", "key", "headers")]
+    assert list(zip(*fields)) == [(text, None, [])] * 2
+    assert_rows(KafkaTopic(spark, "replay", str(broker)).records(), [(text,)] * 2)

@@ -6,10 +6,12 @@ import pytest
 
 from paystrata.operators import metrics
 from paystrata.plans.core.tasks import city_client_preview
+from paystrata.plans.core.views import sql_views_report
 from paystrata.sources.archive import archive_payments
 from paystrata.sources.records import typed_records
 from paystrata.sources.topic import message_payments, message_records, stored_messages
 from tests.comparing import physical_plan
+from tests.plan_guard import recorded_plans, watching_actions
 
 # What each metric needs besides the time and amount that make a payment valid, and its shuffles.
 NEEDS = {
@@ -50,3 +52,13 @@ def test_a_line_is_split_once_however_many_fields_are_used(spark, sample_data):
     filtered = metrics.large_payments(message_payments(messages))
     for rows in (filtered, typed_records(message_records(messages))):
         assert physical_plan(rows).count("split(msg_value") == 1
+
+
+def test_the_view_report_reads_the_archive_once_and_joins_without_shuffling(spark, sample_data):
+    session = spark.newSession()
+    with watching_actions():
+        plans = recorded_plans(session)
+        report = physical_plan(sql_views_report(session, sample_data))
+    assert sum(plan.count("FileScan") for plan in [*plans, report]) == 1
+    assert report.count("SortMergeJoin") == 4
+    assert not re.search(r"hashpartitioning\(id#|Sort \[id#", report)

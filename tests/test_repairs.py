@@ -39,6 +39,13 @@ def test_nothing_is_guessed(spark):
     assert repairs(spark, texts) == dict.fromkeys(texts)
 
 
+def test_a_line_that_was_cut_inside_quotes_is_never_repaired(spark):
+    texts = [line().replace("Ana", 'O"Neil'), line().replace("Ana", 'Ana"'), line() + '"']
+    for whole in (line(descripcion="Sports, bar"), line(c7="one, two, three, four, five")):
+        texts += [whole[:end] for end in range(whole.index('"') + 1, whole.rindex('"') + 1)]
+    assert repairs(spark, texts) == dict.fromkeys(texts)
+
+
 def test_damaged_exports_come_back_as_they_were(spark, sample_data):
     plain = r"""'\d+/\d+/\d+ \d+:\d+,\w+,[\d.]+,[^";]*'"""
     sql = f"SELECT csv_text FROM exports WHERE regexp_full_match(csv_text, {plain})"

@@ -1,26 +1,63 @@
-"""Every job that has a SQL statement returns exactly what the statement says."""
+"""Every job that has a SQL statement returns exactly what it says, by plans that scale."""
+
+from contextlib import nullcontext
+from threading import Lock
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from paystrata.catalog import JOBS
 from paystrata.statements import sql_statement
-from tests.comparing import assert_matches_sql, physical_plan
+from paystrata.workspace import materialize, stored
+from tests.comparing import assert_matches_sql
+from tests.plan_guard import recorded_plans, unscalable_steps, watching_actions
 
 stated_jobs = pytest.mark.parametrize(
     "job", [job for job in JOBS.values() if sql_statement(job)], ids=lambda job: job.__name__
 )
 
-_UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+# These jobs define the same global views, so they take turns.
+_TURNS = dict.fromkeys([JOBS["batch_layer_job"], JOBS["sql_views_report"]], Lock())
+
+
+@pytest.fixture(scope="module", autouse=True)
+def watched():
+    with watching_actions():
+        yield
 
 
 @stated_jobs
+@pytest.mark.side_by_side
 def test_on_realistic_data(spark, sample_data, job):
-    result = job(spark, sample_data)
-    assert_matches_sql(result, sql_statement(job), sample_data)
-    plan = physical_plan(result)
-    assert not [step for step in _UNSCALABLE_STEPS if step in plan]
+    plans = recorded_plans(spark)
+    with _TURNS.get(job, nullcontext()):
+        assert_matches_sql(job(spark, sample_data), sql_statement(job), sample_data)
+    assert plans and not unscalable_steps(plans)
 
 
 @stated_jobs
+@pytest.mark.side_by_side
 def test_on_awkward_data_handled_as_if_huge(spark, awkward_data, as_if_huge, job):
-    assert_matches_sql(job(spark, awkward_data), sql_statement(job), awkward_data)
+    assert spark.conf.get("spark.paystrata.broadcastBytes") == "0"
+    with _TURNS.get(job, nullcontext()):
+        assert_matches_sql(job(spark, awkward_data), sql_statement(job), awkward_data)
+
+
+@pytest.mark.parametrize(
+    "hide", [materialize, lambda rows: stored(rows, "planted")], ids=["checkpoint", "table"]
+)
+@pytest.mark.parametrize(
+    ("plant", "step"),
+    [
+        (lambda rows: rows.crossJoin(rows.toDF("other")), "BroadcastNestedLoopJoin"),
+        (lambda rows: rows.select(F.rank().over(Window.orderBy("id")).alias("n")), "Single"),
+    ],
+    ids=["cross join", "one task"],
+)
+def test_the_guard_sees_a_fault_behind_a_stored_result(spark, hide, plant, step):
+    session = spark.newSession()
+    plans = recorded_plans(session)
+    hide(plant(session.range(9))).agg(F.count("*")).collect()
+    (fault,) = unscalable_steps(plans)
+    assert step in fault

@@ -3,19 +3,24 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from threading import Thread
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from paystrata.filesystem import matching
+from paystrata.sinks import tables
 from paystrata.sinks.files import FILE_FORMATS, write_files
 from paystrata.sinks.folders import FolderSeries
 from paystrata.sinks.tables import AppendTable, RollupTable, SnapshotTable
 from paystrata.sinks.topics import KafkaTopic, TextFolders, decode, encode, open_topic
 from paystrata.sources.topic import kafka_options, messages_from_kafka
 from paystrata.streaming.history import History, spans_of
-from paystrata.workspace import new_folder, shared_root
+from paystrata.workspace import named_folder, new_folder
 from tests.building import frame
 from tests.comparing import assert_rows, physical_plan
 
@@ -60,9 +65,18 @@ def test_a_failed_write_leaves_nothing_visible(spark, tmp_path):
 
 def test_series_with_similar_prefixes_stay_apart(spark, tmp_path):
     first, second = (FolderSeries(spark, f"{tmp_path}/{name}-", ".txt") for name in ("m", "m-2"))
-    first.publish(3, spark.range(1).write.json)
-    second.publish(12, spark.range(1).write.json)
-    assert (first.numbers(), second.numbers()) == ([3], [12])
+    for number in range(9):
+        assert first.next_number() == number
+        first.publish(number, lambda folder: Path(urlparse(folder).path).mkdir())
+    second.publish(0, spark.range(1).write.json)
+    assert (first.next_number(), second.next_number()) == (9, 1)
+    assert [len(matching(spark, series.pattern)) for series in (first, second)] == [9, 1]
+
+
+def test_the_end_of_a_long_series_is_found_in_few_steps(spark):
+    series, asked = FolderSeries(spark, "unused"), []
+    series.has = lambda number: asked.append(number) or number < 6_000_000
+    assert series.next_number() == 6_000_000 and len(asked) < 50
 
 
 def test_snapshots_keep_their_versions(spark, tmp_path):
@@ -85,15 +99,38 @@ def test_a_rollup_counts_each_batch_once_from_few_folders(spark, tmp_path):
         assert table.add(rows, batch)
         assert not table.add(rows, batch)
         assert_rows(table.read(), [(2 ** (batch + 1) - 1,)])
+    table.await_merges()
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 3
 
 
+def test_a_batch_writes_only_its_own_rows_however_old_the_rollup_is(spark, tmp_path, monkeypatch):
+    postponed = []
+
+    def postpone(_, merge):
+        postponed.append(merge)
+        return Thread()
+
+    monkeypatch.setattr(tables, "run_in_background", postpone)
+    table = RollupTable(spark, str(tmp_path), "id bigint", lambda rows: rows, fan_in=2)
+    for batch in range(8):
+        table.add(spark.range(10 * batch, 10 * batch + 10, numPartitions=1), batch)
+        written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+        assert written == 10 * (batch + 1)
+
+    # Merges may end in any order, or never.
+    for merge in (postponed[0], postponed[3], postponed[2]):
+        merge()
+        assert_rows(table.read(), zip(range(80)))
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 1
+
+
 def test_a_history_opens_only_the_weeks_asked_for(spark, tmp_path):
     schema = "time timestamp_ntz"
     history = History(spark, str(tmp_path / "with space"), schema, "time")
     old = datetime(1969, 12, 31, 23, 30)
     for batch in range(17):
         history.add(frame(spark, schema, [(datetime(2009, 1, 1 + batch),), (old,)]), batch)
+    history.await_merges()
 
     def read(*times):
         return history.partials(16, spans_of(frame(spark, schema, zip(times)), "time"))
@@ -155,6 +192,14 @@ def test_working_folders_lie_in_the_shared_folder(spark):
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(session, "work")
+
+
+def test_one_machine_may_work_in_its_warehouse_but_not_resume_from_there():
+    settings = {"spark.sql.warehouse.dir": "file:/warehouse"}
+    session = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="local[2]"))
+    assert new_folder(session, "work").startswith("file:/warehouse/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+        named_folder(session, "stream", "topic")

@@ -5,26 +5,34 @@ import os
 import time
 from collections import Counter
 from datetime import datetime
+from itertools import groupby
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from paystrata import cli
+from paystrata.catalog import JOBS
 from paystrata.functions.amounts import as_report
+from paystrata.schemas import MESSAGE_ID
+from paystrata.sinks import folders
 from paystrata.sources.archive import archive_payments
 from paystrata.sources.register import current_holders, register_rows
 from paystrata.sources.tables import read_table
 from paystrata.sources.topic import message_records, stored_messages, streamed_messages, subscribe
 from paystrata.statements import sql_statement, with_typed_inputs
 from paystrata.streaming import alerts, balances, first_sightings, landing, outings, totals, windows
+from paystrata.streaming.client_records import ClientRecords
+from paystrata.streaming.final_counts import FinalCityCounts
 from paystrata.streaming.frequent_names import FrequentNames
+from paystrata.streaming.message_history import MessageHistory, topic_history_compaction
 from paystrata.streaming.parity import compare_layers
 from paystrata.streaming.recovery import MessageRepairs
 from paystrata.streaming.speed_layer import SpeedLayer, speed_layer_job
 from tests.awkward import awkward_tables
 from tests.building import OTHER_TERMS, deliver, line, message, write_tables
-from tests.comparing import assert_matches_sql, assert_rows, query, text_lines
+from tests.comparing import assert_matches_sql, assert_rows, printed_tables, query, text_lines
 
 STATED_JOBS = {
     speed_layer_job: lambda spark, _: SpeedLayer(spark),
@@ -46,6 +54,7 @@ STATED_JOBS = {
     ),
     windows.stream_hourly_city_windows: lambda spark, _: windows.HourlyCityWindows(spark),
     windows.stream_sliding_ten_days: lambda spark, _: windows.SlidingAccountWindows(spark),
+    topic_history_compaction: lambda spark, _: MessageHistory(spark),
 }
 
 
@@ -71,6 +80,7 @@ def run_roughly(job, folder, messages):
 
 
 @pytest.mark.parametrize("stated", STATED_JOBS, ids=lambda job: job.__name__)
+@pytest.mark.side_by_side
 def test_disorder_restarts_and_a_crash_change_no_result(spark, awkward_data, tmp_path, stated):
     job = STATED_JOBS[stated](spark, awkward_data)
     result = run_roughly(job, tmp_path, awkward_tables()["payment_messages"])
@@ -85,6 +95,7 @@ def test_disorder_restarts_and_a_crash_change_no_result(spark, awkward_data, tmp
     ],
     ids=["resends", "renters"],
 )
+@pytest.mark.side_by_side
 def test_each_is_passed_on_once_as_one_of_its_copies(
     spark, awkward_data, tmp_path, job, columns, condition
 ):
@@ -153,6 +164,7 @@ def test_a_long_backlog_is_read_in_several_micro_batches(spark, configure, awkwa
 
 
 @pytest.mark.parametrize("stated", STATED_JOBS, ids=lambda job: job.__name__)
+@pytest.mark.side_by_side
 def test_micro_batches_without_a_valid_payment_change_no_result(spark, tmp_path, stated):
     texts = ["junk", line(importe="6000"), None, line(ciudad="Elba", descripcion="leasing")]
     messages = [message(offset, text) for offset, text in enumerate(texts)]
@@ -172,6 +184,7 @@ def test_micro_batches_without_a_valid_payment_change_no_result(spark, tmp_path,
     ],
     ids=["speed layer", "renters", "alerts"],
 )
+@pytest.mark.side_by_side
 def test_a_new_run_refuses_the_outputs_of_another(spark, tmp_path, new_job):
     topic = f"{tmp_path}/out"
     feed(new_job(spark, topic=topic), tmp_path / "in", message(0, line()))
@@ -225,16 +238,130 @@ def test_an_alert_is_published_only_when_its_witnesses_change(spark, tmp_path):
     assert [json.loads(text)["n_witnesses"] for text in text_lines(tmp_path / "alerts")] == [1, 2]
 
 
-def test_a_watermark_closes_each_window_once_and_drops_what_comes_after(spark, tmp_path):
-    job = windows.FinalCityCounts(spark)
+def arriving(offset, clock):
+    return message(offset, line(), f"2009-03-08 {clock}")
 
-    def at(offset, clock):
-        return message(offset, line(), f"2009-03-08 {clock}")
 
-    feed(job, tmp_path, at(0, "02:00:01"), at(1, "02:00:04"), at(2, "02:02:00"))
-    feed(job, tmp_path, at(3, "02:00:02"), at(4, "02:02:03"), at(5, "02:05:00"))
+def test_each_window_is_closed_once_and_what_comes_after_is_set_aside(spark, tmp_path):
+    job, late = FinalCityCounts(spark), arriving(3, "02:00:02")
+    feed(job, tmp_path, arriving(0, "02:00:01"), arriving(1, "02:00:04"), arriving(2, "02:02:00"))
+    feed(job, tmp_path, late, arriving(4, "02:02:03"), arriving(5, "02:05:00"))
     closed = [(datetime(2009, 3, 8, 2, 0), "Alba", 2), (datetime(2009, 3, 8, 2, 2), "Alba", 2)]
-    assert_rows(job.result(), closed)
+    assert_rows(job.closed.read(), closed)
+    assert_rows(job.open_windows(), [(datetime(2009, 3, 8, 2, 5), "Alba", 1)])
+    assert [row.asDict() for row in job.late_messages.read().collect()] == [late]
+
+
+def test_closed_open_and_late_payments_add_up_under_disorder(spark, awkward_data, tmp_path):
+    job = FinalCityCounts(spark)
+    counted = run_roughly(job, tmp_path, awkward_tables()["payment_messages"]).collect()
+    ((valid,),) = query(with_typed_inputs("SELECT count(*) FROM topic"), awkward_data)
+    assert 0 < job.late_messages.read().count() == valid - sum(row.n for row in counted)
+    assert len({(row.batch_start, row.ciudad) for row in counted}) == len(counted)
+
+
+def test_a_closing_that_is_stopped_halfway_is_finished_alike(spark, tmp_path, monkeypatch):
+    job = FinalCityCounts(spark)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(job._left_open, "write", lambda *_: 1 / 0)
+        feed(job, tmp_path, arriving(0, "02:00:01"), arriving(1, "02:02:00"))
+    assert sum(row.n for row in job.result().collect()) == 2
+    feed(job, tmp_path, arriving(2, "02:00:02"), arriving(3, "02:02:01"))
+    assert_rows(job.result().select("n", "is_final"), [(1, True), (2, False)])
+    assert job.late_messages.read().count() == 1
+
+
+def test_client_ids_go_on_across_batches_and_a_crash(spark, tmp_path, capsys):
+    messages = [message(n, line(nombre=f"N{n} ") if n % 4 else "junk") for n in range(60)]
+    records = run_roughly(ClientRecords(spark), tmp_path, messages).collect()
+    assert sorted(row.id for row in records) == list(range(1, 46))
+    expected = [(0, n, f"N{n} ", "A1", 0.0, "Bluecard", "Alba") for n in range(60) if n % 4]
+    assert_rows([row[:2] + row[3:] for row in records], expected)
+
+    names = {str(row.id): row.nombre for row in records}
+    previews = printed_tables(capsys.readouterr().out)
+    assert [row["id"] for row in previews[0]] == [str(n) for n in range(1, 11)]
+    assert " ".join(previews[0][0]) == "id nombre cuentacorriente balance tarjeta ciudad"
+    assert all(names[row["id"]] == row["nombre"] for preview in previews for row in preview)
+
+
+def test_compaction_rewrites_only_the_days_with_new_messages(spark, tmp_path, monkeypatch):
+    def files_by_day():
+        paths = sorted(Path(name) for name in history.result().inputFiles())
+        return {day: list(files) for day, files in groupby(paths, lambda p: p.parent.name[-2:])}
+
+    history = MessageHistory(spark, file_messages=4)
+    texts = ["", None, "a\r\nb"]
+    messages = [message(n, texts[n % 3], f"2009-01-2{n % 2} 23:59") for n in range(9)]
+    for one in messages[:4]:
+        stream = subscribe(spark, deliver(tmp_path, [one]))
+        history.start(stream, keep_running=False).awaitTermination()
+    assert history.compact() and not history.compact()
+    before = files_by_day()
+    assert [len(files) for files in before.values()] == [1, 1]
+
+    stream = subscribe(spark, deliver(tmp_path, messages[4::2]))
+    history.start(stream, keep_running=False).awaitTermination()
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(folders, "rename", lambda *_: False)
+        history.compact()
+    expected = [tuple(one.values()) for one in messages[:4] + messages[4::2]]
+    assert_rows(history.result().drop("received_day"), expected)
+    assert history.compact()
+    assert_rows(history.result().drop("received_day"), expected)
+    assert files_by_day()["21"] == before["21"] and len(files_by_day()["20"]) == 2
+
+
+def test_bare_values_add_up_when_a_window_is_split(spark, tmp_path):
+    outputs = {task: f"{tmp_path}/out{task}/x" for task in (1, 3, 6)}
+    job = SpeedLayer(spark, outputs=outputs, values_only=True)
+    first = [line(importe="700"), line(importe="100", tarjeta="Other")]
+    feed(job, tmp_path / "in", *[message(offset, text) for offset, text in enumerate(first)])
+    feed(job, tmp_path / "in", message(2, line(importe="150")))
+    sums = [sum(map(float, text_lines(tmp_path / f"out{task}"))) for task in outputs]
+    assert sums == [3, 3, 19]
+
+
+def test_the_speed_layer_previews_client_records(spark, tmp_path, capsys):
+    feed(SpeedLayer(spark, outputs={2: None}, preview_rows=10), tmp_path, message(0, line()))
+    ((client,),) = printed_tables(capsys.readouterr().out)
+    assert (client["nombre"], client["cuentacorriente"], client["balance"]) == ("Ana", "A1", "0.0")
+
+
+@pytest.fixture(scope="module")
+def topic_by_partition(spark, tmp_path_factory):
+    """The awkward tables, with one file of messages per partition, the latest offsets first."""
+    folder, tables = tmp_path_factory.mktemp("partitioned"), awkward_tables()
+    messages = sorted(tables.pop("payment_messages"), key=lambda one: -one["msg_offset"])
+    for partition in {one["msg_partition"] for one in messages}:
+        own = [one for one in messages if one["msg_partition"] == partition]
+        deliver(folder / "payment_messages.parquet", own)
+    return write_tables(folder, **tables)
+
+
+# The columns in which a job is free to choose, such as which of several copies it passes on.
+_CHOICES = {
+    "stream_drop_resends": MESSAGE_ID,
+    "stream_new_renters": MESSAGE_ID,
+    "stream_client_records": ["id"],
+}
+
+
+@pytest.mark.parametrize(
+    "name", [name for name, job in JOBS.items() if job.__module__.startswith("paystrata.streaming")]
+)
+@pytest.mark.side_by_side
+def test_neither_files_nor_the_read_cap_change_a_result(
+    spark, awkward_data, topic_by_partition, name
+):
+    def result(data_dir):
+        return JOBS[name](spark, data_dir).drop(*_CHOICES.get(name, [])).collect()
+
+    from_one_file = result(awkward_data)
+    assert from_one_file
+    assert_rows(result(topic_by_partition), from_one_file)
+    spark.conf.set("spark.paystrata.maxBytesPerCore", "1")
+    assert_rows(result(topic_by_partition), from_one_file)
 
 
 def test_parity_notices_a_message_that_the_stream_missed(spark, tmp_path):
