@@ -94,9 +94,14 @@ def cogrouped(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedO
     return left.cogroup(right)
 
 
-def utf8_bytes(text: str | Column) -> Column:
-    """A text as bytes; null as none."""
-    return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")
+def utf8_bytes(name: str) -> Column:
+    """A text column as bytes; null as none."""
+    return F.coalesce(name, F.lit("")).cast("binary")
+
+
+def valid_text(name: str) -> Column:
+    """A column as text that Python can decode: bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
 
 
 def without_spans(data: Column, spans: Column) -> Column:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.llm.frames import Carried
+from paystrata.llm.frames import Carried, valid_text
 
 # A comment, an element whose content is no markup, a declaration, or a tag with its attributes.
 _MARKUP = re.compile(
@@ -92,7 +92,7 @@ def extract_main_text(pages: DataFrame, *, window: int = 3, surge: int = 80) ->
         texts = (main_text(source.as_py() or "", window, surge) for source in sources)
         return pa.array(texts, pa.string(), size=len(sources))
 
-    carried = Carried(pages, text=extract(F.col("html").cast("string")))
+    carried = Carried(pages, text=extract(valid_text("html")))
     return carried.restore(carried.rows, "text")
 
 

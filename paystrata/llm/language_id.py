@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.llm.arrays import bounds_of, flat_bytes, pieces, struct_array
-from paystrata.llm.frames import Carried, with_fields
+from paystrata.llm.frames import Carried, valid_text, with_fields
 
 UNDETERMINED = "und"
 
@@ -52,7 +52,7 @@ def train_language_model(
     allows are refused.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.select(F.col("lang").cast("string").alias("lang"), "text")
+    labelled = labelled.select(valid_text("lang"), valid_text("text"))
     n_features, orders = 2**feature_bits, tuple(orders)
     most = MAX_MODEL_CELLS // n_features
     sizes = dict(labelled.groupBy("lang").count().limit(most + 1).collect())
@@ -116,7 +116,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return struct_array(lang_pred=pa.array(names).take(best), score=scores)
 
     # Declared nondeterministic only so that a filter on the result does not score twice.
-    return with_fields(docs, predict.asNondeterministic()(F.col("text").cast("string")))
+    return with_fields(docs, predict.asNondeterministic()(valid_text("text")))
 
 
 def keep_identified(

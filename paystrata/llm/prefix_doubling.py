@@ -23,8 +23,8 @@ def tied_suffixes(suffixes: DataFrame) -> DataFrame:
     """Rank each suffix (``sequence``, ``position``, ``symbol``) by its first ``depth`` symbols.
 
     ``position + depth`` must not fall along a sequence, and ``suffixes`` should be a stored table.
-    Returns ``sequence``, ``position``, ``depth`` and ``rank``. Suffixes of one depth are in the order
-    of their ranks, and equal exactly if these are. Those that equal no other may be missing.
+    Returns ``sequence``, ``position``, ``depth`` and ``rank``. Suffixes of one depth are in the
+    order of their ranks, and equal exactly if these are. Those that equal no other may be missing.
     """
     ranks, reach = _reranked(suffixes, ["symbol"]), 1
     finished = [ranks.where(F.col("depth") == 1)]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from paystrata import filesystem
-from paystrata.llm.frames import staged, utf8_bytes
+from paystrata.llm.frames import staged, utf8_bytes, valid_text
 from paystrata.llm.warc_format import (
     DamagedArchive,
     dictionary_frame,
@@ -157,7 +157,7 @@ def page_index(records: DataFrame) -> DataFrame:
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with the id of the ``original`` that it revisits, or else with its ``payload``."""
-    pages = pages.select("page_id", "url", utf8_bytes("html").alias("payload"))
+    pages = pages.select("page_id", valid_text("url"), utf8_bytes("html").alias("payload"))
     pages = pages.withColumn("digest", F.sha2("payload", 256))
     shared = (
         pages.where(F.octet_length("payload") >= min_revisit_bytes)

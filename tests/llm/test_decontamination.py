@@ -37,12 +37,14 @@ def brute_force(text, items, window):
 
 
 @pytest.mark.parametrize("part_bytes", [2**23, 150])
+@pytest.mark.side_by_side
 def test_agrees_with_brute_force_in_one_part_or_several(spark, part_bytes):
     draw = random.Random(1)
 
     def babble(n_words):
         parts = ["a", "B", "b", "É", "é", "c1", "d "]
-        return "".join(draw.choice(parts) + draw.choice([" ", ", ", "_", "\n"]) for _ in range(n_words))
+        gaps = draw.choices([" ", ", ", "_", "\n"], k=n_words)
+        return "".join(draw.choice(parts) + gap for gap in gaps)
 
     items = [(number, babble(number)) for number in range(2, 14)]
     items += [(20, None), (21, "?!"), (None, "only here"), (12, babble(9)), items[0]]
@@ -58,7 +60,8 @@ def test_agrees_with_brute_force_in_one_part_or_several(spark, part_bytes):
 
 def test_windows_do_not_reach_into_the_next_document(spark):
     docs = documents(spark, [(1, "x one two"), (2, "three y")]).coalesce(1)
-    assert drop_contaminated(docs, spark.createDataFrame([(1, "one two three")], ITEMS)).count() == 2
+    benchmark = spark.createDataFrame([(1, "one two three")], ITEMS)
+    assert drop_contaminated(docs, benchmark).count() == 2
 
 
 def test_spans_or_documents_are_removed(spark):

@@ -1,19 +1,24 @@
-import duckdb
 import pytest
 
 from paystrata.llm import jobs
-from paystrata.sources.tables import table_path
 from paystrata.statements import sql_statement
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql
+from tests.plan_guard import recorded_plans, unscalable_steps, watching_actions
 
 
 @pytest.mark.parametrize(
     "job", [jobs.benchmark_overlap, jobs.archived_pages, jobs.nearest_embeddings]
 )
+@pytest.mark.side_by_side
 def test_the_job_returns_what_its_sql_states(spark, sample_data, job):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "pages", "embeddings"):
-            connection.read_parquet(table_path(sample_data, name)).create_view(name)
-        expected, result = connection.sql(sql_statement(job)), job(spark, sample_data)
-        assert result.columns == expected.columns
-        assert_rows(result, expected.fetchall())
+    assert_matches_sql(job(spark, sample_data), sql_statement(job), sample_data)
+
+
+@pytest.mark.parametrize("job", [jobs.source_mix, jobs.document_shards])
+def test_mixing_and_sharding_run_no_python_in_tasks(spark, sample_data, job):
+    session = spark.newSession()
+    with watching_actions():
+        plans = recorded_plans(session)
+        job(session, sample_data).collect()
+    assert not unscalable_steps(plans)
+    assert not [plan for plan in plans if "Arrow" in plan or "Python" in plan]

@@ -34,6 +34,7 @@ def brute_force(vectors, queries, k):
     ],
     ids=["dense", "sparse", "ties", "beyond floats"],
 )
+@pytest.mark.side_by_side
 def test_agrees_with_brute_force_over_several_shards_and_blocks(spark, n_terms, sizes, weights):
     draw, vectors = random.Random(n_terms), []
     for vec_id in draw.sample(range(-500, 5000), 900):
@@ -61,7 +62,8 @@ def test_weak_terms_are_only_probed(monkeypatch):
 
 def test_odd_embeddings(spark):
     rows = [(0, [1.0, -0.01]), (0, [1.0, -0.01]), (1, [0.5]), (2, []), (3, [-1.0, 0.0] * 20_000)]
-    rows += [(4, None), (5, [None, 1.0]), (6, [math.nan]), (7, [-math.inf]), (8, [1e30]), (None, [1.0])]
+    rows += [(4, None), (5, [None, 1.0]), (6, [math.nan]), (7, [-math.inf])]
+    rows += [(8, [1e30]), (None, [1.0])]
     vectors = quantized(with_clashing_columns(spark.createDataFrame(rows, EMBEDDINGS), "terms"))
     found = top_matches(with_clashing_columns(vectors, "shard"), vectors.where("vec_id < 2"), 20)
     assert in_any_order(found.collect()) == [

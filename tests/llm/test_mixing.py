@@ -37,7 +37,8 @@ def assert_is_exact_mix(rows):
     for row in rows:
         epochs = taken[row.source] // max(sizes[row.source], 1)
         assert epochs * row.size <= row.taken <= min(epochs + 1, 3) * row.size
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= 0.5
     cut = Counter(row.source for row in rows if row.size and row.taken % row.size)
     assert set(cut.values()) <= {1}
@@ -73,8 +74,9 @@ def test_only_the_seed_changes_the_choice(docs, configure):
 
 
 def test_mixed_documents_hold_the_planned_words(spark):
-    rows = [(1, " a  b\nc d e f g h i", "en", "cut"), (2, "x y z", "en", "again"), (3, "q", "en", "no")]
-    weights = spark.createDataFrame([("cut", 2), ("again", 7), ("cut", 4)], "source string, weight int")
+    rows = [(1, " a  b\nc d e f g h i", "en", "cut"), (2, "x y z", "en", "again")]
+    rows += [(3, "q", "en", "without a weight")]
+    weights = spark.createDataFrame([("cut", 2), ("again", 7), ("cut", 4)], ["source", "weight"])
     table = with_clashing_columns(documents(spark, rows), "taken")
     mixed = mix_documents(table, weights)
     assert mixed.schema.simpleString() == table.schema.simpleString()

@@ -1,7 +1,14 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import documents, edited, in_any_order, prose, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_survive,
+    documents,
+    edited,
+    in_any_order,
+    prose,
+    with_clashing_columns,
+)
 
 ITEM = prose("item", 15, "abcdef")
 
@@ -18,7 +25,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     clean += [(n, prose(n, 200, "uvwxyz"), "zz", None) for n in range(12, 15)]
     clean += [(15, prose(15, 20_000, "uvwxyz"), None, "books"), (None, "a fab cab", "aa", "web")]
     unreadable = [(20, None, "aa", "web"), (21, "", "aa", "web"), (22, "1 2 3", "aa", "web")]
-    copies = [clean[0], (30, clean[1][1], "aa", "web"), (31, edited(clean[2][1], 1, 2), "aa", "web")]
+    copies = [clean[0], (30, clean[1][1], "aa", "web")]
+    copies += [(31, edited(clean[2][1], 1, 2), "aa", "web")]
     leaked = [(40, f"{prose(40, 90, 'abcdef')} {ITEM}", "aa", "web")]
     docs = with_clashing_columns(documents(spark, clean + unreadable + copies + leaked), "size")
     data_dir, kept = data_folder(spark, tmp_path, docs), {}
@@ -35,9 +43,32 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     words = {source: 0 for *_, source in clean}
     for _, text, _, source in kept["mixing"]:
         words[source] += len(text.split())
-    assert words == pytest.approx({"books": 21_203 * 5 / 7, "web": 21_203 * 2 / 7, None: 1800}, abs=0.5)
+    assert words == {"books": round(21_203 * 5 / 7), "web": round(21_203 * 2 / 7), None: 3 * 600}
     assert kept["sharding"] == kept["mixing"]
-    assert in_any_order(corpus_pipeline.run(spark, data_dir).collect()) == in_any_order(docs.collect())
+    in_one_go = corpus_pipeline.run(spark, data_dir)
+    assert in_any_order(in_one_go.collect()) == in_any_order(docs.collect())
+
+
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("language_id", [3, 3, 4, None]),
+        ("near_duplicates", [1, 2, 3, 4, None, None]),
+        ("decontamination", [1, 2, 3, 3, None, None]),
+        ("mixing", [3, 3, 4, None]),
+        ("sharding", [1, 2, 3, 3, 4, None, None]),
+    ],
+)
+@pytest.mark.side_by_side
+def test_every_stage_takes_odd_rows_by_itself(spark, tmp_path, name, kept_ids):
+    rows = [(None, None), (1, None, "aa"), (2, ""), (3, "a fab cab", "aa"), (3, "a fab cab", "aa")]
+    rows += [(None, "bad deaf face"), (4, f"{prose(4, 200_000, 'abcdef')} {ITEM}", "aa")]
+    docs = with_clashing_columns(documents(spark, rows), "score", "n_hit", "taken", "slot")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_folder(spark, tmp_path, docs))
+    kept = result.collect()
+    assert sorted((row.doc_id for row in kept), key=str) == kept_ids
+    assert result.columns[: len(docs.columns)] == docs.columns
+    assert_clashing_columns_survive(kept)
 
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):

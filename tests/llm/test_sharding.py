@@ -29,8 +29,8 @@ def test_every_size_is_permuted(spark):
 
 def test_the_order_is_well_shuffled_and_needs_no_table(spark):
     huge = 10**12 + 1
-    rows = spark.range(3000).select([permuted(F.col("id"), huge, seed) for seed in (0, 1)]).collect()
-    first, second = zip(*rows)
+    orders = [permuted(F.col("id"), huge, seed) for seed in (0, 1)]
+    first, second = zip(*spark.range(3000).select(orders).collect())
     assert len(set(first)) == 3000 and 0 <= min(first) and 0.99 * huge < max(first) < huge
     for other in (range(3000), second, first[1:] + first[:1]):
         assert abs(correlation(first, other)) < 0.07
@@ -49,7 +49,8 @@ def test_odd_rows_get_places_that_do_not_depend_on_partitioning(spark, configure
 
 
 def test_shards_are_written_in_the_order_of_their_slots(spark, tmp_path):
-    write_shards(assign_shards(documents(spark, [(n, "x") for n in range(90)]), 3), f"{tmp_path}/out")
+    docs = documents(spark, [(n, "x") for n in range(90)])
+    write_shards(assign_shards(docs, 3), f"{tmp_path}/out")
     for shard in range(3):
         files = sorted((tmp_path / "out" / f"shard={shard}").glob("*.parquet"))
         slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]

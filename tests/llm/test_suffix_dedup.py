@@ -48,7 +48,8 @@ def test_odd_rows_and_borderline_repeats(spark):
         docs += [(size, f"{prose(size, 50)}<{shared}>"), (1000 + size, f"[{shared}]é")]
     twice = prose("twice", 60, "aéü日本")
     docs += [(None, f"{twice} and {twice}"), (None, prose("other", 90)), (2000, None), (2001, "")]
-    docs += [(2002, "x" * 200), (2003, "y" * 201), (2004, "ab" * 900), (2005, "\0" * 150 + "z" * 150)]
+    docs += [(2002, "x" * 200), (2003, "y" * 201), (2004, "ab" * 900)]
+    docs += [(2005, "\0" * 150 + "z" * 150)]
     docs += [(2006, prose("row", 70))] * 2 + [(2007, "short")] * 2
     docs += [(2008, f"{prose('long', 40_000)}{passage}{prose('longer', 900)}")]
     table = with_clashing_columns(documents(spark, docs), "spans", "start")
@@ -58,9 +59,11 @@ def test_odd_rows_and_borderline_repeats(spark):
 
 
 @pytest.mark.parametrize(("length", "alphabet"), [(2, "abcdefghijklmnopqrstuvwxyzÀ日"), (23, "ab")])
+@pytest.mark.side_by_side
 def test_texts_full_of_chance_repeats(spark, length, alphabet):
     draw = random.Random(length)
-    docs = [(n, "".join(draw.choices(alphabet, k=draw.randrange(20 * length)))) for n in range(3 * length)]
+    sizes = (draw.randrange(20 * length) for _ in range(3 * length))
+    docs = list(enumerate("".join(draw.choices(alphabet, k=size)) for size in sizes))
     rows = remove_repeats(documents(spark, docs), length=length).collect()
     assert any(row.spans and row.kept for row in rows)
     assert_agrees(rows, docs, length)

@@ -33,7 +33,8 @@ def written(spark, tmp_path_factory):
     copied = f"<p>{prose(0, 50)}\r\n\r\nWARC/1.1 é</p>"
     pages = [(n, f"https://example.com/{n}", f"<p>{prose(n, 80)}</p>") for n in range(10, 900)]
     pages += [(n, "https://example.com/copy", copied) for n in (5, 3, 3, 4, None)]
-    pages += [(1, None, None), (2, "a b\r\nWARC-Type: x", ""), (6, "", "x" * 99), (7, "u", "x" * 99)]
+    pages += [(1, None, None), (2, "a b\r\nWARC-Type: x", "")]
+    pages += [(6, "", "x" * 99), (7, "u", "x" * 99)]
     pages += [(8, "u", "é" * 50), (9, "u", "é" * 50), (900, "u", prose(1, 400_000))]
     folder = tmp_path_factory.mktemp("warc") / "archives"
     table = with_clashing_columns(spark.createDataFrame(pages, PAGES), "payload", "first")
@@ -46,7 +47,8 @@ def test_pages_survive_the_round_trip(spark, written, whole_file_bytes):
     pages, folder = written
     records = warc.read_archives(spark, str(folder), whole_file_bytes=whole_file_bytes)
     revisits = {4: 3, 5: 3, 9: 8}
-    assert in_any_order(warc.page_index(records).drop("archive", "offset").collect()) == in_any_order(
+    index = warc.page_index(records).drop("archive", "offset")
+    assert in_any_order(index.collect()) == in_any_order(
         (
             page_id,
             len(payload := (html or "").encode()),
@@ -80,8 +82,8 @@ def test_reads_an_uncompressed_dictionary_folded_fields_and_base32_digests():
     headers = {**HEADERS, "Note": "two\r\n\tlines", "WARC-Block-Digest": f"sha1:{digest}"}
     start = struct.pack("<II", 0x184D2A5D, len(dictionary)) + dictionary.as_bytes()
     padding = struct.pack("<II", 0x184D2A53, 3) + b"abc"
-    body = frames(record_bytes(headers, b"hello"), record_bytes(HEADERS, b""), dictionary=dictionary)
-    first, second = read(start + padding + body)
+    records = record_bytes(headers, b"hello"), record_bytes(HEADERS, b"")
+    first, second = read(start + padding + frames(*records, dictionary=dictionary))
     assert first.offset == len(start + padding)
     assert (first.headers["note"], first.payload, second.payload) == ("two lines", b"hello", b"")
 
