@@ -5,14 +5,18 @@ notes which compaction holds each day and up to which micro-batch it reaches. Fi
 in one rename, so readers see the history either before or after it, and never both.
 """
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystrata.functions.times import HOUR
+from paystrata.session import run_in_background
 from paystrata.sinks.folders import FolderSeries
 from paystrata.sinks.tables import AppendTable, conform, no_rows
 from paystrata.sources.topic import stored_messages
 from paystrata.streaming.backfill import backfill
-from paystrata.streaming.job import StreamJob
+from paystrata.streaming.job import BATCH_SECONDS, StreamJob
 
 _HISTORY_SCHEMA = (
     "msg_partition bigint, msg_offset bigint, received_day date, received_at timestamp_ntz,"
@@ -23,25 +27,33 @@ _CONTENTS_SCHEMA = "received_day date, compaction bigint, next_batch bigint"
 
 
 class MessageHistory(StreamJob):
-    """Keeps all messages unchanged, and compacts them whenever it has caught up.
+    """Keeps all messages unchanged, in files of at most ``file_messages`` once compacted.
 
-    Beside a running stream, call ``compact`` now and then from one other thread or application. No
-    file gets more than ``file_messages`` messages.
+    It compacts whenever it has caught up, and in the background after every ``compact_every``
+    micro-batches, which by default is once an hour.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, file_messages: int = 2_000_000
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        file_messages: int = 2_000_000,
+        compact_every: int = HOUR // BATCH_SECONDS,
     ):
         super().__init__(spark, folder)
         self._landed = AppendTable(spark, f"{self.folder}/landed", _HISTORY_SCHEMA)
         self._compactions = FolderSeries(spark, f"{self.folder}/days/compaction=")
         self._file_messages = file_messages
+        self._compact_every = compact_every
+        self._compacting = Lock()
 
     def plan(self, messages: DataFrame) -> DataFrame:
         return messages.withColumn("received_day", F.col("received_at").cast("date"))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self._landed.append(rows, batch)
+        if (batch + 1) % self._compact_every == 0:
+            run_in_background(self.spark, self.compact)
 
     def catch_up(self, messages: DataFrame) -> None:
         super().catch_up(messages)
@@ -49,6 +61,15 @@ class MessageHistory(StreamJob):
 
     def compact(self) -> bool:
         """Merge what has landed into its days, and leave other days alone. False if nothing has."""
+        with self._compacting:
+            return self._compact()
+
+    def result(self) -> DataFrame:
+        holders, start = self._contents(self._compactions.next_number() - 1)
+        landed = self._landed.batch(*range(start, self._landed.batches.next_number()))
+        return self._read_days(holders).unionByName(landed)
+
+    def _compact(self) -> bool:
         number, end = self._compactions.next_number(), self._landed.batches.next_number()
         holders, start = self._contents(number - 1)
         if start == end:
@@ -69,11 +90,6 @@ class MessageHistory(StreamJob):
 
         return self._compactions.publish(number, write)
 
-    def result(self) -> DataFrame:
-        holders, start = self._contents(self._compactions.next_number() - 1)
-        landed = self._landed.batch(*range(start, self._landed.batches.next_number()))
-        return self._read_days(holders).unionByName(landed)
-
     def _contents(self, number: int) -> tuple[dict, int]:
         """As of a compaction: which compaction holds each day, and the first batch in none."""
         if number < 0:

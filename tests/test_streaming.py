@@ -8,6 +8,7 @@ from datetime import datetime
 from itertools import groupby
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -22,7 +23,16 @@ from paystrata.sources.register import current_holders, register_rows
 from paystrata.sources.tables import read_table
 from paystrata.sources.topic import message_records, stored_messages, streamed_messages, subscribe
 from paystrata.statements import sql_statement, with_typed_inputs
-from paystrata.streaming import alerts, balances, first_sightings, landing, outings, totals, windows
+from paystrata.streaming import (
+    alerts,
+    balances,
+    final_counts,
+    first_sightings,
+    landing,
+    outings,
+    totals,
+    windows,
+)
 from paystrata.streaming.client_records import ClientRecords
 from paystrata.streaming.final_counts import FinalCityCounts
 from paystrata.streaming.frequent_names import FrequentNames
@@ -54,7 +64,7 @@ STATED_JOBS = {
     ),
     windows.stream_hourly_city_windows: lambda spark, _: windows.HourlyCityWindows(spark),
     windows.stream_sliding_ten_days: lambda spark, _: windows.SlidingAccountWindows(spark),
-    topic_history_compaction: lambda spark, _: MessageHistory(spark),
+    topic_history_compaction: lambda spark, _: MessageHistory(spark, compact_every=2),
 }
 
 
@@ -252,6 +262,15 @@ def test_each_window_is_closed_once_and_what_comes_after_is_set_aside(spark, tmp
     assert [row.asDict() for row in job.late_messages.read().collect()] == [late]
 
 
+def test_keeping_up_closes_windows_as_the_stream_moves_on(spark, tmp_path, monkeypatch):
+    job, later = FinalCityCounts(spark), [arriving(1, "02:02:00")]
+    clock = SimpleNamespace(time=time.time, sleep=lambda _: deliver(tmp_path, [later.pop()]))
+    monkeypatch.setattr(final_counts, "time", clock)
+    with pytest.raises(IndexError):
+        job.keep_up(subscribe(spark, deliver(tmp_path, [arriving(0, "02:00:01")])))
+    assert_rows(job.closed.read(), [(datetime(2009, 3, 8, 2, 0), "Alba", 1)])
+
+
 def test_closed_open_and_late_payments_add_up_under_disorder(spark, awkward_data, tmp_path):
     job = FinalCityCounts(spark)
     counted = run_roughly(job, tmp_path, awkward_tables()["payment_messages"]).collect()
