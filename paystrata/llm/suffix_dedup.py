@@ -270,7 +270,8 @@ def _spans(windows: DataFrame, length: int) -> DataFrame:
         (F.col("start") + F.col("last") + length).alias("end"),
     )
     in_order = Window.partitionBy("text_id").orderBy("start")
-    opens = F.coalesce(F.col("start") > F.lag("end").over(in_order), F.lit(True))
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start") > reached, F.lit(True))
     numbered = covered.withColumn("opens", opens).withColumn(
         "span", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     )

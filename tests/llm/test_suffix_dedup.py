@@ -9,7 +9,7 @@ import pytest
 from paystrata.llm.jobs import repeated_passages
 from paystrata.llm.minimizers import minimizers
 from paystrata.llm.prefix_doubling import tied_suffixes
-from paystrata.llm.suffix_dedup import remove_repeats
+from paystrata.llm.suffix_dedup import _spans, remove_repeats
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     documents,
@@ -75,6 +75,12 @@ def test_matches_do_not_cross_documents(spark):
     assert not any(row.spans for row in remove_repeats(documents(spark, docs)).collect())
 
 
+def test_a_span_goes_on_past_windows_that_were_found_twice(spark):
+    found = [(1, 0, 0, 50), (1, 0, 10, 20), (1, 0, 250, 250), (1, 0, 451, 451)]
+    windows = spark.createDataFrame(found, ["text_id", "start", "first", "last"])
+    assert _spans(windows, 200).first().spans == [(0, 450), (451, 651)]
+
+
 def test_empty_table(spark):
     assert not remove_repeats(documents(spark, [])).collect()
 
