@@ -2,6 +2,8 @@ import html
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from paystrata.llm.html_extraction import extract_main_text, main_text
 from paystrata.llm.jobs import page_texts
@@ -17,6 +19,8 @@ from tests.llm.corpus import (
 FIRST, SECOND, ASIDE = prose(1, 70), prose(2, 90), prose(3, 60)
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in range(9)) + "</ul>"
 STORY = f"<h1>Headline</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>The end.</p>"
+SCRAPS = [f"<{end}{tag}>" for tag in "p li br h1 nav div main form".split() for end in ("", "/")]
+SCRAPS += ["<a href=x>", "<script>", "<!--", "-->", *"<>=&'\" \n", "&#x", "&nbsp;", "word"]
 STORY_TEXT = f"Headline\n\n{FIRST}\n\nShort.\n\n{SECOND}\n\nThe end."
 
 
@@ -62,6 +66,13 @@ def test_blocks_are_decoded_and_tidied(page, text):
     assert main_text(page) == text
 
 
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(SCRAPS), max_size=40).map("".join))
+def test_any_tag_soup_gives_tidy_blocks(page):
+    blocks = main_text(page).split("\n\n")
+    assert blocks == [""] or all(block and block == " ".join(block.split()) for block in blocks)
+
+
 def test_odd_rows(spark):
     long_text = prose(4, 300_000)
     pages = [(1, None), (2, ""), (None, STORY), (3, STORY), (3, STORY)]

@@ -2,12 +2,13 @@ import base64
 import hashlib
 import io
 import struct
+from itertools import product
 
 import pytest
 import zstandard
 
 from paystrata.llm import warc
-from paystrata.llm.warc_format import read_records, record_bytes
+from paystrata.llm.warc_format import dictionary_frame, read_records, record_bytes
 from tests.llm.corpus import in_any_order, prose, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
@@ -119,6 +120,16 @@ def test_a_file_cut_anywhere_is_reported():
         assert errors == [None, "the file ends inside a frame"]
 
 
+def test_no_changed_byte_crashes_the_reader_or_alters_a_record():
+    dictionary = zstandard.train_dictionary(512, [prose(n, 40).encode() for n in range(200)])
+    whole = dictionary_frame(dictionary) + frames(GOOD, GOOD, dictionary=dictionary)
+    for place, flipped in product(range(len(whole)), (1, 4, 32, 128, 255)):
+        damaged = bytearray(whole)
+        damaged[place] ^= flipped
+        records = read(bytes(damaged))
+        assert records and all(record.error or record.payload == b"hello" for record in records)
+
+
 def test_damage_fails_the_job_unless_it_is_to_be_listed(spark, tmp_path):
     (tmp_path / "a.warc.zst").write_bytes(frames(GOOD) + b"made-up rubbish")
     with pytest.raises(Exception, match="not a Zstandard frame"):
