@@ -7,37 +7,41 @@ on them alone. The essential postings are traversed in full. The others are prob
 first, only for vectors that can still beat the k-th score. The shards' lists are then merged.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.llm.arrays import flat_values, owners
 from paystrata.llm.frames import cogrouped, dealt, total
 
-# Vectors whose squared length stays below this have inner products that fit 64 bits with room.
-MAX_SQUARED_LENGTH = 2**61
+# Weights and scores beyond 64 bits count as this, or as its negative.
+LARGEST = 2**63 - 1
 
 _QUERIES_AT_ONCE = 256
 _SEGMENT_ROWS = 1024
-_NO_SCORE = -(2**62)
+_NO_SCORE = -LARGEST - 1
 _MATCHES = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
 
 
 def quantized(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     """Turn each ``embedding`` into ``terms`` (its dimensions) and ``weights`` (floor of scale * x).
 
-    Only ``vec_id`` is kept beside them. A vector is left out if it is null, has a null or
-    non-finite component, or reaches ``MAX_SQUARED_LENGTH``.
+    Only ``vec_id`` is kept beside them. A vector is left out if it is null, or has a null or
+    non-finite component.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda so_far, x: so_far + x * x)
-    return embeddings.where(squared_length < float(MAX_SQUARED_LENGTH)).select(
+
+    def weight(x: Column) -> Column:
+        return F.floor(F.least(F.greatest(x * scale, F.lit(-LARGEST)), F.lit(LARGEST)))
+
+    components = F.col("embedding").cast("array<double>")
+    return embeddings.where(F.forall(components, lambda x: F.abs(x) < math.inf)).select(
         "vec_id",
-        F.transform("embedding", lambda _, dimension: dimension).alias("terms"),
-        F.transform(scaled, lambda x: F.floor(x)).alias("weights"),
+        F.transform(components, lambda _, dimension: dimension).alias("terms"),
+        F.transform(components, weight).alias("weights"),
     )
 
 
@@ -138,16 +142,19 @@ def _by_term(vectors: pa.Table, terms: np.ndarray) -> np.ndarray:
 
 def _contenders(weights: np.ndarray, postings: np.ndarray, to_beat: np.ndarray):
     """The query, row and exact score wherever a row of the segment scores above ``to_beat``."""
+    if _product_bound(weights, postings) >= LARGEST / 4:
+        # Score bounds could overflow, so all terms are essential, and added as Python's integers.
+        scores = (weights.astype(object) @ postings).clip(-LARGEST, LARGEST).astype(np.int64)
+        query, row = np.nonzero(scores > to_beat[:, None])
+        return query, row, scores[query, row]
+
     highest, lowest = postings.max(axis=1, initial=0), postings.min(axis=1, initial=0)
     bounds = np.maximum(weights * highest, weights * lowest)
     weakest_first = np.lexsort((bounds, weights == 0))
     bounds = np.take_along_axis(bounds, weakest_first, axis=1)
     within_reach = np.pad(np.cumsum(bounds, axis=1), [(0, 0), (1, 0)])
-    is_optional = (
-        (within_reach[:, 1:] <= to_beat[:, None])
-        & (np.cumsum(bounds, axis=1, dtype=float) < 2 * MAX_SQUARED_LENGTH)
-        & (np.take_along_axis(weights, weakest_first, axis=1) != 0)
-    )
+    is_in_query = np.take_along_axis(weights, weakest_first, axis=1) != 0
+    is_optional = is_in_query & (within_reach[:, 1:] <= to_beat[:, None])
     n_optional = is_optional.sum(axis=1)
 
     essential = weights.copy()
@@ -172,6 +179,11 @@ def _contenders(weights: np.ndarray, postings: np.ndarray, to_beat: np.ndarray):
 
 def _exact_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """An integer matrix product, in fast floating point wherever that cannot round."""
-    if int(np.abs(left).sum(axis=1).max()) * int(np.abs(right).max(initial=0)) < 2**53:
+    if _product_bound(left, right) < 2**52:
         return (left.astype(float) @ right.astype(float)).astype(np.int64)
     return left @ right
+
+
+def _product_bound(left: np.ndarray, right: np.ndarray) -> float:
+    """No partial sum of the matrix product is further from 0 than this."""
+    return np.abs(left, dtype=float).sum(axis=1).max() * np.abs(right, dtype=float).max(initial=0)

@@ -63,7 +63,7 @@ def test_weak_terms_are_only_probed(monkeypatch):
 def test_odd_embeddings(spark):
     rows = [(0, [1.0, -0.01]), (0, [1.0, -0.01]), (1, [0.5]), (2, []), (3, [-1.0, 0.0] * 20_000)]
     rows += [(4, None), (5, [None, 1.0]), (6, [math.nan]), (7, [-math.inf])]
-    rows += [(8, [1e30]), (None, [1.0])]
+    rows += [(None, [1.0])]
     vectors = quantized(with_clashing_columns(spark.createDataFrame(rows, EMBEDDINGS), "terms"))
     found = top_matches(with_clashing_columns(vectors, "shard"), vectors.where("vec_id < 2"), 20)
     assert in_any_order(found.collect()) == [
@@ -77,6 +77,16 @@ def test_odd_embeddings(spark):
     ]
 
 
+def test_huge_components_take_part_and_scores_beyond_64_bits_saturate(spark):
+    rows = [(0, [1 / 64, 0.0]), (1, [2.0**50, 0.0]), (2, [-1e30, 1e30]), (3, [0.0, 1.0])]
+    vectors = quantized(spark.createDataFrame(rows, EMBEDDINGS))
+    found = top_matches(vectors, vectors.where("vec_id IN (1, 3)"), 3).orderBy("query_id", "rank")
+    assert [(row.vec_id, row.score) for row in found.collect()] == [
+        *[(0, 2**56), (3, 0), (2, -maxscore.LARGEST)],
+        *[(2, maxscore.LARGEST), (0, 0), (1, 0)],
+    ]
+
+
 def test_empty_tables(spark):
     vectors = spark.createDataFrame([(1, [0], [1]), (2, [0], [1])], VECTORS)
     assert not top_matches(vectors.limit(0), vectors, 3).collect()
