@@ -66,7 +66,7 @@ class WindowSizes:
         schema = "batch_start timestamp_ntz, n bigint"
         self._history = History(spark, folder, schema, "batch_start", self._add_up)
 
-    def survey(self, payments: DataFrame, number: int, *, looks_back: bool) -> MicroBatch:
+    def describe(self, payments: DataFrame, number: int, *, looks_back: bool) -> MicroBatch:
         """Describe the windows of a micro-batch, with their past if it ``looks_back``."""
         spans, revised = spans_of(self._add_up(self._ones(payments)), "batch_start", "n"), []
         if looks_back and number > 0 and spans:

@@ -90,7 +90,7 @@ class SpeedLayer(StreamJob):
             payments = accepted(rows)
             arrived = MicroBatch(batch, payments)
             if self._histories:
-                arrived = self._sizes.survey(payments, batch, looks_back=not self._values_only)
+                arrived = self._sizes.describe(payments, batch, looks_back=not self._values_only)
             steps = [partial(self._publish, task, arrived) for task in self.feeds]
             if self._histories and not self._values_only:
                 steps += [partial(self._remember, task, arrived) for task in self._histories]
