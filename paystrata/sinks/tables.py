@@ -56,7 +56,7 @@ class _BatchTable:
         return conform(self._reader().parquet(*paths), self.schema)
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.schema(self.schema).option("basePath", self.root)
+        return self.spark.read.schema(f"{self.schema}, batch string").option("basePath", self.root)
 
 
 class AppendTable(_BatchTable):
@@ -75,7 +75,7 @@ class AppendTable(_BatchTable):
         if not self.batches.has(first_batch):
             return no_rows(self.spark, self.schema)
         rows = self._reader().parquet(self.batches.pattern)
-        return conform(rows.where(f"batch >= {first_batch:d}"), self.schema)
+        return conform(rows.where(f"bigint(batch) >= {first_batch:d}"), self.schema)
 
 
 class SnapshotTable(_BatchTable):

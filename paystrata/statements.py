@@ -11,8 +11,7 @@ from importlib.resources import files
 def sql_statement(job: Callable) -> str | None:
     """A complete query over views named after the input tables; None if the job has no SQL."""
     package = job.__module__.rpartition(".")[0]
-    statement = files(package) / f"{job.__name__}.sql"
-    if not statement.is_file():
+    if not package or not (statement := files(package) / f"{job.__name__}.sql").is_file():
         return None
     return with_typed_inputs(statement.read_text(encoding="utf-8"))
 
