@@ -4,7 +4,7 @@ A *window* is a string of the threshold length. Ranking a suffix for every byte
 corpus a hundred times over, so suffixes are sampled by content, which loses no repeat:
 
 1. A window with a sample that is unique in the corpus is unique. The *stretches* of text in which
-   windows may repeat are cut out; for most corpora that is a small part.
+   windows may repeat are cut out, and only they go on.
 2. Each window has an *anchor* near its start, at the same offset in equal windows. The strings
    from one anchor to the next are the symbols of a shorter text.
 3. Prefix doubling ranks the suffixes at the anchors, until each is unique or as deep as all windows
@@ -14,13 +14,13 @@ corpus a hundred times over, so suffixes are sampled by content, which loses no
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.llm.arrays import flat_bytes, merged_spans, pieces
@@ -29,6 +29,7 @@ from paystrata.llm.frames import (
     SPANS,
     Carried,
     dealt,
+    distilled,
     group_count,
     staged,
     total,
@@ -60,31 +61,30 @@ def remove_repeats(
     """
     if length < 2:
         raise ValueError("length must be at least 2")
-    carried = Carried(docs, text=F.col("text"))
-    texts = distinct_texts(carried.rows.where(F.octet_length("text") >= length))
+    carried = Carried(docs, "text")
+    find = partial(_repeated_spans, carried.rows, length, piece_bytes, family_limit)
+    found = with_text_results(carried.rows, distilled(docs.sparkSession, find, "spans"))
+    found = found.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
+    cut = found.withColumn("kept", without_spans(utf8_bytes("text"), F.col("spans")))
+    return carried.restore(cut, "spans", "kept")
+
+
+def _repeated_spans(rows: DataFrame, length: int, piece_bytes: int, family_limit: int) -> DataFrame:
+    """The ``digest`` and the ``spans`` of each distinct text that has any."""
+    texts = distinct_texts(rows.where(F.octet_length("text") >= length))
     stretches = _suspect_stretches(texts, length, piece_bytes)
-    suffixes = _sampled_suffixes(stretches, length)
-    bundles = tied_suffixes(suffixes).join(
-        suffixes.where("first <= last").drop("depth"), ["sequence", "position"]
-    )
-    bundles = bundles.select(*_BUNDLE, "content", F.xxhash64("depth", "rank").alias("family"))
+    bundles = distilled(rows.sparkSession, partial(_bundles, stretches, length), "bundles")
     windows = reduce(DataFrame.union, _repeated_windows(bundles, stretches, length, family_limit))
-
     spans = _spans(windows.join(stretches.drop("bytes"), "sequence"), length)
     whole = F.array(F.struct(F.lit(0), "n_bytes")).cast(SPANS)
-    per_text = texts.join(spans, "text_id", "left").select(
-        "digest", F.when(F.col("copies") > 1, whole).otherwise(F.col("spans")).alias("spans")
-    )
-    found = with_text_results(carried.rows, staged(per_text.dropna(), "spans"))
-    found = found.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
-    cut = found.withColumn("kept", without_spans(utf8_bytes("text"), F.col("spans")))
-    return carried.restore(cut, "spans", "kept")
+    removed = F.when(F.col("copies") > 1, whole).otherwise(F.col("spans")).alias("spans")
+    return texts.join(spans, "text_id", "left").select("digest", removed).dropna()
 
 
 def _suspect_stretches(texts: DataFrame, length: int, piece_bytes: int) -> DataFrame:
     """The ``bytes`` at ``start`` of a text that cover a run of windows which may be repeated."""
     starts = F.sequence(F.lit(0), (F.col("n_bytes") - length).cast("int"), F.lit(piece_bytes))
-    piece = F.substr(F.col("text").cast("binary"), F.col("start") + 1, F.lit(piece_bytes + length - 1))
+    piece = F.substr(utf8_bytes("text"), F.col("start") + 1, F.lit(piece_bytes + length - 1))
     cut_up = texts.select("text_id", "text", F.explode(starts).alias("start"))
     exchange = Exchange(
         cut_up.select("text_id", "start", piece.alias("bytes")),
@@ -126,8 +126,16 @@ def _anchoring(length: int) -> tuple[int, int]:
     return gram, max((length - gram) // 3, 1)
 
 
+def _bundles(stretches: DataFrame, length: int) -> DataFrame:
+    """The bundles whose anchors tie with another, each with its ``family``."""
+    suffixes = _sampled_suffixes(stretches, length)
+    with_windows = suffixes.where("first <= last").drop("depth")
+    tied = tied_suffixes(suffixes).join(with_windows, ["sequence", "position"])
+    return tied.select(*_BUNDLE, "content", F.xxhash64("depth", "rank").alias("family"))
+
+
 def _sampled_suffixes(stretches: DataFrame, length: int) -> DataFrame:
-    """Per anchor: its suffix for ``tied_suffixes``, its bundle, and a hash of that's ``content``."""
+    """Per anchor: its suffix for ``tied_suffixes``, and its bundle with a ``content`` hash."""
     gram, width = _anchoring(length)
     # The farthest start, from an anchor, that still chooses inside all windows of that anchor.
     look_ahead = length - 2 * width - gram + 2
@@ -143,6 +151,7 @@ def _sampled_suffixes(stretches: DataFrame, length: int) -> DataFrame:
 
         row, first, last, raw = row[chosen], first[chosen], last[chosen], data.tobytes()
         extents = zip(first.tolist(), (last + length).tolist())
+        contents = [xxhash.xxh3_128_digest(raw[start:end]) for start, end in extents]
         return pa.record_batch(
             {
                 "sequence": batch["sequence"].take(row),
@@ -152,7 +161,7 @@ def _sampled_suffixes(stretches: DataFrame, length: int) -> DataFrame:
                 "anchor": (anchors[chosen] - bounds[row]).astype(np.int32),
                 "first": (first - bounds[row]).astype(np.int32),
                 "last": (last - bounds[row]).astype(np.int32),
-                "content": pa.array([xxhash.xxh3_128_digest(raw[a:b]) for a, b in extents], pa.binary()),
+                "content": pa.array(contents, pa.binary()),
             }
         )
 
@@ -173,13 +182,12 @@ def _repeated_windows(
     """Tables of a ``sequence`` and the ``first`` and ``last`` repeated window of a bundle."""
     _, width = _anchoring(length)
     while True:
-        bundles = staged(bundles, "bundles")
         variants = bundles.groupBy("family", "content").agg(
             F.count("*").alias("copies"), *[F.first(name).alias(name) for name in _BUNDLE]
         )
         variants = staged(variants, "variants")
         settled = bundles.join(variants.where("copies > 1"), ["family", "content"], "left_semi")
-        yield settled.select("sequence", "first", "last")
+        yield staged(settled.select("sequence", "first", "last"), "windows")
 
         families = variants.groupBy("family").agg(
             F.count("*").alias("n_variants"), F.min("copies").alias("fewest")
@@ -194,7 +202,7 @@ def _repeated_windows(
         if largest <= family_limit or width == 1:
             return
         width = -(-width // _NARROWING)
-        bundles = _narrowed(unsettled.where(is_crowded), width, length)
+        bundles = staged(_narrowed(unsettled.where(is_crowded), width, length), "bundles")
 
 
 def _narrowed(bundles: DataFrame, width: int, length: int) -> DataFrame:
@@ -216,7 +224,7 @@ def _narrowed(bundles: DataFrame, width: int, length: int) -> DataFrame:
     return narrow.select(*_BUNDLE, F.unhex(F.sha2(_extent(length), 256)).alias("content"), "family")
 
 
-def _extent(length: int):
+def _extent(length: int) -> Column:
     """The bytes of all windows of a bundle."""
     return F.substr("bytes", F.col("first") + 1, F.col("last") - F.col("first") + length)
 
