@@ -12,7 +12,11 @@ from paystrata.workspace import new_folder
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
-_FREEING_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STAGING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Staged tables compress so well that Spark would broadcast them far beyond its size limit.
+    "spark.sql.sources.fileCompressionFactor": "8",
+}
 _scratch_folder: ContextVar[str] = ContextVar("scratch_folder")
 
 
@@ -123,6 +127,7 @@ def _new_table(spark: SparkSession, label: str) -> str:
 
 
 def _staged_at(rows: DataFrame, path: str) -> DataFrame:
-    with preferring(rows.sparkSession, _FREEING_SHUFFLE_FILES):
-        rows.write.parquet(path, compression="zstd")
+    with preferring(rows.sparkSession, _STAGING_SETTINGS):
+        # Ids, hashes and texts hardly repeat, so building dictionaries of them is wasted work.
+        rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

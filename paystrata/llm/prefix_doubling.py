@@ -1,6 +1,6 @@
 """Ranking suffixes by distributed prefix doubling, discarding those that turn out unique.
 
-A suffix is a ``position`` in a ``sequence`` of symbols. Its rank over ``2h`` symbols follows from
+A suffix is a ``position`` with its first ``symbol``. Its rank over ``2h`` symbols follows from
 its own rank over ``h`` symbols and that of the suffix ``h`` further on (Manber and Myers, 1993). A
 suffix whose rank no other has can never tie again, nor can one that leads into it, so both leave
 the computation (Dementiev, Kärkkäinen, Mehnert and Sanders, 2008).
@@ -16,15 +16,13 @@ from pyspark.sql import functions as F
 
 from paystrata.llm.frames import staged
 
-_SUFFIX = ["sequence", "position", "depth"]
-
 
 def tied_suffixes(suffixes: DataFrame) -> DataFrame:
-    """Rank each suffix (``sequence``, ``position``, ``symbol``) by its first ``depth`` symbols.
+    """Rank the suffix at each ``position`` of a stored table by its first ``depth`` symbols.
 
-    ``position + depth`` must not fall along a sequence, and ``suffixes`` should be a stored table.
-    Returns ``sequence``, ``position``, ``depth`` and ``rank``. Suffixes of one depth are in the
-    order of their ranks, and equal exactly if these are. Those that equal no other may be missing.
+    ``position + depth`` must not fall from one row to the next. Returns ``position``, ``depth`` and
+    ``rank``. Suffixes of one depth are in the order of their ranks, and equal exactly if these are.
+    Those that equal no other may be missing.
     """
     ranks, reach = _reranked(suffixes, ["symbol"]), 1
     finished = [ranks.where(F.col("depth") == 1)]
@@ -35,9 +33,9 @@ def tied_suffixes(suffixes: DataFrame) -> DataFrame:
             {"offset": offset, "later": F.col("position") + offset}
         )
         tails = ranks.where(F.col("depth") >= reach).select(
-            "sequence", F.col("position").alias("later"), F.col("rank").alias("later_rank")
+            F.col("position").alias("later"), F.col("rank").alias("later_rank")
         )
-        pairs = staged(heads.join(tails, ["sequence", "later"]).drop("later"), "rank-pairs")
+        pairs = staged(heads.join(tails, "later").drop("later"), "rank-pairs")
         ranks, reach = _reranked(pairs, ["rank", "later_rank", "offset"]), 2 * reach
         finished.append(ranks.where(F.col("depth") <= reach))
     return reduce(DataFrame.union, finished)
@@ -47,5 +45,5 @@ def _reranked(suffixes: DataFrame, key: list[str]) -> DataFrame:
     """Sort the keys that occur more than once, and give each suffix the ``rank`` of its key."""
     repeated = suffixes.groupBy(*key).count().where(F.col("count") > 1)
     in_order = repeated.orderBy(*key).select(*key, F.monotonically_increasing_id().alias("place"))
-    ranked = suffixes.join(in_order, key).select(*_SUFFIX, F.col("place").alias("rank"))
+    ranked = suffixes.join(in_order, key).select("position", "depth", F.col("place").alias("rank"))
     return staged(ranked, "ranks")

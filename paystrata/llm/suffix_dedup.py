@@ -41,7 +41,7 @@ from paystrata.llm.prefix_doubling import tied_suffixes
 from paystrata.llm.texts import distinct_texts, with_text_results
 
 # Where a bundle is: its stretch, its anchor, and the starts of its first and last window.
-_BUNDLE = ["sequence", "anchor", "first", "last"]
+_BUNDLE = ["stretch", "anchor", "first", "last"]
 _BUNDLES_PER_TASK = 2**16
 _NARROWING = 8
 
@@ -75,7 +75,7 @@ def _repeated_spans(rows: DataFrame, length: int, piece_bytes: int, family_limit
     stretches = _suspect_stretches(texts, length, piece_bytes)
     bundles = distilled(rows.sparkSession, partial(_bundles, stretches, length), "bundles")
     windows = reduce(DataFrame.union, _repeated_windows(bundles, stretches, length, family_limit))
-    spans = _spans(windows.join(stretches.drop("bytes"), "sequence"), length)
+    spans = _spans(windows.join(stretches.drop("bytes"), "stretch"), length)
     whole = F.array(F.struct(F.lit(0), "n_bytes")).cast(SPANS)
     removed = F.when(F.col("copies") > 1, whole).otherwise(F.col("spans")).alias("spans")
     return texts.join(spans, "text_id", "left").select("digest", removed).dropna()
@@ -117,7 +117,7 @@ def _suspect_stretches(texts: DataFrame, length: int, piece_bytes: int) -> DataF
     grades = staged(exchange.grades(exchange.tallies(tally, abridged=True)), "sample-grades")
     stretches = exchange.revisit(grades, cut_out, "text_id bigint, start bigint, bytes binary")
     stretches = stretches.sortWithinPartitions("text_id", "start")
-    return staged(stretches.withColumn("sequence", F.monotonically_increasing_id()), "stretches")
+    return staged(stretches.withColumn("stretch", F.monotonically_increasing_id()), "stretches")
 
 
 def _anchoring(length: int) -> tuple[int, int]:
@@ -130,7 +130,7 @@ def _bundles(stretches: DataFrame, length: int) -> DataFrame:
     """The bundles whose anchors tie with another, each with its ``family``."""
     suffixes = _sampled_suffixes(stretches, length)
     with_windows = suffixes.where("first <= last").drop("depth")
-    tied = tied_suffixes(suffixes).join(with_windows, ["sequence", "position"])
+    tied = tied_suffixes(suffixes).join(with_windows, "position")
     return tied.select(*_BUNDLE, "content", F.xxhash64("depth", "rank").alias("family"))
 
 
@@ -146,16 +146,15 @@ def _sampled_suffixes(stretches: DataFrame, length: int) -> DataFrame:
         row, first, last = _windows_of(anchors, firsts, bounds, length)
         farthest = np.minimum(anchors + look_ahead, bounds[row + 1] - width - gram + 1)
         depth = firsts.searchsorted(farthest, side="right") - 1 - np.arange(len(anchors))
-        position = np.arange(len(anchors)) - (firsts.searchsorted(bounds, side="right") - 1)[row]
-        chosen = np.flatnonzero((depth > 0) & (position >= 0))
+        # Starts before a stretch, and near its end, choose anchors that are none of its own.
+        chosen = np.flatnonzero((depth > 0) & (last >= bounds[row]))
 
         row, first, last, raw = row[chosen], first[chosen], last[chosen], data.tobytes()
         extents = zip(first.tolist(), (last + length).tolist())
         contents = [xxhash.xxh3_128_digest(raw[start:end]) for start, end in extents]
         return pa.record_batch(
             {
-                "sequence": batch["sequence"].take(row),
-                "position": position[chosen].astype(np.int32),
+                "stretch": batch["stretch"].take(row),
                 "depth": depth[chosen].astype(np.int32),
                 "symbol": _strings(data, anchors[chosen], anchors[chosen + 1]),
                 "anchor": (anchors[chosen] - bounds[row]).astype(np.int32),
@@ -170,16 +169,17 @@ def _sampled_suffixes(stretches: DataFrame, length: int) -> DataFrame:
             yield from (sample(batch[piece]) for piece in pieces(batch["bytes"]))
 
     schema = (
-        "sequence bigint, position int, depth int, symbol binary,"
-        " anchor int, first int, last int, content binary"
+        "stretch bigint, depth int, symbol binary, anchor int, first int, last int, content binary"
     )
-    return staged(stretches.select("sequence", "bytes").mapInArrow(sample_all, schema), "suffixes")
+    sampled = stretches.select("stretch", "bytes").mapInArrow(sample_all, schema)
+    # The anchors of a stretch come in one run, and so get consecutive numbers.
+    return staged(sampled.withColumn("position", F.monotonically_increasing_id()), "suffixes")
 
 
 def _repeated_windows(
     bundles: DataFrame, stretches: DataFrame, length: int, family_limit: int
 ) -> Iterator[DataFrame]:
-    """Tables of a ``sequence`` and the ``first`` and ``last`` repeated window of a bundle."""
+    """Tables of a ``stretch`` and the ``first`` and ``last`` repeated window of a bundle."""
     _, width = _anchoring(length)
     while True:
         variants = bundles.groupBy("family", "content").agg(
@@ -187,7 +187,7 @@ def _repeated_windows(
         )
         variants = staged(variants, "variants")
         settled = bundles.join(variants.where("copies > 1"), ["family", "content"], "left_semi")
-        yield staged(settled.select("sequence", "first", "last"), "windows")
+        yield staged(settled.select("stretch", "first", "last"), "windows")
 
         families = variants.groupBy("family").agg(
             F.count("*").alias("n_variants"), F.min("copies").alias("fewest")
@@ -196,7 +196,7 @@ def _repeated_windows(
         n_open, largest = families.agg(F.sum("n_variants"), F.max("n_variants")).first()
         if not n_open:
             return
-        unsettled = variants.join(families, "family").join(stretches, "sequence")
+        unsettled = variants.join(families, "family").join(stretches, "stretch")
         is_crowded = (F.col("n_variants") > family_limit) & F.lit(width > 1)
         yield _compared(unsettled.where(~is_crowded), n_open, length)
         if largest <= family_limit or width == 1:
@@ -248,12 +248,12 @@ def _compared(bundles: DataFrame, n_bundles: int, length: int) -> DataFrame:
             _, places, counts = np.unique(pairs, return_inverse=True, return_counts=True)
             tied = rows[counts[places] > 1]
             earliest[tied], latest[tied] = start[tied], np.maximum(latest[tied], start[tied])
-        found = pa.table({"sequence": table["sequence"], "first": earliest, "last": latest})
+        found = pa.table({"stretch": table["stretch"], "first": earliest, "last": latest})
         return found.filter(earliest <= latest)
 
     task = dealt(group_count(bundles, n_bundles, _BUNDLES_PER_TASK), "family")
     tasks = bundles.select(*_BUNDLE, _extent(length).alias("bytes"), task.alias("task"))
-    return tasks.groupBy("task").applyInArrow(compare, "sequence bigint, first int, last int")
+    return tasks.groupBy("task").applyInArrow(compare, "stretch bigint, first int, last int")
 
 
 class _PrefixRanks:

@@ -87,8 +87,8 @@ def test_empty_table(spark):
 
 def test_ranks_order_the_suffixes_that_tie(spark):
     text = "".join(random.Random(1).choices("ab", k=120))
-    rows = [(0, place, symbol, min(7, len(text) - place)) for place, symbol in enumerate(text)]
-    table = spark.createDataFrame(rows, "sequence int, position int, symbol string, depth int")
+    rows = [(place, symbol, min(7, len(text) - place)) for place, symbol in enumerate(text)]
+    table = spark.createDataFrame(rows, "position int, symbol string, depth int")
     ranked = tied_suffixes(table).where("depth = 7").orderBy("rank").collect()
     counts = Counter(text[position : position + 7] for position in range(len(text)))
     prefixes = [text[row.position : row.position + 7] for row in ranked]
