@@ -64,6 +64,12 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def sorted_set(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; for many, sorting beats the hashing of ``np.unique``."""
+    values = np.sort(values)
+    return values[run_bounds(values)[:-1]]
+
+
 def merged_spans(starts: np.ndarray, ends: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
     """Unite the sorted spans that overlap or touch and have one owner: starts, ends and owners."""
     reach = np.maximum.accumulate(ends)

@@ -6,9 +6,8 @@ by its own Krichevsky-Trofimov estimate and half by its children, which averages
 prune the tree. A prediction mixes the estimates on the path from a leaf to the root, each by the
 share that it has in its node's explanation.
 
-A *gram* is a context and the byte after it in one integer, with the latest byte of the context
-highest and the following byte lowest. A *node* is the decision above the context, so that shifting
-out one byte leads to its parent.
+A *gram* is a context and the byte after it in one integer, with the oldest byte lowest. A *node* is
+the decision above the context, so that shifting out one byte leads to its parent.
 """
 
 import math
@@ -43,8 +42,9 @@ class Level(NamedTuple):
 
 def decision(grams: np.ndarray, depth: int, place: int) -> tuple[np.ndarray, np.ndarray]:
     """The leaf and the outcome of the decision on each gram's bit at ``place``, highest first."""
-    known_bits = (grams & 255 | 256) >> (8 - place)
-    return known_bits << 8 * depth | grams >> 8, (grams >> (7 - place) & 1).astype(bool)
+    byte, context = np.divmod(grams, 256**depth)
+    known_bits = (byte | 256) >> (8 - place)
+    return known_bits << 8 * depth | context, (byte >> (7 - place) & 1).astype(bool)
 
 
 def leaves(nodes: np.ndarray, bits: np.ndarray, counts: np.ndarray) -> tuple[Level, np.ndarray]:

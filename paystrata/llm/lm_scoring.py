@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.llm.arrays import owners, pieces, ranges, run_bounds, summed
+from paystrata.llm.arrays import bounds_of, pieces, run_bounds, sorted_set, summed
 from paystrata.llm.context_tree import crown_mixture, decision, leaves, parents, weighed
 from paystrata.llm.exchange import Exchange, LookUp
 from paystrata.llm.frames import Carried, cogrouped, dealt, distilled, group_count, staged, total
@@ -90,11 +90,12 @@ def _text_scores(rows: DataFrame, depth: int) -> DataFrame:
     replies = staged(exchange.values(tallies, model), "replies")
 
     def score(chunk: pa.Table, look_up: LookUp) -> pa.Table:
-        keys, _ = _tally(chunk, depth)
+        parts = [piece for _, piece in _in_pieces(chunk, depth)]
+        keys = sorted_set(np.concatenate([k for part in parts for k in (part.grams, part.tokens)]))
         values = look_up(keys)
         scored = [
-            _scores(words, keys, values, depth, train_tokens, vocabulary)
-            for _, words in _in_pieces(chunk, depth)
+            part.scores(lambda own: values[keys.searchsorted(own)], train_tokens, vocabulary)
+            for part in parts
         ]
         return pa.concat_tables(scored).append_column("digest", chunk["digest"])
 
@@ -104,7 +105,7 @@ def _text_scores(rows: DataFrame, depth: int) -> DataFrame:
 
 def _code_lengths(grams: DataFrame, n_grams: int, depth: int) -> DataFrame:
     """From each gram's ``key`` and ``count`` to its code length as ``value``."""
-    subtree = F.shiftright("key", 8 * _SUBTREE_LEVELS)
+    subtree = F.shiftright(F.col("key") % 256**depth, 8 * (_SUBTREE_LEVELS - 1))
     grams = grams.withColumn("task", dealt(group_count(grams, n_grams, _GRAMS_PER_TASK), subtree))
 
     def weigh_subtrees(counted: pa.Table) -> pa.Table:
@@ -157,77 +158,71 @@ def _climb(counted: pa.Table, depth: int) -> Iterator[tuple]:
         yield level, places, bits, probabilities
 
 
-def _in_pieces(chunk: pa.Table, depth: int) -> Iterator[tuple[slice, Words]]:
-    texts = chunk["text"]
-    for piece in pieces(texts, 2 ** _text_bits(depth)):
-        yield piece, split_words(texts[piece])
-
-
-def _text_bits(depth: int) -> int:
-    """The bits that a gram leaves free for the number of its text."""
-    return min(63 - 8 * (depth + 1), 16)
+class _Piece:
+    """The grams and tokens of a few texts."""
+
+    def __init__(self, texts: pa.ChunkedArray, depth: int):
+        words = split_words(texts)
+        self.grams, self._runs, self._gram_text = _sorted_grams(words, depth)
+        hashed = (words.vocabulary >> np.uint64(2)).astype(np.int64) | _END_TOKEN | 1
+        self.tokens = np.append(hashed, _END_TOKEN)
+        self._entries = np.insert(words.entries, words.bounds[1:], len(hashed))
+        self._n_tokens = np.diff(words.bounds) + 1
+
+    def counts(self, lessons: np.ndarray) -> list[np.ndarray]:
+        """How often the grams and the tokens are learned, if each text is learned so often."""
+        of_tokens = np.bincount(self._entries, np.repeat(lessons, self._n_tokens))
+        return [np.add.reduceat(lessons[self._gram_text], self._runs[:-1]), of_tokens]
+
+    def scores(self, value_of: LookUp, train_tokens: int, vocabulary: int) -> pa.Table:
+        """The results per text, given the code lengths of grams and the counts of tokens."""
+        lengths = np.repeat(value_of(self.grams) * _BIT_UNIT, np.diff(self._runs))
+        bits, counts = np.bincount(self._gram_text, lengths), value_of(self.tokens)
+        log_shares = np.log10((counts + 0.5) / (train_tokens + 0.5 * (vocabulary + 1)))
+        firsts = bounds_of(self._n_tokens)[:-1]
+        return pa.table(
+            {
+                "n_tokens": self._n_tokens,
+                "n_known": np.add.reduceat((counts > 0)[self._entries], firsts, dtype=np.int64),
+                "train_tokens": np.full(len(firsts), train_tokens),
+                "base_score": np.add.reduceat(log_shares[self._entries], firsts),
+                "score": -bits * np.log10(2),
+                "bits_per_byte": bits / np.bincount(self._gram_text),
+            }
+        )
+
+
+def _in_pieces(chunk: pa.Table, depth: int) -> Iterator[tuple[slice, _Piece]]:
+    for rows in pieces(chunk["text"], most_rows=2 ** min(_spare_bits(depth), 16)):
+        yield rows, _Piece(chunk["text"][rows], depth)
 
 
 def _tally(chunk: pa.Table, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """All grams and tokens of a chunk with their counts in training, which may be 0."""
-    lessons = chunk["lessons"].to_numpy()
-    tallies = [(np.array([_END_TOKEN]), lessons.sum(keepdims=True))]
-    for piece, words in _in_pieces(chunk, depth):
-        grams, runs, text = _grams(words, depth)
-        tallies.append((grams, np.add.reduceat(lessons[piece][text], runs[:-1])))
-        tallies.append(summed(_tokens(words), lessons[piece][owners(words.bounds)])[:2])
-        if len(tallies) > 8 or piece.stop == len(chunk):
-            tallies = [summed(*map(np.concatenate, zip(*tallies)))[:2]]
-    return tallies[0]
+    lessons, keys, counts = chunk["lessons"].to_numpy(), [], []
+    for rows, piece in _in_pieces(chunk, depth):
+        keys += [piece.grams, piece.tokens]
+        counts += piece.counts(lessons[rows])
+    return summed(np.concatenate(keys), np.concatenate(counts))[:2]
 
 
-def _tokens(words: Words) -> np.ndarray:
-    return (words.hashes >> np.uint64(2)).astype(np.int64) | _END_TOKEN | 1
+def _spare_bits(depth: int) -> int:
+    """The bits of 64 that a gram leaves free."""
+    return 64 - 8 * (depth + 1)
 
 
-def _grams(words: Words, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sorted_grams(words: Words, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct grams in order, and for each a run of the texts that hold it, with repeats."""
-    bounds = words.offsets[words.bounds]
-    sizes, numbers = np.diff(bounds) + 1, np.arange(len(bounds) - 1)
+    bounds, spare = words.offsets[words.bounds], _spare_bits(depth)
+    sizes, numbers = np.diff(bounds) + depth, np.arange(len(bounds) - 1, dtype=np.uint64)
     # End marks before a text are its first context, so that none reaches into another text.
     stream = np.pad(np.insert(words.spelling, np.repeat(bounds, depth), _END_BYTE), (0, 8))
-    eight_bytes = np.ndarray(len(stream) - 7, "<i8", stream, strides=(1,))
-    windows = eight_bytes[ranges(bounds[:-1] + depth * numbers, sizes)]
-
-    bits = _text_bits(depth)
-    packed = (windows & 256**depth - 1) << 8 | windows >> 8 * depth & 255
-    packed <<= bits
+    packed = np.ndarray(sizes.sum(), "<u8", stream, strides=(1,)) << spare
     packed |= np.repeat(numbers, sizes)
+    # Of the marks after a text only the first is its own.
+    packed = np.delete(packed, (np.cumsum(sizes)[:, None] - np.arange(1, depth)).ravel())
     packed.sort()
-    runs = run_bounds(packed >> bits)
-    return packed[runs[:-1]] >> bits, runs, packed & 2**bits - 1
-
-
-def _scores(
-    words: Words,
-    keys: np.ndarray,
-    values: np.ndarray,
-    depth: int,
-    train_tokens: int,
-    vocabulary: int,
-) -> pa.Table:
-    n_texts = len(words.bounds) - 1
-    grams, runs, text = _grams(words, depth)
-    lengths = np.repeat(values[keys.searchsorted(grams)], np.diff(runs))
-    bits = np.bincount(text, lengths, n_texts) * _BIT_UNIT
-
-    tokens = np.concatenate([_tokens(words), np.full(n_texts, _END_TOKEN)])
-    token_text = np.concatenate([owners(words.bounds), np.arange(n_texts)])
-    distinct, places = np.unique(tokens, return_inverse=True)
-    counts = values[keys.searchsorted(distinct)][places]
-    log_shares = np.log10((counts + 0.5) / (train_tokens + 0.5 * (vocabulary + 1)))
-    return pa.table(
-        {
-            "n_tokens": np.diff(words.bounds) + 1,
-            "n_known": np.bincount(token_text[counts > 0], minlength=n_texts),
-            "train_tokens": np.full(n_texts, train_tokens),
-            "base_score": np.bincount(token_text, log_shares),
-            "score": -bits * np.log10(2),
-            "bits_per_byte": bits / np.bincount(text),
-        }
-    )
+    texts = (packed & 2**spare - 1).astype(np.uint16)
+    packed >>= spare
+    runs = run_bounds(packed)
+    return packed[runs[:-1]].astype(np.int64), runs, texts

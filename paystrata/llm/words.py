@@ -19,6 +19,8 @@ class Words(NamedTuple):
 
     bounds: np.ndarray  # the first word of each text
     hashes: np.ndarray
+    vocabulary: np.ndarray  # the distinct hashes
+    entries: np.ndarray  # the place of each word in ``vocabulary``
     spelling: np.ndarray  # all words, each followed by one space
     offsets: np.ndarray  # where each word begins in ``spelling``
     origins: np.ndarray  # the byte of its own text at which each word begins
@@ -59,8 +61,8 @@ def split_words(texts: pa.Array | pa.ChunkedArray, separators: bytes = WHITE_SPA
     spelling, offsets = normal[in_word | after_word], bounds_of(ends - starts + 1)
 
     coded = binary_array(spelling, offsets).dictionary_encode()
-    vocabulary = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
+    distinct, entries = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
+    vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     bounds = np.searchsorted(starts, text_bounds)
     origins = starts - np.repeat(text_bounds[:-1], np.diff(bounds))
-    return Words(bounds, hashes[coded.indices.to_numpy()], spelling, offsets, origins)
+    return Words(bounds, vocabulary[entries], vocabulary, entries, spelling, offsets, origins)
