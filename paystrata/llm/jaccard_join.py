@@ -11,16 +11,16 @@ text whose rarest shingles are all its own is in none.
 """
 
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from paystrata.llm.arrays import bounds_of, flat_values, list_array, owners, run_bounds
+from paystrata.llm.arrays import bounds_of, flat_values, list_array, owners, run_bounds, sorted_set
 from paystrata.llm.exchange import Exchange, LookUp
-from paystrata.llm.frames import Carried, cogrouped, dealt, group_count, staged, total
+from paystrata.llm.frames import Carried, cogrouped, dealt, distilled, group_count, staged, total
 from paystrata.llm.jaccard_space import LEAST_PROGRESS, PIVOT_CANDIDATES, Members, overlaps, unite
 from paystrata.llm.texts import distinct_texts, text_digest, with_text_results
 from paystrata.llm.words import split_words
@@ -55,8 +55,8 @@ def similar_documents(
     An empty table gives an empty result.
     """
     carried = Carried(docs, "doc_id", "text")
-    groups = _text_groups(carried.rows, width, threshold, count_links, task_load)
-    found = with_text_results(carried.rows, groups)
+    group = partial(_text_groups, carried.rows, width, threshold, count_links, task_load)
+    found = with_text_results(carried.rows, distilled(docs.sparkSession, group, "text-groups"))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     results = ["n_shingles", "component_id", *["n_links"] * count_links]
     return carried.restore(found.withColumn("component_id", component), *results)
@@ -70,7 +70,8 @@ def drop_similar_documents(
     Exactly one stays even if rows repeat or have no id. Null and blank texts all stay.
     """
     carried = Carried(docs, "doc_id", "text")
-    groups = _text_groups(carried.rows, width, threshold, False, task_load)
+    group = partial(_text_groups, carried.rows, width, threshold, False, task_load)
+    groups = distilled(docs.sparkSession, group, "text-groups")
     firsts = groups.where("is_first AND n_shingles > 0").select(
         F.struct("digest", F.col("component_id").alias("doc_id")).alias("identity")
     )
@@ -154,8 +155,7 @@ def _distinct_shingles(chunk: pa.Table, width: int) -> tuple[np.ndarray, np.ndar
     words = split_words(chunk["text"])
     firsts, hashes = words.shingles(width)
     shingles, places = np.unique(hashes.view(np.int64), return_inverse=True)
-    holdings = np.sort(owners(words.bounds)[firsts] << 32 | places)
-    holdings = holdings[run_bounds(holdings)[:-1]]
+    holdings = sorted_set(owners(words.bounds)[firsts] << 32 | places)
     return shingles, holdings.searchsorted(np.arange(len(chunk) + 1) << 32), holdings & 2**32 - 1
 
 
@@ -201,10 +201,10 @@ class _RegionJoin:
                 dense.append(sized.where(~is_small & ~has_shrunk))
             members = self._divided(sized.where(~is_small & has_shrunk)) if in_others else None
 
-        found = self._joined_whole(_stacked(small), small_load)
+        found = staged(self._joined_whole(_stacked(small), small_load), "links")
         if dense:
-            found = found.union(self._joined_in_tiles(_stacked(dense)))
-        return staged(found, "links")
+            found = found.union(staged(self._joined_in_tiles(_stacked(dense)), "links"))
+        return found
 
     def _joined_whole(self, members: DataFrame, load: int) -> DataFrame:
         """Join regions that fit a task, many at a time."""
