@@ -41,7 +41,8 @@ def _own_fixtures(fixtures: dict, number: int) -> dict:
     ensure_callback_server_started(shared.sparkContext._gateway)
     own = {"spark": shared.newSession()}
     for key, value in shared.conf.getAll.items() - own["spark"].conf.getAll.items():
-        own["spark"].conf.set(key, value)
+        if key.startswith("spark.paystrata.") or shared.conf.isModifiable(key):
+            own["spark"].conf.set(key, value)
     if "tmp_path" in fixtures:
         own["tmp_path"] = fixtures["tmp_path"] / f"case{number}"
         own["tmp_path"].mkdir()
@@ -55,7 +56,7 @@ def spark(tmp_path_factory):
         "paystrata tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
             # The tests run many tiny plans, too briefly for Java's optimizing compiler to pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # Lets streaming queries share generated code, instead of each compiling its own.
@@ -71,8 +72,8 @@ def spark(tmp_path_factory):
             "spark.log.level": "OFF",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.getbasetemp() / "warehouse"),
+            "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
         },
     )
     yield session
