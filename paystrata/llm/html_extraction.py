@@ -4,14 +4,15 @@ Stripping the markup leaves one line per block of text, and blank lines where th
 Text lengths are summed over a sliding window of lines. The sum surges where prose begins and dives
 to zero where it ends, and what lies between is kept. Lines come from the tags, not from the line
 breaks of the source, so minified pages work too. Text inside links adds no length, which makes
-menus dive. What a page itself marks as furniture is stripped with the markup.
+menus dive. What a page itself marks as furniture is stripped with the markup, unless the mark turns
+out to be on a wrapper around the story.
 """
 
 import html
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, dropwhile, groupby
+from itertools import accumulate, count, dropwhile, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -36,9 +37,10 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 # Elements by their part in a page.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _LAYOUT = set("article aside body center div footer form header main nav section".split())
-_BLOCKS = _LAYOUT | set(
-    "address blockquote caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5"
-    " h6 hgroup hr legend li menu ol p pre summary table tbody td tfoot th thead tr ul".split()
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = (_LAYOUT | _HEADINGS) | set(
+    "address blockquote caption dd details dialog dl dt fieldset figcaption figure hgroup hr legend"
+    " li menu ol p pre summary table tbody td tfoot th thead tr ul".split()
 )
 _FURNITURE = set(
     "aside audio button canvas dialog footer label menu nav object select svg template"
@@ -55,16 +57,27 @@ _FURNITURE_WORDS = set(
 )
 _DESCRIBING_WORDS = set("category has no tag with without".split())
 
+# A wrapper holds at least this many surges of prose, which a notice or a login form does not.
+_SURGES_PER_STORY = 5
+
 
 class _Place(NamedTuple):
     """What the open elements say about the text inside them."""
 
     tag: str = ""
     zone: str = ""  # "article" or "main", if the page declares one
+    article: int = 0  # the number of the innermost article
     frame: str = ""  # "header" or "form": furniture, unless it turns out to wrap content
-    is_furniture: bool = False
+    mark: int = 0  # the number of the innermost element that is named like furniture
+    is_furniture: bool = False  # by its tag, or hidden
     is_link: bool = False
     is_headline: bool = False
+    is_code: bool = False
+
+    @property
+    def cover(self) -> tuple[str, int]:
+        """What speaks against the text, short of its being furniture for certain."""
+        return self.frame, self.mark
 
 
 class _Line(NamedTuple):
@@ -73,6 +86,9 @@ class _Line(NamedTuple):
     place: _Place = _Place()
 
 
+_Piece = tuple[str | None, _Place]
+
+
 def extract_main_text(pages: DataFrame, *, window: int = 3, surge: int = 80) -> DataFrame:
     """Add the main ``text`` of each page's whole ``html``.
 
@@ -80,6 +96,7 @@ def extract_main_text(pages: DataFrame, *, window: int = 3, surge: int = 80) ->
     joined by an empty line. Lengths are summed over ``window`` lines. The sum surges where it
     reaches ``surge`` and a quarter of the page's peak, at the peak itself, and at any text inside a
     declared article. The prose from the first surge, with its headline, to the last dive is kept.
+    Beside an article with a headline and prose, those without a headline are teasers or comments.
 
     A page that is null, empty or all furniture gives the empty text, and broken markup is read as
     far as it goes. Pages are judged one by one, repeated ones alike; no pages give no rows.
@@ -98,7 +115,10 @@ def extract_main_text(pages: DataFrame, *, window: int = 3, surge: int = 80) ->
 
 def main_text(source: str, window: int = 3, surge: int = 80) -> str:
     """The main text of one page."""
-    lines = list(_lines(source))
+    pieces = list(_texts_and_breaks(source))
+    lines = list(_lines(_uncovered(pieces, _wrapper(pieces, surge))))
+    if stories := _stories(lines, surge):
+        lines = [line if line.place.article in stories else _Line() for line in lines]
     if zone := _declared_zone(lines):
         lines = [line if line.place.zone == zone else _Line() for line in lines]
     before = [0, *accumulate(line.length for line in lines)]
@@ -117,6 +137,41 @@ def main_text(source: str, window: int = 3, surge: int = 80) -> str:
     return "\n\n".join(lines[i].text for run in kept for i in run if lines[i].text)
 
 
+def _wrapper(pieces: list[_Piece], surge: int) -> tuple[str, int] | None:
+    """The cover that hides the story: a page's only headlines, and more prose than lies open."""
+    headed = {place.cover for text, place in pieces if place.is_headline and _length(text)}
+    if not headed or _Place().cover in headed:
+        return None
+    lengths = Counter()
+    for text, place in pieces:
+        lengths[place.cover] += 0 if place.is_link else _length(text)
+    longest, cover = max((lengths[cover], cover) for cover in headed)
+    return cover if longest > max(lengths[_Place().cover], _SURGES_PER_STORY * surge) else None
+
+
+def _uncovered(pieces: list[_Piece], wrapper: tuple[str, int] | None) -> Iterator[_Piece]:
+    """The breaks, and the texts that lie open or right inside the wrapper."""
+    open_covers = (_Place().cover, wrapper)
+    for text, place in pieces:
+        is_open = place.cover in open_covers
+        if text is None:
+            # Furniture in the middle of prose ends a block, but is no change of layout.
+            yield None, _Place() if place.is_furniture or (place.mark and not is_open) else place
+        elif is_open:
+            yield text, place
+
+
+def _stories(lines: list[_Line], surge: int) -> set[int]:
+    """The articles with a headline, if one has prose of its own that the others do not dwarf."""
+    headed = {line.place.article for line in lines if line.place.is_headline} - {0}
+    lengths = Counter()
+    for line in lines:
+        if line.place.article and not line.place.is_headline:
+            lengths[line.place.article] += line.length
+    needed = max(surge, max(lengths.values(), default=0) / 4)
+    return headed if any(lengths[article] >= needed for article in headed) else set()
+
+
 def _declared_zone(lines: list[_Line]) -> str:
     """The element that the page calls its content, unless it holds no more than teasers."""
     whole = sum(line.length for line in lines)
@@ -128,9 +183,9 @@ def _declared_zone(lines: list[_Line]) -> str:
     return ""
 
 
-def _lines(source: str) -> Iterator[_Line]:
+def _lines(pieces: Iterator[_Piece]) -> Iterator[_Line]:
     """A line per block. Blank ones stand for the layout tags between, and one for all others."""
-    for is_text, run in groupby(_texts_and_breaks(source), lambda found: found[0] is not None):
+    for is_text, run in groupby(pieces, lambda piece: piece[0] is not None):
         if not is_text:
             tags = [place.tag for _, place in run]
             n_layout = sum(tag in _LAYOUT for tag in tags)
@@ -139,12 +194,16 @@ def _lines(source: str) -> Iterator[_Line]:
         parts = list(run)
         if text := " ".join("".join(part for part, _ in parts).split()):
             prose = "".join(part for part, at in parts if at.is_headline or not at.is_link)
-            yield _Line(text, len("".join(prose.split())), parts[0][1])
+            yield _Line(text, _length(prose), parts[0][1])
+
 
+def _length(text: str | None) -> int:
+    return len("".join(text.split())) if text else 0
 
-def _texts_and_breaks(source: str) -> Iterator[tuple[str | None, _Place]]:
-    """The decoded texts outside furniture, and None wherever a block begins or ends."""
-    stack, n_open = [_Place()], Counter()
+
+def _texts_and_breaks(source: str) -> Iterator[_Piece]:
+    """The decoded texts outside certain furniture, and None wherever a block begins or ends."""
+    stack, n_open, numbers = [_Place()], Counter(), count(1)
     after_line_break = False
 
     def close(tag: str) -> _Place:
@@ -156,7 +215,7 @@ def _texts_and_breaks(source: str) -> Iterator[tuple[str | None, _Place]]:
 
     split = _MARKUP.split(source) + [None] * 4
     for text, closing, tag, attributes in zip(split[::5], split[2::5], split[3::5], split[4::5]):
-        if text and not (stack[-1].is_furniture or stack[-1].frame):
+        if text and not stack[-1].is_furniture:
             yield html.unescape(_OVERLONG_REFERENCE.sub("�", text)), stack[-1]
             after_line_break &= text.isspace()
         if not tag:
@@ -173,16 +232,15 @@ def _texts_and_breaks(source: str) -> Iterator[tuple[str | None, _Place]]:
                 close("p")
             if tag in _ENDED_BY_SIBLING and stack[-1].tag == tag:
                 close(tag)
-            place = _enter(stack[-1], tag, attributes)
+            place = _enter(stack[-1], tag, attributes, next(numbers))
             if tag not in _VOID and not f" {attributes}".endswith((" /", '"/', "'/")):
                 stack.append(place)
                 n_open[tag] += 1
         if tag in _BLOCKS:
-            # Furniture in the middle of prose ends a block, but is no change of layout.
-            yield None, _Place() if place.is_furniture else place
+            yield None, place
 
 
-def _enter(outer: _Place, tag: str, attributes: str) -> _Place:
+def _enter(outer: _Place, tag: str, attributes: str, number: int) -> _Place:
     zone, frame = outer.zone, outer.frame
     if tag in ("article", "main"):
         zone, frame = "article" if zone == "article" else tag, ""
@@ -190,20 +248,30 @@ def _enter(outer: _Place, tag: str, attributes: str) -> _Place:
         frame = tag
     elif tag == "h1" and zone and frame == "header":
         frame = ""
-    is_furniture = tag not in ("html", "body", "main") and (
-        outer.is_furniture or tag in _FURNITURE or _is_marked_as_furniture(attributes)
+
+    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    # Inside code, a class such as "comment" only colours the syntax.
+    mark = number if values and not outer.is_code and _names_furniture(tag, values) else outer.mark
+    is_page = tag in ("html", "body", "main")
+    return _Place(
+        tag=tag,
+        zone=zone,
+        article=number if tag == "article" else outer.article,
+        frame=frame,
+        mark=0 if is_page else mark,
+        is_furniture=not is_page and (outer.is_furniture or tag in _FURNITURE or is_hidden),
+        is_link=outer.is_link or (tag == "a" and "href" in values),
+        is_headline=outer.is_headline or tag == "h1",
+        is_code=outer.is_code or tag in ("code", "pre"),
     )
-    is_link = outer.is_link or (tag == "a" and "href" in attributes.lower())
-    return _Place(tag, zone, frame, is_furniture, is_link, outer.is_headline or tag == "h1")
 
 
-def _is_marked_as_furniture(attributes: str) -> bool:
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
+def _names_furniture(tag: str, values: dict[str, str]) -> bool:
+    # The id of a heading is made from its words, as in "related-work".
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    for label in " ".join(values.get(name, "") for name in naming).split():
+        words = {word.lower() for word in _NAME_PART.findall(label)}
+        if words & _FURNITURE_WORDS and not words & _DESCRIBING_WORDS:
             return True
-        for label in value.split() if name in ("class", "id", "role") else ():
-            words = {word.lower() for word in _NAME_PART.findall(label)}
-            if words & _FURNITURE_WORDS and not words & _DESCRIBING_WORDS:
-                return True
     return False

@@ -21,6 +21,7 @@ MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in ra
 STORY = f"<h1>Headline</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>The end.</p>"
 SCRAPS = [f"<{end}{tag}>" for tag in "p li br h1 nav div main form".split() for end in ("", "/")]
 SCRAPS += ["<a href=x>", "<script>", "<!--", "-->", *"<>=&'\" \n", "&#x", "&nbsp;", "word"]
+SCRAPS += ["<article>", "</article>", "<div class=ad>", "<pre>"]
 STORY_TEXT = f"Headline\n\n{FIRST}\n\nShort.\n\n{SECOND}\n\nThe end."
 
 
@@ -48,6 +49,53 @@ def test_the_story_is_found_in_any_layout(page):
     assert main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="content-sidebar-wrap">{STORY}<div class="sidebar">{ASIDE}</div></div>',
+        f'<article class="post comments-open">{STORY}<div id="comments">{ASIDE}</div></article>',
+        f'<form id="page"><div>{MENU}</div><div>{STORY}</div><footer>{ASIDE}</footer></form>',
+        f'<div class="masthead"><h1>Our site</h1></div><div class="ad-margins">{STORY}</div>',
+        f'<div class="modal"><h1>Cookies</h1>{ASIDE * 9}</div><div>{STORY}</div>',
+    ],
+    ids=range(5),
+)
+def test_a_wrapper_that_is_named_like_furniture_does_not_hide_the_story(page):
+    assert main_text(page) == STORY_TEXT
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form><h1>Log in</h1><p>Enter your name to go on.</p></form>",
+        f'<div class="cookie-notice">{ASIDE * 9}</div>',
+        f"<aside>{STORY}</aside>",
+    ],
+    ids=range(3),
+)
+def test_furniture_is_no_story_even_where_there_is_no_other(page):
+    assert main_text(page) == ""
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article>{STORY}<article><b>A reader</b><p>{ASIDE}</p></article></article>",
+        f"<article><h2>Before</h2>{ASIDE}</article><article>{STORY}</article><article>{ASIDE}",
+        "<article>" + STORY.replace("</h1>", "</h1><article>"),
+    ],
+    ids=range(3),
+)
+def test_other_articles_go_only_beside_one_with_headline_and_prose(page):
+    assert main_text(page) == STORY_TEXT
+
+
+def test_heading_anchors_and_syntax_colours_are_no_furniture():
+    code = '<pre>x = 1 <span class="token comment"># one</span></pre>'
+    page = f'<article>{STORY}<h2 id="related-work">Related work</h2>{code}</article>'
+    assert main_text(page) == f"{STORY_TEXT}\n\nRelated work\n\nx = 1 # one"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
