@@ -23,6 +23,8 @@ LARGEST = 2**63 - 1
 
 _QUERIES_AT_ONCE = 256
 _SEGMENT_ROWS = 1024
+# The most cells of an unpacked matrix of queries or postings, unless one vector alone has more.
+_CELLS_AT_ONCE = 2**21
 _NO_SCORE = -LARGEST - 1
 _MATCHES = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
 
@@ -60,9 +62,10 @@ def top_matches(
     integer ``weights`` of either sign. A missing term weighs 0, and scores of 0 or less rank like
     any others. Ties go to the smaller id. With ``exclude_own``, a query does not match its own id.
 
-    Rows with a null id or null arrays take no part. A repeated vector is matched once per row; of
-    queries that share an id, the smallest is asked. Other columns are ignored. There are fewer
-    than ``k`` matches only if there are fewer vectors, and none for an empty table.
+    Rows with a null id, array, term or weight, or with arrays of two lengths, take no part. A
+    repeated vector is matched once per row; of queries that share an id, the smallest is asked.
+    Other columns are ignored. There are fewer than ``k`` matches only if there are fewer vectors,
+    and none for an empty table.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -94,20 +97,27 @@ def top_matches(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    return vectors.select(
+    typed = vectors.select(
         F.col("vec_id").cast("bigint").alias("vec_id"),
         F.col("terms").alias("terms"),
         F.col("weights").cast("array<bigint>").alias("weights"),
-    ).dropna()
+    )
+    # Zipping fills up the shorter array with nulls.
+    are_whole = F.zip_with("terms", "weights", lambda a, b: a.isNotNull() & b.isNotNull())
+    return typed.where(F.col("vec_id").isNotNull() & ~F.array_contains(are_whole, False))
 
 
 def _search_shard(shard: pa.Table, queries: pa.Table, k: int, exclude_own: bool) -> pa.Table:
     query_ids = queries["vec_id"].to_numpy()
     terms = np.unique(flat_values(queries["terms"])[0])
+    most_rows = max(_CELLS_AT_ONCE // max(len(terms), 1), 1)
+    if len(queries) > most_rows:
+        halves = queries[: len(queries) // 2], queries[len(queries) // 2 :]
+        return pa.concat_tables(_search_shard(shard, half, k, exclude_own) for half in halves)
     weights = _by_term(queries, terms).T
     to_beat = np.full(len(queries), _NO_SCORE)
     best = np.zeros((3, 0), np.int64)
-    for segment in _segments(shard, k):
+    for segment in _segments(shard, k, min(most_rows, _SEGMENT_ROWS)):
         ids = segment["vec_id"].to_numpy()
         query, row, score = _contenders(weights, _by_term(segment, terms), to_beat)
         entering = np.stack([query, ids[row], score])
@@ -121,11 +131,11 @@ def _search_shard(shard: pa.Table, queries: pa.Table, k: int, exclude_own: bool)
     return pa.table([query_ids[best[0]], best[1], best[2]], schema=_MATCHES)
 
 
-def _segments(shard: pa.Table, k: int) -> Iterator[pa.Table]:
+def _segments(shard: pa.Table, k: int, most_rows: int) -> Iterator[pa.Table]:
     """Short segments first, so that there is soon a score to beat."""
     start = 0
     while start < len(shard):
-        size = min(start + 2 * k, _SEGMENT_ROWS)
+        size = min(start + 2 * k, most_rows)
         yield shard.slice(start, size)
         start += size
 

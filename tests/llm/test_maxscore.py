@@ -2,6 +2,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from paystrata.llm import maxscore
@@ -60,6 +61,28 @@ def test_weak_terms_are_only_probed(monkeypatch):
     assert (rows.tolist(), scores.tolist()) == ([0, 1], [51, 46])
 
 
+def test_a_large_vocabulary_is_unpacked_in_bounded_parts(monkeypatch):
+    def by_term(vectors, terms, unpack=maxscore._by_term):
+        assert len(vectors) * len(terms) <= 500
+        return unpack(vectors, terms)
+
+    monkeypatch.setattr(maxscore, "_CELLS_AT_ONCE", 500)
+    monkeypatch.setattr(maxscore, "_by_term", by_term)
+    draw = random.Random(0)
+    rows = [(n, draw.sample(range(900), 20), draw.choices(range(-3, 9), k=20)) for n in range(80)]
+    shard = pa.table(list(zip(*rows)), ["vec_id", "terms", "weights"])
+    found = maxscore._search_shard(shard, shard[:25], 5, exclude_own=True)
+    expected = [(query, *match) for query, _, *match in brute_force(rows, rows[:25], 5)]
+    assert list(zip(*found.to_pydict().values())) == expected
+
+
+def test_vectors_with_gaps_take_no_part(spark):
+    rows = [(1, [0], [2]), (2, [0], [3]), (3, [0, None], [9, 9]), (4, [0, 1], [9, None])]
+    rows += [(5, [0], [9, 9]), (6, [0, 1], [9]), (7, None, [9]), (8, [0], None)]
+    vectors = spark.createDataFrame(rows, VECTORS)
+    assert in_any_order(top_matches(vectors, vectors, 5).collect()) == [(1, 1, 2, 6), (2, 1, 1, 6)]
+
+
 def test_odd_embeddings(spark):
     rows = [(0, [1.0, -0.01]), (0, [1.0, -0.01]), (1, [0.5]), (2, []), (3, [-1.0, 0.0] * 20_000)]
     rows += [(4, None), (5, [None, 1.0]), (6, [math.nan]), (7, [-math.inf])]
