@@ -22,6 +22,8 @@ UNDETERMINED = "und"
 
 # The most languages times features that a model may have; it takes four bytes for each.
 MAX_MODEL_CELLS = 2**24
+# Unless told otherwise, a model has the most of these feature bits that its languages allow.
+FEATURE_BITS = range(10, 18)
 # The prior weight of a text being in none of the languages, with all features equally likely.
 UNKNOWN_PRIOR = 0.01
 
@@ -41,24 +43,27 @@ def train_language_model(
     docs: DataFrame,
     *,
     orders: Sequence[int] = (1, 2, 3, 4),
-    feature_bits: int = 17,
+    feature_bits: int | None = None,
     smoothing: float = 0.1,
 ) -> LanguageModel:
     """Learn from the whole ``text`` of every document that has a ``lang``.
 
-    ``orders`` are the lengths of the n-grams, which are hashed to ``2**feature_bits`` features.
+    ``orders`` are the lengths of the n-grams, which are hashed to ``2**feature_bits`` features: by
+    default 17 bits for up to 128 languages, and one fewer for each doubling, up to 16,384 of them.
+    More languages than ``MAX_MODEL_CELLS`` allows are refused.
+
     Rows with a null language or without a letter teach nothing; repeated rows count again. With
-    nothing to learn from, the model knows no language. More languages than ``MAX_MODEL_CELLS``
-    allows are refused.
+    nothing to learn from, the model knows no language.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.select(valid_text("lang"), valid_text("text"))
-    n_features, orders = 2**feature_bits, tuple(orders)
-    most = MAX_MODEL_CELLS // n_features
+    choices = FEATURE_BITS if feature_bits is None else [feature_bits]
+    most = MAX_MODEL_CELLS >> min(choices)
     sizes = dict(labelled.groupBy("lang").count().limit(most + 1).collect())
     if len(sizes) > most:
-        raise ValueError(f"over {most} languages need fewer feature_bits than {feature_bits}")
-    languages = sorted(sizes)
+        raise ValueError(f"over {most} languages need fewer feature_bits than {min(choices)}")
+    feature_bits = max(bits for bits in choices if len(sizes) << bits <= MAX_MODEL_CELLS)
+    languages, n_features, orders = sorted(sizes), 2**feature_bits, tuple(orders)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(len(languages) * (n_features + 1), np.int64)

@@ -73,6 +73,17 @@ def test_a_model_too_large_to_broadcast_is_refused(spark):
         train_language_model(documents(spark, [(1, "a", lang) for lang in "xyz"]), feature_bits=23)
 
 
+def test_hundreds_of_languages_share_a_model_of_bounded_size(spark):
+    scripts = {f"l{n}": "".join(chr(0x4E00 + 5 * n + i) for i in range(5)) for n in range(300)}
+    lessons, trials = (
+        documents(spark, [(1, prose(seed, 40, script), lang) for lang, script in scripts.items()])
+        for seed in (1, 2)
+    )
+    model = train_language_model(lessons)
+    assert model.log_likelihoods.shape == (300, 2**15)
+    assert all(row.lang_pred == row.lang for row in identify_languages(trials, model).collect())
+
+
 def test_held_out_accuracy(spark, sample_data):
     truth = dict(stored_rows(sample_data, "documents", "doc_id", "lang"))
     rows = document_languages(spark, sample_data).where("held_out").collect()
