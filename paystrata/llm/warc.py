@@ -127,6 +127,32 @@ def write_archives(
             raise OSError(f"could not give {written} its final name")
 
 
+def restored_pages(records: DataFrame) -> DataFrame:
+    """The ``page_id``, ``url`` and ``html`` of each response and revisit from ``read_archives``.
+
+    A revisit gets the payload of a response with its payload digest, or null if the records hold
+    none. Payloads are read as UTF-8, with U+FFFD for other bytes. ``page_id`` is null in archives
+    that do not state one. Other records and damaged ones are left out; repeated ones stay.
+    """
+    headers = F.col("headers")
+    captures = records.where(headers["warc-type"].isin("response", "revisit")).select(
+        headers["warc-page-id"].try_cast("bigint").alias("page_id"),
+        headers["warc-target-uri"].alias("url"),
+        valid_text("payload").alias("html"),
+        headers["warc-payload-digest"].alias("digest"),
+        (headers["warc-type"] == "revisit").alias("is_revisit"),
+    )
+    captures = staged(captures, "warc-captures")
+    responses, revisits = captures.where("NOT is_revisit"), captures.where("is_revisit")
+    revisited = responses.join(revisits.select("digest").distinct(), "digest", "left_semi")
+    # With one stored row per digest and only a projection after the join, Spark can split the
+    # revisits of one much-copied page over several tasks.
+    originals = staged(revisited.select("digest", "html"), "warc-revisited")
+    originals = staged(originals.groupBy("digest").agg(F.min("html").alias("html")), "warc-html")
+    filled = revisits.drop("html").join(originals, "digest", "left")
+    return responses.unionByName(filled).select("page_id", "url", "html")
+
+
 def page_index(records: DataFrame) -> DataFrame:
     """Describe each page among records read back from ``write_archives``.
 

@@ -61,6 +61,25 @@ def test_pages_survive_the_round_trip(spark, written, whole_file_bytes):
     )
 
 
+def test_revisits_get_their_html_back(spark, written):
+    pages, folder = written
+    restored = warc.restored_pages(warc.read_archives(spark, str(folder))).collect()
+    expected = [(page_id, html or "") for page_id, _, html in pages]
+    assert in_any_order((row.page_id, row.html) for row in restored) == in_any_order(expected)
+    assert {row.url for row in restored if row.page_id == 5} == {"https://example.com/copy"}
+
+
+def test_pages_are_restored_from_a_foreign_archive(spark, tmp_path):
+    def record(kind, url, block=b"", **more):
+        return record_bytes({**HEADERS, "WARC-Type": kind, "WARC-Target-URI": url, **more}, block)
+
+    orphan = record("revisit", "b", **{"WARC-Payload-Digest": "sha1:ELSEWHERE"})
+    records = frames(record("request", "a"), record("response", "a", b"caf\xe9"), orphan)
+    (tmp_path / "a.warc.zst").write_bytes(records + b"made-up rubbish")
+    restored = warc.restored_pages(warc.read_archives(spark, str(tmp_path), strict=False))
+    assert in_any_order(restored.collect()) == [(None, "a", "caf\ufffd"), (None, "b", None)]
+
+
 def test_files_are_plain_zstandard_behind_their_dictionary(written):
     pages, folder = written
     files, plain = sorted(folder.glob("*.warc.zst")), b""
@@ -141,4 +160,5 @@ def test_damage_fails_the_job_unless_it_is_to_be_listed(spark, tmp_path):
 @pytest.mark.parametrize("pages", [[], [(1, "u", "too little for a dictionary")]])
 def test_tiny_tables(spark, tmp_path, pages):
     warc.write_archives(spark.createDataFrame(pages, PAGES), f"{tmp_path}/out")
-    assert warc.page_index(warc.read_archives(spark, f"{tmp_path}/out")).count() == len(pages)
+    records = warc.read_archives(spark, f"{tmp_path}/out")
+    assert warc.page_index(records).count() == warc.restored_pages(records).count() == len(pages)
