@@ -6,17 +6,15 @@ This is the Misra-Gries summary in its mergeable form (Agarwal et al., "Mergeabl
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.workspace import materialize
-
 
 def merge_counters(counters: DataFrame, item: str, capacity: int) -> DataFrame:
     """Reduce exact counts and earlier summaries, all (``item``, ``n``), to ``capacity`` rows.
 
     After any number of merges over N occurrences in all, an item's counter (0 if it has none) is
-    never above its true count and at most N / (capacity + 1) below it.
+    never above its true count and at most N / (capacity + 1) below it. The counters are read twice.
     """
     added_up = counters.groupBy(item).agg(F.sum("n").alias("n"))
-    leaders = materialize(added_up.orderBy(F.desc("n"), item).limit(capacity + 1))
+    leaders = added_up.orderBy(F.desc("n"), item).limit(capacity + 1)
     size, smallest = leaders.agg(F.count("*"), F.min("n")).first()
     toll = smallest if size > capacity else 0
     return leaders.withColumn("n", F.col("n") - toll).where(F.col("n") > 0)

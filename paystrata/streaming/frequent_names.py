@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from paystrata.operators.frequent import merge_counters
 from paystrata.sinks.tables import SnapshotTable
 from paystrata.sources.topic import message_payments, streamed_messages
-from paystrata.streaming.job import StreamJob
-from paystrata.workspace import materialize
+from paystrata.streaming.job import StreamJob, cached
 
 
 class FrequentNames(StreamJob):
@@ -27,12 +26,13 @@ class FrequentNames(StreamJob):
         return message_payments(messages).select("nombre").dropna()
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        arrived = materialize(rows.groupBy("nombre").agg(F.count("*").alias("n")))
         state = self.counters.read(batch - 1)
         nameless = F.col("nombre").isNull()
-        names = merge_counters(arrived.union(state.where(~nameless)), "nombre", 2 * self._one_in)
-        n_all = arrived.union(state.where(nameless)).agg(F.sum("n").alias("n"))
-        self.counters.write(names.unionByName(n_all, allowMissingColumns=True), batch)
+        with cached(rows.groupBy("nombre").agg(F.count("*").alias("n"))) as arrived:
+            counters = arrived.union(state.where(~nameless))
+            names = merge_counters(counters, "nombre", 2 * self._one_in)
+            n_all = arrived.union(state.where(nameless)).agg(F.sum("n").alias("n"))
+            self.counters.write(names.unionByName(n_all, allowMissingColumns=True), batch)
 
     def result(self) -> DataFrame:
         state = self.counters.read()

@@ -457,6 +457,18 @@ def test_every_invalid_message_is_logged_and_only_valid_ones_are_passed_on(spark
     assert_rows(passed_on, [("valid", attempts.dropna(subset="repaired_text").count())])
 
 
+def test_frequent_names_leave_neither_checkpoints_nor_caches(spark, tmp_path, monkeypatch):
+    def cached_tables():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    job, before = FrequentNames(spark), cached_tables()
+    for offset in range(2):
+        feed(job, tmp_path, message(offset, line()))
+    assert_rows(job.result().select("approx_n", "n_all"), [(2, 2)])
+    assert cached_tables() <= before
+
+
 def test_a_repeated_backfill_takes_in_only_the_messages_that_are_new(spark, tmp_path):
     topic = tmp_path / "payment_messages.parquet"
     deliver(topic, [message(0, line()), message(1, line(), "2009-01-23")])
