@@ -176,7 +176,7 @@ class _RegionJoin:
             self._sets = self._sets.join(per_text, "text_id")
 
     def findings(self) -> DataFrame:
-        """Links ``a`` to ``b`` that span all groups, and parts of the ``n_links`` of each ``a``."""
+        """Edges ``a`` to ``b`` that span all groups, and parts of the ``n_links`` of each ``a``."""
         members = self._first_regions.withColumns(
             {
                 "first_region": F.col("region"),
@@ -248,8 +248,8 @@ class _RegionJoin:
     def _joined_in_tiles(self, members: DataFrame) -> DataFrame:
         """Join regions that pivots do not divide, such as a large group of near copies.
 
-        Most members of such a group link with a pivot candidate, which is their ``anchor``. Those
-        are known to be one group, so only the others have to be compared with everyone.
+        Most members of such a group link with connected pivot candidates and share an ``anchor``.
+        Those are known to be one group, so only the others have to be compared with everyone.
         """
         threshold, count_links = self._threshold, self._count_links
         if count_links:
@@ -281,7 +281,8 @@ class _RegionJoin:
         return reduce(DataFrame.union, anchors, both.applyInArrow(join, _FINDINGS))
 
     def _anchored(self, members: DataFrame) -> DataFrame:
-        """Each member's ``anchor``: a linked candidate from the largest group of these, or null."""
+        """Each member's ``anchor``: the first of the largest group of connected candidates, or null
+        if it links with none of them. One anchor for all keeps the group in one piece."""
         threshold = self._threshold
 
         def anchor(tile: pa.Table, candidates: pa.Table) -> pa.Table:
@@ -290,7 +291,7 @@ class _RegionJoin:
             unite(leader, *np.nonzero(space.compare(pivots, pivots)[1]))
             pivots = pivots[leader == np.bincount(leader).argmax()]
             _, linked = space.compare(rows, pivots)
-            found = pa.array(space.ids[pivots[linked.argmax(axis=1)]], mask=~linked.any(axis=1))
+            found = pa.array(np.full(len(rows), space.ids[pivots[0]]), mask=~linked.any(axis=1))
             return tile.select(["region", "text_id"]).append_column("anchor", found)
 
         schema = "region bigint, text_id bigint, anchor bigint"
