@@ -94,9 +94,12 @@ def extract_main_text(pages: DataFrame, *, window: int = 3, surge: int = 80) ->
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by an empty line. Lengths are summed over ``window`` lines. The sum surges where it
-    reaches ``surge`` and a quarter of the page's peak, at the peak itself, and at any text inside a
-    declared article. The prose from the first surge, with its headline, to the last dive is kept.
-    Beside an article with a headline and prose, those without a headline are teasers or comments.
+    reaches ``surge`` and a quarter of the page's peak, and at the peak itself. The prose from the
+    first surge, with its headline, to the last dive is kept.
+
+    A declared ``article`` or ``main`` element shuts out the rest of the page. In an article any
+    text is a surge. In ``main`` a headline or a sum of ``surge`` is, or any text if no sum is so
+    high. Beside an article with a headline and prose, those without one are teasers or comments.
 
     A page that is null, empty or all furniture gives the empty text, and broken markup is read as
     far as it goes. Pages are judged one by one, repeated ones alike; no pages give no rows.
@@ -123,11 +126,11 @@ def main_text(source: str, window: int = 3, surge: int = 80) -> str:
         lines = [line if line.place.zone == zone else _Line() for line in lines]
     before = [0, *accumulate(line.length for line in lines)]
     sums = [before[min(i + window, len(lines))] - before[i] for i in range(len(lines))]
-    peak = max(sums, default=0)
-    needed = 1 if zone else min(peak, max(surge, peak / 4))
+    needed = _surge_threshold(zone, max(sums, default=0), surge)
+    surges = [n >= needed or (zone and line.place.is_headline) for n, line in zip(sums, lines)]
 
     runs = [list(run) for is_up, run in groupby(range(len(lines)), lambda i: sums[i] > 0) if is_up]
-    surging = [number for number, run in enumerate(runs) if max(sums[i] for i in run) >= needed]
+    surging = [number for number, run in enumerate(runs) if any(surges[i] for i in run)]
     if not surging:
         return ""
     first, last = surging[0], surging[-1]
@@ -137,6 +140,13 @@ def main_text(source: str, window: int = 3, surge: int = 80) -> str:
     return "\n\n".join(lines[i].text for run in kept for i in run if lines[i].text)
 
 
+def _surge_threshold(zone: str, peak: int, surge: int) -> float:
+    """The sum that counts as prose. Declared prose is not measured against longer prose."""
+    if not zone:
+        return min(peak, max(surge, peak / 4))
+    return surge if zone == "main" and peak >= surge else 1
+
+
 def _wrapper(pieces: list[_Piece], surge: int) -> tuple[str, int] | None:
     """The cover that hides the story: a page's only headlines, and more prose than lies open."""
     headed = {place.cover for text, place in pieces if place.is_headline and _length(text)}

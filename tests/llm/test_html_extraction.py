@@ -90,6 +90,32 @@ def test_other_articles_go_only_beside_one_with_headline_and_prose(page):
     assert main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    ("story", "text"),
+    [(STORY, STORY_TEXT), (f"<p>{FIRST}</p>", FIRST)],
+    ids=range(2),
+)
+def test_short_boilerplate_at_the_edges_of_main_goes(story, text):
+    page = f"<main><div>Buy one now</div><div>{story}</div><div><p>All rights.</p></div></main>"
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize(
+    ("zone", "blocks"),
+    [
+        ("main", ["By me", "Today", FIRST]),
+        ("main", [prose(5, 2000), FIRST]),
+        ("main", ["Closed today.", "Sorry."]),
+        ("article", [FIRST, "The end."]),
+    ],
+    ids=range(4),
+)
+def test_declared_content_stays_across_changes_of_layout(zone, blocks):
+    body = "".join(f"<div><p>{block}</p></div>" for block in blocks)
+    page = f"<{zone}><div><h1>Headline</h1></div>{body}</{zone}>"
+    assert main_text(page) == "\n\n".join(["Headline", *blocks])
+
+
 def test_heading_anchors_and_syntax_colours_are_no_furniture():
     code = '<pre>x = 1 <span class="token comment"># one</span></pre>'
     page = f'<article>{STORY}<h2 id="related-work">Related work</h2>{code}</article>'
