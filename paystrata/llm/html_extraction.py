@@ -95,7 +95,7 @@ def extract_main_text(pages: DataFrame, *, window: int = 3, surge: int = 80) ->
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined by an empty line. Lengths are summed over ``window`` lines. The sum surges where it
     reaches ``surge`` and a quarter of the page's peak, and at the peak itself. The prose from the
-    first surge, with its headline, to the last dive is kept.
+    first surge, with its headline, to the last dive is kept, and so are the links in between.
 
     A declared ``article`` or ``main`` element shuts out the rest of the page. In an article any
     text is a surge. In ``main`` a headline or a sum of ``surge`` is, or any text if no sum is so
@@ -134,10 +134,11 @@ def main_text(source: str, window: int = 3, surge: int = 80) -> str:
     if not surging:
         return ""
     first, last = surging[0], surging[-1]
+    spans = [range(runs[first][0], runs[last][-1] + 1)]
     if first and any(lines[i].place.is_headline for i in runs[first - 1]):
-        first -= 1
-    kept = (dropwhile(lambda i: not lines[i].length, run) for run in runs[first : last + 1])
-    return "\n\n".join(lines[i].text for run in kept for i in run if lines[i].text)
+        spans = [runs[first - 1], *spans]
+    kept = (dropwhile(lambda i: not lines[i].length, span) for span in spans)
+    return "\n\n".join(lines[i].text for span in kept for i in span if lines[i].text)
 
 
 def _surge_threshold(zone: str, peak: int, surge: int) -> float:

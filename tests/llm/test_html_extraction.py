@@ -116,6 +116,19 @@ def test_declared_content_stays_across_changes_of_layout(zone, blocks):
     assert main_text(page) == "\n\n".join(["Headline", *blocks])
 
 
+@pytest.mark.parametrize("wrapper", ["article", "main", "div"])
+@pytest.mark.parametrize("n_links", [1, 3])
+def test_blocks_that_are_only_a_link_stay_between_prose(wrapper, n_links):
+    titles = [f"Part {n}" for n in range(n_links)]
+    links = "".join(f'<h2><a href="/part">{title}</a></h2>' for title in titles)
+    page = f"<{wrapper}>{MENU}<h1>Headline</h1><p>{FIRST}{links}<p>{SECOND}{MENU}</{wrapper}>"
+    assert main_text(page) == "\n\n".join(["Headline", FIRST, *titles, SECOND])
+
+
+def test_a_menu_between_the_headline_and_the_first_surge_goes():
+    assert main_text(STORY.replace("</h1>", f"</h1>{MENU}")) == STORY_TEXT
+
+
 def test_heading_anchors_and_syntax_colours_are_no_furniture():
     code = '<pre>x = 1 <span class="token comment"># one</span></pre>'
     page = f'<article>{STORY}<h2 id="related-work">Related work</h2>{code}</article>'
